@@ -2,6 +2,8 @@
 
 Spark's casts accept far more than the exports' format does (`1e3`, `NaN`, a bare year as a time), so each
 spelling is checked first. Text in any other spelling is a *bad value* and reads as null.
+
+Arguments named `line` or `text` are SQL expressions, most often just a column's name.
 """
 
 from __future__ import annotations
@@ -16,42 +18,42 @@ from tillroll.schemas import MONEY, TEXT, TIME, WHOLE
 WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++) *\z"
 WALL_CLOCK_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)? *\z"
-_SPELLINGS = {WHOLE: WHOLE_NUMBER, MONEY: DECIMAL_NUMBER, TIME: WALL_CLOCK_TIME}
 TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss")
+_SPELLINGS = {WHOLE: WHOLE_NUMBER, MONEY: DECIMAL_NUMBER, TIME: WALL_CLOCK_TIME}
 
 # A comma and the field after it: the inside of a quoted field (group 1) or a bare one (group 2).
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
-def without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: str) -> Column:
     """A line that was cut at LF, without the CR of a CRLF ending."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str) -> Column:
     """True for a line that is empty or all spaces."""
-    return F.ltrim(line) == ""
+    return F.expr(f"ltrim({line}) = ''")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """A line's fields. Inside double quotes a comma is text and a doubled quote is one quote."""
     # A line holds no LF, so LF can stand in for the commas that separate.
-    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    one_per_line = rf"substr(regexp_replace(',' || {line}, r'{_FIELD}', '\n$1$2'), 2)"
+    with_quotes = rf"""split(replace({one_per_line}, '""', '"'), '\n')"""
+    return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 
-def parse_field(text: Column, kind: DataType) -> Column:
+def parse_field(text: str, kind: DataType) -> Column:
     """A field as a value of `kind`; null if it is absent, empty or a bad value."""
     if kind == TEXT:
-        return F.when(text != "", text)
-    value = F.substring(F.ltrim(text), 1, TIME_WIDTH) if kind == TIME else text
-    return F.when(text.rlike(_SPELLINGS[kind]), value.try_cast(kind))
+        return F.expr(f"CASE WHEN {text} <> '' THEN {text} END")
+    value = f"left(ltrim({text}), {TIME_WIDTH})" if kind == TIME else text
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_SPELLINGS[kind]}' THEN try_cast({value} AS {kind.simpleString()}) END")
 
 
-def is_bad_value(text: Column, value: Column) -> Column:
-    """True if a field holds text but gave no value."""
-    return text.isNotNull() & (text != "") & value.isNull()
+def is_bad_value(text: str, value: str) -> Column:
+    """True if a field holds text, but the column `value` that was parsed from it is null."""
+    return F.expr(f"coalesce({text}, '') <> '' AND {value} IS NULL")
 
 
 def name_list(names: Column) -> Column:

@@ -10,7 +10,7 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 
 def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

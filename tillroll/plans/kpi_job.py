@@ -12,8 +12,8 @@ from tillroll.schemas import EXPORTS, ORDER_ITEMS, ORDERS, PRODUCTS, Export, Sho
 from tillroll.session import side_by_side
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import select_records, typed_columns
-from tillroll.storage import short_lived_folder, written
+from tillroll.sources.records import write_records
+from tillroll.storage import short_lived_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,7 @@ def store_kpis_of_files(landed: LandedFiles, store: KpiStore) -> None:
     with short_lived_folder(landed.spark) as folder:
 
         def parse(export: Export) -> DataFrame:
-            columns = typed_columns(export, _KPI_COLUMNS[export.name])
-            return select_records(landed, export, columns, keep=lambda rows: written(rows, f"{folder}/{export.name}"))
+            return write_records(landed, export, f"{folder}/{export.name}", _KPI_COLUMNS[export.name])
 
         store_kpis(Shop(*side_by_side(landed.spark, parse, EXPORTS)), store)
     log.info("stored the KPIs of %d files", len(landed.files))

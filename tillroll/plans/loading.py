@@ -20,7 +20,7 @@ from tillroll.schemas import EXPORTS, TEXT, WHOLE, Export, Shop, schema_of
 from tillroll.session import side_by_side
 from tillroll.sinks.commits import Commit, CommitFolder
 from tillroll.sources.landing import LISTING_SCHEMA, LandedFiles
-from tillroll.sources.records import scan
+from tillroll.sources.records import write_records
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +37,16 @@ def _stored_schema(export: Export) -> T.StructType:
 
 def _write_rows(commit: Commit, landed: LandedFiles, export: Export) -> DataFrame:
     """Stores one table's new rows and returns their counts per file."""
-    rows = scan(landed, export).withColumn("load_no", F.lit(commit.number))
-    if "created_at" in export.columns:
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("load_no", F.lit(commit.number))
+        if "created_at" not in export.columns:
+            return rows
         # In date order, Parquet's statistics let a refresh skip the days that it does not need.
-        rows = rows.withColumn("created_date", day_of("created_at")).sortWithinPartitions("created_date")
+        return rows.withColumn("created_date", day_of("created_at")).sortWithinPartitions("created_date")
+
     return (
-        commit.write(export.name, rows)
+        write_records(landed, export, commit.path(export.name), arrange=arrange)
         .groupBy("object_key")
         .agg(F.count("*").alias("rows_loaded"), F.count_if(F.col(export.key).isNull()).alias("keyless_rows"))
     )

@@ -10,7 +10,7 @@ from tillroll.operators.rows import greatest_per_key, latest_per_key
 from tillroll.schemas import ORDER_ITEMS, PRODUCTS, Export
 from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import select_records, typed_columns
+from tillroll.sources.records import bound_lines
 from tillroll.storage import materialized
 
 
@@ -19,9 +19,9 @@ def current_state_table(spark: SparkSession, path: str, export: Export) -> Keyed
 
 
 def _records(landed: LandedFiles, export: Export, arrivals: DataFrame | None) -> DataFrame:
-    """Typed records with their file's `landed_at` and the `positions` of its header."""
+    """Typed lines with their file's `landed_at` and `positions`. A header has no id, so it never merges."""
     arrivals = landed.arrival_times() if arrivals is None else arrivals
-    records = select_records(landed, export, [*typed_columns(export), "positions"])
+    records = bound_lines(landed, export).select("object_key", *export.columns, "positions")
     return skew_join(records, arrivals.select("object_key", "landed_at"), "object_key")
 
 

@@ -95,6 +95,6 @@ class Workflow:
 
     def _set_aside(self, failing: LandedFiles) -> None:
         with self._folder("quarantine").commit("files") as commit:
-            failing.copy_to(f"{commit.folder}/files")
+            failing.copy_to(commit.path("files"))
             commit.write("listing", failing.listing())
         log.warning("set %d files aside in %s", len(failing.files), commit.folder)

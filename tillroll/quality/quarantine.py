@@ -14,7 +14,7 @@ from tillroll.operators.rows import stacked
 from tillroll.schemas import EXPORTS, TEXT, Export
 from tillroll.session import side_by_side
 from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import bind_lines, field_text, read_lines, typed_columns
+from tillroll.sources.records import bind_lines, field_text, read_lines
 from tillroll.storage import short_lived_folder, written
 
 
@@ -22,14 +22,13 @@ def _judged_lines(landed: LandedFiles, export: Export) -> DataFrame:
     """Every line with its values and verdict. `line_id` rises by one from line to line of a file split."""
     lines = read_lines(landed).withColumn("line_id", F.monotonically_increasing_id())
     checked = sorted(field.name for field in export.schema if field.dataType != TEXT)
-    bad_names = (F.when(is_bad_value(field_text(name), F.col(name)), name) for name in checked)
+    bad_names = (F.when(is_bad_value(field_text(name), name), name) for name in checked)
     is_faulty = (F.col("field_surplus") != 0) | (F.col("bad_columns") != "")
     return (
         bind_lines(lines, landed, export)
-        .select("*", *typed_columns(export))
         .withColumns(
             {
-                "blank": is_blank(F.col("line")),
+                "blank": is_blank("line"),
                 "field_surplus": F.size("fields") - F.col("header_width"),
                 "bad_columns": F.concat_ws("|", *bad_names),
             }

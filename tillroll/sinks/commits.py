@@ -31,9 +31,12 @@ class Commit:
     tag: str
     folder: str
 
+    def path(self, part: str) -> str:
+        return f"{self.folder}/{part}"
+
     def write(self, part: str, rows: DataFrame) -> DataFrame:
         """Writes one named table of this commit and returns it as stored."""
-        return written(rows, f"{self.folder}/{part}")
+        return written(rows, self.path(part))
 
 
 @dataclass(frozen=True)
@@ -67,4 +70,4 @@ class CommitFolder:
         commits = self.commits() if commits is None else commits
         if not commits:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{commit.folder}/{part}" for commit in commits))
+        return self.spark.read.schema(schema).parquet(*(commit.path(part) for commit in commits))

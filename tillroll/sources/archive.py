@@ -30,7 +30,7 @@ def data_files(archive: DataFrame, base_name: str = DEFAULT_BASE) -> DataFrame:
         archive.withColumn("table_name", table_of_key(F.col("object_key"), base_name))
         .where(F.col("table_name").isNotNull())
         .withColumn("header_line", F.regexp_extract(text, _LINE_WITH_TEXT + r"(.*?)\r?$", 1))
-        .withColumn("header", F.when(F.col("header_line") != "", split_fields(F.col("header_line"))))
+        .withColumn("header", F.when(F.col("header_line") != "", split_fields("header_line")))
         .withColumn("lines", F.regexp_count(text, F.lit(_LINE_WITH_TEXT)).cast("long"))
         .withColumn("records", F.greatest(F.col("lines") - 1, F.lit(0)))
         .drop("header_line", "lines")

@@ -10,16 +10,16 @@ from tillroll.functions.parsing import DECIMAL_NUMBER, parse_field
 from tillroll.operators.rows import stacked
 from tillroll.schemas import EXPORTS, TIME, WHOLE
 from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import select_records
+from tillroll.sources.records import bound_lines
 
 # One bit per type that a text can be read as, narrowest first. A column has the types that all its values have.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 
 
-def _fitting_types(text: Column) -> Column:
+def _fitting_types(text: str) -> Column:
     return (
         F.when(parse_field(text, WHOLE).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(text.rlike(DECIMAL_NUMBER), _TYPE_BITS["double"])
+        .when(F.col(text).rlike(DECIMAL_NUMBER), _TYPE_BITS["double"])
         .when(parse_field(text, TIME).isNotNull(), _TYPE_BITS["timestamp"])
         .otherwise(0)
     )
@@ -36,12 +36,17 @@ def infer_columns(landed: LandedFiles) -> DataFrame:
     `files` counts the headers with the name and `filled_values` the non-empty fields under it. A column
     without any value is a string. Of a name that a header repeats, the first counts.
     """
-    fields = stacked(select_records(landed, export, ["fields"]) for export in EXPORTS)
+    lines = stacked(bound_lines(landed, export).select("object_key", "like_header", "fields") for export in EXPORTS)
+    # Of the lines that read like the header, one is the header and holds no values.
     values = (
-        fields.select("object_key", F.posexplode("fields").alias("position", "text"))
+        lines.select("object_key", "like_header", F.posexplode("fields").alias("position", "text"))
         .where(F.col("text") != "")
-        .groupBy("object_key", "position")
-        .agg(F.count("*").alias("filled"), F.bit_and(_fitting_types(F.col("text"))).alias("types"))
+        .groupBy("object_key", "position", "like_header")
+        .agg(
+            (F.count("*") - F.col("like_header").cast("int")).alias("filled"),
+            F.bit_and(_fitting_types("text")).alias("types"),
+        )
+        .where(F.col("filled") > 0)
     )
     names = (
         landed.headers()
@@ -54,7 +59,7 @@ def infer_columns(landed: LandedFiles) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(
             _narrowest(F.bit_and("types")).alias("inferred_type"),
-            F.count("*").alias("files"),
+            F.count_distinct("object_key").alias("files"),
             or_zero(F.sum("filled")).alias("filled_values"),
         )
     )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import split_fields
-from tillroll.schemas import EXPORTS, TEXT, TIME, WHOLE, Export, schema_of
+from tillroll.schemas import EXPORTS, TEXT, WHOLE, Export, schema_of
 from tillroll.session import run
 from tillroll.storage import arrow_location, qualified
 
@@ -167,5 +167,5 @@ class LandedFiles:
         with_lines = self.listing().mapInArrow(
             partial(_with_first_lines, self.root), f"{LISTING_SCHEMA.toDDL()}, header_line binary"
         )
-        line = F.col("header_line").cast("string")
-        return with_lines.withColumns({"header_line": line, "header": split_fields(line)})
+        line = "string(header_line)"
+        return with_lines.withColumns({"header_line": F.expr(line), "header": split_fields(line)})

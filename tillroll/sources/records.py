@@ -3,6 +3,10 @@
 Spark's CSV reader binds columns by position, and so misreads a file with another column order without any
 error. Here files are scanned as lines, which Spark splits over tasks however large a file is, and each line
 is joined to the positions that its own file's header gives to the expected columns.
+
+Columns bind by exact header name. Absent, empty and unreadable fields are null, other columns are ignored,
+and no record is dropped. That includes a line that repeats its file's header. A task cannot tell such a line
+from the header itself, so all of them are held back and counted, and all but one per file are put back.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import is_blank, parse_field, split_fields, without_carriage_return
@@ -19,8 +23,9 @@ from tillroll.schemas import Export
 from tillroll.session import settings
 from tillroll.sources.landing import LandedFiles
 
-# A file's binding is its object key and under 200 bytes of fixed-width columns.
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_BYTES = 256 * 2**20
+# What a file's binding takes besides its object key. All of these columns have a fixed width.
+_BINDING_BYTES = 200
 
 
 def escape_glob(path: str) -> str:
@@ -34,11 +39,11 @@ def _paths(landed: LandedFiles) -> list[str]:
     return paths
 
 
-def object_key_of(file_uri: Column) -> Column:
-    """The object key of a data file, from the URI that Spark reports for it."""
-    key = F.substring_index(file_uri, "/", -3)
+def scanned_object_key() -> Column:
+    """The object key of the data file that a scan's row comes from."""
+    key = "substring_index(_metadata.file_path, '/', -3)"
     # A URI keeps `+` as it is, but `url_decode` would read it as a space.
-    return F.when(key.contains("%"), F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))).otherwise(key)
+    return F.expr(f"if(contains({key}, '%'), url_decode(replace({key}, '+', '%2B')), {key}) AS object_key")
 
 
 def read_lines(landed: LandedFiles) -> DataFrame:
@@ -51,83 +56,83 @@ def read_lines(landed: LandedFiles) -> DataFrame:
     with settings(spark, one_task_per_core):
         text = spark.read.text(_paths(landed), lineSep="\n", recursiveFileLookup=True)
     return text.select(
-        object_key_of(F.col("_metadata.file_path")).alias("object_key"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        without_carriage_return(F.col("value")).alias("line"),
+        scanned_object_key(),
+        F.expr("_metadata.file_block_start AS split_start"),
+        without_carriage_return("value").alias("line"),
     )
 
 
 def bind_lines(lines: DataFrame, landed: LandedFiles, export: Export) -> DataFrame:
-    """Adds each line's `fields` and what its file's header says about them.
+    """Adds to each line its `fields`, the values of the expected columns, and facts about its file's header.
 
     `positions` has the place of each expected column, from 1, or 0 if the header lacks it. `header_width` is
     the header's number of fields. `like_header` marks the header, and any later line with the same text.
     """
+    positions = ", ".join(f"int(array_position(header, '{name}')) AS {name}" for name in export.columns)
     bindings = (
         landed.headers()
-        .where(F.col("header_line").isNotNull())
-        .select(
+        .where("header_line IS NOT NULL")
+        .selectExpr(
             "object_key",
-            F.octet_length("header_line").alias("header_bytes"),
-            F.sha2("header_line", 256).alias("header_digest"),
-            F.size("header").alias("header_width"),
-            F.struct(
-                *(F.array_position("header", name).cast("int").alias(name) for name in export.columns)
-            ).alias("positions"),
+            "octet_length(header_line) AS header_bytes",
+            "sha2(header_line, 256) AS header_digest",
+            "size(header) AS header_width",
+            f"struct({positions}) AS positions",
         )
     )
-    bindings = bindings.hint("broadcast" if len(landed.files) <= MAX_BROADCAST_FILES else "merge")
-    line = F.col("line")
-    like_header = (F.octet_length(line) == F.col("header_bytes")) & (F.sha2(line, 256) == F.col("header_digest"))
-    return skew_join(lines, bindings, "object_key").withColumns(
-        {"fields": split_fields(line), "like_header": like_header}
+    size = sum(len(file.object_key.encode()) + _BINDING_BYTES for file in landed.files)
+    like_header = F.expr("(octet_length(line) = header_bytes AND sha2(line, 256) = header_digest) IS TRUE")
+    return (
+        skew_join(lines, bindings.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge"), "object_key")
+        .withColumns({"fields": split_fields("line"), "like_header": like_header})
+        .withColumns({field.name: parse_field(field_text(field.name), field.dataType) for field in export.schema})
     )
 
 
-def field_text(column: str) -> Column:
-    """The text that a bound line has for an expected column; null if its header or the line lacks it."""
-    return F.get("fields", F.col(f"positions.{column}") - 1)
+def field_text(column: str) -> str:
+    """SQL for the text that a bound line has for an expected column; null if header or line lacks it."""
+    return f"get(fields, positions.{column} - 1)"
 
 
-def typed_columns(export: Export, columns: Sequence[str] | None = None) -> list[Column]:
-    """The values of a bound line, for all expected columns or the named ones."""
-    return [
-        parse_field(field_text(name), export.schema[name].dataType).alias(name)
-        for name in columns or export.columns
-    ]
+def bound_lines(landed: LandedFiles, export: Export) -> DataFrame:
+    """The header and record lines of one table's files. Only the columns selected from them get parsed."""
+    landed = landed.of(export)
+    return bind_lines(read_lines(landed).where(~is_blank("line")), landed, export)
 
 
-def select_records(
-    landed: LandedFiles,
-    export: Export,
-    columns: Sequence[Column | str],
-    keep: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """One row per record of a table's files: `object_key` and `columns`, which are taken from bound lines.
-
-    A line that repeats its file's header is a record. A task cannot tell it from the header, so such lines
-    are counted in a second branch of the plan and all but one are put back. `keep` may store the parsed
-    lines before the plan branches; the files are then read once, however often the result is used.
-    """
-    landed = landed.of(export)
-    lines = bind_lines(read_lines(landed).where(~is_blank(F.col("line"))), landed, export)
-    rows = lines.select("object_key", *columns, "like_header")
-    if keep is not None:
-        rows = keep(rows)
-    names = rows.columns[:-1]
-    repeats = (
-        rows.where("like_header")
-        .groupBy(*names)
-        .agg(F.count("*").cast("int").alias("_lines"))
-        .withColumn("_repeat", F.explode(F.array_repeat(F.lit(True), F.col("_lines") - 1)))
-    )
-    return rows.where(~F.col("like_header")).select(*names).unionByName(repeats.select(*names))
+def _header_repeats(lines: DataFrame, names: list[str]) -> DataFrame:
+    counted = lines.where("like_header").groupBy(names).count()
+    return counted.selectExpr("*", "explode(array_repeat(0, int(count) - 1))").selectExpr(*names)
 
 
 def scan(landed: LandedFiles, export: Export) -> DataFrame:
     """A table's records as typed rows with their `object_key`.
 
-    Columns bind by exact header name, file by file. Absent, empty and unreadable fields are null, other
-    columns are ignored, and no record is dropped.
+    Looking for repeated headers takes a second, unparsed pass over the text; `write_records` avoids it.
     """
-    return select_records(landed, export, typed_columns(export))
+    lines, names = bound_lines(landed, export), ["object_key", *export.columns]
+    return lines.where("NOT like_header").selectExpr(*names).union(_header_repeats(lines, names))
+
+
+def write_records(
+    landed: LandedFiles,
+    export: Export,
+    path: str,
+    columns: Sequence[str] | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Writes the rows of `scan`, or some of their `columns`, as a new Parquet table and returns it.
+
+    Header lines are counted on the way, so the files are read once unless one of them does repeat its header.
+    `arrange` may add columns and sort.
+    """
+    lines, names = bound_lines(landed, export), ["object_key", *(columns or export.columns)]
+    headers = Observation()
+    observed = lines.selectExpr(*names, "like_header").observe(
+        headers, F.expr("count_if(like_header) - size(collect_set(if(like_header, object_key, NULL))) AS repeats")
+    )
+    rows = arrange(observed.where("NOT like_header").drop("like_header"))
+    rows.write.parquet(path)
+    if headers.get.get("repeats"):
+        arrange(_header_repeats(lines, names)).write.parquet(path, mode="append")
+    return landed.spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.loading import LoadedTables
@@ -11,7 +10,7 @@ from tillroll.plans.refresh import publish_loads
 from tillroll.schemas import EXPORTS
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.landing import LandedFiles, look_up
-from tillroll.sources.records import escape_glob, object_key_of
+from tillroll.sources.records import escape_glob, scanned_object_key
 from tillroll.storage import qualified
 from tillroll.streaming.runner import ANY_FILE_AGE, start
 
@@ -40,7 +39,7 @@ def start_refresh_on_arrival(
         .schema(_BINARY_FILE_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(f"{escape_glob(f'{root}/{base_name}')}/{{{folders}}}/*.csv")
-        .select(object_key_of(F.col("_metadata.file_path")).alias("object_key"))
+        .select(scanned_object_key())
     )
 
     def on_batch(batch: DataFrame, _: int) -> None:
