@@ -1,9 +1,9 @@
-"""From lines of CSV text to typed values, with built-in expressions only.
+"""From CSV text to lines, fields and typed values, with built-in expressions only.
 
 Spark's casts accept far more than the exports' format does (`1e3`, `NaN`, a bare year as a time), so each
 spelling is checked first. Text in any other spelling is a *bad value* and reads as null.
 
-Arguments named `line` or `text` are SQL expressions, most often just a column's name.
+Arguments named `content`, `line` or `text` are SQL expressions, most often just a column's name.
 """
 
 from __future__ import annotations
@@ -21,18 +21,30 @@ WALL_CLOCK_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d
 TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss")
 _SPELLINGS = {WHOLE: WHOLE_NUMBER, MONEY: DECIMAL_NUMBER, TIME: WALL_CLOCK_TIME}
 
+# A byte-order mark, any blank lines, and the header (group 1) up to its line ending.
+_THROUGH_HEADER = r"\A\x{FEFF}?+(?: *+\r?\n)*+(?! *+\r?\z)([^\n]*?)\r?(?=\n|\z)"
 # A comma and the field after it: the inside of a quoted field (group 1) or a bare one (group 2).
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
+def header_line(content: str) -> Column:
+    """A file's first line that is not blank, without byte-order mark and line ending; empty if it has none."""
+    return F.regexp_extract(F.expr(content), _THROUGH_HEADER, 1)
+
+
+def header_line_no(content: str) -> Column:
+    """The position of a file's header among its lines, from 1."""
+    return F.size(F.split(F.regexp_extract(F.expr(content), _THROUGH_HEADER, 0), "\n"))
+
+
 def without_carriage_return(line: str) -> Column:
     """A line that was cut at LF, without the CR of a CRLF ending."""
     return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
 def is_blank(line: str) -> Column:
-    """True for a line that is empty or all spaces."""
-    return F.expr(f"ltrim({line}) = ''")
+    """True for a line that was cut at LF and is empty or all spaces."""
+    return F.expr(rf"ltrim({line}) IN ('', '\r')")
 
 
 def split_fields(line: str) -> Column:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillroll.reports.category import category_kpis
 from tillroll.reports.orders import order_kpis
-from tillroll.schemas import EXPORTS, ORDER_ITEMS, ORDERS, PRODUCTS, Export, Shop
-from tillroll.session import side_by_side
+from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, Export, Shop
 from tillroll.sinks.kpi_store import KpiStore
-from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import write_records
-from tillroll.storage import short_lived_folder
+from tillroll.sources.landing import LandingArea
+from tillroll.sources.pieces import for_each_export
+from tillroll.sources.records import scan
+from tillroll.storage import short_lived_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -29,20 +29,17 @@ def store_kpis(shop: Shop, store: KpiStore) -> None:
     store.put(category_kpis(shop.items, shop.products), order_kpis(shop.orders, shop.items))
 
 
-def store_kpis_of_files(landed: LandedFiles, store: KpiStore) -> None:
-    """Like `store_kpis`, from CSV. Each file is parsed once, and only in the columns that a KPI uses."""
-    with short_lived_folder(landed.spark) as folder:
-
-        def parse(export: Export) -> DataFrame:
-            return write_records(landed, export, f"{folder}/{export.name}", _KPI_COLUMNS[export.name])
-
-        store_kpis(Shop(*side_by_side(landed.spark, parse, EXPORTS)), store)
-    log.info("stored the KPIs of %d files", len(landed.files))
+def run_kpi_job(area: LandingArea, store: KpiStore, only: DataFrame | None = None) -> None:
+    """Upserts the KPIs of all data files, or of those in the listing `only`, into both tables of `store`.
 
+    Each file is parsed once, and only in the columns that a KPI uses. An absent folder, like any other read
+    or write error, fails the run. Running it again is always safe.
+    """
+    area.require_folders()
+    with short_lived_folder(area.spark) as folder:
 
-def run_kpi_job(spark: SparkSession, base: str, store: KpiStore) -> None:
-    """Upserts the KPIs of all data files under `base` into both tables of `store`.
+        def parse(export: Export) -> DataFrame:
+            return written(scan(area, export, only).selectExpr(*_KPI_COLUMNS[export.name]), f"{folder}/{export.name}")
 
-    An absent folder, like any other read or write error, fails the run. Running it again is always safe.
-    """
-    store_kpis_of_files(LandedFiles.under(spark, base, require_folders=True), store)
+        store_kpis(Shop(*for_each_export(area.spark, parse)), store)
+    log.info("stored the KPIs of %s", area.base)

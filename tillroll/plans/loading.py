@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from tillroll.functions.dates import day_of
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
 from tillroll.schemas import EXPORTS, TEXT, WHOLE, Export, Shop, schema_of
-from tillroll.session import side_by_side
 from tillroll.sinks.commits import Commit, CommitFolder
-from tillroll.sources.landing import LISTING_SCHEMA, LandedFiles
-from tillroll.sources.records import write_records
+from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
+from tillroll.sources.pieces import for_each_export
+from tillroll.sources.records import scan
+from tillroll.storage import short_lived_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -35,20 +37,25 @@ def _stored_schema(export: Export) -> T.StructType:
     return T.StructType([*_VERSION, *export.schema, *dated])
 
 
-def _write_rows(commit: Commit, landed: LandedFiles, export: Export) -> DataFrame:
-    """Stores one table's new rows and returns their counts per file."""
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("load_no", F.lit(commit.number))
-        if "created_at" not in export.columns:
-            return rows
+def _write_rows(commit: Commit, area: LandingArea, files: DataFrame, export: Export) -> DataFrame:
+    """Stores one table's new rows. Returns, for each stored row, its file and whether it lacks its key."""
+    rows = scan(area, export, files).withColumn("load_no", F.lit(commit.number))
+    if "created_at" in export.columns:
         # In date order, Parquet's statistics let a refresh skip the days that it does not need.
-        return rows.withColumn("created_date", day_of("created_at")).sortWithinPartitions("created_date")
+        rows = rows.withColumn("created_date", day_of("created_at")).sortWithinPartitions("created_date")
+    return commit.write(export.name, rows).select("object_key", F.col(export.key).isNull().alias("is_keyless"))
+
 
+def _ledger_entries(commit: Commit, files: DataFrame, stored_rows: list[DataFrame]) -> DataFrame:
     return (
-        write_records(landed, export, commit.path(export.name), arrange=arrange)
+        stacked([files, *stored_rows])
         .groupBy("object_key")
-        .agg(F.count("*").alias("rows_loaded"), F.count_if(F.col(export.key).isNull()).alias("keyless_rows"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("size", "modified_ns")),
+            F.count("is_keyless").alias("rows_loaded"),
+            F.count_if("is_keyless").alias("keyless_rows"),
+        )
+        .withColumns({"table_name": F.expr("split_part(object_key, '/', 2)"), "load_no": F.lit(commit.number)})
     )
 
 
@@ -64,18 +71,30 @@ class LoadedTables:
     spark: SparkSession
     path: str
 
-    def load_new(self, landed: LandedFiles) -> None:
-        """Loads those of the files whose object key is not in the ledger yet."""
-        self._load(self._not_in_ledger(landed, ["object_key"]))
+    def load_new(self, area: LandingArea, offered: DataFrame | None = None) -> None:
+        """Loads the area's files, or those in the listing `offered`, whose key is not in the ledger yet."""
+        offered = area.listing() if offered is None else offered
+        with short_lived_folder(self.spark) as folder:
+            new = written(offered.join(self.ledger(), "object_key", "anti"), f"{folder}/new")
+            if not new.isEmpty():
+                self._load(area, new)
 
-    def mirror(self, landed: LandedFiles) -> None:
-        """Makes the tables hold exactly these files.
+    def mirror(self, area: LandingArea) -> None:
+        """Makes the tables hold exactly the area's files as they are now.
 
         A file whose size or modification time changed is loaded again in place of its old rows, and the rows
-        of a file that is gone stop counting.
+        of a file that is gone stop counting. An absent folder is an error, not the withdrawal of all its files.
         """
-        outdated = self.ledger().join(landed.listing(), LISTING_SCHEMA.names, "anti").select(*_VERSION.names)
-        self._load(self._not_in_ledger(landed, LISTING_SCHEMA.names), None if outdated.isEmpty() else outdated)
+        area.require_folders()
+        compared = area.listing().withColumn("is_there", F.lit(True)).join(self.ledger(), LISTING_SCHEMA.names, "full")
+        is_new, is_outdated = F.col("load_no").isNull(), F.col("is_there").isNull()
+        with short_lived_folder(self.spark) as folder:
+            changes = written(compared.where(is_new | is_outdated), f"{folder}/changes")
+            new, outdated = changes.where(is_new).select(LISTING_SCHEMA.names), changes.where(is_outdated)
+            if not outdated.isEmpty():
+                self._load(area, new, outdated.select(_VERSION.names))
+            elif not new.isEmpty():
+                self._load(area, new)
 
     def loads(self) -> list[Commit]:
         return self._folder.commits()
@@ -115,18 +134,10 @@ class LoadedTables:
     def _current(self, rows: DataFrame, loads: Sequence[Commit]) -> DataFrame:
         return skew_join(rows, self._retired(loads), _VERSION.names, "anti") if revisions_among(loads) else rows
 
-    def _not_in_ledger(self, landed: LandedFiles, by: list[str]) -> LandedFiles:
-        if not (landed.files and self.loads()):
-            return landed
-        return landed.only(landed.listing().join(self.ledger(), by, "anti"))
-
-    def _load(self, new: LandedFiles, retired: DataFrame | None = None) -> None:
-        if not new.files and retired is None:
-            return
+    def _load(self, area: LandingArea, files: DataFrame, retired: DataFrame | None = None) -> None:
         with self._folder.commit(_ADDITION if retired is None else _REVISION) as commit:
-            counts = stacked(side_by_side(self.spark, lambda export: _write_rows(commit, new, export), EXPORTS))
-            entries = new.listing().withColumn("load_no", F.lit(commit.number)).join(counts, "object_key", "left")
-            commit.write("ledger", entries.fillna(0, ["rows_loaded", "keyless_rows"]))
+            stored_rows = for_each_export(self.spark, partial(_write_rows, commit, area, files))
+            commit.write("ledger", _ledger_entries(commit, files, stored_rows))
             if retired is not None:
                 commit.write("retired", retired)
-        log.info("load %d took %d files", commit.number, len(new.files))
+        log.info("finished load %d into %s", commit.number, self.path)

@@ -1,66 +1,85 @@
-"""Merges landed files into tables that hold one current row per id. Nothing is ever deleted."""
+"""Merges landed files into tables that hold one current row per id. Nothing is ever deleted.
+
+A merge is one atomic upsert. Each row that it writes notes the merge and what that did to it, so the outcome
+is read off the table and needs no second comparison.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import greatest_per_key, latest_per_key
-from tillroll.schemas import ORDER_ITEMS, PRODUCTS, Export
+from tillroll.schemas import ORDER_ITEMS, PRODUCTS, TEXT, Export, schema_of
 from tillroll.sinks.keyed_table import KeyedTable
-from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import bound_lines
-from tillroll.storage import materialized
+from tillroll.sources.landing import LandingArea
+from tillroll.sources.pieces import read_pieces
+from tillroll.sources.records import bind_columns, typed_lines
+
+_LAST_MERGE = schema_of(merge_id=TEXT, merge_action=TEXT)
 
 
 def current_state_table(spark: SparkSession, path: str, export: Export) -> KeyedTable:
-    return KeyedTable(spark, path, export.schema, [export.key])
+    return KeyedTable(spark, path, StructType([*export.schema, *_LAST_MERGE]), [export.key])
+
 
+def store_history(table: KeyedTable, history: DataFrame) -> None:
+    """Fills a table with the latest of each id's rows in a history that has `landed_at`."""
+    (key,) = table.keys
+    table.upsert(latest_per_key(history, key).withColumns(dict.fromkeys(_LAST_MERGE.names, F.lit(None))))
 
-def _records(landed: LandedFiles, export: Export, arrivals: DataFrame | None) -> DataFrame:
-    """Typed lines with their file's `landed_at` and `positions`. A header has no id, so it never merges."""
-    arrivals = landed.arrival_times() if arrivals is None else arrivals
-    records = bound_lines(landed, export).select("object_key", *export.columns, "positions")
-    return skew_join(records, arrivals.select("object_key", "landed_at"), "object_key")
 
+def _records(area: LandingArea, export: Export, arrivals: DataFrame | None) -> DataFrame:
+    """Typed records with their file's `landed_at` and `positions`."""
+    pieces = read_pieces(area, export)
+    if arrivals is None:
+        pieces = pieces.withColumnRenamed("modified_at", "landed_at")
+    else:
+        pieces = skew_join(pieces, arrivals.select("object_key", "landed_at"), "object_key", "left")
+    return typed_lines(bind_columns(pieces, export), export).where("NOT is_header")
 
-def _with_actions(table: KeyedTable, actions: DataFrame, otherwise: str) -> DataFrame:
-    return table.read().join(actions.select("id", "merge_action"), "id", "left").fillna({"merge_action": otherwise})
 
+def _apply(table: KeyedTable, merged: DataFrame, untouched: str) -> DataFrame:
+    """Upserts rows that have a `merge_action`, and returns the table with `untouched` as the others' action."""
+    merge_id = uuid.uuid4().hex
+    table.upsert(merged.withColumn("merge_id", F.lit(merge_id)))
+    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise(untouched)
+    return table.read().withColumn("merge_action", action).drop("merge_id")
 
-def merge_items(table: KeyedTable, landed: LandedFiles, arrivals: DataFrame | None = None) -> DataFrame:
+
+def merge_items(table: KeyedTable, area: LandingArea, arrivals: DataFrame | None = None) -> DataFrame:
     """Replaces each item's whole row by its latest record, and returns the table with a `merge_action`.
 
     Files that lack a column are skipped, since they would blank it. `arrivals` gives each `object_key` its
     `landed_at`; by default that is the file's modification time.
     """
     has_all_columns = F.least(*(f"positions.{name}" for name in ORDER_ITEMS.columns)) > 0
-    records = _records(landed, ORDER_ITEMS, arrivals).where(has_all_columns)
-    source = materialized(latest_per_key(records.select(*ORDER_ITEMS.columns, "landed_at"), "id"))
+    records = _records(area, ORDER_ITEMS, arrivals).where(has_all_columns)
+    source = latest_per_key(records.select(*ORDER_ITEMS.columns, "landed_at"), "id")
     known = table.read().select("id", F.lit("replaced").alias("merge_action"))
-    table.upsert(source)
-    return _with_actions(table, source.join(known, "id", "left").fillna({"merge_action": "inserted"}), "kept")
+    return _apply(table, source.join(known, "id", "left").fillna({"merge_action": "inserted"}), untouched="kept")
 
 
-def merge_catalog(table: KeyedTable, landed: LandedFiles, arrivals: DataFrame | None = None) -> DataFrame:
+def merge_catalog(table: KeyedTable, area: LandingArea, arrivals: DataFrame | None = None) -> DataFrame:
     """Applies each product's latest record, and returns the table with a `merge_action`.
 
     A record sets the columns that its file has, nulls included, and leaves the others as they are stored.
-    Only added and changed products are written.
     """
     values = [name for name in PRODUCTS.columns if name != "id"]
-    source = greatest_per_key(
-        _records(landed, PRODUCTS, arrivals), "id", ["landed_at", *values, "object_key", "positions"]
-    )
-    merged = source.join(table.read().select("id", F.struct(*values).alias("stored")), "id", "left").withColumns(
-        {name: F.when(F.col(f"positions.{name}") > 0, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in values}
-    )
+    precedence = ["landed_at", *values, "object_key", "positions"]
+    source = greatest_per_key(_records(area, PRODUCTS, arrivals), "id", precedence)
+    new_values = {
+        name: F.when(F.col(f"positions.{name}") > 0, F.col(name)).otherwise(F.col(f"stored.{name}")) for name in values
+    }
     action = (
         F.when(F.col("stored").isNull(), "added")
         .when(F.col("stored").eqNullSafe(F.struct(*values)), "unchanged")
         .otherwise("changed")
     )
-    judged = materialized(merged.select(*PRODUCTS.columns, action.alias("merge_action")))
-    table.upsert(judged.where(F.col("merge_action") != "unchanged"))
-    return _with_actions(table, judged, "unlisted")
+    stored = table.read().select("id", F.struct(*values).alias("stored"))
+    merged = source.join(stored, "id", "left").withColumns(new_values).withColumn("merge_action", action)
+    return _apply(table, merged, untouched="unlisted")

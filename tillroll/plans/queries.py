@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import before
 from tillroll.functions.measures import STORED_DECIMAL, as_double
-from tillroll.operators.rows import latest_per_key
 from tillroll.plans.kpi_job import run_kpi_job, store_kpis
 from tillroll.plans.loading import LoadedTables
-from tillroll.plans.merges import current_state_table, merge_catalog, merge_items
+from tillroll.plans.merges import current_state_table, merge_catalog, merge_items, store_history
 from tillroll.plans.refresh import backfill, incremental_refresh
 from tillroll.plans.workflow import ValidationError, Workflow
 from tillroll.reports import queries as reports
@@ -28,8 +27,7 @@ from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sinks.records import CATEGORY_RECORDS, ORDER_RECORDS, RecordLayout
 from tillroll.sources.archive import restore
-from tillroll.sources.landing import DEFAULT_BASE, LandedFiles
-from tillroll.sources.queries import restored_base
+from tillroll.sources.queries import restored_area
 from tillroll.sources.tables import read_archive, read_export, read_shop
 from tillroll.storage import scratch_folder
 
@@ -39,7 +37,7 @@ FIRST_RUN_UNTIL, SECOND_RUN_FROM = date(2024, 7, 16), date(2024, 3, 16)
 def kpi_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Computes and stores both KPI tables from the CSV files."""
     store = KpiStore.under(spark, output or scratch_folder(spark))
-    run_kpi_job(spark, restored_base(spark, data_dir), store)
+    run_kpi_job(restored_area(spark, data_dir), store)
     return store.read()
 
 
@@ -51,7 +49,7 @@ def validated_kpi_job(spark: SparkSession, data_dir: str, output: str | None = N
     folder = output or scratch_folder(spark)
     store = KpiStore.under(spark, folder)
     try:
-        Workflow(spark, restored_base(spark, data_dir), store, f"{folder}/audit").run(set_aside_failing=True)
+        Workflow(restored_area(spark, data_dir), store, f"{folder}/audit").run(set_aside_failing=True)
     except ValidationError as error:
         if not error.unreadable_tables:
             raise
@@ -66,8 +64,7 @@ def load_landing_files(
     tables = LoadedTables(spark, output or scratch_folder(spark))
     is_earlier = before("landed_at", first_load_until)
     for arriving in (is_earlier, ~is_earlier):
-        restore(archive.where(arriving), root)
-        tables.load_new(LandedFiles.under(spark, f"{root}/{DEFAULT_BASE}"))
+        tables.load_new(restore(archive.where(arriving), root))
     return tables.ledger().select("object_key", "table_name", "load_no", "rows_loaded", "keyless_rows")
 
 
@@ -145,20 +142,20 @@ def kpi_backfill(
 
 def _stored_history(spark: SparkSession, data_dir: str, output: str | None, export: Export) -> KeyedTable:
     table = current_state_table(spark, f"{output or scratch_folder(spark)}/{export.name}", export)
-    table.upsert(latest_per_key(read_export(spark, data_dir, export), export.key))
+    store_history(table, read_export(spark, data_dir, export))
     return table
 
 
 def merge_landed_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores each item's latest row and merges the item files into it."""
-    landed = LandedFiles.under(spark, restored_base(spark, data_dir, ORDER_ITEMS))
-    return merge_items(_stored_history(spark, data_dir, output, ORDER_ITEMS), landed, read_archive(spark, data_dir))
+    area = restored_area(spark, data_dir, ORDER_ITEMS)
+    return merge_items(_stored_history(spark, data_dir, output, ORDER_ITEMS), area, read_archive(spark, data_dir))
 
 
 def merge_catalog_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores each product's latest row and merges the catalog files into it."""
-    landed = LandedFiles.under(spark, restored_base(spark, data_dir, PRODUCTS))
-    return merge_catalog(_stored_history(spark, data_dir, output, PRODUCTS), landed, read_archive(spark, data_dir))
+    area = restored_area(spark, data_dir, PRODUCTS)
+    return merge_catalog(_stored_history(spark, data_dir, output, PRODUCTS), area, read_archive(spark, data_dir))
 
 
 def category_records(spark: SparkSession, data_dir: str) -> DataFrame:

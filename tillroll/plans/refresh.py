@@ -9,7 +9,7 @@ import logging
 from collections.abc import Set
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
@@ -23,7 +23,7 @@ from tillroll.schemas import Shop
 from tillroll.sinks.commits import CommitFolder
 from tillroll.sinks.kpi_store import KpiStore, KpiTable
 from tillroll.sinks.records import as_one_table, with_double_measures
-from tillroll.sources.landing import LandedFiles
+from tillroll.sources.landing import LandingArea
 
 log = logging.getLogger(__name__)
 
@@ -119,10 +119,10 @@ def publish_loads(tables: LoadedTables, store: KpiStore) -> None:
     published.mark(str(pending[-1].number))
 
 
-def refresh_from_folders(spark: SparkSession, base: str, tables: LoadedTables, store: KpiStore) -> None:
-    """Makes `store` show the files under `base` as they are now: new, overwritten or withdrawn.
+def refresh_from_folders(area: LandingArea, tables: LoadedTables, store: KpiStore) -> None:
+    """Makes `store` show the area's files as they are now: new, overwritten or withdrawn.
 
-    Only changed files are parsed. An absent folder is an error, not the withdrawal of all its files.
+    Only changed files are parsed, and only the days that they bear on are recomputed.
     """
-    tables.mirror(LandedFiles.under(spark, base, require_folders=True))
+    tables.mirror(area)
     publish_loads(tables, store)

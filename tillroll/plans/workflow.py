@@ -7,40 +7,43 @@ outcome of each attempt. The landing area itself is never changed.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.plans.kpi_job import store_kpis_of_files
-from tillroll.quality.headers import MISSING, OK, UNEXPECTED, validate_files
+from tillroll.plans.kpi_job import run_kpi_job
+from tillroll.quality.headers import MISSING, OK, UNEXPECTED, judge_headers
 from tillroll.schemas import EXPORTS, TEXT, WHOLE, schema_of
 from tillroll.sinks.commits import CommitFolder
 from tillroll.sinks.kpi_store import KpiStore
-from tillroll.sources.landing import LISTING_SCHEMA, DataFile, LandedFiles
+from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
 
 log = logging.getLogger(__name__)
 
 STOPPED, SUCCEEDED = "stopped", "succeeded"
-_REPORT_SCHEMA = schema_of(object_key=TEXT, table_name=TEXT, status=TEXT, missing=TEXT, unexpected=TEXT, attempt=WHOLE)
+_PASSING = (OK, UNEXPECTED)
+_REPORT_SCHEMA = StructType([*LISTING_SCHEMA, *schema_of(status=TEXT, missing=TEXT, unexpected=TEXT, attempt=WHOLE)])
 
 
 class ValidationError(RuntimeError):
-    """Files lack expected columns, or a table has no file that can be used."""
+    """Files lack expected columns, or a table has no file that can be used. `report` has the details."""
 
-    def __init__(self, failing: LandedFiles, unreadable_tables: list[str]) -> None:
+    def __init__(self, report: DataFrame, failing_files: int, unreadable_tables: list[str]) -> None:
         super().__init__(
-            f"{len(failing.files)} file(s) lack an expected column; "
+            f"{failing_files} file(s) lack an expected column; "
             f"tables without a usable file: {', '.join(unreadable_tables) or 'none'}"
         )
-        self.failing = failing
+        self.report = report
+        self.failing_files = failing_files
         self.unreadable_tables = unreadable_tables
 
 
 @dataclass(frozen=True)
 class Workflow:
-    spark: SparkSession
-    base: str
+    area: LandingArea
     store: KpiStore
     audit_folder: str
 
@@ -53,9 +56,10 @@ class Workflow:
         try:
             self._attempt()
         except ValidationError as error:
-            if not (set_aside_failing and error.failing.files):
+            if not (set_aside_failing and error.failing_files):
                 raise
-            self._set_aside(error.failing)
+            self._set_aside(error.report.where(F.col("status") == MISSING))
+            log.warning("set %d failing file(s) aside under %s", error.failing_files, self.audit_folder)
             self._attempt()
 
     def reports(self) -> DataFrame:
@@ -71,30 +75,34 @@ class Workflow:
         return [commit.tag for commit in self._folder("outcomes").commits()]
 
     def _folder(self, name: str) -> CommitFolder:
-        return CommitFolder(self.spark, f"{self.audit_folder}/{name}")
+        return CommitFolder(self.area.spark, f"{self.audit_folder}/{name}")
 
     def _attempt(self) -> None:
-        landed = LandedFiles.under(self.spark, self.base)
-        set_aside = self.quarantined().join(landed.listing(), LISTING_SCHEMA.names, "semi")
-        landed = landed.without(DataFile(*row) for row in set_aside.collect())
-        self._validate(landed)
-        store_kpis_of_files(landed, self.store)
+        report = self._write_report()
+        self._stop_on_failures(report)
+        # A file that landed after the report was made waits for the next run, which will validate it.
+        run_kpi_job(self.area, self.store, only=report.where(F.col("status").isin(*_PASSING)))
         self._folder("outcomes").mark(SUCCEEDED)
 
-    def _validate(self, landed: LandedFiles) -> None:
+    def _write_report(self) -> DataFrame:
+        files = self.area.listing().join(self.quarantined(), LISTING_SCHEMA.names, "anti")
         with self._folder("reports").commit("attempt") as commit:
             attempt = F.lit(commit.number).cast(WHOLE)
-            report = commit.write("files", validate_files(landed).withColumn("attempt", attempt))
-        found = {tuple(row) for row in report.select("table_name", "status").distinct().collect()}
-        for table_name in sorted(name for name, status in found if status == UNEXPECTED):
-            log.warning("files of %s have unexpected columns; see the report in %s", table_name, commit.folder)
-        unreadable = [e.name for e in EXPORTS if not found & {(e.name, OK), (e.name, UNEXPECTED)}]
-        if unreadable or any(status == MISSING for _, status in found):
+            return commit.write("files", judge_headers(self.area.with_headers(files)).withColumn("attempt", attempt))
+
+    def _stop_on_failures(self, report: DataFrame) -> None:
+        per_verdict = report.groupBy("table_name", "status").count().collect()
+        files = Counter({(table, status): count for table, status, count in per_verdict})
+        tables = [export.name for export in EXPORTS]
+        failing = sum(files[table, MISSING] for table in tables)
+        unreadable = [table for table in tables if not any(files[table, status] for status in _PASSING)]
+        if failing or unreadable:
             self._folder("outcomes").mark(STOPPED)
-            raise ValidationError(landed.only(report.where(F.col("status") == MISSING)), unreadable)
+            raise ValidationError(report, failing, unreadable)
+        if with_extras := sum(files[table, UNEXPECTED] for table in tables):
+            log.warning("%d file(s) have unexpected columns; see the report under %s", with_extras, self.audit_folder)
 
-    def _set_aside(self, failing: LandedFiles) -> None:
+    def _set_aside(self, failing: DataFrame) -> None:
         with self._folder("quarantine").commit("files") as commit:
-            failing.copy_to(commit.path("files"))
-            commit.write("listing", failing.listing())
-        log.warning("set %d files aside in %s", len(failing.files), commit.folder)
+            self.area.copy(failing, commit.path("files"))
+            commit.write("listing", failing.select(LISTING_SCHEMA.names))

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import name_list
 from tillroll.operators.rows import stacked
 from tillroll.schemas import EXPORTS
-from tillroll.sources.landing import LandedFiles
+from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
 
 OK, UNEXPECTED, MISSING, UNREADABLE = "ok", "unexpected", "missing", "unreadable"
 
 
-def _differences(landed: LandedFiles) -> DataFrame:
+def _differences(headers: DataFrame) -> DataFrame:
     expected = F.coalesce(*(F.when(F.col("table_name") == e.name, F.lit(e.columns)) for e in EXPORTS))
     header = F.coalesce("header", expected)
-    return landed.headers().select(
-        "object_key",
-        "table_name",
+    return headers.select(
+        *LISTING_SCHEMA.names,
         F.col("header").isNotNull().alias("readable"),
         F.array_except(expected, header).alias("missing"),
         F.array_except(header, expected).alias("unexpected"),
@@ -39,23 +38,36 @@ def _name_lists() -> list[Column]:
     return [name_list(F.col(name)).alias(name) for name in ("missing", "unexpected")]
 
 
-def validate_files(landed: LandedFiles) -> DataFrame:
-    """One row per file with its `status` and the `missing` and `unexpected` names of its header."""
-    return _differences(landed).select("object_key", "table_name", _status(), *_name_lists())
+def _readable_headers(area: LandingArea) -> DataFrame:
+    """For a report, a folder or file that cannot be read is a finding and no reason to stop."""
+    return area.with_headers(area.listing(ignored=(OSError,)), ignored=(OSError,))
+
+
+def judge_headers(headers: DataFrame) -> DataFrame:
+    """From a listing with headers to one with each file's `status` and its `missing` and `unexpected` names."""
+    return _differences(headers).select(*LISTING_SCHEMA.names, _status(), *_name_lists())
 
 
-def validate_tables(spark: SparkSession, base: str) -> DataFrame:
-    """One row per table under `base`, summing up the headers of its files.
+def validate_files(area: LandingArea) -> DataFrame:
+    """One row per data file. A file is `unreadable` if it has no header or cannot be opened."""
+    return judge_headers(_readable_headers(area)).drop("size", "modified_ns")
 
-    A table is `unreadable` if none of its files has a header, or its folder is absent; the other tables are
-    checked all the same. `failing_files` counts the files that lack an expected column.
+
+def validate_tables(area: LandingArea) -> DataFrame:
+    """One row per table, summing up the headers of its files.
+
+    A table is `unreadable` if its folder cannot be listed or none of its files has a header; the other tables
+    are checked all the same. `failing_files` counts the files that lack an expected column.
     """
-    every_table = spark.range(1, numPartitions=1).select(
+    every_table = area.spark.range(1, numPartitions=1).select(
         F.explode(F.lit([export.name for export in EXPORTS])).alias("table_name"), F.lit(False).alias("readable")
     )
     # One row per file and finding, so that names are merged one by one and not as whole headers.
-    findings = stacked([_differences(LandedFiles.under(spark, base)), every_table]).select(
-        "object_key", "table_name", "readable", F.posexplode_outer(F.arrays_zip("missing", "unexpected")).alias("at", "names")
+    findings = stacked([_differences(_readable_headers(area)), every_table]).select(
+        "object_key",
+        "table_name",
+        "readable",
+        F.posexplode_outer(F.arrays_zip("missing", "unexpected")).alias("at", "names"),
     )
     once_per_file = F.col("object_key").isNotNull() & (F.coalesce("at", F.lit(0)) == 0)
     return (

@@ -1,94 +1,69 @@
-"""Separates CSV records that cannot be trusted from sound ones, keeping file, line and reason."""
+"""Separates CSV records that cannot be trusted from sound ones, keeping file, line and reason.
 
-from __future__ import annotations
+A record is faulty if its number of fields differs from its header's, or if it holds a bad value.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
-from tillroll.functions.parsing import is_bad_value, is_blank
+from tillroll.functions.parsing import is_bad_value
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
-from tillroll.schemas import EXPORTS, TEXT, Export
-from tillroll.session import side_by_side
-from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import bind_lines, field_text, read_lines
+from tillroll.schemas import TEXT, Export
+from tillroll.sources.landing import LandingArea
+from tillroll.sources.pieces import for_each_export, read_pieces
+from tillroll.sources.records import bind_columns, field_text, typed_lines
 from tillroll.storage import short_lived_folder, written
 
+_PLACE = ("object_key", "piece", "line_endings", "line_no", "is_header")
+_FINDING = ("table_name", "field_surplus", "bad_columns", "raw_line")
+
 
-def _judged_lines(landed: LandedFiles, export: Export) -> DataFrame:
-    """Every line with its values and verdict. `line_id` rises by one from line to line of a file split."""
-    lines = read_lines(landed).withColumn("line_id", F.monotonically_increasing_id())
+def _judged_lines(area: LandingArea, export: Export) -> DataFrame:
+    """Headers and records with their values. Only a faulty record keeps its `raw_line`."""
+    line_endings = F.expr(r"octet_length(content) - octet_length(replace(content, '\n'))")
+    pieces = bind_columns(read_pieces(area, export), export).withColumn("line_endings", line_endings)
     checked = sorted(field.name for field in export.schema if field.dataType != TEXT)
     bad_names = (F.when(is_bad_value(field_text(name), name), name) for name in checked)
-    is_faulty = (F.col("field_surplus") != 0) | (F.col("bad_columns") != "")
+    is_faulty = ~F.col("is_header") & ((F.col("field_surplus") != 0) | (F.col("bad_columns") != ""))
     return (
-        bind_lines(lines, landed, export)
+        typed_lines(pieces, export)
         .withColumns(
             {
-                "blank": is_blank("line"),
-                "field_surplus": F.size("fields") - F.col("header_width"),
+                "table_name": F.lit(export.name),
+                "field_surplus": F.size("fields") - F.size("header"),
                 "bad_columns": F.concat_ws("|", *bad_names),
             }
         )
         .withColumn("raw_line", F.when(is_faulty, F.col("line")))
-        .select(
-            *("object_key", "split_start", "line_id", "blank", "like_header"),
-            *("field_surplus", "bad_columns", "raw_line"),
-            *export.columns,
-        )
-    )
-
-
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per file split: what turns a `line_id` into a line number, and the line number of the file's header."""
-    own_file = Window.partitionBy("object_key")
-    earlier_splits = own_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lines.groupBy("object_key", "split_start")
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("line_id").alias("first_id"),
-            F.min(F.when(F.col("like_header"), F.col("line_id"))).alias("header_id"),
-        )
-        .withColumn("id_to_number", or_zero(F.sum("lines").over(earlier_splits)) + 1 - F.col("first_id"))
-        .withColumn("header_no", F.min(F.col("header_id") + F.col("id_to_number")).over(own_file))
-        .select("object_key", "split_start", "id_to_number", "header_no")
+        .selectExpr(*_PLACE, *_FINDING, *export.columns)
     )
 
 
-def separate_records(
-    landed: LandedFiles, export: Export, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """A table's sound records as typed rows, and the others with their line number, reason and raw line.
-
-    A record is unsound if its number of fields differs from its header's or it holds a bad value. `keep`
-    must store the lines: their ids hold for one scan only.
-    """
-    lines = keep(_judged_lines(landed.of(export), export))
-    needs_number = F.col("like_header") | F.col("raw_line").isNotNull()
-    numbered = (
-        skew_join(lines.where(~F.col("blank") & needs_number), _splits(lines), ["object_key", "split_start"])
-        .withColumn("line_no", F.col("line_id") + F.col("id_to_number"))
-        .where(F.col("line_no") != F.col("header_no"))
-    )
-    sound = stacked([lines.where(~F.col("blank") & ~needs_number), numbered.where(F.col("raw_line").isNull())])
-    unsound = numbered.where(F.col("raw_line").isNotNull()).withColumn("table_name", F.lit(export.name))
-    return (
-        sound.select("object_key", *export.columns),
-        unsound.select("object_key", "line_no", "table_name", "field_surplus", "bad_columns", "raw_line"),
+def _faulty_records(lines: DataFrame) -> DataFrame:
+    """The faulty records, numbered from the start of their file and not of their piece."""
+    so_far = Window.partitionBy("object_key").orderBy("piece")
+    # Each piece has one header, which tells the next piece how many lines have gone before it.
+    lines_before = lines.where("is_header").select(
+        "object_key",
+        (F.col("piece") + 1).alias("piece"),
+        F.sum(F.col("line_endings") - F.col("line_no")).over(so_far).alias("lines_before"),
     )
+    faulty = skew_join(lines.where(F.col("raw_line").isNotNull()), lines_before, ["object_key", "piece"], "left")
+    return faulty.select("object_key", (F.col("line_no") + or_zero("lines_before")).alias("line_no"), *_FINDING)
 
 
-def quarantine_bad_records(landed: LandedFiles, output: str) -> DataFrame:
+def quarantine_bad_records(area: LandingArea, output: str) -> DataFrame:
     """Writes sound records to `<output>/<table>` and the rest to `<output>/quarantine`, which it returns."""
-    with short_lived_folder(landed.spark) as folder:
+    with short_lived_folder(area.spark) as folder:
 
         def store_sound(export: Export) -> DataFrame:
-            sound, unsound = separate_records(landed, export, lambda rows: written(rows, f"{folder}/{export.name}"))
+            lines = written(_judged_lines(area, export), f"{folder}/{export.name}")
+            sound = lines.where("NOT is_header AND raw_line IS NULL").selectExpr("object_key", *export.columns)
             written(sound, f"{output}/{export.name}")
-            return unsound
+            return lines.selectExpr(*_PLACE, *_FINDING)
 
-        return written(stacked(side_by_side(landed.spark, store_sound, EXPORTS)), f"{output}/quarantine")
+        return written(_faulty_records(stacked(for_each_export(area.spark, store_sound))), f"{output}/quarantine")

@@ -11,31 +11,29 @@ from tillroll.operators.rows import latest_per_key, stacked
 from tillroll.quality import deliveries, headers, keys, profile, quarantine, reconciliation, rules
 from tillroll.reports.category import category_kpis
 from tillroll.sinks.kpi_store import KpiStore
-from tillroll.sources.archive import restore
-from tillroll.sources.landing import DEFAULT_BASE, LandedFiles
-from tillroll.sources.queries import restored_base
+from tillroll.sources.landing import DEFAULT_BASE, LandingArea
+from tillroll.sources.queries import restored_area
 from tillroll.sources.tables import read_archive, read_items, read_orders, read_products, read_shop
 from tillroll.storage import scratch_folder
 
 
 def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data file's header against its table's expected columns."""
-    return headers.validate_files(LandedFiles.under(spark, restored_base(spark, data_dir)))
+    return headers.validate_files(restored_area(spark, data_dir))
 
 
 def validate_tables(spark: SparkSession, data_dir: str, bases: Sequence[str] = (DEFAULT_BASE, "Archive")) -> DataFrame:
     """The headers of all three tables, under the live and the archive base folder."""
-    root = restore(read_archive(spark, data_dir))
+    root = restored_area(spark, data_dir).root
     return stacked(
-        headers.validate_tables(spark, f"{root}/{base}").select(F.lit(base).alias("base_folder"), "*")
+        headers.validate_tables(LandingArea(spark, root, base)).select(F.lit(base).alias("base_folder"), "*")
         for base in bases
     )
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores the sound CSV records as typed tables and returns the quarantined ones."""
-    landed = LandedFiles.under(spark, restored_base(spark, data_dir))
-    return quarantine.quarantine_bad_records(landed, output or scratch_folder(spark))
+    return quarantine.quarantine_bad_records(restored_area(spark, data_dir), output or scratch_folder(spark))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Helpers around the caller's Spark session. The library works with any session and creates none."""
+"""Helpers around the caller's Spark session. The library works with any session and starts none."""
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,24 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Applies SQL settings for the length of a block and then puts the caller's values back."""
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in overrides}
-        try:
-            for name, value in overrides.items():
-                spark.conf.set(name, str(value))
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    previous = {name: spark.conf.get(name, None) for name in overrides}
+    try:
+        for name, value in overrides.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def not_chosen(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of the library's preferred settings on which the session has made no choice of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def child_session(spark: SparkSession, overrides: Mapping[str, object]) -> SparkSession:
+    """A session like the caller's but for `overrides`, for a stream that needs them as long as it runs."""
+    child = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **overrides}.items():
+        child.conf.set(name, str(value))
+    return child
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run(rows: DataFrame) -> None:

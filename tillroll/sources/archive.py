@@ -2,72 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import split_fields
 from tillroll.schemas import EXPORTS
 from tillroll.session import run
-from tillroll.sources.landing import DEFAULT_BASE, NOT_A_PATH, table_of_key
-from tillroll.storage import arrow_location, create_folder, qualified, scratch_folder
+from tillroll.sources import file_tasks
+from tillroll.sources.landing import DEFAULT_BASE, LandingArea, key_is_path, table_of_key, with_header
+from tillroll.storage import create_folder, qualified, scratch_folder
 
-# With these flags `^` and `$` match around LF and no other character.
-_LINE_WITH_TEXT = r"(?md)^(?! *+\r?$)"
-
-
-def without_byte_order_mark(content: Column) -> Column:
-    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+# The start of a line that is not blank. A byte-order mark counts for nothing at the start of the file.
+_LINE_WITH_TEXT = r"(?:\A\x{FEFF}?+|\n)(?! *+\r?(?:\n|\z))"
 
 
 def data_files(archive: DataFrame, base_name: str = DEFAULT_BASE) -> DataFrame:
     """The archive's data files, with `table_name`, `header` (null without one) and number of `records`."""
-    text = without_byte_order_mark(F.col("content"))
-    return (
-        archive.withColumn("table_name", table_of_key(F.col("object_key"), base_name))
-        .where(F.col("table_name").isNotNull())
-        .withColumn("header_line", F.regexp_extract(text, _LINE_WITH_TEXT + r"(.*?)\r?$", 1))
-        .withColumn("header", F.when(F.col("header_line") != "", split_fields("header_line")))
-        .withColumn("lines", F.regexp_count(text, F.lit(_LINE_WITH_TEXT)).cast("long"))
-        .withColumn("records", F.greatest(F.col("lines") - 1, F.lit(0)))
-        .drop("header_line", "lines")
-    )
-
+    files = archive.withColumn("table_name", table_of_key(base_name)).where(F.col("table_name").isNotNull())
+    lines = F.regexp_count("content", F.lit(_LINE_WITH_TEXT)).cast("long")
+    return with_header(files, "content").withColumn("records", F.greatest(lines - 1, F.lit(0)))
 
-def _write_objects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = arrow_location(root)
-    made = set()
-    for batch in batches:
-        for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-            parent = f"{folder}/{key}".rpartition("/")[0]
-            if parent not in made:
-                file_system.create_dir(parent)
-                made.add(parent)
-            with file_system.open_output_stream(f"{folder}/{key}", compression=None) as stream:
-                stream.write(content.as_buffer())
-        yield batch.select(["object_key"])
 
-
-def restore(archive: DataFrame, root: str | None = None) -> str:
-    """Writes each archived object, byte for byte, to `<root>/<object_key>` and returns the root.
+def restore(archive: DataFrame, root: str | None = None) -> LandingArea:
+    """Writes each archived object, byte for byte, to `<root>/<object_key>`, and returns the landing area there.
 
     Executors write, and a repeated task writes the same bytes again. `root` defaults to a scratch folder.
-    Keys with an empty, `.` or `..` segment name no file below the root and are left out.
+    Keys that would lead out of it are left out. All three table folders exist afterwards.
     """
     spark = archive.sparkSession
-    root = qualified(spark, root) if root else scratch_folder(spark)
-    names_a_file = ~F.concat(F.lit("/"), "object_key", F.lit("/")).rlike(NOT_A_PATH)
-    objects = archive.where(names_a_file).select("object_key", "content")
-    run(objects.mapInArrow(partial(_write_objects, root), "object_key string"))
-    return root
-
-
-def restore_base(archive: DataFrame, root: str | None = None) -> str:
-    """Restores the objects and returns their base folder, in which all three table folders exist."""
-    base = f"{restore(archive, root)}/{DEFAULT_BASE}"
+    area = LandingArea(spark, qualified(spark, root) if root else scratch_folder(spark))
+    objects = archive.where(key_is_path()).select("object_key", "content")
+    run(objects.mapInArrow(partial(file_tasks.write_files, area.root), "object_key string"))
     for export in EXPORTS:
-        create_folder(archive.sparkSession, f"{base}/{export.name}")
-    return base
+        create_folder(spark, area.folder(export))
+    return area

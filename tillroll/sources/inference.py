@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero
 from tillroll.functions.parsing import DECIMAL_NUMBER, parse_field
 from tillroll.operators.rows import stacked
 from tillroll.schemas import EXPORTS, TIME, WHOLE
-from tillroll.sources.landing import LandedFiles
-from tillroll.sources.records import bound_lines
+from tillroll.sources.landing import LandingArea, with_header
+from tillroll.sources.pieces import read_pieces
+from tillroll.sources.records import split_lines
 
 # One bit per type that a text can be read as, narrowest first. A column has the types that all its values have.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
@@ -30,36 +30,24 @@ def _narrowest(types: Column) -> Column:
     return F.coalesce(*fitting, F.lit("string"))
 
 
-def infer_columns(landed: LandedFiles) -> DataFrame:
+def infer_columns(area: LandingArea) -> DataFrame:
     """One row per table and name in any of its headers, with the narrowest type that fits every value.
 
     `files` counts the headers with the name and `filled_values` the non-empty fields under it. A column
-    without any value is a string. Of a name that a header repeats, the first counts.
+    without any value is a string. Of a name that a header repeats, the first counts. Every value is looked at,
+    in one pass, and each task hands on only one row per name.
     """
-    lines = stacked(bound_lines(landed, export).select("object_key", "like_header", "fields") for export in EXPORTS)
-    # Of the lines that read like the header, one is the header and holds no values.
-    values = (
-        lines.select("object_key", "like_header", F.posexplode("fields").alias("position", "text"))
-        .where(F.col("text") != "")
-        .groupBy("object_key", "position", "like_header")
-        .agg(
-            (F.count("*") - F.col("like_header").cast("int")).alias("filled"),
-            F.bit_and(_fitting_types("text")).alias("types"),
-        )
-        .where(F.col("filled") > 0)
+    pieces = stacked(read_pieces(area, export).withColumn("table_name", F.lit(export.name)) for export in EXPORTS)
+    first_mentions = F.transform("header", lambda name, at: F.when(F.array_position("header", name) == at + 1, name))
+    cells = (
+        split_lines(with_header(pieces, "content").withColumn("names", first_mentions))
+        .select("table_name", "piece", "is_header", "names", F.posexplode("fields").alias("position", "text"))
+        .withColumn("column_name", F.get("names", "position"))
+        .where(F.col("column_name").isNotNull())
     )
-    names = (
-        landed.headers()
-        .select("object_key", "table_name", "header", F.posexplode("header").alias("position", "column_name"))
-        .where(F.array_position("header", F.col("column_name")) == F.col("position") + 1)
-        .drop("header")
-    )
-    return (
-        names.join(values, ["object_key", "position"], "left")
-        .groupBy("table_name", "column_name")
-        .agg(
-            _narrowest(F.bit_and("types")).alias("inferred_type"),
-            F.count_distinct("object_key").alias("files"),
-            or_zero(F.sum("filled")).alias("filled_values"),
-        )
+    is_value = ~F.col("is_header") & (F.col("text") != "")
+    return cells.groupBy("table_name", "column_name").agg(
+        _narrowest(F.bit_and(F.when(is_value, _fitting_types("text")))).alias("inferred_type"),
+        F.count_if(F.col("is_header") & (F.col("piece") == 0)).alias("files"),
+        F.count_if(is_value).alias("filled_values"),
     )

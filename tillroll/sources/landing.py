@@ -1,171 +1,114 @@
 """The landing area: which data files it holds, and what their headers say.
 
 A *data file* is `<base>/<table>/<name>.csv`, where the name starts with neither `_` nor `.`. These three
-segments are its *object key*. Its *header* is its first line that is not blank.
-
-Spark's own file sources pass over empty files and cannot stop after a first line. So the folders are listed,
-and the heads of the files are read, through Arrow's file systems.
+segments are its *object key*. A set of files is a DataFrame with the columns of `LISTING_SCHEMA`; size and
+modification time tell one version of a file from the next.
 """
 
 from __future__ import annotations
 
-import codecs
-import io
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import split_fields
+from tillroll.functions.parsing import header_line, split_fields
 from tillroll.schemas import EXPORTS, TEXT, WHOLE, Export, schema_of
-from tillroll.session import run
-from tillroll.storage import arrow_location, qualified
+from tillroll.session import cores, run
+from tillroll.sources import file_tasks
+from tillroll.storage import exists, qualified
 
 DEFAULT_BASE = "Data"
 LISTING_SCHEMA = schema_of(object_key=TEXT, table_name=TEXT, size=WHOLE, modified_ns=WHOLE)
+PIECE_BYTES = 8 * 2**20
 
-# Found in `/<key>/` if the key names no file below its root: an empty, `.` or `..` segment, or a NUL.
-NOT_A_PATH = r"/\.{0,2}/|\x00"
-_FILE_NAME = r"[^/_.][^/]*\.csv"
-
-
-class DataFile(NamedTuple):
-    object_key: str
-    table_name: str
-    size: int
-    modified_ns: int
 
-
-def table_of_key(object_key: Column, base_name: str = DEFAULT_BASE) -> Column:
-    """The table that an object key belongs to; null unless it is the key of a data file."""
+def table_of_key(base_name: str = DEFAULT_BASE) -> Column:
+    """The table that a row's `object_key` belongs to; null unless it is the key of a data file."""
     tables = "|".join(export.name for export in EXPORTS)
-    pattern = rf"^{re.escape(base_name)}/({tables})/{_FILE_NAME}\z"
-    return F.nullif(F.regexp_extract(object_key, pattern, 1), F.lit(""))
-
-
-def _first_line(file_system: arrow_fs.FileSystem, path: str) -> bytes | None:
-    with io.BufferedReader(file_system.open_input_stream(path, compression=None)) as stream:
-        for position, line in enumerate(stream):
-            if position == 0:
-                line = line.removeprefix(codecs.BOM_UTF8)
-            line = line.removesuffix(b"\n").removesuffix(b"\r")
-            if line.strip(b" "):
-                return line
-    return None
-
-
-def _with_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = arrow_location(root)
-    for batch in batches:
-        lines = [_first_line(file_system, f"{folder}/{key}") for key in batch["object_key"].to_pylist()]
-        yield batch.append_column("header_line", pa.array(lines, pa.binary()))
-
-
-def _with_versions(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = arrow_location(root)
-    for batch in batches:
-        found = [_file_info(file_system, folder, key) for key in batch["object_key"].to_pylist()]
-        sizes = pa.array([info and info.size for info in found], pa.int64())
-        times = pa.array([info and info.mtime_ns for info in found], pa.int64())
-        yield batch.append_column("size", sizes).append_column("modified_ns", times)
+    pattern = rf"^{re.escape(base_name)}/({tables})/[^/_.][^/]*\.csv\z"
+    return F.nullif(F.regexp_extract("object_key", pattern, 1), F.lit(""))
 
 
-def _file_info(file_system: arrow_fs.FileSystem, folder: str, key: str) -> arrow_fs.FileInfo | None:
-    if re.search(NOT_A_PATH, f"/{key}/"):
-        return None
-    info = file_system.get_file_info(f"{folder}/{key}")
-    return info if info.is_file else None
+def key_is_path() -> Column:
+    """False for an `object_key` that names no file below its root: one with an empty, `.` or `..` segment."""
+    return ~F.concat(F.lit("/"), "object_key", F.lit("/")).rlike(r"/\.{0,2}/|\x00")
 
 
-def look_up(objects: DataFrame, root: str, base_name: str) -> DataFrame:
-    """Adds to each `object_key` its `table_name` and, if the object exists, its `size` and `modified_ns`."""
-    found = objects.mapInArrow(partial(_with_versions, root), f"{objects.schema.toDDL()}, size long, modified_ns long")
-    return found.withColumn("table_name", table_of_key(F.col("object_key"), base_name))
-
-
-def _copy(root: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    (source_system, source_folder), (target_system, target_folder) = arrow_location(root), arrow_location(target)
-    for batch in batches:
-        for key in batch["object_key"].to_pylist():
-            target_system.create_dir(f"{target_folder}/{key}".rpartition("/")[0])
-            arrow_fs.copy_files(f"{source_folder}/{key}", f"{target_folder}/{key}", source_system, target_system)
-        yield batch
+def with_header(files: DataFrame, content: str) -> DataFrame:
+    """Adds the names in the header of the text `content` as `header`; null if it has no header."""
+    names = F.when(F.col("header_line") != "", split_fields("header_line"))
+    return files.withColumn("header_line", header_line(content)).withColumn("header", names).drop("header_line")
 
 
 @dataclass(frozen=True)
-class LandedFiles:
-    """A fixed set of data files. Object keys are relative to `root`, the parent of the base folder.
+class LandingArea:
+    """A base folder with one folder per exported table. Object keys are relative to `root`, its parent.
 
-    `whole_folders` says that the set is all, or nearly all, of what its folders hold. Spark then scans the
-    folders, where it would otherwise be given each file by name. Like Spark's own file index, the set holds
-    one small entry per file and never any content.
+    Files larger than `piece_bytes` are read in pieces of that size, by many tasks.
     """
 
     spark: SparkSession
     root: str
-    files: tuple[DataFile, ...]
-    whole_folders: bool = False
+    base_name: str = DEFAULT_BASE
+    piece_bytes: int = PIECE_BYTES
 
     @classmethod
-    def under(cls, spark: SparkSession, base: str, require_folders: bool = False) -> LandedFiles:
-        """The data files that lie under `base` now. An absent folder holds none, unless it is required."""
+    def at(cls, spark: SparkSession, base: str, piece_bytes: int = PIECE_BYTES) -> LandingArea:
         root, base_name = qualified(spark, base).rsplit("/", 1)
-        file_system, folder = arrow_location(f"{root}/{base_name}")
-        files = [
-            DataFile(f"{base_name}/{export.name}/{found.base_name}", export.name, found.size, found.mtime_ns)
-            for export in EXPORTS
-            for found in file_system.get_file_info(
-                arrow_fs.FileSelector(f"{folder}/{export.name}", allow_not_found=not require_folders)
-            )
-            if found.is_file and re.fullmatch(_FILE_NAME, found.base_name)
-        ]
-        return cls(spark, root, tuple(files), whole_folders=True)
+        if not base_name:
+            raise ValueError(f"{base} is the top of a file system, not a base folder")
+        return cls(spark, root, base_name, piece_bytes)
 
-    @classmethod
-    def among(cls, objects: DataFrame, root: str) -> LandedFiles:
-        """The data files that exist among objects that were looked up."""
-        files = objects.select(*DataFile._fields).dropna().collect()
-        return cls(objects.sparkSession, root, tuple(sorted({DataFile(*file) for file in files})))
+    @property
+    def base(self) -> str:
+        return f"{self.root}/{self.base_name}"
 
-    def of(self, export: Export) -> LandedFiles:
-        return replace(self, files=tuple(file for file in self.files if file.table_name == export.name))
+    def folder(self, export: Export) -> str:
+        return f"{self.base}/{export.name}"
 
-    def only(self, chosen: DataFrame) -> LandedFiles:
-        """The files that `chosen`, a selection from this set's own rows, has by `object_key`."""
-        keys = {row.object_key for row in chosen.select("object_key").collect()}
-        return LandedFiles(self.spark, self.root, tuple(file for file in self.files if file.object_key in keys))
+    def key_of_path(self) -> Column:
+        """The `object_key` of the `path` that Spark's binary file source gives."""
+        return F.substr("path", F.lit(len(self.root) + 2)).alias("object_key")
 
-    def without(self, files: Iterable[DataFile]) -> LandedFiles:
-        unwanted = set(files)
-        return replace(self, files=tuple(file for file in self.files if file not in unwanted))
+    def require_folders(self) -> None:
+        absent = [self.folder(export) for export in EXPORTS if not exists(self.spark, self.folder(export))]
+        if absent:
+            raise FileNotFoundError(f"no such folder: {', '.join(absent)}")
 
-    def copy_to(self, folder: str) -> None:
-        """Has the executors copy each file to `<folder>/<object_key>`."""
-        run(self.listing().mapInArrow(partial(_copy, self.root, qualified(self.spark, folder)), LISTING_SCHEMA))
+    def listing(self, ignored: file_tasks.Errors = ()) -> DataFrame:
+        """The data files, empty ones too. A folder that is absent, or fails with an `ignored` error, has none.
 
-    def arrival_times(self) -> DataFrame:
-        """Each file's modification time, in UTC, as its `landed_at`."""
-        in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * (modified_ns div 1000)")
-        return self.listing().select("object_key", in_utc.alias("landed_at"))
+        Executors list the folders each time that the result is computed; write it down to fix the set.
+        """
+        keys = F.lit([f"{self.base_name}/{export.name}" for export in EXPORTS])
+        folders = self.spark.range(len(EXPORTS), numPartitions=len(EXPORTS))
+        children = folders.select(F.get(keys, F.col("id").cast("int")).alias("object_key")).mapInArrow(
+            partial(file_tasks.list_folders, self.root, ignored), "object_key string, size long, modified_ns long"
+        )
+        return children.withColumn("table_name", table_of_key(self.base_name)).select(LISTING_SCHEMA.names).dropna()
 
-    def listing(self) -> DataFrame:
-        """One row per file. Its size and modification time tell one version of it from the next."""
-        columns = {name: [getattr(file, name) for file in self.files] for name in DataFile._fields}
-        return self.spark.createDataFrame(pa.table(columns), LISTING_SCHEMA)
+    def look_up(self, objects: DataFrame) -> DataFrame:
+        """Adds to each `object_key` its `table_name` and, if it is a file, its `size` and `modified_ns`."""
+        located = objects.withColumn("path", F.when(key_is_path(), F.col("object_key")).otherwise(""))
+        found = located.mapInArrow(
+            partial(file_tasks.add_versions, self.root), f"{located.schema.toDDL()}, size long, modified_ns long"
+        )
+        return found.drop("path").withColumn("table_name", table_of_key(self.base_name))
 
-    def headers(self) -> DataFrame:
-        """The listing with each file's `header_line` and its names as `header`; both null without a header.
+    def with_headers(self, files: DataFrame, ignored: file_tasks.Errors = ()) -> DataFrame:
+        """Adds each file's `header`; null if it has none or fails with an `ignored` error.
 
-        Executors read only the first block of each file, so the cost follows the number of files.
+        Only the first block of a file is read, so the cost follows the number of files and not their size.
         """
-        with_lines = self.listing().mapInArrow(
-            partial(_with_first_lines, self.root), f"{LISTING_SCHEMA.toDDL()}, header_line binary"
+        heads = files.repartition(cores(self.spark)).mapInArrow(
+            partial(file_tasks.add_heads, self.root, ignored), f"{files.schema.toDDL()}, head binary"
         )
-        line = "string(header_line)"
-        return with_lines.withColumns({"header_line": F.expr(line), "header": split_fields(line)})
+        return with_header(heads, "string(head)").drop("head")
+
+    def copy(self, files: DataFrame, folder: str) -> None:
+        """Has the executors copy each file to `<folder>/<object_key>`."""
+        task = partial(file_tasks.copy_files, self.root, qualified(self.spark, folder))
+        run(files.select("object_key").repartition(cores(self.spark)).mapInArrow(task, "object_key string"))

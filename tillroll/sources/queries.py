@@ -6,40 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, Export
-from tillroll.sources.archive import restore_base
+from tillroll.sources.archive import restore
 from tillroll.sources.inference import infer_columns
-from tillroll.sources.landing import DEFAULT_BASE, LandedFiles
+from tillroll.sources.landing import DEFAULT_BASE, LandingArea
 from tillroll.sources.records import scan
 from tillroll.sources.tables import read_archive
 
 
-def restored_base(spark: SparkSession, data_dir: str, export: Export | None = None) -> str:
-    """Restores the archived landing area, or one table's folder of it, and returns its base folder."""
+def restored_area(spark: SparkSession, data_dir: str, export: Export | None = None) -> LandingArea:
+    """Restores the archived landing area, or one table's folder of it, to a scratch folder."""
     archive = read_archive(spark, data_dir)
     if export is not None:
         archive = archive.where(F.col("object_key").startswith(f"{DEFAULT_BASE}/{export.name}/"))
-    return restore_base(archive)
-
-
-def _scan_restored(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    return scan(LandedFiles.under(spark, restored_base(spark, data_dir, export)), export)
+    return restore(archive)
 
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order files as typed rows."""
-    return _scan_restored(spark, data_dir, ORDERS)
+    return scan(restored_area(spark, data_dir, ORDERS), ORDERS)
 
 
 def scan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item files as typed rows."""
-    return _scan_restored(spark, data_dir, ORDER_ITEMS)
+    return scan(restored_area(spark, data_dir, ORDER_ITEMS), ORDER_ITEMS)
 
 
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product files as typed rows."""
-    return _scan_restored(spark, data_dir, PRODUCTS)
+    return scan(restored_area(spark, data_dir, PRODUCTS), PRODUCTS)
 
 
 def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the files themselves show."""
-    return infer_columns(LandedFiles.under(spark, restored_base(spark, data_dir)))
+    return infer_columns(restored_area(spark, data_dir))

@@ -1,138 +1,64 @@
 """Typed rows from CSV files whose columns may stand in any order.
 
 Spark's CSV reader binds columns by position, and so misreads a file with another column order without any
-error. Here files are scanned as lines, which Spark splits over tasks however large a file is, and each line
-is joined to the positions that its own file's header gives to the expected columns.
+error. Here each piece of a file finds the expected columns in its own header, once, and then is cut into
+records. That is one pass without a shuffle, and only the columns that are used get parsed.
 
 Columns bind by exact header name. Absent, empty and unreadable fields are null, other columns are ignored,
-and no record is dropped. That includes a line that repeats its file's header. A task cannot tell such a line
-from the header itself, so all of them are held back and counted, and all but one per file are put back.
+and no record is dropped.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import is_blank, parse_field, split_fields, without_carriage_return
-from tillroll.operators.joins import skew_join
+from tillroll.functions.parsing import header_line_no, is_blank, parse_field, split_fields, without_carriage_return
 from tillroll.schemas import Export
-from tillroll.session import settings
-from tillroll.sources.landing import LandedFiles
-
-MAX_BROADCAST_BYTES = 256 * 2**20
-# What a file's binding takes besides its object key. All of these columns have a fixed width.
-_BINDING_BYTES = 200
-
-
-def escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _paths(landed: LandedFiles) -> list[str]:
-    paths = [escape_glob(f"{landed.root}/{file.object_key}") for file in landed.files]
-    if landed.whole_folders:
-        return sorted({f"{path.rpartition('/')[0]}/*.csv" for path in paths})
-    return paths
-
+from tillroll.sources.landing import LandingArea, with_header
+from tillroll.sources.pieces import read_pieces
 
-def scanned_object_key() -> Column:
-    """The object key of the data file that a scan's row comes from."""
-    key = "substring_index(_metadata.file_path, '/', -3)"
-    # A URI keeps `+` as it is, but `url_decode` would read it as a space.
-    return F.expr(f"if(contains({key}, '%'), url_decode(replace({key}, '+', '%2B')), {key}) AS object_key")
 
+def split_lines(pieces: DataFrame) -> DataFrame:
+    """One row per line that is not blank, from pieces with a `header`, whose other columns it keeps.
 
-def read_lines(landed: LandedFiles) -> DataFrame:
-    """Every `line` of the files, with its `object_key` and the byte at which its file split starts."""
-    spark = landed.spark
-    # By default Spark looks up each path in a task of its own.
-    one_task_per_core = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism
-    }
-    with settings(spark, one_task_per_core):
-        text = spark.read.text(_paths(landed), lineSep="\n", recursiveFileLookup=True)
-    return text.select(
-        scanned_object_key(),
-        F.expr("_metadata.file_block_start AS split_start"),
-        without_carriage_return("value").alias("line"),
+    Adds the `line`, its `fields`, its `line_no` in the piece, and whether it `is_header`.
+    """
+    lines = F.expr(r"posexplode(CASE WHEN header IS NOT NULL THEN split(content, '\n') END)").alias("index", "line")
+    return (
+        pieces.withColumn("header_index", header_line_no("content") - 1)
+        .select("*", lines)
+        .where(F.expr("index >= header_index") & ~is_blank("line"))
+        .withColumns(
+            {
+                "line": without_carriage_return("line"),
+                "line_no": F.expr("index + 1L"),
+                "is_header": F.expr("index = header_index"),
+            }
+        )
+        .withColumn("fields", split_fields("line"))
+        .drop("content", "index", "header_index")
     )
 
 
-def bind_lines(lines: DataFrame, landed: LandedFiles, export: Export) -> DataFrame:
-    """Adds to each line its `fields`, the values of the expected columns, and facts about its file's header.
-
-    `positions` has the place of each expected column, from 1, or 0 if the header lacks it. `header_width` is
-    the header's number of fields. `like_header` marks the header, and any later line with the same text.
-    """
+def bind_columns(pieces: DataFrame, export: Export) -> DataFrame:
+    """Adds to each piece its `header` and the `positions` of the expected columns in it: from 1, or 0 if absent."""
     positions = ", ".join(f"int(array_position(header, '{name}')) AS {name}" for name in export.columns)
-    bindings = (
-        landed.headers()
-        .where("header_line IS NOT NULL")
-        .selectExpr(
-            "object_key",
-            "octet_length(header_line) AS header_bytes",
-            "sha2(header_line, 256) AS header_digest",
-            "size(header) AS header_width",
-            f"struct({positions}) AS positions",
-        )
-    )
-    size = sum(len(file.object_key.encode()) + _BINDING_BYTES for file in landed.files)
-    like_header = F.expr("(octet_length(line) = header_bytes AND sha2(line, 256) = header_digest) IS TRUE")
-    return (
-        skew_join(lines, bindings.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge"), "object_key")
-        .withColumns({"fields": split_fields("line"), "like_header": like_header})
-        .withColumns({field.name: parse_field(field_text(field.name), field.dataType) for field in export.schema})
-    )
+    return with_header(pieces, "content").withColumn("positions", F.expr(f"struct({positions})"))
 
 
 def field_text(column: str) -> str:
-    """SQL for the text that a bound line has for an expected column; null if header or line lacks it."""
+    """SQL for the text that a line has for an expected column; null if its header or the line lacks it."""
     return f"get(fields, positions.{column} - 1)"
 
 
-def bound_lines(landed: LandedFiles, export: Export) -> DataFrame:
-    """The header and record lines of one table's files. Only the columns selected from them get parsed."""
-    landed = landed.of(export)
-    return bind_lines(read_lines(landed).where(~is_blank("line")), landed, export)
-
-
-def _header_repeats(lines: DataFrame, names: list[str]) -> DataFrame:
-    counted = lines.where("like_header").groupBy(names).count()
-    return counted.selectExpr("*", "explode(array_repeat(0, int(count) - 1))").selectExpr(*names)
-
+def typed_lines(bound_pieces: DataFrame, export: Export) -> DataFrame:
+    """The lines of pieces from `bind_columns`, with a value for each expected column."""
+    values = {field.name: parse_field(field_text(field.name), field.dataType) for field in export.schema}
+    return split_lines(bound_pieces).withColumns(values)
 
-def scan(landed: LandedFiles, export: Export) -> DataFrame:
-    """A table's records as typed rows with their `object_key`.
 
-    Looking for repeated headers takes a second, unparsed pass over the text; `write_records` avoids it.
-    """
-    lines, names = bound_lines(landed, export), ["object_key", *export.columns]
-    return lines.where("NOT like_header").selectExpr(*names).union(_header_repeats(lines, names))
-
-
-def write_records(
-    landed: LandedFiles,
-    export: Export,
-    path: str,
-    columns: Sequence[str] | None = None,
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Writes the rows of `scan`, or some of their `columns`, as a new Parquet table and returns it.
-
-    Header lines are counted on the way, so the files are read once unless one of them does repeat its header.
-    `arrange` may add columns and sort.
-    """
-    lines, names = bound_lines(landed, export), ["object_key", *(columns or export.columns)]
-    headers = Observation()
-    observed = lines.selectExpr(*names, "like_header").observe(
-        headers, F.expr("count_if(like_header) - size(collect_set(if(like_header, object_key, NULL))) AS repeats")
-    )
-    rows = arrange(observed.where("NOT like_header").drop("like_header"))
-    rows.write.parquet(path)
-    if headers.get.get("repeats"):
-        arrange(_header_repeats(lines, names)).write.parquet(path, mode="append")
-    return landed.spark.read.schema(rows.schema).parquet(path)
+def scan(area: LandingArea, export: Export, only: DataFrame | None = None) -> DataFrame:
+    """The records of a table's files, or of those in the listing `only`, as typed rows with their `object_key`."""
+    lines = typed_lines(bind_columns(read_pieces(area, export, only), export), export)
+    return lines.where("NOT is_header").selectExpr("object_key", *export.columns)

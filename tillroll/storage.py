@@ -27,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _hadoop(spark, path)
+    return file_system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's direct children; none if the folder does not exist."""
     file_system, location = _hadoop(spark, folder)

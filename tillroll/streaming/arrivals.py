@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.loading import LoadedTables
 from tillroll.plans.refresh import publish_loads
 from tillroll.schemas import EXPORTS
+from tillroll.session import child_session
 from tillroll.sinks.kpi_store import KpiStore
-from tillroll.sources.landing import LandedFiles, look_up
-from tillroll.sources.records import escape_glob, scanned_object_key
-from tillroll.storage import qualified
+from tillroll.sources.landing import LandingArea
+from tillroll.sources.pieces import FILE_SOURCE_OPTIONS, escape_glob, small_file_settings
 from tillroll.streaming.runner import ANY_FILE_AGE, start
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_refresh_on_arrival(
-    spark: SparkSession,
-    base: str,
+    area: LandingArea,
     tables: LoadedTables,
     store: KpiStore,
     checkpoint: str,
     interval: str | None = None,
-    files_per_batch: int = 50_000,
+    files_per_batch: int = 100_000,
 ) -> StreamingQuery:
     """Loads each batch of new files into `tables` and recomputes the days that they bear on.
 
@@ -32,18 +31,18 @@ def start_refresh_on_arrival(
     binds columns file by file, and the ledger keeps a replayed batch from loading a file twice. Files must
     appear whole and stay as they are; `refresh_from_folders` handles folders where they do not.
     """
-    root, base_name = qualified(spark, base).rsplit("/", 1)
+    watcher = child_session(area.spark, small_file_settings(area.spark))
     folders = ",".join(export.name for export in EXPORTS)
     new_files = (
-        spark.readStream.format("binaryFile")
+        watcher.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(f"{escape_glob(f'{root}/{base_name}')}/{{{folders}}}/*.csv")
-        .select(scanned_object_key())
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **FILE_SOURCE_OPTIONS)
+        .load(f"{escape_glob(area.base)}/{{{folders}}}")
+        .select(area.key_of_path())
     )
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        tables.load_new(LandedFiles.among(look_up(batch, root, base_name), root))
+        tables.load_new(area, area.look_up(batch).dropna())
         publish_loads(tables, store)
 
-    return start(spark, new_files.writeStream.foreachBatch(on_batch), checkpoint, interval)
+    return start(watcher, new_files.writeStream.foreachBatch(on_batch), checkpoint, interval)

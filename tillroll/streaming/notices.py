@@ -1,7 +1,9 @@
-"""Loads files as the object store announces them, so that no folder is ever listed."""
+"""Loads files as the object store announces them, so that no folder has to be polled."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +14,8 @@ from tillroll.plans.refresh import publish_loads
 from tillroll.schemas import TEXT, TIME, WHOLE, schema_of
 from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.kpi_store import KpiStore
-from tillroll.sources.landing import LandedFiles, look_up
-from tillroll.storage import qualified, short_lived_folder, written
+from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
+from tillroll.storage import short_lived_folder, written
 from tillroll.streaming.runner import start
 
 # The source and type of the event that S3 sends for a new object.
@@ -47,24 +49,23 @@ def notice_outcome_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["object_key"])
 
 
-def _load_those_present(objects: DataFrame, root: str, base_name: str, tables: LoadedTables) -> None:
+def _load_those_present(area: LandingArea, objects: DataFrame, tables: LoadedTables) -> None:
     """Loads the data files among the objects. If one vanishes during the load, the others are loaded afresh."""
-    landed = LandedFiles.among(objects, root)
-    while True:
-        try:
-            tables.load_new(landed)
-            return
-        except Exception:
-            remaining = LandedFiles.among(look_up(landed.listing().select("object_key"), root, base_name), root)
-            if len(remaining.files) == len(landed.files):
+    files = objects.select(LISTING_SCHEMA.names).dropna()
+    try:
+        tables.load_new(area, files)
+    except (PySparkException, Py4JJavaError):
+        with short_lived_folder(area.spark) as folder:
+            looked_up_again = written(area.look_up(files.select("object_key")), f"{folder}/objects")
+            if looked_up_again.where(F.col("size").isNull()).isEmpty():
                 raise
-            landed = remaining
+            _load_those_present(area, looked_up_again, tables)
 
 
 def start_notified_loads(
     notices: DataFrame,
     bucket: str,
-    base: str,
+    area: LandingArea,
     tables: LoadedTables,
     output: str,
     checkpoint: str,
@@ -73,11 +74,10 @@ def start_notified_loads(
 ) -> StreamingQuery:
     """Loads each announced data file into `tables` once, and refreshes `store` if one is given.
 
-    `base` is a folder at the top of `bucket`. `notice_outcome_table(output)` has a row per announced key:
+    The area lies at the top of `bucket`. `notice_outcome_table(output)` has a row per announced key:
     `loaded`, `ignored` if the object is no data file, or `gone` if it does not exist.
     """
     spark = notices.sparkSession
-    root, base_name = qualified(spark, base).rsplit("/", 1)
     outcomes = notice_outcome_table(spark, output)
     outcome = (
         F.when(F.col("rows_loaded").isNotNull(), "loaded")
@@ -87,15 +87,15 @@ def start_notified_loads(
 
     def on_batch(announced: DataFrame, _: int) -> None:
         with short_lived_folder(spark) as folder:
-            objects = written(look_up(announced, root, base_name), f"{folder}/objects")
-            _load_those_present(objects, root, base_name, tables)
+            objects = written(area.look_up(announced), f"{folder}/objects")
+            _load_those_present(area, objects, tables)
             judged = objects.join(tables.ledger().select("object_key", "rows_loaded"), "object_key", "left")
             outcomes.upsert(judged.withColumns({"outcome": outcome, "rows_loaded": or_zero("rows_loaded")}))
         if store is not None:
             publish_loads(tables, store)
 
     per_object = (
-        announced_objects(notices, bucket, f"{base_name}/")
+        announced_objects(notices, bucket, f"{area.base_name}/")
         .groupBy("object_key")
         .agg(F.count("*").alias("notices"), F.min("received_at").alias("first_received"))
     )

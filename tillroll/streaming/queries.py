@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import before
 from tillroll.plans.loading import LoadedTables
-from tillroll.session import settings, side_by_side
+from tillroll.session import cores, settings, side_by_side
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.archive import restore
-from tillroll.sources.landing import DEFAULT_BASE
-from tillroll.sources.queries import restored_base
+from tillroll.sources.queries import restored_area
 from tillroll.sources.tables import read_archive, read_items, read_notices, read_orders, read_products
 from tillroll.storage import scratch_folder
 from tillroll.streaming import arrivals, items, notices, orders
@@ -47,7 +46,7 @@ def replay(
         deliveries = [(folder, rows.where(span)) for folder, rows in feeds.items()]
         side_by_side(spark, lambda delivery: delivery[1].write.parquet(delivery[0], mode="append"), deliveries)
         # State partitions are never merged at run time, so there is one per core.
-        with settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+        with settings(spark, {"spark.sql.shuffle.partitions": cores(spark)}):
             query = start_job(*(read_feed(spark, folder, rows.schema) for folder, rows in feeds.items()))
         query.awaitTermination()
 
@@ -64,9 +63,8 @@ def refresh_on_arrival(
     folder, root = output or scratch_folder(spark), scratch_folder(spark)
     tables, store = LoadedTables(spark, f"{folder}/loaded"), KpiStore.under(spark, folder)
     for span in _spans("landed_at", stops):
-        restore(read_archive(spark, data_dir).where(span), root)
-        query = arrivals.start_refresh_on_arrival(spark, f"{root}/{DEFAULT_BASE}", tables, store, f"{folder}/checkpoint")
-        query.awaitTermination()
+        area = restore(read_archive(spark, data_dir).where(span), root)
+        arrivals.start_refresh_on_arrival(area, tables, store, f"{folder}/checkpoint").awaitTermination()
     return store.read()
 
 
@@ -80,10 +78,10 @@ def stream_notified_files(
     """Loads the CSV files that the object store announced, and tells what became of each announced key."""
     folder = output or scratch_folder(spark)
     result, checkpoint = _result_and_checkpoint(spark, folder)
-    base, tables = restored_base(spark, data_dir), LoadedTables(spark, f"{folder}/loaded")
+    area, tables = restored_area(spark, data_dir), LoadedTables(spark, f"{folder}/loaded")
     replay(
         [read_notices(spark, data_dir)],
-        lambda feed: notices.start_notified_loads(feed, bucket, base, tables, result, checkpoint),
+        lambda feed: notices.start_notified_loads(feed, bucket, area, tables, result, checkpoint),
         stops,
         time="received_at",
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.session import settings
+from tillroll.session import not_chosen, settings
 from tillroll.sinks.keyed_table import KeyedTable
 
 # Spark would otherwise pass over files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
-# State without a watermark outgrows the heap. These apply where the session has made no choice of its own.
+# State without a watermark outgrows the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,8 +29,7 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, batch_bytes:
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    with settings(spark, unset):
+    with settings(spark, not_chosen(spark, _STATE_ON_DISK)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
