@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,15 +19,29 @@ from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.streaming.runner import start, start_upserts
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle, so all copies of one row would meet in
+    one task, and an aggregate may not come before it. Each task therefore thins out its own copies first.
+    """
+    return rows.mapInArrow(_without_nearby_copies, rows.schema).dropDuplicates()
+
+
 def _running_totals(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, revenue, returned items and exact distinct orders per key.
 
     A stream cannot count distinct values, but it can drop duplicates: each order adds one the first time
     that it is seen under a key. State is one small entry per key and order, spread by both.
     """
-    first_sightings = sales.select(*keys, "order_id").dropna(subset="order_id").dropDuplicates()
+    new_orders = first_sightings(sales.select(*keys, "order_id").dropna(subset="order_id"))
     return (
-        stacked([sales.select(*keys, "revenue", "returned"), first_sightings])
+        stacked([sales.select(*keys, "revenue", "returned"), new_orders])
         .groupBy(*keys)
         .agg(
             F.count("returned").alias("item_rows"),
@@ -84,5 +101,5 @@ def start_distinct_items(items: DataFrame, output: str, checkpoint: str, interva
 
     New states and corrections of an item differ in some column, and so pass.
     """
-    writer = items.select(*ORDER_ITEMS.columns).dropDuplicates().writeStream.format("parquet").option("path", output)
+    writer = first_sightings(items.select(*ORDER_ITEMS.columns)).writeStream.format("parquet").option("path", output)
     return start(items.sparkSession, writer, checkpoint, interval)
