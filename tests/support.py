@@ -1,24 +1,47 @@
-"""Comparing results, and building small tables."""
+"""A session for tests, ways to compare results, and builders of small tables."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, TIME
+from tillroll.sinks import commits
+from tillroll.storage import create_marker
 
 TABLE_NAMES = ("order_items", "shop_orders", "products", "landing_files", "object_events")
 
 
+def local_session(folder: Path) -> SparkSession:
+    """A session for tiny tables. Its time zone has daylight saving, so that any dependence on it shows."""
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    spark = SparkSession.builder.master("local[3]").config(map=settings).getOrCreate()
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
 def query_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_NAMES:
@@ -71,7 +94,9 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping[str, object]]) -> pa.
 
 
 def frame(spark: SparkSession, schema: StructType, columns: str, *rows: tuple) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, (dict(zip(columns.split(), row, strict=True)) for row in rows)), schema)
+    """A table of `schema` from tuples that hold the space-separated `columns`."""
+    named = (dict(zip(columns.split(), row, strict=True)) for row in rows)
+    return spark.createDataFrame(arrow_table(schema, named), schema)
 
 
 def items_of(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
@@ -91,3 +116,16 @@ def write_files(base: Path, files: Mapping[str, str]) -> str:
         (base / name).parent.mkdir(parents=True, exist_ok=True)
         (base / name).write_bytes(content.encode())
     return str(base)
+
+
+@contextmanager
+def stopped_before_commit(is_doomed: Callable[[str], bool]) -> Iterator[None]:
+    """Expects the block to fail, because a chosen write stops after its rows and just before its marker."""
+
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        if is_doomed(path):
+            raise OSError("power cut")
+        create_marker(spark, path)
+
+    with mock.patch.object(commits, "create_marker", create_or_stop), pytest.raises(Exception, match="power cut"):
+        yield

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -25,6 +26,12 @@ def week_of(time: str) -> Column:
     return F.trunc(day_of(time), "week")
 
 
+def periods_of(day: str, grains: Sequence[str]) -> Column:
+    """Generates (`grain`, `period_start`) for each period that holds a day."""
+    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc(day, grain).alias("period_start")) for grain in grains)
+    return F.inline(F.array(*periods))
+
+
 def before(time: str, day: date) -> Column:
     """True for times before the midnight that begins `day`."""
     return F.col(time) < F.lit(day.isoformat()).cast(TIME)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import before, each_day
 from tillroll.functions.measures import or_zero
-from tillroll.reports.category import category_kpis
+from tillroll.reports.category import category_revenue
 from tillroll.storage import materialized
 
 _WEEK, _LEVEL_DAYS, _YEAR_OF_WEEKS = 7, 56, 364
@@ -58,7 +58,7 @@ def forecast_revenue(items: DataFrame, products: DataFrame, start: date, days: i
     Beside it stand the actual revenue and a baseline to beat: the same weekday of the last week before.
     """
     daily = materialized(
-        category_kpis(items.where(before("created_at", start + timedelta(days))), products)
+        category_revenue(items.where(before("created_at", start + timedelta(days))), products)
         .where(F.col("category").isNotNull())
         .select("category", "order_date", or_zero("daily_revenue").alias("revenue"))
     )

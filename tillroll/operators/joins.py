@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Five million 64-bit keys make a hash table of about 200 MB.
@@ -25,6 +25,16 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str
     return _forget_partitioning(rows.join(_forget_partitioning(lookup, keys), keys, how), keys)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: Column, salts: int = 32) -> DataFrame:
+    """An inner equi-join that spreads every key of `rows` over `salts` tasks, by a hash of `spread_by`.
+
+    It is for stateful streams, which run without adaptive execution, and costs that many copies of `lookup`.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [on, "_salt"]).drop("_salt")
+
+
 def having_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of `history` whose whole-number `key` occurs in `batch`.
 

@@ -36,8 +36,5 @@ def with_running_total(
         )
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(offsets, "_range")
-        .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_range", "_offset")
-    )
+    running_total = F.col("_offset") + F.sum(weight).over(so_far)
+    return ranged.join(offsets, "_range").select(*rows.columns, running_total.alias("running_total"), "group_total")

@@ -73,7 +73,9 @@ class LoadedTables:
 
     def load_new(self, area: LandingArea, offered: DataFrame | None = None) -> None:
         """Loads the area's files, or those in the listing `offered`, whose key is not in the ledger yet."""
-        offered = area.listing() if offered is None else offered
+        if offered is None:
+            area.require_folders()
+            offered = area.listing()
         with short_lived_folder(self.spark) as folder:
             new = written(offered.join(self.ledger(), "object_key", "anti"), f"{folder}/new")
             if not new.isEmpty():

@@ -19,6 +19,7 @@ from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.pieces import read_pieces
 from tillroll.sources.records import bind_columns, typed_lines
+from tillroll.storage import materialized
 
 _LAST_MERGE = schema_of(merge_id=TEXT, merge_action=TEXT)
 
@@ -39,7 +40,8 @@ def _records(area: LandingArea, export: Export, arrivals: DataFrame | None) -> D
     if arrivals is None:
         pieces = pieces.withColumnRenamed("modified_at", "landed_at")
     else:
-        pieces = skew_join(pieces, arrivals.select("object_key", "landed_at"), "object_key", "left")
+        # Written down, the arrivals show their true size, and while that is small no file content is shuffled.
+        pieces = skew_join(pieces, materialized(arrivals.select("object_key", "landed_at")), "object_key", "left")
     return typed_lines(bind_columns(pieces, export), export).where("NOT is_header")
 
 

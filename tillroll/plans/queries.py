@@ -26,8 +26,7 @@ from tillroll.sinks.key_value import FolderStore
 from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sinks.records import CATEGORY_RECORDS, ORDER_RECORDS, RecordLayout
-from tillroll.sources.archive import restore
-from tillroll.sources.queries import restored_area
+from tillroll.sources.archive import restore, restored_area
 from tillroll.sources.tables import read_archive, read_export, read_shop
 from tillroll.storage import scratch_folder
 

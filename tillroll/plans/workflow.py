@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.plans.kpi_job import run_kpi_job
-from tillroll.quality.headers import MISSING, OK, UNEXPECTED, judge_headers
+from tillroll.quality.headers import MISSING, PASSING, UNEXPECTED, judge_headers
 from tillroll.schemas import EXPORTS, TEXT, WHOLE, schema_of
 from tillroll.sinks.commits import CommitFolder
 from tillroll.sinks.kpi_store import KpiStore
@@ -24,7 +24,6 @@ from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
 log = logging.getLogger(__name__)
 
 STOPPED, SUCCEEDED = "stopped", "succeeded"
-_PASSING = (OK, UNEXPECTED)
 _REPORT_SCHEMA = StructType([*LISTING_SCHEMA, *schema_of(status=TEXT, missing=TEXT, unexpected=TEXT, attempt=WHOLE)])
 
 
@@ -81,7 +80,7 @@ class Workflow:
         report = self._write_report()
         self._stop_on_failures(report)
         # A file that landed after the report was made waits for the next run, which will validate it.
-        run_kpi_job(self.area, self.store, only=report.where(F.col("status").isin(*_PASSING)))
+        run_kpi_job(self.area, self.store, only=report.where(F.col("status").isin(*PASSING)))
         self._folder("outcomes").mark(SUCCEEDED)
 
     def _write_report(self) -> DataFrame:
@@ -95,7 +94,7 @@ class Workflow:
         files = Counter({(table, status): count for table, status, count in per_verdict})
         tables = [export.name for export in EXPORTS]
         failing = sum(files[table, MISSING] for table in tables)
-        unreadable = [table for table in tables if not any(files[table, status] for status in _PASSING)]
+        unreadable = [table for table in tables if not any(files[table, status] for status in PASSING)]
         if failing or unreadable:
             self._folder("outcomes").mark(STOPPED)
             raise ValidationError(report, failing, unreadable)

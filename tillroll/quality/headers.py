@@ -11,6 +11,7 @@ from tillroll.schemas import EXPORTS
 from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
 
 OK, UNEXPECTED, MISSING, UNREADABLE = "ok", "unexpected", "missing", "unreadable"
+PASSING = (OK, UNEXPECTED)
 
 
 def _differences(headers: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tillroll.operators.rows import latest_per_key, stacked
 from tillroll.quality import deliveries, headers, keys, profile, quarantine, reconciliation, rules
 from tillroll.reports.category import category_kpis
 from tillroll.sinks.kpi_store import KpiStore
+from tillroll.sources.archive import restored_area
 from tillroll.sources.landing import DEFAULT_BASE, LandingArea
-from tillroll.sources.queries import restored_area
 from tillroll.sources.tables import read_archive, read_items, read_orders, read_products, read_shop
 from tillroll.storage import scratch_folder
 

@@ -20,6 +20,7 @@ from tillroll.functions.parsing import name_list
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked, top_per_group
 from tillroll.reports.category import catalog_sales
+from tillroll.session import shuffle_partitions
 from tillroll.storage import materialized
 
 SLICE_SIZE = 32
@@ -152,7 +153,7 @@ def frequent_category_sets(
     needed = max(math.ceil(min_support * basket_count), min_orders)
     # FP-growth rounds its share up to a count; asking for half an order less keeps that exact.
     share = min((needed - 0.5) / max(basket_count, 1), 1.0)
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(items.sparkSession)
     frequent = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
     return frequent.where(F.col("freq") >= needed).select(
         name_list(F.col("items")).alias("categories"),

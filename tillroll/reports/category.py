@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
+from tillroll.functions.id_sets import count_ids, with_id_bits
 from tillroll.functions.measures import as_double, is_returned, ratio
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import skew_join
@@ -30,27 +31,47 @@ def items_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def catalog_entries(products: DataFrame, *attributes: str) -> DataFrame:
+    """One row per `product_id` and set of values of the attributes, with its number of catalog rows in `pairs`."""
+    return products.groupBy(F.col("id").alias("product_id"), *attributes).agg(F.count("*").alias("pairs"))
+
+
+def with_pair_amounts(sales: DataFrame) -> DataFrame:
+    """Adds the `revenue` and `returned` that an item brings over all its `pairs`."""
+    return sales.withColumns(
+        {"revenue": F.col("sale_price") * F.col("pairs"), "returned": is_returned().cast("int") * F.col("pairs")}
+    )
+
+
 def catalog_sales(items: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """Items with the given catalog attributes, and with `revenue` and `returned` ready to be summed.
 
     Catalog rows that agree on these attributes are joined as one, with their number in `pairs`. Sums come
     out as if every pair had been formed, but a product listed a thousand times multiplies no rows.
     """
-    catalog = products.groupBy(F.col("id").alias("product_id"), *attributes).agg(F.count("*").alias("pairs"))
-    return skew_join(items, catalog, "product_id").withColumns(
-        {"revenue": F.col("sale_price") * F.col("pairs"), "returned": is_returned().cast("int") * F.col("pairs")}
-    )
+    return with_pair_amounts(skew_join(items, catalog_entries(products, *attributes), "product_id"))
+
+
+def word_totals() -> list[Column]:
+    """The aggregates that merge rows whose ids share a word."""
+    return [F.bit_or("bits").alias("bits"), F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned")]
 
 
 def sales_totals() -> list[Column]:
-    """The three aggregates that all category KPIs are made of."""
+    """The three aggregates that all category KPIs are made of, over the rows of `word_totals`."""
     return [
         F.sum("revenue").alias("revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
+        count_ids("bits").alias("total_orders"),
         F.sum("returned").alias("returned_rows"),
     ]
 
 
+def totals_by(sales: DataFrame, *keys: str) -> DataFrame:
+    """Exact revenue, distinct orders and returned items per key. A large group spreads by its orders' words."""
+    per_word = with_id_bits(sales, "order_id").groupBy(*keys, "word").agg(*word_totals())
+    return per_word.groupBy(*keys).agg(*sales_totals())
+
+
 def category_kpi_columns() -> list[Column]:
     """The three category KPIs, from the columns of `sales_totals`."""
     return [
@@ -60,18 +81,20 @@ def category_kpi_columns() -> list[Column]:
     ]
 
 
-def _per_category_and_day(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("category", day_of("created_at").alias("order_date")).agg(*sales_totals())
-
-
-def daily_category_totals(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact revenue, distinct orders and returned items per category and day."""
-    return _per_category_and_day(catalog_sales(items, products, "category"))
+def _daily_kpis(sales: DataFrame) -> DataFrame:
+    totals = totals_by(sales.withColumn("order_date", day_of("created_at")), "category", "order_date")
+    return totals.select("category", "order_date", *category_kpi_columns())
 
 
 def category_kpis(items: DataFrame, products: DataFrame) -> DataFrame:
     """Daily revenue, average order value and return rate per category. Null is a category and a date."""
-    return daily_category_totals(items, products).select("category", "order_date", *category_kpi_columns())
+    return _daily_kpis(catalog_sales(items, products, "category"))
+
+
+def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The `daily_revenue` of the category KPIs alone, which saves counting orders."""
+    days = catalog_sales(items, products, "category").groupBy("category", day_of("created_at").alias("order_date"))
+    return days.agg(as_double(F.sum("revenue")).alias("daily_revenue"))
 
 
 def category_kpis_as_of_sale(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -89,4 +112,4 @@ def category_kpis_as_of_sale(items: DataFrame, products: DataFrame) -> DataFrame
     )
     versions = products.select(F.col("id").alias("product_id"), "landed_at", "category")
     dated = as_of_join(sales, versions, key="product_id", at="created_at", since="landed_at", value="category")
-    return _per_category_and_day(dated).select("category", "order_date", *category_kpi_columns())
+    return _daily_kpis(dated)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of, up_to
 from tillroll.functions.measures import as_double, or_zero, ratio
-from tillroll.operators.joins import skew_join
+from tillroll.operators.joins import having_keys, skew_join
+from tillroll.operators.rows import stacked
 from tillroll.operators.running import with_running_total
 from tillroll.reports.orders import item_totals, order_totals, with_order_date
 from tillroll.storage import materialized
@@ -17,14 +18,44 @@ def _dated_customer_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
 
 
+def _item_lots(items: DataFrame) -> DataFrame:
+    """Per order, the number of its `own_items`, and a row with the `id` of each item that other orders have too.
+
+    Only those shared items can be counted twice. So an order whose rows name many customers hands each of
+    them one number, and not all of its items.
+    """
+    lines = items.select("order_id", "id").dropna()
+    homes = lines.groupBy("id").agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("last_order_id"))
+    shared_id = F.when(F.col("order_id") < F.col("last_order_id"), F.col("id")).alias("id")
+    lots = materialized(homes.groupBy("order_id", shared_id).agg(F.count("*").alias("own_items")))
+    return stacked([lots.where(F.col("id").isNull()), having_keys(lines, lots, "id").distinct()])
+
+
+def _customer_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    placed = (
+        with_order_date(orders)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "order_id")
+        .agg(F.count("*").alias("pairs"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    )
+    bought = skew_join(placed, stacked([item_totals(items), _item_lots(items)]), "order_id").drop("order_id")
+    return (
+        stacked([placed, bought])
+        .groupBy("user_id")
+        .agg(
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
+            F.count("order_id").alias("total_orders"),
+            (or_zero(F.sum("own_items")) + F.count_distinct("id")).alias("total_items_sold"),
+            or_zero(F.sum(F.col("revenue") * F.col("pairs"))).alias("revenue"),
+            or_zero(F.sum(F.col("returned") * F.col("pairs"))).alias("returned_rows"),
+        )
+    )
+
+
 def customer_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order KPIs of each customer over all time, with first and last order and a rank by revenue."""
-    known = with_order_date(orders).where(F.col("user_id").isNotNull())
-    dates = known.groupBy("user_id").agg(
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")
-    )
-    totals = order_totals(known, items, ["user_id"], ["total_orders", "total_items_sold", "total_revenue"])
-    customers = materialized(dates.join(totals, "user_id").withColumn("revenue", or_zero("revenue")))
+    customers = materialized(_customer_totals(orders, items))
     tied = customers.groupBy("revenue").agg(F.count("*").alias("tied"))
     ranks = with_running_total(tied, "tied", [F.desc("revenue")]).select(
         "revenue", (F.col("running_total") - F.col("tied") + 1).alias("revenue_rank")

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_of, month_of
+from tillroll.functions.dates import day_of, month_of, periods_of
 from tillroll.functions.measures import as_double, or_zero
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import top_per_group
 from tillroll.reports.category import catalog_sales
 from tillroll.reports.orders import COUNTED_KINDS, entries, item_totals, order_kpi_columns, with_order_date
-from tillroll.reports.periods import periods_of
 from tillroll.schemas import MONEY_TOTAL
 from tillroll.storage import materialized
 

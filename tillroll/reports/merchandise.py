@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_of, week_of
+from tillroll.functions.id_sets import with_id_bits
 from tillroll.functions.measures import as_double, exact_amount, is_returned, or_zero, ratio
 from tillroll.operators.rows import top_per_group
 from tillroll.operators.running import with_running_total
-from tillroll.reports.category import catalog_sales, sales_totals
+from tillroll.reports.category import catalog_sales, sales_totals, totals_by, word_totals
+from tillroll.session import shuffle_partitions
 
 _HIERARCHY = ("department", "category", "brand")
 
@@ -20,12 +22,15 @@ def merchandise_kpi_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     Orders are counted afresh at every level, since one order may span several brands.
     """
     sales = catalog_sales(items.where(F.col("created_at").isNotNull()), products, *_HIERARCHY)
-    levels = [["order_month", *_HIERARCHY[:depth]] for depth in range(len(_HIERARCHY) + 1)]
+    levels = [["order_month", "word", *_HIERARCHY[:depth]] for depth in range(len(_HIERARCHY) + 1)]
     finest_first = (F.when(F.grouping(name) == 0, name) for name in reversed(_HIERARCHY))
     return (
-        sales.withColumn("order_month", month_of("created_at"))
+        with_id_bits(sales, "order_id")
+        .withColumn("order_month", month_of("created_at"))
         .groupingSets(levels, *levels[-1])
-        .agg(F.coalesce(*finest_first, F.lit("total")).alias("rollup_level"), *sales_totals())
+        .agg(F.coalesce(*finest_first, F.lit("total")).alias("rollup_level"), *word_totals())
+        .groupBy("order_month", "rollup_level", *_HIERARCHY)
+        .agg(*sales_totals())
         .select(
             "order_month",
             "rollup_level",
@@ -40,14 +45,11 @@ def merchandise_kpi_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products_per_category(items: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The products with most revenue in each category and month, with their share and return rate."""
-    per_product = (
-        catalog_sales(items.where(F.col("created_at").isNotNull()), products, "category")
-        .groupBy("category", month_of("created_at").alias("order_month"), "product_id")
-        .agg(*sales_totals())
-        .where(F.col("revenue").isNotNull())
-    )
+    dated = items.withColumn("order_month", month_of("created_at")).where(F.col("created_at").isNotNull())
+    sales = catalog_sales(dated, products, "category")
+    per_product = totals_by(sales, "category", "order_month", "product_id").where(F.col("revenue").isNotNull())
     # A category's products are ranked and summed in many slices first; only each slice's best go on.
-    slices = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(items.sparkSession)
     best_first = [F.desc("revenue"), F.asc("product_id")]
     own_slice = Window.partitionBy("category", "order_month", F.pmod(F.xxhash64("product_id"), F.lit(slices)))
     finalists = per_product.withColumns(

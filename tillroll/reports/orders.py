@@ -6,7 +6,7 @@ and returned items, but not the distinct counts.
 Three exact distinct counts over a left join would make Spark copy every joined row four times, and a left
 join cannot be split on its item side. Here each thing to be counted is one narrow *entry* instead: an order,
 a customer or an item, as (`kind`, `member`). Only item entries need the join, and it is an inner one. Entries
-are reduced per member, which spreads a busy day or a large customer over all tasks, and then tallied.
+are merged per word of 64 member ids, which spreads a busy day over all tasks, and then tallied.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
+from tillroll.functions.id_sets import count_ids, with_id_bits
 from tillroll.functions.measures import as_double, is_returned, or_zero, ratio
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import latest_per_key, stacked
+from tillroll.reports.category import word_totals
 
 ORDER, CUSTOMER, ITEM = range(3)
 COUNTED_KINDS = {"total_orders": ORDER, "total_items_sold": ITEM, "unique_customers": CUSTOMER}
@@ -80,43 +82,44 @@ def item_entries(orders: DataFrame, items: DataFrame, by: Sequence[str], carry:
     )
 
 
-def entries(
-    orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequence[str] = ORDER_KPIS
-) -> DataFrame:
+def amount_entries(orders: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Where items need not be told apart: one entry per order row, with the sums of its items."""
+    paired = skew_join(orders.select("order_id", *by), item_totals(items), "order_id")
+    return paired.select(*by, F.lit(ITEM).alias("kind"), "revenue", "returned")
+
+
+def entries(orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequence[str] = ORDER_KPIS) -> DataFrame:
     """The entries that the named KPIs need, for groups given by the order columns `by`."""
     parts = [order_entries(orders, by, customers="unique_customers" in kpis)]
     if "total_items_sold" in kpis:
         parts.append(item_entries(orders, items, by))
     elif {"total_revenue", "return_rate"} & set(kpis):
-        parts.append(item_entries(orders, items.withColumn("id", F.lit(None)), by))
+        parts.append(amount_entries(orders, items, by))
     return stacked(parts)
 
 
-def per_member(entry_rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduces entries to one per group and member."""
-    return entry_rows.groupBy(*by, "kind", "member").agg(
-        F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned")
-    )
+def merge_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group, kind and word. Words of small groups, such as days, merge into those of larger ones."""
+    return words.groupBy(*by, "kind", "word").agg(*word_totals())
 
 
-def is_member(kind: int) -> Column:
-    return (F.col("kind") == kind) & F.col("member").isNotNull()
+def per_word(entry_rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduces entries to the words that hold their members."""
+    return merge_words(with_id_bits(entry_rows, "member"), by)
 
 
-def tally(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """From one entry per member to the three counts, the exact `revenue` and `returned_rows` per group."""
-    return members.groupBy(*by).agg(
-        *(F.count_if(is_member(kind)).alias(name) for name, kind in COUNTED_KINDS.items()),
+def tally(words: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From merged words to the three counts, the exact `revenue` and `returned_rows` per group."""
+    return words.groupBy(*by).agg(
+        *(count_ids(F.when(F.col("kind") == kind, F.col("bits"))).alias(name) for name, kind in COUNTED_KINDS.items()),
         F.sum("revenue").alias("revenue"),
         F.sum("returned").alias("returned_rows"),
     )
 
 
-def order_totals(
-    orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequence[str] = ORDER_KPIS
-) -> DataFrame:
+def order_totals(orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequence[str] = ORDER_KPIS) -> DataFrame:
     """The totals behind the named KPIs, per group of the order columns `by`."""
-    return tally(per_member(entries(orders, items, by, kpis), by), by)
+    return tally(per_word(entries(orders, items, by, kpis), by), by)
 
 
 def order_kpi_columns(kpis: Sequence[str] = ORDER_KPIS) -> list[Column]:

@@ -1,9 +1,7 @@
 """Order KPIs over spans longer than a day, and as they looked before all rows had landed.
 
-Distinct counts of days cannot be added up. Copying each row into every span that holds it would multiply
-the shuffle, by 35 for trailing 7 and 28 days. Instead, each day on which an order, item or customer appears
-is tagged with the day it appeared before. It then counts for a span exactly if that earlier day lies before
-the span's start. Counts per (day, earlier day) are bounded by the calendar and answer every span exactly.
+Distinct counts of days cannot be added up. All three reports join and reduce the rows once, per day, and
+build their spans from that.
 """
 
 from __future__ import annotations
@@ -13,127 +11,109 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_of
-from tillroll.functions.measures import as_double, or_zero
+from tillroll.functions.dates import day_of, periods_of
+from tillroll.functions.measures import or_zero
 from tillroll.operators.rows import stacked
 from tillroll.reports.orders import (
     COUNTED_KINDS,
-    ORDER,
-    ORDER_KPIS,
     entries,
-    is_member,
     item_entries,
+    merge_words,
     order_entries,
     order_kpi_columns,
-    per_member,
+    per_word,
+    tally,
     with_order_date,
 )
 
+_DAY = ["order_date"]
+
 
 def _dated(orders: DataFrame) -> DataFrame:
     return with_order_date(orders).where(F.col("order_date").isNotNull())
 
 
+def order_kpis_by_period(
+    orders: DataFrame, items: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "year")
+) -> DataFrame:
+    """The five order KPIs per calendar period. Weeks start on Monday."""
+    period = ["grain", "period_start"]
+    words = per_word(entries(_dated(orders), items, _DAY), _DAY).select("*", periods_of("order_date", grains))
+    return tally(merge_words(words, period), period).select(*period, *order_kpi_columns())
+
+
 def _appearances(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Members, revenue and returned items per kind, `day` and `earlier_day`."""
-    members = per_member(entries(_dated(orders), items, ["order_date"]), ["order_date"])
+    """Members, revenue and returned items per kind, `day`, and the `earlier_day` on which they last appeared."""
+    amounts = [F.sum(name).alias(name) for name in ("revenue", "returned")]
+    members = entries(_dated(orders), items, _DAY).groupBy("order_date", "kind", "member").agg(*amounts)
     # A member has at most one row per day here, however many orders or copies stand behind it.
     own_days = Window.partitionBy("kind", "member").orderBy("order_date")
     return (
         members.withColumn("earlier_day", F.lag("order_date").over(own_days))
         .groupBy("kind", F.col("order_date").alias("day"), "earlier_day")
-        .agg(F.count("member").alias("members"), F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned"))
+        .agg(F.count("member").alias("members"), *amounts)
     )
 
 
-def _span_totals(start: Column) -> list[Column]:
-    first_in_span = F.col("earlier_day").isNull() | (F.col("earlier_day") < start)
+def rolling_order_kpis(orders: DataFrame, items: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
+    """The five order KPIs over the trailing calendar days, for each date that has an order.
+
+    Copying each row into every window that holds it would multiply the shuffle by 35. Instead, an order, item
+    or customer counts for a window on the day whose earlier appearance lies before the window's start. Only
+    the counts per pair of days are copied, and the calendar bounds those.
+    """
+    reach = F.col("window_days") - 1
+    first_in_window = F.col("earlier_day").isNull() | (F.col("earlier_day") < F.date_sub("order_date", reach))
     counts = [
-        or_zero(F.sum(F.when(first_in_span & (F.col("kind") == kind), F.col("members")))).alias(name)
+        or_zero(F.sum(F.when(first_in_window & (F.col("kind") == kind), F.col("members")))).alias(name)
         for name, kind in COUNTED_KINDS.items()
     ]
-    return [*counts, F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned_rows")]
-
-
-def periods_of(day: str, grains: Sequence[str]) -> Column:
-    """Generates (`grain`, `period_start`) for each period that holds a day."""
-    return F.inline(
-        F.array(*(F.struct(F.lit(g).alias("grain"), F.trunc(day, g).alias("period_start")) for g in grains))
-    )
-
-
-def order_kpis_by_period(
-    orders: DataFrame, items: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "year")
-) -> DataFrame:
-    """The five order KPIs per calendar period. Weeks start on Monday."""
-    return (
-        _appearances(orders, items)
-        .select("*", periods_of("day", grains))
-        .groupBy("grain", "period_start")
-        .agg(*_span_totals(F.col("period_start")))
-        .select("grain", "period_start", *order_kpi_columns())
-    )
-
-
-def rolling_order_kpis(orders: DataFrame, items: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
-    """The five order KPIs over the trailing calendar days, for each date that has an order."""
-    reach = F.col("window_days") - 1
     return (
         _appearances(orders, items)
         .withColumn("window_days", F.explode(F.lit(list(window_days))))
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), reach)))
         .withColumn("order_date", F.date_add("day", "days_on"))
         .groupBy("order_date", "window_days")
-        .agg(*_span_totals(F.date_sub("order_date", reach)), F.min("days_on").alias("days_since_order"))
+        .agg(
+            *counts,
+            F.sum("revenue").alias("revenue"),
+            F.sum("returned").alias("returned_rows"),
+            F.min("days_on").alias("days_since_order"),
+        )
         .where(F.col("days_since_order") == 0)
         .select("order_date", "window_days", *order_kpi_columns())
     )
 
 
+def _words_by_wait_missed(orders: DataFrame, items: DataFrame, wait_days: Sequence[int]) -> DataFrame:
+    """Each day's words, apart by the longest wait that was over before their rows had landed; 0 if none was."""
+    days_to_land = F.datediff(day_of("landed_at"), "order_date")
+    missed = F.greatest(F.lit(0), *(F.when(days_to_land >= wait, wait) for wait in wait_days))
+    dated, by = _dated(orders).withColumn("order_missed", missed), ["order_date", "order_missed"]
+    landed = stacked([order_entries(dated, by), item_entries(dated, items, by, carry=["landed_at"])])
+    return per_word(landed.withColumn("wait_missed", F.greatest("order_missed", missed)), ["order_date", "wait_missed"])
+
+
 def order_kpi_revisions(orders: DataFrame, items: DataFrame, wait_days: Sequence[int] = (3, 7, 30)) -> DataFrame:
     """What each day's KPIs showed from the rows landed within `wait_days`, beside the final figures.
 
-    An item shows once both it and its order have landed. All waits come from one pass over the rows.
+    An item shows once both it and its order have landed.
     """
-    dated = _dated(orders).withColumn("order_landed", day_of("landed_at"))
-    by = ["order_date", "order_landed"]
-    sold = item_entries(dated, items.withColumn("item_landed", day_of("landed_at")), by, carry=["item_landed"])
-    delay = F.datediff(F.greatest("order_landed", "item_landed"), "order_date")
-    delayed = stacked([order_entries(dated, by), sold]).withColumn("delay", delay)
-
-    # Amounts add up per delay, with no member. A member shows from its shortest delay on, with no amounts.
-    is_amount = F.col("is_amount")
-    reduced = (
-        delayed.withColumn("is_amount", F.explode(F.lit([True, False])))
-        .groupBy(
-            "order_date",
-            "kind",
-            F.when(~is_amount, F.col("member")).alias("member"),
-            F.when(is_amount, F.col("delay")).alias("amount_delay"),
-        )
-        .agg(
-            F.min("delay").alias("delay"),
-            *(F.sum(F.when(is_amount, F.col(name))).alias(name) for name in ("revenue", "returned")),
-        )
+    if min(wait_days) < 1:
+        raise ValueError(f"a wait is at least one day, not {min(wait_days)}")
+    # No row is marked as having missed this extra wait, so it shows the final figures.
+    final = max(wait_days) + 1
+    view, is_shown = ["order_date", "wait_days"], F.col("wait_missed") < F.col("wait_days")
+    shown = (
+        _words_by_wait_missed(orders, items, wait_days)
+        .withColumn("wait_days", F.explode(F.lit([*wait_days, final])))
+        .withColumns({name: F.when(is_shown, F.col(name)) for name in ("bits", "revenue", "returned")})
     )
-
-    def shown_after(wait: int) -> Column:
-        shown = F.col("delay") < wait
-        return F.struct(
-            F.lit(wait).alias("wait_days"),
-            *(F.count_if(shown & is_member(kind)).alias(name) for name, kind in COUNTED_KINDS.items()),
-            F.sum(F.when(shown, F.col("revenue"))).alias("revenue"),
-            F.sum(F.when(shown, F.col("returned"))).alias("returned_rows"),
-        )
-
+    final_first = Window.partitionBy("order_date").orderBy(F.desc("wait_days"))
     return (
-        reduced.groupBy("order_date")
-        .agg(
-            F.array(*map(shown_after, wait_days)).alias("views"),
-            F.count_if(is_member(ORDER)).alias("final_orders"),
-            as_double(or_zero(F.sum("revenue"))).alias("final_revenue"),
-        )
-        .select("*", F.inline("views"))
-        .select("order_date", "wait_days", *order_kpi_columns(), "final_orders", "final_revenue")
-        .fillna(0, subset=list(ORDER_KPIS))
+        tally(merge_words(shown, view), view)
+        .select(*view, *order_kpi_columns())
+        .fillna(0)
+        .withColumns({f"final_{name}": F.first(f"total_{name}").over(final_first) for name in ("orders", "revenue")})
+        .where(F.col("wait_days") < final)
     )

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.rows import first_rows
 from tillroll.reports import (
     baskets,
     category,
@@ -16,11 +15,11 @@ from tillroll.reports import (
     merchandise,
     orders,
     periods,
+    preview,
     returns,
     trends,
 )
-from tillroll.sinks.records import as_one_table
-from tillroll.sources.tables import read_items, read_orders, read_products
+from tillroll.sources.tables import read_items, read_orders, read_products, read_shop
 from tillroll.storage import scratch_folder, written
 
 CALENDAR_START, CALENDAR_END = date(2023, 1, 1), date(2024, 12, 31)
@@ -41,7 +40,7 @@ def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category alone, which needs no distinct count."""
-    return category_kpis(spark, data_dir).select("category", "order_date", "daily_revenue")
+    return category.category_revenue(*_items_and_products(spark, data_dir))
 
 
 def category_avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +115,7 @@ def deduplicated_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The first rows of both KPI results in key order, for a look before anything is stored."""
-    return as_one_table(
-        first_rows(category_kpis(spark, data_dir), ["category", "order_date"], rows),
-        first_rows(order_kpis(spark, data_dir), ["order_date"], rows),
-    )
+    return preview.kpi_preview(read_shop(spark, data_dir), rows)
 
 
 def order_kpis_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,19 +68,16 @@ def revenue_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     `respelled_rows` counts the items whose status needed that cleaning; the return rate misses those.
     """
     status = F.lower(F.trim("status"))
-    order_side = orders.groupBy(
-        "order_id", month_of("created_at").alias("order_month"), status.alias("order_status")
-    ).agg(F.count("*").alias("pairs"))
-    item_side = items.select(
-        "order_id", "sale_price", status.alias("item_status"), (status != F.col("status")).alias("respelled")
-    )
+    order_side = orders.groupBy("order_id", month_of("created_at").alias("order_month"), status.alias("order_status"))
+    item_side = items.groupBy("order_id", "status").agg(F.count("*").alias("rows"), F.sum("sale_price").alias("paid"))
+    pairs = F.col("rows") * F.col("copies")
     totals = (
-        skew_join(item_side, order_side, "order_id")
-        .groupBy("order_month", "order_status", "item_status")
+        skew_join(order_side.agg(F.count("*").alias("copies")), item_side, "order_id")
+        .groupBy("order_month", "order_status", status.alias("item_status"))
         .agg(
-            F.sum("pairs").alias("item_rows"),
-            or_zero(F.sum(F.when(F.col("respelled"), F.col("pairs")))).alias("respelled_rows"),
-            or_zero(F.sum(F.col("sale_price") * F.col("pairs"))).alias("revenue"),
+            F.sum(pairs).alias("item_rows"),
+            or_zero(F.sum(F.when(status != F.col("status"), pairs))).alias("respelled_rows"),
+            or_zero(F.sum(F.col("paid") * F.col("copies"))).alias("revenue"),
         )
     )
     share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("order_month")))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import EXPORTS
+from tillroll.schemas import EXPORTS, Export
 from tillroll.session import run
 from tillroll.sources import file_tasks
 from tillroll.sources.landing import DEFAULT_BASE, LandingArea, key_is_path, table_of_key, with_header
+from tillroll.sources.tables import read_archive
 from tillroll.storage import create_folder, qualified, scratch_folder
 
 # The start of a line that is not blank. A byte-order mark counts for nothing at the start of the file.
@@ -37,3 +38,11 @@ def restore(archive: DataFrame, root: str | None = None) -> LandingArea:
     for export in EXPORTS:
         create_folder(spark, area.folder(export))
     return area
+
+
+def restored_area(spark: SparkSession, data_dir: str, export: Export | None = None) -> LandingArea:
+    """Restores a data folder's landing area, or one table's folder of it, to a scratch folder."""
+    archive = read_archive(spark, data_dir)
+    if export is not None:
+        archive = archive.where(F.col("object_key").startswith(f"{DEFAULT_BASE}/{export.name}/"))
+    return restore(archive)

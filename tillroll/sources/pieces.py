@@ -66,7 +66,8 @@ def _open_chosen(area: LandingArea, export: Export, chosen: DataFrame) -> DataFr
     chosen = chosen.where(F.col("table_name") == export.name)
     keys = chosen.select("object_key")
     named = keys.take(MAX_NAMED_FILES + 1)
-    if len(named) <= MAX_NAMED_FILES:
+    # Hadoop takes what comes before a colon in a name for a scheme, so such files are found through their folder.
+    if len(named) <= MAX_NAMED_FILES and not any(":" in row.object_key for row in named):
         return _open(area, export, [f"{area.root}/{row.object_key}" for row in named])
     oldest, key_bytes = chosen.agg(F.min("modified_ns"), F.sum(F.octet_length("object_key"))).first()
     candidates = _open(area, export, [area.folder(export)], oldest)

@@ -3,22 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, Export
-from tillroll.sources.archive import restore
+from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillroll.sources.archive import restored_area
 from tillroll.sources.inference import infer_columns
-from tillroll.sources.landing import DEFAULT_BASE, LandingArea
 from tillroll.sources.records import scan
-from tillroll.sources.tables import read_archive
-
-
-def restored_area(spark: SparkSession, data_dir: str, export: Export | None = None) -> LandingArea:
-    """Restores the archived landing area, or one table's folder of it, to a scratch folder."""
-    archive = read_archive(spark, data_dir)
-    if export is not None:
-        archive = archive.where(F.col("object_key").startswith(f"{DEFAULT_BASE}/{export.name}/"))
-    return restore(archive)
 
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import day_of
-from tillroll.functions.measures import as_double, is_returned
+from tillroll.functions.measures import as_double, is_returned, or_zero
+from tillroll.operators.joins import salted_join
 from tillroll.operators.rows import stacked
-from tillroll.reports.category import catalog_sales, category_kpi_columns
+from tillroll.reports.category import catalog_entries, category_kpi_columns, with_pair_amounts
 from tillroll.schemas import ORDER_ITEMS, TEXT, TIME, WHOLE, schema_of
 from tillroll.sinks.keyed_table import KeyedTable
+from tillroll.storage import materialized
 from tillroll.streaming.runner import start, start_upserts
 
+MAX_BROADCAST_CATALOG_BYTES = 256 * 2**20
+# What a catalog entry takes in a hash table, apart from the text of its category.
+_BYTES_PER_ENTRY = 64
+
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -52,16 +58,26 @@ def _running_totals(sales: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _with_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Joins the stream to a catalog that is reduced once. It is broadcast if it measures small, and else salted."""
+    catalog = materialized(catalog_entries(products, "category"))
+    catalog_bytes = catalog.agg(or_zero(F.sum(or_zero(F.octet_length("category")) + _BYTES_PER_ENTRY))).first()[0]
+    if catalog_bytes <= MAX_BROADCAST_CATALOG_BYTES:
+        return items.join(F.broadcast(catalog), "product_id")
+    return salted_join(items, catalog, "product_id", spread_by=F.struct("id", "order_id", "created_at"))
+
+
 def category_kpi_table(spark: SparkSession, path: str) -> KeyedTable:
     measures = dict.fromkeys(("daily_revenue", "avg_order_value", "avg_return_rate"), T.DoubleType())
-    return KeyedTable(spark, path, schema_of(category=TEXT, order_date=T.DateType(), **measures), ["category", "order_date"])
+    schema = schema_of(category=TEXT, order_date=T.DateType(), **measures)
+    return KeyedTable(spark, path, schema, ["category", "order_date"])
 
 
 def start_category_kpis(
     items: DataFrame, products: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keeps exact category KPIs of an item stream and a fixed catalog in `category_kpi_table(output)`."""
-    sales = catalog_sales(items, products, "category").withColumn("order_date", day_of("created_at"))
+    sales = with_pair_amounts(_with_categories(items, products)).withColumn("order_date", day_of("created_at"))
     kpis = _running_totals(sales, ["category", "order_date"]).select("category", "order_date", *category_kpi_columns())
     return start_upserts(kpis, category_kpi_table(items.sparkSession, output), checkpoint, interval)
 

@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.id_sets import without
 from tillroll.functions.measures import or_zero
 from tillroll.operators.joins import having_keys
 from tillroll.operators.rows import stacked
-from tillroll.reports.orders import (
-    entries,
-    item_entries,
-    order_kpi_columns,
-    per_member,
-    tally,
-    with_order_date,
-)
+from tillroll.reports.category import word_totals
+from tillroll.reports.orders import entries, item_entries, order_kpi_columns, per_word, tally, with_order_date
 from tillroll.schemas import TIME, WHOLE, schema_of
 from tillroll.sinks.commits import Commit, CommitFolder
 from tillroll.sinks.keyed_table import KeyedTable
@@ -65,22 +60,23 @@ def _add_to_order_kpis(batch: DataFrame, state: CommitFolder, commit: Commit) ->
     new = commit.write("rows", batch)
     new_orders, new_items = _sides(new)
     old_orders, old_items = _sides(having_keys(state.read("rows", new.schema), new, "order_id"))
-    new_entries = [entries(new_orders, stacked([old_items, new_items]), _DAY), item_entries(old_orders, new_items, _DAY)]
-    members = commit.write("members", per_member(stacked(new_entries), _DAY))
+    of_new_orders = entries(new_orders, stacked([old_items, new_items]), _DAY)
+    words = commit.write("words", per_word(stacked([of_new_orders, item_entries(old_orders, new_items, _DAY)]), _DAY))
 
     # A member that its day has counted before brings its amounts, but is not counted again.
-    counted = having_keys(state.read("members", members.schema), members, "member")
+    earlier = having_keys(state.read("words", words.schema), words, "word")
     additions = (
-        stacked([members, counted.select(*_DAY, "kind", "member", F.lit(True).alias("counted"))])
-        .groupBy(*_DAY, "kind", "member")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned"), F.max("counted").alias("counted"))
-        .withColumn("member", F.when(F.col("counted").isNull(), F.col("member")))
+        stacked([words, earlier.select(*_DAY, "kind", "word", F.col("bits").alias("counted"))])
+        .groupBy(*_DAY, "kind", "word")
+        .agg(*word_totals(), F.bit_or("counted").alias("counted"))
+        .withColumn("bits", without(F.col("bits"), F.col("counted")))
     )
     added = tally(additions, _DAY)
     so_far = state.read("totals", added.schema, state.commits()[-1:])
-    sums = (F.sum(name).alias(name) for name in added.columns if name not in _DAY)
-    totals = stacked([so_far, added.withColumn("touched", F.lit(True))]).groupBy(*_DAY).agg(
-        *sums, F.max("touched").alias("touched")
+    totals = (
+        stacked([so_far, added.withColumn("touched", F.lit(True))])
+        .groupBy(*_DAY)
+        .agg(*(F.sum(name).alias(name) for name in added.drop(*_DAY).columns), F.max("touched").alias("touched"))
     )
     return commit.write("totals", totals).where("touched").select(*_DAY, *order_kpi_columns())
 

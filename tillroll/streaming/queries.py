@@ -6,51 +6,23 @@ and resumes from its checkpoint. Tables are written under `output`, which defaul
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.dates import before
 from tillroll.plans.loading import LoadedTables
-from tillroll.session import cores, settings, side_by_side
 from tillroll.sinks.kpi_store import KpiStore
-from tillroll.sources.archive import restore
-from tillroll.sources.queries import restored_area
+from tillroll.sources.archive import restore, restored_area
 from tillroll.sources.tables import read_archive, read_items, read_notices, read_orders, read_products
 from tillroll.storage import scratch_folder
 from tillroll.streaming import arrivals, items, notices, orders
-from tillroll.streaming.runner import read_feed
+from tillroll.streaming.replay import replay, spans
 
 TABLE_STOPS = (date(2023, 10, 1), date(2024, 6, 1))
 FILE_STOPS = (date(2025, 3, 1),)
 
 
-def _spans(time: str, stops: Sequence[date]) -> Iterator[Column]:
-    delivered = F.lit(False)
-    for stop in sorted(stops):
-        yield ~delivered & before(time, stop)
-        delivered = before(time, stop)
-    yield ~delivered
-
-
-def replay(
-    tables: Sequence[DataFrame], start_job: Callable[..., StreamingQuery], stops: Sequence[date], time: str = "landed_at"
-) -> None:
-    """Feeds tables to a streaming job, which is given one stream per table and is restarted at each stop."""
-    spark = tables[0].sparkSession
-    feeds = {scratch_folder(spark): rows for rows in tables}
-    for span in _spans(time, stops):
-        deliveries = [(folder, rows.where(span)) for folder, rows in feeds.items()]
-        side_by_side(spark, lambda delivery: delivery[1].write.parquet(delivery[0], mode="append"), deliveries)
-        # State partitions are never merged at run time, so there is one per core.
-        with settings(spark, {"spark.sql.shuffle.partitions": cores(spark)}):
-            query = start_job(*(read_feed(spark, folder, rows.schema) for folder, rows in feeds.items()))
-        query.awaitTermination()
-
-
 def _result_and_checkpoint(spark: SparkSession, output: str | None) -> tuple[str, str]:
     folder = output or scratch_folder(spark)
     return f"{folder}/result", f"{folder}/checkpoint"
@@ -62,7 +34,7 @@ def refresh_on_arrival(
     """Keeps both KPI tables current while the CSV files land."""
     folder, root = output or scratch_folder(spark), scratch_folder(spark)
     tables, store = LoadedTables(spark, f"{folder}/loaded"), KpiStore.under(spark, folder)
-    for span in _spans("landed_at", stops):
+    for span in spans("landed_at", stops):
         area = restore(read_archive(spark, data_dir).where(span), root)
         arrivals.start_refresh_on_arrival(area, tables, store, f"{folder}/checkpoint").awaitTermination()
     return store.read()
@@ -93,8 +65,8 @@ def stream_category_kpis(
 ) -> DataFrame:
     """Exact category KPIs, maintained from the item stream."""
     result, checkpoint = _result_and_checkpoint(spark, output)
-    catalog = read_products(spark, data_dir)
-    replay([read_items(spark, data_dir)], lambda feed: items.start_category_kpis(feed, catalog, result, checkpoint), stops)
+    history, catalog = [read_items(spark, data_dir)], read_products(spark, data_dir)
+    replay(history, lambda feed: items.start_category_kpis(feed, catalog, result, checkpoint), stops)
     return items.category_kpi_table(spark, result).read()
 
 
