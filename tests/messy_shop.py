@@ -24,7 +24,7 @@ SCHEMAS = {
     "landing_files": ARCHIVE_SCHEMA,
     "object_events": NOTICE_SCHEMA,
 }
-CATEGORIES = ["Toys"] * 8 + ["Books"] * 4 + ["toys", "Toys ", "Décor", "Décor", 'Bags, "Belts"', "～", "🎁"]
+CATEGORIES = ["Toys"] * 8 + ["Books"] * 4 + ["toys", "Toys ", "Décor", "De\u0301cor", 'Bags, "Belts"', "～", "🎁"]
 STATUSES = ["delivered", "returned"] * 4 + ["pending", "shipped", "cancelled", "Returned", " returned", "lost"]
 # Among them are a time that clocks in New York skipped, one that they showed twice, and the jobs' cutoffs.
 ODD_TIMES = [
@@ -83,7 +83,8 @@ class MessyShop:
         if self.chance(0.08):
             return datetime.fromisoformat(self.random.choice(ODD_TIMES))
         if near:
-            return near + timedelta(days=self.random.choice([-1, 0, 1, 2, 3, 7, 14, 30, 61]), hours=self.random.randrange(2))
+            days = self.random.choice([-1, 0, 1, 2, 3, 7, 14, 30, 61])
+            return near + timedelta(days=days, hours=self.random.randrange(2))
         start = self.random.choice([datetime(2023, 2, 20), datetime(2024, 2, 20), datetime(2024, 9, 10)])
         return start + timedelta(days=self.random.randrange(75), hours=self.random.randrange(0, 24, 3))
 
@@ -108,7 +109,8 @@ class MessyShop:
             "brand": self.random.choice(["a", "ab", "AB ", "", *(f"b{n}" for n in range(30))]),
             "department": self.random.choice(["Home", "Play"]),
         }
-        return {**{name: None if self.chance(0.06) else values[name] for name in export.columns}, "landed_at": self.time(created)}
+        with_nulls = {name: None if self.chance(0.06) else values[name] for name in export.columns}
+        return {**with_nulls, "landed_at": self.time(created)}
 
     def rows(self, export: Export, count: int) -> list[dict]:
         """Fresh rows, exact copies, later copies, and corrections that share their original's `landed_at`."""
@@ -129,8 +131,9 @@ class MessyShop:
         if self.chance(0.3):
             self.random.shuffle(names)
         at = self.random.randrange(len(names))
-        changes = [[], [names[at].upper()], [f" {names[at]}"], [names[at], "coupon"], [names[at], ""], [names[at], names[0]]]
-        names[at : at + 1] = self.random.choice(changes) if self.chance(0.5) else [names[at]]
+        name = names[at]
+        changes = [[], [name.upper()], [f" {name}"], [name, "coupon"], [name, ""], [name, names[0]]]
+        names[at : at + 1] = self.random.choice(changes) if self.chance(0.5) else [name]
         return names
 
     def content(self, export: Export) -> str:
@@ -138,14 +141,16 @@ class MessyShop:
         separator = ";" if not quote_all and export is not PRODUCTS and self.chance(0.08) else ","
         lines = [separator.join(self.field(name, quote_all) for name in names)]
         for row in self.rows(export, self.random.choice([0, 1, 10, 30])):
-            odd = separator == ","
-            values = [self.random.choice(ODD_FIELDS) if odd and self.chance(0.05) else row.get(name, 5) for name in names]
+            values = [
+                self.random.choice(ODD_FIELDS) if separator == "," and self.chance(0.05) else row.get(name, 5)
+                for name in names
+            ]
             width = len(values) + (self.random.choice([-3, -1, 1]) if self.chance(0.08) else 0)
             lines.append(separator.join(self.field(value, quote_all) for value in [*values, "more"][:width]))
             if self.chance(0.1):
                 lines.append(self.random.choice(["", "   ", "\t", ",,", "a\rb", "# note", lines[0]]))
         ending = self.random.choice(["\n", "\n", "\r\n"])
-        start = self.random.choice(["", "", "﻿", f"﻿{ending}", f"  {ending}{ending}"])
+        start = self.random.choice(["", "", "\ufeff", f"\ufeff{ending}", f"  {ending}{ending}"])
         return start + ending.join(lines) + self.random.choice([ending, ""])
 
     def landing_files(self) -> list[dict]:
@@ -157,17 +162,20 @@ class MessyShop:
             others = ["again.csv", "thrice.csv", "_hidden.csv", "_k=v.csv", ".dot.csv", "a.CSV", "b.csv.tmp"]
             nested = ["old/0.csv", "day=1/0.csv", "folder.csv/0.csv", f"backup/{folder}/0.csv"]
             contents |= made | {f"{folder}/{name}": copied for name in others + nested}
-            contents |= {f"{folder}/empty.csv": "", f"{folder}/blank.csv": "﻿ \r\n\n", f"{folder}_test/0.csv": copied}
+            contents |= {f"{folder}/empty.csv": "", f"{folder}/blank.csv": "\ufeff \r\n\n", f"{folder}_test/0.csv": copied}
         contents |= {"Archive/orders/0.csv": self.content(ORDERS), "Archive/products/empty.csv": ""}
+        first_day = datetime(2025, 1, 20)
         return [
-            {"object_key": key, "content": content, "landed_at": datetime(2025, 1, 20) + timedelta(10 * self.random.randrange(8))}
+            {"object_key": key, "content": content, "landed_at": first_day + timedelta(10 * self.random.randrange(8))}
             for key, content in contents.items()
         ]
 
     def notices(self, keys: list[str]) -> list[dict]:
         payloads = ["ping", "", "{}", "null", "[]", '{"detail": 5}']
-        for key in self.random.choices(keys, k=3 * len(keys)) + ["Data/orders/lost.csv", "Data/../x", "Data/orders"] * 3:
-            detail = {"bucket": {"name": "example-shop-landing"}, "object": {"key": key, "size": self.random.choice([1, "x"])}}
+        without_file = ["Data/orders/lost.csv", "Data/../x", "Data/orders"]
+        for key in self.random.choices(keys, k=3 * len(keys)) + without_file * 3:
+            size = self.random.choice([1, "x"])
+            detail = {"bucket": {"name": "example-shop-landing"}, "object": {"key": key, "size": size}}
             sound = json.dumps({"source": "aws.s3", "detail-type": "Object Created", "detail": detail})
             broken = [
                 *(sound[:-1], sound[:-2], sound + "x", sound + sound, f"{sound},{sound}", f"[{sound}]", sound + "]"),
@@ -175,7 +183,8 @@ class MessyShop:
                 *(sound.replace("landing", "mirror"), sound.replace("source", "Source")),
             ]
             payloads.append(self.random.choice([sound, f" {sound}\n"] if self.chance(0.6) else broken))
+        start = datetime(2025, 2, 1)
         return [
-            {"delivery_id": number, "payload": payload, "received_at": datetime(2025, 2, 1) + timedelta(self.random.randrange(60))}
+            {"delivery_id": number, "payload": payload, "received_at": start + timedelta(self.random.randrange(60))}
             for number, payload in enumerate(payloads)
         ]

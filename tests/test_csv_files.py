@@ -69,7 +69,7 @@ def test_columns_bind_by_name_in_each_file(area_of):
     area = area_of(
         {
             "products/a.csv": 'id,name,cost\n1,"Pan, 12""",2.50\n',
-            "products/b.csv": "﻿\r\ncost,extra,id,id\r\n3,x,2,9\r\n   \r\n4\r\n",
+            "products/b.csv": "\ufeff\r\ncost,extra,id,id\r\n3,x,2,9\r\n   \r\n4\r\n",
             "products/_c.csv": "id\n5\n",
             "products/old/d.csv": "id\n6\n",
         }

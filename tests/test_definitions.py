@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -15,11 +17,25 @@ PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.item
 DEFINED = [name for name in QUERIES if (files("tillroll") / PACKAGES[name] / "sql" / f"{name}.sql").is_file()]
 
 
-@pytest.mark.parametrize("folder", ["messy_dir", "small_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir, small_dir, empty_dir) -> Iterator[dict[pytest.Item, Future]]:
+    """Runs the selected comparisons a few at a time, since planning a tiny query keeps only one core busy."""
+    data_dirs = {"messy": messy_dir, "sample": small_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        result = QUERIES[name](spark.newSession(), data_dirs[tables])
+        assert_matches_sql(result, data_dirs[tables], definition(f"{PACKAGES[name]}/{name}"))
+
+    pool = ThreadPoolExecutor(6)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["messy", "sample", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(f"{PACKAGES[name]}/{name}"))
+def test_query_matches_its_definition(request, comparisons, name, tables):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))

@@ -68,7 +68,8 @@ def test_order_value_quantiles_are_actual_values_of_nearly_the_right_rank(spark,
     for month, count, *quantiles in estimated:
         assert count == len(exact[month])
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last, slack = bisect_left(exact[month], value) + 1, bisect_right(exact[month], value), count / 200 + 1
+            first, last = bisect_left(exact[month], value) + 1, bisect_right(exact[month], value)
+            slack = 0.005 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 

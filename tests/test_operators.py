@@ -90,7 +90,8 @@ def test_the_latest_row_wins_and_ties_go_to_the_greatest_values(spark):
 def test_a_lookup_by_keys_is_the_same_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     history = wholes(spark, "key", [(1,), (2,), (2,), (3,), (5,), (None,)])
-    assert_rows(joins.having_keys(history, wholes(spark, "key", [(2,), (2,), (5,), (None,)]), "key"), [(2,), (2,), (5,)])
+    batch = wholes(spark, "key", [(2,), (2,), (5,), (None,)])
+    assert_rows(joins.having_keys(history, batch, "key"), [(2,), (2,), (5,)])
     assert_rows(joins.having_keys(history, wholes(spark, "key", []), "key"), [])
 
 

@@ -79,8 +79,8 @@ def test_counting_orders_reads_no_item(spark, small_dir):
 
 
 def test_a_key_with_a_third_of_the_items_is_joined_by_several_tasks(spark, one_key, plan_of):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    items = one_key.items.withColumns({"order_id": key, "product_id": key, "sale_price": F.hash("id")})
+    key, scattered = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")), F.hash("id")
+    items = one_key.items.withColumns({"order_id": key, "product_id": key, "id": scattered, "sale_price": scattered})
     others = one_key.orders.withColumns({"order_id": F.col("id"), "category": F.lit("Toys")})
     with settings(spark, NOTHING_FITS_ONE_TASK):
         for kpis in (category_kpis(items, others), order_kpis(others, items)):
@@ -98,6 +98,11 @@ def test_rows_that_share_one_key_are_never_paired_one_by_one(one_key, deadline):
     assert_rows(order_kpi_revisions(orders, items).select("wait_days", "total_revenue"), [(3, 9), (7, 49), (30, 900)])
 
 
+def test_a_crowded_order_may_share_all_its_items_with_other_orders(one_key, deadline):
+    orders, items = (rows.union(rows.withColumn("order_id", -F.col("id"))) for rows in (one_key.orders, one_key.items))
+    assert_rows(customer_kpis(orders, items).groupBy("total_orders", "total_items_sold").count(), [(2, ROWS, ROWS)])
+
+
 def test_one_huge_basket_is_never_expanded_into_pairs(one_key, deadline):
     items = one_key.items.withColumn("product_id", F.col("id"))
     assert_rows(product_pairs(items), [])

@@ -64,8 +64,9 @@ def forecast_revenue(items: DataFrame, products: DataFrame, start: date, days: i
     )
     # One mistyped price must not lift four weeks of forecasts.
     ceiling = F.percentile("revenue", 0.99).over(Window.partitionBy("category"))
+    usual_revenue = F.greatest(F.least("revenue", ceiling), F.lit(0.0))
     history = daily.where(F.col("order_date") < start).withColumns(
-        {"age": F.datediff(F.lit(start), "order_date"), "usual_revenue": F.greatest(F.least("revenue", ceiling), F.lit(0.0))}
+        {"age": F.datediff(F.lit(start), "order_date"), "usual_revenue": usual_revenue}
     )
     last_week = (or_zero(F.max(F.when(F.col("age") == _WEEK - day, F.col("revenue")))) for day in range(_WEEK))
     days_on_sale = F.greatest(F.least(F.max("age"), F.lit(_LEVEL_DAYS)), F.lit(_WEEK))

@@ -41,8 +41,8 @@ def _neighbours(items: DataFrame, count: int) -> DataFrame:
 
 def _popularity(purchases: DataFrame) -> DataFrame:
     customers = purchases.select("user_id").distinct().count()
-    shares = purchases.groupBy("product_id").agg((F.count("*") / max(customers, 1)).alias("popularity"), F.lit(1).alias("one"))
-    ranked = with_running_total(shares, "one", [F.desc("popularity"), "product_id"])
+    shares = purchases.groupBy("product_id").agg((F.count("*") / max(customers, 1)).alias("popularity"))
+    ranked = with_running_total(shares.withColumn("one", F.lit(1)), "one", [F.desc("popularity"), "product_id"])
     return ranked.select("product_id", "popularity", F.col("running_total").alias("rank"))
 
 

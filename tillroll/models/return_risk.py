@@ -28,7 +28,8 @@ def _sales(items: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
         )
         .where(F.col("created_at").isNotNull())
     )
-    catalog = products.groupBy(F.col("id").alias("product_id")).agg(F.min(F.lower(F.trim("category"))).alias("category"))
+    category = F.min(F.lower(F.trim("category")))
+    catalog = products.groupBy(F.col("id").alias("product_id")).agg(category.alias("category"))
     return skew_join(sold, catalog, "product_id", "left").select(
         "id",
         "product_id",
@@ -45,7 +46,7 @@ def _with_excess(sales: DataFrame, past: DataFrame, key: str) -> DataFrame:
     record = past.groupBy(key).agg(F.sum("surprise").alias("surprises"), F.count("*").alias("past_sales"))
     others = or_zero("past_sales") - F.col("is_past").cast("int")
     excess = (F.col("surprises") - or_zero("surprise")) / (others + _PRIOR_SALES)
-    return skew_join(sales, record, key, "left").withColumn(f"{key}_excess", or_zero(excess)).drop("surprises", "past_sales")
+    return skew_join(sales, record, key, "left").select(*sales.columns, or_zero(excess).alias(f"{key}_excess"))
 
 
 def return_risk(items: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
@@ -70,8 +71,7 @@ def return_risk(items: DataFrame, products: DataFrame, cutoff: date) -> DataFram
     )
     past = rated.where("is_past")
     features = ["category_odds", "log_price", "product_id_excess", "user_id_excess"]
-    described = materialized(
-        _with_excess(_with_excess(rated, past, "product_id"), past, "user_id").select("id", "was_returned", "is_past", *features)
-    )
+    with_records = _with_excess(_with_excess(rated, past, "product_id"), past, "user_id")
+    described = materialized(with_records.select("id", "was_returned", "is_past", *features))
     probability = fitted_probability(described.where("is_past"), features, "was_returned")
     return described.where(~F.col("is_past")).select("id", "was_returned", probability.alias("return_probability"))

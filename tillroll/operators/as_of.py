@@ -49,7 +49,9 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, since:
         }
     )
     spans = periods.where(F.col("_from").isNull()).select(key, "_first_week", "_last_week")
-    weeks = F.sequence(F.coalesce(_week_number("_from"), "_first_week"), F.coalesce(_week_number("_until"), "_last_week"))
+    weeks = F.sequence(
+        F.coalesce(_week_number("_from"), "_first_week"), F.coalesce(_week_number("_until"), "_last_week")
+    )
     filed = periods.select(key, F.explode(weeks).alias("_week"), "_from", "_until", value)
 
     own_week = F.least(F.greatest(_week_number(at), "_first_week"), "_last_week")

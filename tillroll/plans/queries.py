@@ -109,9 +109,9 @@ def put_kpi_records(spark: SparkSession, data_dir: str, output: str | None = Non
         held = key_values.read(spark, layout.name, layout.schema, layout.keys)
         return held.unpivot(list(layout.keys), measures, "measure", "stored_value")
 
-    return records.as_one_table(stored_measures(CATEGORY_RECORDS), stored_measures(ORDER_RECORDS)).select(
-        "table_name", "category", "order_date", "measure", as_double("stored_value").alias("measure_value"), "stored_value"
-    )
+    stored = records.as_one_table(stored_measures(CATEGORY_RECORDS), stored_measures(ORDER_RECORDS))
+    value = as_double("stored_value").alias("measure_value")
+    return stored.select("table_name", "category", "order_date", "measure", value, "stored_value")
 
 
 def incremental_kpi_refresh(

@@ -41,6 +41,15 @@ def _is_one_of(column: str, days: Days) -> Column:
     return is_listed | F.col(column).isNull() if None in days else is_listed
 
 
+def _kpis_of_days(shop: Shop, category_days: Column, order_days: Column) -> tuple[DataFrame, DataFrame]:
+    """Both KPI results for conditions on `created_date`. An order counts all its items, of any date."""
+    orders = _dated(shop.orders).where(order_days)
+    return (
+        category_kpis(_dated(shop.items).where(category_days), shop.products),
+        order_kpis(orders, having_keys(shop.items, orders, "order_id")),
+    )
+
+
 def affected_days(changed: Shop, shop: Shop) -> tuple[Days, Days]:
     """The dates whose category KPIs, and those whose order KPIs, depend on the `changed` rows.
 
@@ -49,8 +58,10 @@ def affected_days(changed: Shop, shop: Shop) -> tuple[Days, Days]:
     """
     sold_products = having_keys(shop.items, changed.products.withColumnRenamed("id", "product_id"), "product_id")
     their_orders = having_keys(shop.orders, changed.items, "order_id")
-    sources = [("category", changed.items), ("category", sold_products), ("order", changed.orders), ("order", their_orders)]
-    tagged = stacked(_dated(rows).select(F.lit(table).alias("table"), "created_date") for table, rows in sources)
+    sources = {"category": (changed.items, sold_products), "order": (changed.orders, their_orders)}
+    tagged = stacked(
+        _dated(rows).select(F.lit(table).alias("table"), "created_date") for table in sources for rows in sources[table]
+    )
     found = tagged.distinct().collect()
     return {day for table, day in found if table == "category"}, {day for table, day in found if table == "order"}
 
@@ -60,14 +71,10 @@ def refresh_affected_days(shop: Shop, changed: Shop, store: KpiStore, rows_remov
 
     With `rows_removed`, records of those days that no row supports any more are removed too.
     """
-    category_days, order_days = affected_days(changed, shop)
-    covering = (_is_one_of("order_date", category_days), _is_one_of("order_date", order_days))
-    store.put(
-        category_kpis(_dated(shop.items).where(_is_one_of("created_date", category_days)), shop.products),
-        order_kpis(_dated(shop.orders).where(_is_one_of("created_date", order_days)), shop.items),
-        covering if rows_removed else (None, None),
-    )
-    log.info("refreshed %d category days and %d order days", len(category_days), len(order_days))
+    days = affected_days(changed, shop)
+    kpis = _kpis_of_days(shop, *(_is_one_of("created_date", table_days) for table_days in days))
+    store.put(*kpis, [_is_one_of("order_date", table_days) if rows_removed else None for table_days in days])
+    log.info("refreshed %d category days and %d order days", *map(len, days))
 
 
 def _changes(table: KpiTable, before: DataFrame) -> DataFrame:
@@ -91,15 +98,11 @@ def incremental_refresh(shop: Shop, new_rows: Shop, store: KpiStore) -> DataFram
 
 
 def backfill(shop: Shop, store: KpiStore, first: date, last: date) -> None:
-    """Recomputes and upserts the dates from `first` to `last`. An order counts all its items, of any date."""
+    """Recomputes and upserts the dates from `first` to `last`, inclusive."""
     if last < first:
         raise ValueError(f"the range ends ({last}) before it starts ({first})")
     in_range = F.col("created_date").between(first, last)
-    orders = _dated(shop.orders).where(in_range)
-    store.put(
-        category_kpis(_dated(shop.items).where(in_range), shop.products),
-        order_kpis(orders, having_keys(shop.items, orders, "order_id")),
-    )
+    store.put(*_kpis_of_days(shop, in_range, in_range))
 
 
 def publish_loads(tables: LoadedTables, store: KpiStore) -> None:

@@ -1,4 +1,4 @@
-"""How the exports arrive: changing layouts, files sent twice, and late rows."""
+"""How the exports arrive: changing layouts, files sent twice or never announced, and late rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
 from tillroll.schemas import ORDER_ITEMS, ORDERS, Export
 from tillroll.sources.archive import data_files
+from tillroll.sources.landing import DEFAULT_BASE
+from tillroll.sources.notices import announced_objects
 from tillroll.storage import materialized
 
 
@@ -69,6 +71,13 @@ def resent_files(archive: DataFrame) -> DataFrame:
     )
 
 
+def unannounced_files(archive: DataFrame, notices: DataFrame, bucket: str) -> DataFrame:
+    """Data files for which no sound notice came, so that a load driven by notices never sees their `records`."""
+    announced = announced_objects(notices, bucket, f"{DEFAULT_BASE}/").select("object_key").distinct()
+    files = data_files(archive).select("object_key", "table_name", "landed_at", "records")
+    return files.join(announced, "object_key", "anti")
+
+
 def _keys_by_lateness(rows: DataFrame, export: Export) -> DataFrame:
     return (
         rows.where(F.col(export.key).isNotNull())

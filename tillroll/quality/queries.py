@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.rows import latest_per_key, stacked
-from tillroll.quality import deliveries, headers, keys, profile, quarantine, reconciliation, rules
+from tillroll.quality import catalog, deliveries, headers, keys, profile, quarantine, reconciliation, rules
 from tillroll.reports.category import category_kpis
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.archive import restored_area
 from tillroll.sources.landing import DEFAULT_BASE, LandingArea
-from tillroll.sources.tables import read_archive, read_items, read_orders, read_products, read_shop
+from tillroll.sources.tables import (
+    LANDING_BUCKET,
+    read_archive,
+    read_items,
+    read_notices,
+    read_orders,
+    read_products,
+    read_shop,
+)
 from tillroll.storage import scratch_folder
 
 
@@ -46,6 +54,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_files(read_archive(spark, data_dir))
 
 
+def unannounced_files(spark: SparkSession, data_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """Data files that the object store never announced."""
+    return deliveries.unannounced_files(read_archive(spark, data_dir), read_notices(spark, data_dir), bucket)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after creation orders and items first land."""
     return deliveries.late_arrival_report(read_orders(spark, data_dir), read_items(spark, data_dir))
@@ -76,6 +89,21 @@ def catalog_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.catalog_duplicate_groups(read_products(spark, data_dir), read_items(spark, data_dir))
 
 
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each category, and the revenue that each takes to a KPI row of its own."""
+    return catalog.category_spellings(read_items(spark, data_dir), read_products(spark, data_dir))
+
+
+def respelled_category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category KPIs with all spellings of a category counted under its usual one."""
+    return category_kpis(read_items(spark, data_dir), catalog.with_usual_categories(read_products(spark, data_dir)))
+
+
+def mispriced_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows whose price is out of all proportion to their product's list price."""
+    return catalog.mispriced_items(read_items(spark, data_dir), read_products(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every exported column."""
     return profile.column_profile(read_shop(spark, data_dir))

@@ -1,18 +1,19 @@
 -- Every value as text, with a number that sorts it where its type is not text.
+-- Each table gets one extra row of weight 0, so that an empty table still shows its columns.
 WITH cells AS (
   SELECT 'order_items' AS table_name, *
-  FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM order_items)
-       UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+  FROM (SELECT 1 AS weight, COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM order_items UNION ALL BY NAME SELECT 0 AS weight)
+       UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (weight))))
   UNION ALL
   SELECT 'orders', *
-  FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM shop_orders)
-       UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+  FROM (SELECT 1 AS weight, COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM shop_orders UNION ALL BY NAME SELECT 0 AS weight)
+       UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (weight))))
   UNION ALL
   SELECT 'products', *
-  FROM (SELECT COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM products)
-       UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+  FROM (SELECT 1 AS weight, COLUMNS(* EXCLUDE (landed_at))::VARCHAR FROM products UNION ALL BY NAME SELECT 0 AS weight)
+       UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (weight))))
 ), frequencies AS (
-  SELECT table_name, column_name, cell, count(*) AS occurrences,
+  SELECT table_name, column_name, cell, sum(weight)::BIGINT AS occurrences,
          CASE WHEN regexp_matches(column_name, 'id$|price$|^cost$|^num_of_item$')
               THEN try_cast(cell AS DECIMAL(38, 2)) END AS magnitude,
          CASE WHEN ends_with(column_name, '_at') THEN cell[1:19] ELSE cell END AS shown

@@ -130,11 +130,13 @@ def product_basket_rank(items: DataFrame, iterations: int = 10, damping: float =
     scores = nodes.withColumn("score", F.lit(even_share))
     payment = F.col("score") / F.col("total_weight")
     next_score = (1 - damping) * even_share + damping * (F.col("received") - F.col("baskets") * payment)
+    carried = [F.max(name).alias(name) for name in ("baskets", "total_weight", "score")]
     for _ in range(iterations):
         paid = skew_join(links, scores.select("product_id", payment.alias("payment")), "product_id")
         collected = paid.groupBy("order_id").agg(F.sum("payment").alias("collected"))
-        received = skew_join(links, collected, "order_id").groupBy("product_id").agg(F.sum("collected").alias("received"))
-        scores = materialized(scores.join(received, "product_id").withColumn("score", next_score).drop("received"))
+        receipts = skew_join(links, collected, "order_id")
+        received = stacked([scores, receipts]).groupBy("product_id").agg(*carried, F.sum("collected").alias("received"))
+        scores = materialized(received.withColumn("score", next_score).drop("received"))
     return scores.join(_neighbour_counts(members), "product_id").select(
         "product_id", "neighbours", "total_weight", "score"
     )

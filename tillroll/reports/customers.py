@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of, up_to
+from tillroll.functions.id_sets import count_ids
 from tillroll.functions.measures import as_double, or_zero, ratio
 from tillroll.operators.joins import having_keys, skew_join
 from tillroll.operators.rows import stacked
 from tillroll.operators.running import with_running_total
-from tillroll.reports.orders import item_totals, order_totals, with_order_date
+from tillroll.reports.orders import item_totals, item_words, order_totals, with_order_date
 from tillroll.storage import materialized
 
 
@@ -18,35 +19,41 @@ def _dated_customer_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
 
 
-def _item_lots(items: DataFrame) -> DataFrame:
-    """Per order, the number of its `own_items`, and a row with the `id` of each item that other orders have too.
+def _repeated_items(placed: DataFrame, items: DataFrame) -> DataFrame:
+    """The `repeats` of an item among one customer's orders, for the few item ids that several orders have.
 
-    Only those shared items can be counted twice. So an order whose rows name many customers hands each of
-    them one number, and not all of its items.
+    Such an item's *home* is its order with most customers. The home is only looked up from the item's other
+    orders, so an order that has many items and names many customers never pairs the two.
     """
     lines = items.select("order_id", "id").dropna()
-    homes = lines.groupBy("id").agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("last_order_id"))
-    shared_id = F.when(F.col("order_id") < F.col("last_order_id"), F.col("id")).alias("id")
-    lots = materialized(homes.groupBy("order_id", shared_id).agg(F.count("*").alias("own_items")))
-    return stacked([lots.where(F.col("id").isNull()), having_keys(lines, lots, "id").distinct()])
+    spans = lines.groupBy("id").agg((F.min("order_id") < F.max("order_id")).alias("is_shared"))
+    shared = having_keys(lines, materialized(spans.where("is_shared")), "id").distinct()
+    shared = materialized(skew_join(shared, placed.groupBy("order_id").agg(F.count("*").alias("users")), "order_id"))
+    homes = shared.groupBy("id").agg(F.max(F.struct("users", "order_id"))["order_id"].alias("home"))
+    away = skew_join(shared, homes, "id").where(F.col("order_id") != F.col("home"))
+    met_away = skew_join(placed, away, "order_id").groupBy("user_id", "id", "home").agg(F.count("*").alias("away"))
+    at_home = placed.select("user_id", F.col("order_id").alias("home"), F.lit(1).alias("at_home"))
+    met = skew_join(met_away, at_home, ["user_id", "home"], "left")
+    return met.select("user_id", (F.col("away") + or_zero("at_home") - 1).alias("repeats"))
 
 
 def _customer_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    placed = (
+    placed = materialized(
         with_order_date(orders)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", "order_id")
         .agg(F.count("*").alias("pairs"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     )
-    bought = skew_join(placed, stacked([item_totals(items), _item_lots(items)]), "order_id").drop("order_id")
+    amounts = (F.sum(name).alias(name) for name in ("revenue", "returned"))
+    per_order = item_words(items).groupBy("order_id").agg(count_ids("bits").alias("items"), *amounts)
     return (
-        stacked([placed, bought])
+        stacked([skew_join(placed, per_order, "order_id", "left"), _repeated_items(placed, items)])
         .groupBy("user_id")
         .agg(
             F.min("first").alias("first_order_date"),
             F.max("last").alias("last_order_date"),
             F.count("order_id").alias("total_orders"),
-            (or_zero(F.sum("own_items")) + F.count_distinct("id")).alias("total_items_sold"),
+            (or_zero(F.sum("items")) - or_zero(F.sum("repeats"))).alias("total_items_sold"),
             or_zero(F.sum(F.col("revenue") * F.col("pairs"))).alias("revenue"),
             or_zero(F.sum(F.col("returned") * F.col("pairs"))).alias("returned_rows"),
         )

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_of, month_of, periods_of
 from tillroll.functions.measures import as_double, or_zero
 from tillroll.operators.joins import skew_join
-from tillroll.operators.rows import top_per_group
-from tillroll.reports.category import catalog_sales
-from tillroll.reports.orders import COUNTED_KINDS, entries, item_totals, order_kpi_columns, with_order_date
+from tillroll.operators.rows import stacked, top_per_group
+from tillroll.reports.category import catalog_sales, item_sales
+from tillroll.reports.orders import (
+    COUNTED_KINDS,
+    item_entries,
+    item_totals,
+    order_kpi_columns,
+    order_members,
+    with_order_date,
+)
 from tillroll.schemas import MONEY_TOTAL
 from tillroll.storage import materialized
 
@@ -25,9 +32,11 @@ QUANTILE_ACCURACY = 2_000
 
 
 def approx_order_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Daily order KPIs with exact sums and estimated distinct counts, which saves the shuffle of all ids."""
+    """Daily order KPIs with exact sums and estimated distinct counts, whose cost does not depend on how ids are dealt."""
+    dated, day = with_order_date(orders), ["order_date"]
+    sold = item_sales(items).selectExpr("order_id", "item_id AS member", "sale_price AS revenue", "returned")
     per_kind = (
-        entries(with_order_date(orders), items, ["order_date"])
+        stacked([order_members(dated, day), item_entries(dated, sold, day)])
         .groupBy("order_date", "kind")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("member", HLL_LOG_REGISTERS)).alias("members"),
@@ -41,7 +50,7 @@ def approx_order_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
             for name, kind in COUNTED_KINDS.items()
         ),
         F.sum("revenue").alias("revenue"),
-        F.sum("returned").alias("returned_rows"),
+        or_zero(F.sum("returned")).alias("returned_rows"),
     )
     return totals.select("order_date", *order_kpi_columns(), "returned_rows")
 

@@ -56,12 +56,13 @@ def fulfilment_times(orders: DataFrame, percentiles: Sequence[int] = (50, 95)) -
         reached = F.col("running_total") * 100 >= F.col("group_total") * percent
         return F.min(F.when(reached, F.col("seconds"))).alias(f"p{percent}_seconds")
 
+    total_seconds = F.sum(F.col("seconds").cast("decimal(18,0)") * F.col("orders"))
     return (
         with_running_total(histogram, "orders", ["seconds"], group=["order_week", "stage"])
         .groupBy("order_week", "stage")
         .agg(
             F.sum("orders").alias("order_count"),
-            ratio(F.sum(F.col("seconds").cast("decimal(18,0)") * F.col("orders")), F.sum("orders")).alias("mean_seconds"),
+            ratio(total_seconds, F.sum("orders")).alias("mean_seconds"),
             *map(percentile, percentiles),
         )
     )

@@ -4,9 +4,10 @@ Orders without items count, items without an order do not. Nothing is deduplicat
 and returned items, but not the distinct counts.
 
 Three exact distinct counts over a left join would make Spark copy every joined row four times, and a left
-join cannot be split on its item side. Here each thing to be counted is one narrow *entry* instead: an order,
-a customer or an item, as (`kind`, `member`). Only item entries need the join, and it is an inner one. Entries
-are merged per word of 64 member ids, which spreads a busy day over all tasks, and then tallied.
+join cannot be split on its item side. Here whatever is counted becomes a narrow *entry* instead: a word of
+order, customer or item ids (see `functions.id_sets`) with its `kind`. Only item entries need the join. It is
+an inner one, and both of its sides are reduced first. Entries are merged per word, which spreads a busy day
+over all tasks, and then tallied.
 """
 
 from __future__ import annotations
@@ -50,62 +51,56 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return stacked([skew_join(order_side, item_side, "order_id"), without_items])
 
 
+def _item_amounts() -> list[Column]:
+    return [F.sum("sale_price").alias("revenue"), F.count_if(is_returned()).alias("returned")]
+
+
 def item_totals(items: DataFrame) -> DataFrame:
     """`revenue` and `returned` item rows per order id."""
-    return items.groupBy("order_id").agg(
-        F.sum("sale_price").alias("revenue"), F.count_if(is_returned()).alias("returned")
-    )
+    return items.groupBy("order_id").agg(*_item_amounts())
 
 
-def order_entries(orders: DataFrame, by: Sequence[str], customers: bool = True) -> DataFrame:
-    """An entry for each order row's id, and one for its customer."""
+def item_words(items: DataFrame, *apart_by: Column) -> DataFrame:
+    """Like `item_totals`, but per word of item ids, so that the items can still be told apart."""
+    words = with_id_bits(items, "id").groupBy("order_id", "word", *apart_by)
+    return words.agg(F.bit_or("bits").alias("bits"), *_item_amounts())
+
+
+def order_members(orders: DataFrame, by: Sequence[str], customers: bool = True) -> DataFrame:
+    """Each order row's id, and its customer, as a `member` of its `kind`."""
     members = ["order_id", "user_id"] if customers else ["order_id"]
-    return orders.select(*by, F.posexplode(F.array(*members)).alias("kind", "member")).withColumns(
-        {"revenue": F.lit(None), "returned": F.lit(0).cast("long")}
-    )
+    return orders.select(*by, F.posexplode(F.array(*members)).alias("kind", "member"))
 
 
-def item_entries(orders: DataFrame, items: DataFrame, by: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """An entry for each item under each group of its order, with the item columns in `carry`.
+def order_entries(orders: DataFrame, by: Sequence[str], customers: bool = True) -> DataFrame:
+    """The entries that need no item. They bring no amounts."""
+    words = with_id_bits(order_members(orders, by, customers), "member").drop("member")
+    return words.withColumns({"revenue": F.lit(None), "returned": F.lit(0).cast("long")})
+
+
+def item_entries(orders: DataFrame, sold: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row of `sold`, such as those of `item_words`, under each group of its order.
 
     Rows of one order that fall in the same group are joined as one and weigh as many.
     """
     groups = orders.groupBy("order_id", *by).agg(F.count("*").alias("pairs"))
-    sold = items.select("order_id", "id", "sale_price", is_returned().cast("int").alias("returned"), *carry)
-    return skew_join(sold, groups, "order_id").select(
-        *by,
-        *carry,
-        F.lit(ITEM).alias("kind"),
-        F.col("id").alias("member"),
-        (F.col("sale_price") * F.col("pairs")).alias("revenue"),
-        (F.col("returned") * F.col("pairs")).alias("returned"),
-    )
-
-
-def amount_entries(orders: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Where items need not be told apart: one entry per order row, with the sums of its items."""
-    paired = skew_join(orders.select("order_id", *by), item_totals(items), "order_id")
-    return paired.select(*by, F.lit(ITEM).alias("kind"), "revenue", "returned")
+    weighted = {name: F.col(name) * F.col("pairs") for name in ("revenue", "returned")}
+    return skew_join(sold, groups, "order_id").withColumns({"kind": F.lit(ITEM), **weighted}).drop("order_id", "pairs")
 
 
 def entries(orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequence[str] = ORDER_KPIS) -> DataFrame:
     """The entries that the named KPIs need, for groups given by the order columns `by`."""
     parts = [order_entries(orders, by, customers="unique_customers" in kpis)]
     if "total_items_sold" in kpis:
-        parts.append(item_entries(orders, items, by))
+        parts.append(item_entries(orders, item_words(items), by))
     elif {"total_revenue", "return_rate"} & set(kpis):
-        parts.append(amount_entries(orders, items, by))
+        parts.append(skew_join(orders.select("order_id", *by), item_totals(items), "order_id"))
     return stacked(parts)
 
 
-def merge_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group, kind and word. Words of small groups, such as days, merge into those of larger ones."""
-    return words.groupBy(*by, "kind", "word").agg(*word_totals())
-
-
-def per_word(entry_rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduces entries to the words that hold their members."""
-    return merge_words(with_id_bits(entry_rows, "member"), by)
+def merge_words(entry_rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One entry per group, kind and word. Entries of small groups, such as days, merge into those of larger ones."""
+    return entry_rows.groupBy(*by, "kind", "word").agg(*word_totals())
 
 
 def tally(words: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -119,7 +114,7 @@ def tally(words: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def order_totals(orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequence[str] = ORDER_KPIS) -> DataFrame:
     """The totals behind the named KPIs, per group of the order columns `by`."""
-    return tally(per_word(entries(orders, items, by, kpis), by), by)
+    return tally(merge_words(entries(orders, items, by, kpis), by), by)
 
 
 def order_kpi_columns(kpis: Sequence[str] = ORDER_KPIS) -> list[Column]:

@@ -12,75 +12,82 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, periods_of
+from tillroll.functions.id_sets import without
 from tillroll.functions.measures import or_zero
 from tillroll.operators.rows import stacked
 from tillroll.reports.orders import (
     COUNTED_KINDS,
     entries,
     item_entries,
+    item_words,
     merge_words,
     order_entries,
     order_kpi_columns,
-    per_word,
     tally,
     with_order_date,
 )
 
-_DAY = ["order_date"]
-
 
 def _dated(orders: DataFrame) -> DataFrame:
     return with_order_date(orders).where(F.col("order_date").isNotNull())
 
 
+def _daily_words(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return merge_words(entries(_dated(orders), items, ["order_date"]), ["order_date"])
+
+
 def order_kpis_by_period(
     orders: DataFrame, items: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "year")
 ) -> DataFrame:
     """The five order KPIs per calendar period. Weeks start on Monday."""
     period = ["grain", "period_start"]
-    words = per_word(entries(_dated(orders), items, _DAY), _DAY).select("*", periods_of("order_date", grains))
+    words = _daily_words(orders, items).select("*", periods_of("order_date", grains))
     return tally(merge_words(words, period), period).select(*period, *order_kpi_columns())
 
 
-def _appearances(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Members, revenue and returned items per kind, `day`, and the `earlier_day` on which they last appeared."""
-    amounts = [F.sum(name).alias(name) for name in ("revenue", "returned")]
-    members = entries(_dated(orders), items, _DAY).groupBy("order_date", "kind", "member").agg(*amounts)
-    # A member has at most one row per day here, however many orders or copies stand behind it.
-    own_days = Window.partitionBy("kind", "member").orderBy("order_date")
-    return (
-        members.withColumn("earlier_day", F.lag("order_date").over(own_days))
-        .groupBy("kind", F.col("order_date").alias("day"), "earlier_day")
-        .agg(F.count("member").alias("members"), *amounts)
-    )
+def _entering_and_leaving(days: int) -> list[Column]:
+    """What a day's word adds to a trailing window on that day, and what it takes out of it `days` later."""
+    # A word has at most one row per day, however many orders or copies stand behind it.
+    own_days = Window.partitionBy("kind", "word").orderBy(F.unix_date("order_date"))
+
+    def change(sign: int, after: int, unless_seen: tuple[int, int]) -> Column:
+        moving = without(F.col("bits"), F.bit_or("bits").over(own_days.rangeBetween(*unless_seen)))
+        return F.struct(
+            F.date_add("order_date", after).alias("order_date"),
+            F.lit(days).alias("window_days"),
+            F.lit(sign).alias("sign"),
+            F.bit_count(moving).alias("members"),
+        )
+
+    return [change(1, after=0, unless_seen=(-days, -1)), change(-1, after=days, unless_seen=(1, days))]
 
 
 def rolling_order_kpis(orders: DataFrame, items: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
     """The five order KPIs over the trailing calendar days, for each date that has an order.
 
     Copying each row into every window that holds it would multiply the shuffle by 35. Instead, an order, item
-    or customer counts for a window on the day whose earlier appearance lies before the window's start. Only
-    the counts per pair of days are copied, and the calendar bounds those.
+    or customer enters the window when it appears, unless it is still in, and leaves when the window has passed
+    it, unless it has appeared again. Running sums of these changes are the exact counts.
     """
-    reach = F.col("window_days") - 1
-    first_in_window = F.col("earlier_day").isNull() | (F.col("earlier_day") < F.date_sub("order_date", reach))
-    counts = [
-        or_zero(F.sum(F.when(first_in_window & (F.col("kind") == kind), F.col("members")))).alias(name)
-        for name, kind in COUNTED_KINDS.items()
-    ]
+    so_far = Window.partitionBy("window_days").orderBy("order_date")
+
+    def level(amount: Column) -> Column:
+        return or_zero(F.sum(F.sum(amount * F.col("sign"))).over(so_far))
+
+    changes = [change for days in window_days for change in _entering_and_leaving(days)]
+    has_price = level(F.col("revenue").isNotNull().cast("int")) > 0
     return (
-        _appearances(orders, items)
-        .withColumn("window_days", F.explode(F.lit(list(window_days))))
-        .withColumn("days_on", F.explode(F.sequence(F.lit(0), reach)))
-        .withColumn("order_date", F.date_add("day", "days_on"))
+        _daily_words(orders, items)
+        .withColumn("changes", F.array(*changes))
+        .select("kind", "revenue", "returned", F.inline("changes"))
         .groupBy("order_date", "window_days")
         .agg(
-            *counts,
-            F.sum("revenue").alias("revenue"),
-            F.sum("returned").alias("returned_rows"),
-            F.min("days_on").alias("days_since_order"),
+            *(level(F.when(F.col("kind") == kind, F.col("members"))).alias(kpi) for kpi, kind in COUNTED_KINDS.items()),
+            F.when(has_price, level(F.col("revenue"))).alias("revenue"),
+            level(F.col("returned")).alias("returned_rows"),
+            (F.max("sign") > 0).alias("has_order"),
         )
-        .where(F.col("days_since_order") == 0)
+        .where("has_order")
         .select("order_date", "window_days", *order_kpi_columns())
     )
 
@@ -89,9 +96,9 @@ def _words_by_wait_missed(orders: DataFrame, items: DataFrame, wait_days: Sequen
     """Each day's words, apart by the longest wait that was over before their rows had landed; 0 if none was."""
     days_to_land = F.datediff(day_of("landed_at"), "order_date")
     missed = F.greatest(F.lit(0), *(F.when(days_to_land >= wait, wait) for wait in wait_days))
-    dated, by = _dated(orders).withColumn("order_missed", missed), ["order_date", "order_missed"]
-    landed = stacked([order_entries(dated, by), item_entries(dated, items, by, carry=["landed_at"])])
-    return per_word(landed.withColumn("wait_missed", F.greatest("order_missed", missed)), ["order_date", "wait_missed"])
+    dated, by = _dated(orders).withColumn("missed", missed), ["order_date", "missed"]
+    sold = item_entries(dated, item_words(items, day_of("landed_at").alias("landed_at")), by)
+    return merge_words(stacked([order_entries(dated, by), sold.withColumn("missed", F.greatest("missed", missed))]), by)
 
 
 def order_kpi_revisions(orders: DataFrame, items: DataFrame, wait_days: Sequence[int] = (3, 7, 30)) -> DataFrame:
@@ -103,7 +110,7 @@ def order_kpi_revisions(orders: DataFrame, items: DataFrame, wait_days: Sequence
         raise ValueError(f"a wait is at least one day, not {min(wait_days)}")
     # No row is marked as having missed this extra wait, so it shows the final figures.
     final = max(wait_days) + 1
-    view, is_shown = ["order_date", "wait_days"], F.col("wait_missed") < F.col("wait_days")
+    view, is_shown = ["order_date", "wait_days"], F.col("missed") < F.col("wait_days")
     shown = (
         _words_by_wait_missed(orders, items, wait_days)
         .withColumn("wait_days", F.explode(F.lit([*wait_days, final])))

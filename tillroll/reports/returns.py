@@ -15,9 +15,10 @@ from tillroll.operators.joins import skew_join
 def net_revenue_daily(items: DataFrame) -> DataFrame:
     """Sales on the day of sale less refunds on the day of return, or of sale if that is unknown."""
     refund_day = F.when(is_returned(), F.coalesce(day_of("returned_at"), day_of("created_at")))
+    booking_days = F.posexplode(F.array(day_of("created_at"), refund_day)).alias("is_refund", "booking_date")
     bookings = (
         items.where(F.col("created_at").isNotNull() & F.col("sale_price").isNotNull())
-        .select("sale_price", F.posexplode(F.array(day_of("created_at"), refund_day)).alias("is_refund", "booking_date"))
+        .select("sale_price", booking_days)
         .where(F.col("booking_date").isNotNull())
     )
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -49,6 +50,8 @@ class KpiTable:
         If they are all that there should be for the stored rows that `covering` selects, then stored rows
         among those that got no new record are removed. That needs a Parquet table.
         """
+        if covering is not None and not isinstance(self.records, KeyedTable):
+            raise ValueError("a key-value store only takes puts, so records of withdrawn rows cannot be removed")
         whole_key = self.layout.has_whole_key()
         keys = self.layout.keys
 
@@ -96,15 +99,12 @@ class KpiStore(NamedTuple):
         )
 
     def put(
-        self,
-        category_kpis: DataFrame,
-        order_kpis: DataFrame,
-        covering: tuple[Column | None, Column | None] = (None, None),
+        self, category_kpis: DataFrame, order_kpis: DataFrame, covering: Sequence[Column | None] = (None, None)
     ) -> None:
         """Computes both results, then stores the category KPIs and after them the order KPIs.
 
         A failed computation stores nothing. A run that stops between the two writes is completed by
-        running it again.
+        running it again. `covering` is as in `KpiTable.put_records`, for each table.
         """
         spark = category_kpis.sparkSession
         with short_lived_folder(spark) as folder:

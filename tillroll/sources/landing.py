@@ -103,7 +103,7 @@ class LandingArea:
 
         Only the first block of a file is read, so the cost follows the number of files and not their size.
         """
-        heads = files.repartition(cores(self.spark)).mapInArrow(
+        heads = self._spread(files).mapInArrow(
             partial(file_tasks.add_heads, self.root, ignored), f"{files.schema.toDDL()}, head binary"
         )
         return with_header(heads, "string(head)").drop("head")
@@ -111,4 +111,8 @@ class LandingArea:
     def copy(self, files: DataFrame, folder: str) -> None:
         """Has the executors copy each file to `<folder>/<object_key>`."""
         task = partial(file_tasks.copy_files, self.root, qualified(self.spark, folder))
-        run(files.select("object_key").repartition(cores(self.spark)).mapInArrow(task, "object_key string"))
+        run(self._spread(files.select("object_key")).mapInArrow(task, "object_key string"))
+
+    def _spread(self, files: DataFrame) -> DataFrame:
+        """By key and not in turn: a listing that is made again after an executor's loss may have grown."""
+        return files.repartition(cores(self.spark), "object_key")

@@ -9,6 +9,8 @@ from tillroll.schemas import EXPORTS, ORDER_ITEMS, ORDERS, PRODUCTS, TEXT, TIME,
 ARCHIVE_SCHEMA = schema_of(object_key=TEXT, landed_at=TIME, content=TEXT)
 NOTICE_SCHEMA = schema_of(delivery_id=WHOLE, received_at=TIME, payload=TEXT)
 
+LANDING_BUCKET = "example-shop-landing"
+
 _TABLE_NAMES = {ORDERS.name: "shop_orders", ORDER_ITEMS.name: "order_items", PRODUCTS.name: "products"}
 
 

@@ -86,6 +86,7 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
     finally:
         file_system, location = _hadoop(spark, folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:

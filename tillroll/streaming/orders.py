@@ -20,7 +20,15 @@ from tillroll.functions.measures import or_zero
 from tillroll.operators.joins import having_keys
 from tillroll.operators.rows import stacked
 from tillroll.reports.category import word_totals
-from tillroll.reports.orders import entries, item_entries, order_kpi_columns, per_word, tally, with_order_date
+from tillroll.reports.orders import (
+    item_entries,
+    item_words,
+    merge_words,
+    order_entries,
+    order_kpi_columns,
+    tally,
+    with_order_date,
+)
 from tillroll.schemas import TIME, WHOLE, schema_of
 from tillroll.sinks.commits import Commit, CommitFolder
 from tillroll.sinks.keyed_table import KeyedTable
@@ -47,8 +55,11 @@ def _start_on_both(
         with state.commit(str(batch_id)) as commit:
             table.upsert(absorb(batch, state, commit))
 
-    both = stacked([orders.withColumn("is_order", F.lit(True)), items.withColumn("is_order", F.lit(False))])
-    return start(table.spark, both.writeStream.foreachBatch(on_batch), checkpoint, interval)
+    return start(table.spark, _both(orders, items).writeStream.foreachBatch(on_batch), checkpoint, interval)
+
+
+def _both(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return stacked([orders.withColumn("is_order", F.lit(True)), items.withColumn("is_order", F.lit(False))])
 
 
 def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,13 +68,15 @@ def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _add_to_order_kpis(batch: DataFrame, state: CommitFolder, commit: Commit) -> DataFrame:
     """Adds the pairs that this batch completes to the daily totals. No day is ever recomputed."""
-    new = commit.write("rows", batch)
+    order_rows, item_rows = _sides(batch)
+    new = commit.write("rows", _both(order_rows.select("order_id", "user_id", *_DAY), item_words(item_rows)))
     new_orders, new_items = _sides(new)
     old_orders, old_items = _sides(having_keys(state.read("rows", new.schema), new, "order_id"))
-    of_new_orders = entries(new_orders, stacked([old_items, new_items]), _DAY)
-    words = commit.write("words", per_word(stacked([of_new_orders, item_entries(old_orders, new_items, _DAY)]), _DAY))
+    pairings = [(new_orders, stacked([old_items, new_items])), (old_orders, new_items)]
+    sold = [item_entries(orders, items.drop(*_DAY), _DAY) for orders, items in pairings]
+    words = commit.write("words", merge_words(stacked([order_entries(new_orders, _DAY), *sold]), _DAY))
 
-    # A member that its day has counted before brings its amounts, but is not counted again.
+    # An id that its day has counted before brings its amounts, but is not counted again.
     earlier = having_keys(state.read("words", words.schema), words, "word")
     additions = (
         stacked([words, earlier.select(*_DAY, "kind", "word", F.col("bits").alias("counted"))])

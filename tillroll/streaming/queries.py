@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.loading import LoadedTables
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.archive import restore, restored_area
-from tillroll.sources.tables import read_archive, read_items, read_notices, read_orders, read_products
+from tillroll.sources.tables import LANDING_BUCKET, read_archive, read_items, read_notices, read_orders, read_products
 from tillroll.storage import scratch_folder
 from tillroll.streaming import arrivals, items, notices, orders
 from tillroll.streaming.replay import replay, spans
@@ -45,7 +45,7 @@ def stream_notified_files(
     data_dir: str,
     output: str | None = None,
     stops: Sequence[date] = FILE_STOPS,
-    bucket: str = "example-shop-landing",
+    bucket: str = LANDING_BUCKET,
 ) -> DataFrame:
     """Loads the CSV files that the object store announced, and tells what became of each announced key."""
     folder = output or scratch_folder(spark)

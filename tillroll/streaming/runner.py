@@ -24,7 +24,8 @@ _STATE_ON_DISK = {
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 8 * 2**30) -> DataFrame:
     """The rows of the Parquet files that appear in a folder. `batch_bytes` bounds the work of one batch."""
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -1,14 +1,12 @@
-WITH notices AS (
-  SELECT received_at, CASE WHEN json_valid(payload) THEN payload END AS notice FROM object_events
-), announced AS (
-  SELECT notice ->> '$.detail.object.key' AS object_key, count(*) AS notices, min(received_at) AS first_received
-  FROM notices
-  WHERE (notice ->> '$.source') = 'aws.s3' AND (notice ->> '$."detail-type"') = 'Object Created'
-    AND (notice ->> '$.detail.bucket.name') = 'example-shop-landing' AND starts_with(object_key, 'Data/')
-  GROUP BY 1
+WITH announced AS (
+  SELECT object_key, count(*) AS notices, min(received_at) AS first_received
+  FROM ({{sources/announced_objects}})
+  GROUP BY object_key
 )
 SELECT a.*,
-       CASE WHEN d.object_key IS NOT NULL THEN 'loaded' WHEN f.object_key IS NOT NULL THEN 'ignored' ELSE 'gone' END AS outcome,
+       CASE WHEN d.object_key IS NOT NULL THEN 'loaded'
+            WHEN f.object_key IS NOT NULL THEN 'ignored'
+            ELSE 'gone' END AS outcome,
        coalesce(d.records, 0) AS rows_loaded
 FROM announced a
 LEFT JOIN landing_files f ON f.object_key = a.object_key
