@@ -162,11 +162,12 @@ class MessyShop:
             others = ["again.csv", "thrice.csv", "_hidden.csv", "_k=v.csv", ".dot.csv", "a.CSV", "b.csv.tmp"]
             nested = ["old/0.csv", "day=1/0.csv", "folder.csv/0.csv", f"backup/{folder}/0.csv"]
             contents |= made | {f"{folder}/{name}": copied for name in others + nested}
-            contents |= {f"{folder}/empty.csv": "", f"{folder}/blank.csv": "\ufeff \r\n\n", f"{folder}_test/0.csv": copied}
+            contents |= {f"{folder}/empty.csv": "", f"{folder}/blank.csv": "\ufeff \r\n\n"}
+            contents[f"{folder}_test/0.csv"] = copied
         contents |= {"Archive/orders/0.csv": self.content(ORDERS), "Archive/products/empty.csv": ""}
-        first_day = datetime(2025, 1, 20)
+        start = datetime(2025, 1, 20)
         return [
-            {"object_key": key, "content": content, "landed_at": first_day + timedelta(10 * self.random.randrange(8))}
+            {"object_key": key, "content": content, "landed_at": start + timedelta(10 * self.random.randrange(8))}
             for key, content in contents.items()
         ]
 

@@ -12,7 +12,9 @@ from tillroll.plans.merges import current_state_table, merge_items, store_histor
 from tillroll.plans.refresh import affected_days, backfill, incremental_refresh, refresh_from_folders
 from tillroll.plans.workflow import STOPPED, SUCCEEDED, ValidationError, Workflow
 from tillroll.schemas import ORDER_ITEMS, Shop
+from tillroll.sinks.key_value import FolderStore
 from tillroll.sinks.kpi_store import KpiStore
+from tillroll.sinks.records import ORDER_RECORDS
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.tables import read_shop
 
@@ -101,6 +103,16 @@ def test_a_refresh_follows_overwritten_and_withdrawn_files(shop):
     assert shop.commit_markers() == written
 
 
+def test_a_refresh_corrects_a_key_value_store_by_puts_alone(spark, shop):
+    key_values = FolderStore.at(spark, str(shop.folder / "store"))
+    store = KpiStore.in_key_value_store(spark, key_values, "by_category", "by_day", str(shop.folder / "rejects"))
+    refresh_from_folders(shop.area, shop.tables, store)
+    shop.land_item("first", 1, order_id=1, product_id=1, day=1, price=125)
+    refresh_from_folders(shop.area, shop.tables, store)
+    held = key_values.read(spark, "by_day", ORDER_RECORDS.schema, ORDER_RECORDS.keys)
+    assert_rows(held.select("order_date", "total_revenue"), [("2025-01-01", 125)])
+
+
 def test_only_the_days_that_new_rows_bear_on_are_affected(spark):
     shop = Shop(
         orders_of(spark, "order_id created_at", (1, "2025-01-01"), (2, "2025-01-02"), (3, "2025-01-03")),

@@ -1,4 +1,4 @@
-"""Item-based nearest-neighbour suggestions on top of popularity.
+"""Suggestions from association rules on top of popularity.
 
 A product's score for a customer is the share of all customers who bought it, plus its strongest association
 with something that this customer bought. Customers are never compared with the whole catalog, yet the best
@@ -25,8 +25,11 @@ _PRIOR_ORDERS = 100
 _RANKS_PER_BLOCK = 1024
 
 
-def _neighbours(items: DataFrame, count: int) -> DataFrame:
-    """For each `bought` product, those most often in the same order, with the share of its orders they are in."""
+def _rules(items: DataFrame, min_confidence: float) -> DataFrame:
+    """For each `bought` product, all that are in at least `min_confidence` of its orders, with that share.
+
+    Shares add up to less than its orders' mean size, so even a product that is in every order has few rules.
+    """
     directions = (
         F.struct(
             F.col(f"product_{this}").alias("bought"),
@@ -35,8 +38,7 @@ def _neighbours(items: DataFrame, count: int) -> DataFrame:
         )
         for this, other in ("ab", "ba")
     )
-    associations = product_pairs(items).select(F.inline(F.array(*directions)))
-    return top_per_group(associations, ["bought"], [F.desc("association"), "product_id"], count, "rank").drop("rank")
+    return product_pairs(items).select(F.inline(F.array(*directions))).where(F.col("association") >= min_confidence)
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
@@ -54,12 +56,12 @@ def _ranks_to_try(purchases: DataFrame, count: int) -> DataFrame:
     return blocks.select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
 
 
-def recommend_products(items: DataFrame, cutoff: date, count: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend_products(items: DataFrame, cutoff: date, count: int = 10, min_confidence: float = 0.02) -> DataFrame:
     """For each customer, the `count` best-scoring products that they had not bought before `cutoff`."""
     past = items.where(before("created_at", cutoff)).dropna(subset=["user_id", "product_id"])
     purchases = materialized(past.select("user_id", "product_id").distinct())
     popularity = _popularity(purchases)
-    related = skew_join(_neighbours(past, neighbours), popularity, "product_id").select(
+    related = skew_join(_rules(past, min_confidence), popularity, "product_id").select(
         "bought", "product_id", (F.col("popularity") + F.col("association")).alias("score")
     )
     offers = [

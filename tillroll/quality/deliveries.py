@@ -25,7 +25,7 @@ def header_drift(archive: DataFrame) -> DataFrame:
 
     The layout with most files `is_usual`. Another is `only_reordered` if it has the same set of names.
     """
-    layouts = (
+    layouts = materialized(
         data_files(archive)
         .where(F.col("header").isNotNull())
         .groupBy("table_name", F.array_join("header", "|").alias("layout"))
@@ -37,10 +37,13 @@ def header_drift(archive: DataFrame) -> DataFrame:
             F.min(_name_set("header")).alias("names"),
         )
     )
-    most_used_first = Window.partitionBy("table_name").orderBy(F.desc("files"), "layout")
-    is_usual = F.row_number().over(most_used_first) == 1
-    has_usual_names = F.col("names") == F.first("names").over(most_used_first)
-    return layouts.withColumns({"is_usual": is_usual, "only_reordered": ~is_usual & has_usual_names}).drop("names")
+    most_used = F.min(F.struct(-F.col("files"), "layout", "names")).alias("usual")
+    is_usual, has_usual_names = (F.col(name) == F.col(f"usual.{name}") for name in ("layout", "names"))
+    return (
+        skew_join(layouts, layouts.groupBy("table_name").agg(most_used), "table_name")
+        .withColumns({"is_usual": is_usual, "only_reordered": ~is_usual & has_usual_names})
+        .drop("names", "usual")
+    )
 
 
 def resent_files(archive: DataFrame) -> DataFrame:

@@ -19,16 +19,19 @@ def _dated_customer_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
 
 
-def _repeated_items(placed: DataFrame, items: DataFrame) -> DataFrame:
+def _ids_in_several_orders(items: DataFrame) -> DataFrame:
+    spans = items.dropna(subset="id").groupBy("id").agg((F.min("order_id") < F.max("order_id")).alias("is_shared"))
+    return materialized(spans.where("is_shared").select("id"))
+
+
+def _repeated_items(placed: DataFrame, shared_items: DataFrame) -> DataFrame:
     """The `repeats` of an item among one customer's orders, for the few item ids that several orders have.
 
     Such an item's *home* is its order with most customers. The home is only looked up from the item's other
     orders, so an order that has many items and names many customers never pairs the two.
     """
-    lines = items.select("order_id", "id").dropna()
-    spans = lines.groupBy("id").agg((F.min("order_id") < F.max("order_id")).alias("is_shared"))
-    shared = having_keys(lines, materialized(spans.where("is_shared")), "id").distinct()
-    shared = materialized(skew_join(shared, placed.groupBy("order_id").agg(F.count("*").alias("users")), "order_id"))
+    users = placed.groupBy("order_id").agg(F.count("*").alias("users"))
+    shared = materialized(skew_join(shared_items.select("order_id", "id").distinct(), users, "order_id"))
     homes = shared.groupBy("id").agg(F.max(F.struct("users", "order_id"))["order_id"].alias("home"))
     away = skew_join(shared, homes, "id").where(F.col("order_id") != F.col("home"))
     met_away = skew_join(placed, away, "order_id").groupBy("user_id", "id", "home").agg(F.count("*").alias("away"))
@@ -46,14 +49,18 @@ def _customer_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     amounts = (F.sum(name).alias(name) for name in ("revenue", "returned"))
     per_order = item_words(items).groupBy("order_id").agg(count_ids("bits").alias("items"), *amounts)
+    parts = [skew_join(placed, per_order, "order_id", "left").withColumn("repeats", F.lit(0))]
+    shared_ids = _ids_in_several_orders(items)
+    if not shared_ids.isEmpty():
+        parts.append(_repeated_items(placed, having_keys(items, shared_ids, "id")))
     return (
-        stacked([skew_join(placed, per_order, "order_id", "left"), _repeated_items(placed, items)])
+        stacked(parts)
         .groupBy("user_id")
         .agg(
             F.min("first").alias("first_order_date"),
             F.max("last").alias("last_order_date"),
             F.count("order_id").alias("total_orders"),
-            (or_zero(F.sum("items")) - or_zero(F.sum("repeats"))).alias("total_items_sold"),
+            (or_zero(F.sum("items")) - F.sum("repeats")).alias("total_items_sold"),
             or_zero(F.sum(F.col("revenue") * F.col("pairs"))).alias("revenue"),
             or_zero(F.sum(F.col("returned") * F.col("pairs"))).alias("returned_rows"),
         )

@@ -32,7 +32,7 @@ QUANTILE_ACCURACY = 2_000
 
 
 def approx_order_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Daily order KPIs with exact sums and estimated distinct counts, whose cost does not depend on how ids are dealt."""
+    """Daily order KPIs with exact sums and estimated distinct counts, one small sketch per day and count."""
     dated, day = with_order_date(orders), ["order_date"]
     sold = item_sales(items).selectExpr("order_id", "item_id AS member", "sale_price AS revenue", "returned")
     per_kind = (

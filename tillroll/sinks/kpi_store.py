@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from tillroll.sinks.records import (
 )
 from tillroll.storage import short_lived_folder, written
 
+log = logging.getLogger(__name__)
+
 
 def _keyed_table(spark: SparkSession, path: str, layout: RecordLayout) -> KeyedTable:
     return KeyedTable(spark, path, layout.schema, layout.keys)
@@ -48,10 +51,8 @@ class KpiTable:
         """Stores records that are already computed.
 
         If they are all that there should be for the stored rows that `covering` selects, then stored rows
-        among those that got no new record are removed. That needs a Parquet table.
+        among those that got no new record are removed. A key-value store only takes puts, so there they stay.
         """
-        if covering is not None and not isinstance(self.records, KeyedTable):
-            raise ValueError("a key-value store only takes puts, so records of withdrawn rows cannot be removed")
         whole_key = self.layout.has_whole_key()
         keys = self.layout.keys
 
@@ -60,8 +61,11 @@ class KpiTable:
             rows = records.where(belongs)
             if covering is None:
                 table.upsert(rows)
-            else:
+            elif isinstance(table, KeyedTable):
                 table.upsert(rows, table.read().where(covering).select(*keys).subtract(rows.select(*keys)))
+            else:
+                log.warning("%s keeps any record whose rows were all withdrawn", table.name)
+                table.upsert(rows)
 
         side_by_side(records.sparkSession, upsert, [(self.records, whole_key), (self.rejects, ~whole_key)])
 
