@@ -67,6 +67,13 @@ def test_each_record_is_either_sound_or_quarantined(spark, shop, tillroll):
     assert {row.raw_line for row in spark.read.parquet(f"{shop.folder}/sorted/quarantine").collect()} == {"3,abc", "4"}
 
 
+def test_a_merge_tells_what_it_did(shop, tillroll, capsys):
+    for category, action in (("Toys", "added"), ("Toys", "unchanged"), ("Books", "changed")):
+        shop.land_product("first", 1, category)
+        assert tillroll("merge ./Data products ./catalog") == 0
+        assert f"|{action}|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_is_written_whole(spark, messy_dir, tmp_path):
     output = str(tmp_path / "kpis")
     assert main(["query", "order_kpis", messy_dir, "--output", output]) == 0

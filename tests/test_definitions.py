@@ -11,10 +11,13 @@ import pytest
 from tests.support import assert_matches_sql
 from tillroll.cli import named_queries
 from tillroll.definitions import definition
+from tillroll.session import child_session
 
 QUERIES = named_queries()
 PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
 DEFINED = [name for name in QUERIES if (files("tillroll") / PACKAGES[name] / "sql" / f"{name}.sql").is_file()]
+# Tables this small are always broadcast. With that turned off, they get the plans that large ones would.
+JOINS = {"broadcast": {}, "shuffled": {"spark.sql.autoBroadcastJoinThreshold": -1}}
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +25,8 @@ def comparisons(request, spark, messy_dir, small_dir, empty_dir) -> Iterator[dic
     """Runs the selected comparisons a few at a time, since planning a tiny query keeps only one core busy."""
     data_dirs = {"messy": messy_dir, "sample": small_dir, "empty": empty_dir}
 
-    def compare(name: str, tables: str) -> None:
-        result = QUERIES[name](spark.newSession(), data_dirs[tables])
+    def compare(name: str, tables: str, joins: str) -> None:
+        result = QUERIES[name](child_session(spark, JOINS[joins]), data_dirs[tables])
         assert_matches_sql(result, data_dirs[tables], definition(f"{PACKAGES[name]}/{name}"))
 
     pool = ThreadPoolExecutor(6)
@@ -32,9 +35,11 @@ def comparisons(request, spark, messy_dir, small_dir, empty_dir) -> Iterator[dic
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["messy", "sample", "empty"])
+@pytest.mark.parametrize(
+    "tables, joins", [("messy", "broadcast"), ("messy", "shuffled"), ("sample", "broadcast"), ("empty", "broadcast")]
+)
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(request, comparisons, name, tables):
+def test_query_matches_its_definition(request, comparisons, name, tables, joins):
     comparisons[request.node].result()
 
 

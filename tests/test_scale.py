@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
+from tillroll.operators import joins
 from tillroll.reports import queries
 from tillroll.reports.baskets import product_basket_rank, product_pairs
 from tillroll.reports.category import category_kpis
 from tillroll.reports.customers import customer_kpis
+from tillroll.reports.estimates import approx_order_kpis
 from tillroll.reports.orders import order_kpis
 from tillroll.reports.periods import order_kpi_revisions
 from tillroll.reports.returns import revenue_by_status
@@ -78,14 +80,16 @@ def test_counting_orders_reads_no_item(spark, small_dir):
     assert not any("order_items" in path for path in queries.daily_orders(spark, small_dir).inputFiles())
 
 
-def test_a_key_with_a_third_of_the_items_is_joined_by_several_tasks(spark, one_key, plan_of):
+def test_a_key_with_a_third_of_the_items_is_joined_by_several_tasks(spark, one_key, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     key, scattered = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")), F.hash("id")
     items = one_key.items.withColumns({"order_id": key, "product_id": key, "id": scattered, "sale_price": scattered})
     others = one_key.orders.withColumns({"order_id": F.col("id"), "category": F.lit("Toys")})
     with settings(spark, NOTHING_FITS_ONE_TASK):
-        for kpis in (category_kpis(items, others), order_kpis(others, items)):
-            kpis.collect()
-            assert "skew=true" in plan_of(kpis)
+        looked_up = joins.having_keys(items, others, "order_id").agg(F.max("id"))
+        for result in (category_kpis(items, others), order_kpis(others, items), looked_up):
+            result.collect()
+            assert "skew=true" in plan_of(result)
 
 
 def test_rows_that_share_one_key_are_never_paired_one_by_one(one_key, deadline):
@@ -98,6 +102,14 @@ def test_rows_that_share_one_key_are_never_paired_one_by_one(one_key, deadline):
     assert_rows(order_kpi_revisions(orders, items).select("wait_days", "total_revenue"), [(3, 9), (7, 49), (30, 900)])
 
 
+def test_an_order_on_every_date_does_not_copy_each_item_to_each_date(one_key, deadline):
+    orders = one_key.orders.where("id < 700").withColumn("created_at", F.col("landed_at"))
+    for daily_kpis in (order_kpis, approx_order_kpis):
+        days = daily_kpis(orders, one_key.items).collect()
+        assert [day.total_revenue for day in days] == [ROWS] * 700
+        assert [day.total_items_sold for day in days] == pytest.approx([ROWS] * 700, rel=0.05)
+
+
 def test_a_crowded_order_may_share_all_its_items_with_other_orders(one_key, deadline):
     orders, items = (rows.union(rows.withColumn("order_id", -F.col("id"))) for rows in (one_key.orders, one_key.items))
     assert_rows(customer_kpis(orders, items).groupBy("total_orders", "total_items_sold").count(), [(2, ROWS, ROWS)])

@@ -19,6 +19,7 @@ from tillroll.models import queries as model_queries
 from tillroll.plans import queries as job_queries
 from tillroll.plans.kpi_job import run_kpi_job
 from tillroll.plans.loading import LoadedTables
+from tillroll.plans.merges import current_state_table, merge_catalog, merge_items
 from tillroll.plans.refresh import backfill, refresh_from_folders
 from tillroll.plans.workflow import ValidationError, Workflow
 from tillroll.quality import headers
@@ -26,7 +27,7 @@ from tillroll.quality import queries as quality_queries
 from tillroll.quality.quarantine import quarantine_bad_records
 from tillroll.reports import queries as report_queries
 from tillroll.reports.preview import kpi_preview
-from tillroll.schemas import EXPORTS, Shop
+from tillroll.schemas import EXPORTS, ORDER_ITEMS, PRODUCTS, Shop
 from tillroll.sinks.key_value import DynamoDbStore
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources import queries as source_queries
@@ -45,6 +46,7 @@ Command = Callable[[SparkSession, Arguments], int | None]
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_MODULES = (report_queries, source_queries, quality_queries, job_queries, stream_queries, model_queries)
+_MERGES = {ORDER_ITEMS.name: (ORDER_ITEMS, merge_items), PRODUCTS.name: (PRODUCTS, merge_catalog)}
 
 
 def named_queries() -> dict[str, Query]:
@@ -108,6 +110,13 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     LoadedTables(spark, args.tables).load_new(LandingArea.at(spark, args.base))
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge the item or product files into a table that holds the current row of each id."""
+    export, merge = _MERGES[args.export]
+    area = LandingArea.at(spark, args.base)
+    merge(current_state_table(spark, args.table, export), area).groupBy("merge_action").count().show()
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Recompute only the days that new, overwritten or withdrawn files bear on."""
     refresh_from_folders(LandingArea.at(spark, args.base), LoadedTables(spark, args.tables), _store(spark, args))
@@ -174,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set-aside", action="store_true", help="quarantine failing files and go on without them")
     add("quarantine", _quarantine, base).add_argument("output", help="new folder for the four tables")
     add("load", _load, base, tables)
+    merge = add("merge", _merge, base)
+    merge.add_argument("export", choices=_MERGES)
+    merge.add_argument("table", help="path of the table to merge into")
     add("refresh", _refresh, base, store, tables)
     days = add("backfill", _backfill, store, tables)
     for end in ("--first", "--last"):

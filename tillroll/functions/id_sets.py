@@ -23,6 +23,11 @@ def with_id_bits(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def word_totals() -> list[Column]:
+    """The aggregates that merge the rows of one word: all their ids, their `revenue` and their `returned` items."""
+    return [F.bit_or("bits").alias("bits"), F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned")]
+
+
 def without(bits: Column, other_bits: Column) -> Column:
     """The ids of a word that are not in another, which may be null."""
     return bits.bitwiseAND(F.bitwise_not(or_zero(other_bits)))

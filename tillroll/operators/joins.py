@@ -44,5 +44,6 @@ def having_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.select(key).dropna()
     count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    matching = in_range.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys.distinct(), key, "semi")
-    return _forget_partitioning(matching, [key])
+    if count <= MAX_BROADCAST_KEYS:
+        return in_range.join(F.broadcast(keys), key, "semi")
+    return skew_join(in_range, keys.distinct(), key, "semi")

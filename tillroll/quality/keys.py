@@ -1,4 +1,4 @@
-"""Audits of the keys that the KPIs join on. Each side is reduced to one row per key before sides meet."""
+"""Audits of the keys that the KPIs join on. The rows of a key are reduced before they are shuffled."""
 
 from __future__ import annotations
 
@@ -38,26 +38,38 @@ def duplicate_key_audit(shop: Shop) -> DataFrame:
     return stacked(_repeated_keys(export, rows) for export, rows in shop.by_export())
 
 
-def _unmatched(problem: str, rows: DataFrame, key: str, other_side: DataFrame, other_key: str) -> DataFrame:
-    revenue = F.sum("sale_price") if "sale_price" in rows.columns else F.lit(None)
-    groups = rows.groupBy(F.col(key).alias("key_value")).agg(
-        F.count("*").alias("row_count"),
-        revenue.cast(MONEY_TOTAL).alias("revenue"),
-        F.min("landed_at").alias("first_landed"),
+def _one_sided_keys(items: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The keys that only one of the tables has, from one grouping of both. `is_item` tells which."""
+    rows = stacked(
+        [
+            items.select(key, "landed_at", "sale_price", F.lit(True).alias("is_item")),
+            others.select(key, "landed_at", F.lit(False).alias("is_item")),
+        ]
+    )
+    # A null key matches nothing, so each table has a null group of its own.
+    null_side = F.when(F.col(key).isNull(), F.col("is_item")).alias("null_side")
+    return (
+        rows.groupBy(F.col(key).alias("key_value"), null_side)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("sale_price").cast(MONEY_TOTAL).alias("revenue"),
+            F.min("landed_at").alias("first_landed"),
+            F.bool_and("is_item").alias("is_item"),
+            F.bool_or("is_item").alias("has_item"),
+        )
+        .where(F.col("is_item") | ~F.col("has_item"))
     )
-    known = other_side.select(F.col(other_key).alias("key_value")).distinct()
-    return groups.join(known, "key_value", "anti").select(F.lit(problem).alias("problem"), "*")
 
 
 def unmatched_key_audit(shop: Shop) -> DataFrame:
     """Items whose product or order is unknown, with the revenue a KPI table misses, and orders without items."""
-    return stacked(
-        [
-            _unmatched("unknown_product", shop.items, "product_id", shop.products, "id"),
-            _unmatched("unknown_order", shop.items, "order_id", shop.orders, "order_id"),
-            _unmatched("order_without_items", shop.orders, "order_id", shop.items, "order_id"),
-        ]
-    )
+    by_product = _one_sided_keys(shop.items, shop.products.withColumnRenamed("id", "product_id"), "product_id")
+    by_order = _one_sided_keys(shop.items, shop.orders, "order_id")
+    findings = [
+        by_product.where("is_item").withColumn("problem", F.lit("unknown_product")),
+        by_order.withColumn("problem", F.when(F.col("is_item"), "unknown_order").otherwise("order_without_items")),
+    ]
+    return stacked(findings).select("problem", "key_value", "row_count", "revenue", "first_landed")
 
 
 def order_item_consistency(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
-from tillroll.functions.id_sets import count_ids, with_id_bits
+from tillroll.functions.id_sets import count_ids, with_id_bits, word_totals
 from tillroll.functions.measures import as_double, is_returned, ratio
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import skew_join
@@ -52,11 +52,6 @@ def catalog_sales(items: DataFrame, products: DataFrame, *attributes: str) -> Da
     return with_pair_amounts(skew_join(items, catalog_entries(products, *attributes), "product_id"))
 
 
-def word_totals() -> list[Column]:
-    """The aggregates that merge rows whose ids share a word."""
-    return [F.bit_or("bits").alias("bits"), F.sum("revenue").alias("revenue"), F.sum("returned").alias("returned")]
-
-
 def sales_totals() -> list[Column]:
     """The three aggregates that all category KPIs are made of, over the rows of `word_totals`."""
     return [

@@ -11,13 +11,13 @@ from tillroll.functions.dates import day_of, month_of, periods_of
 from tillroll.functions.measures import as_double, or_zero
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked, top_per_group
-from tillroll.reports.category import catalog_sales, item_sales
+from tillroll.reports.category import catalog_sales
 from tillroll.reports.orders import (
     COUNTED_KINDS,
+    item_amounts,
     item_entries,
     item_totals,
     order_kpi_columns,
-    order_members,
     with_order_date,
 )
 from tillroll.schemas import MONEY_TOTAL
@@ -31,28 +31,27 @@ TRACKED_PRODUCTS = 32_768
 QUANTILE_ACCURACY = 2_000
 
 
+def _sketch_of(ids: str) -> Column:
+    return F.hll_sketch_agg(ids, HLL_LOG_REGISTERS)
+
+
 def approx_order_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Daily order KPIs with exact sums and estimated distinct counts, one small sketch per day and count."""
-    dated, day = with_order_date(orders), ["order_date"]
-    sold = item_sales(items).selectExpr("order_id", "item_id AS member", "sale_price AS revenue", "returned")
-    per_kind = (
-        stacked([order_members(dated, day), item_entries(dated, sold, day)])
-        .groupBy("order_date", "kind")
-        .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("member", HLL_LOG_REGISTERS)).alias("members"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("returned").alias("returned"),
-        )
+    """Daily order KPIs with exact sums and estimated distinct counts.
+
+    An order of any size reaches the join as one row with a sketch of its items, and no id is shuffled after it.
+    """
+    dated = with_order_date(orders)
+    placed = dated.groupBy("order_date").agg(
+        _sketch_of("order_id").alias("total_orders"), _sketch_of("user_id").alias("unique_customers")
     )
-    totals = per_kind.groupBy("order_date").agg(
-        *(
-            or_zero(F.max(F.when(F.col("kind") == kind, F.col("members")))).alias(name)
-            for name, kind in COUNTED_KINDS.items()
-        ),
-        F.sum("revenue").alias("revenue"),
-        or_zero(F.sum("returned")).alias("returned_rows"),
+    sold = items.groupBy("order_id").agg(_sketch_of("id").alias("total_items_sold"), *item_amounts())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(kpi, True)).alias(kpi) for kpi in COUNTED_KINDS)
+    return (
+        stacked([placed, item_entries(dated, sold, ["order_date"])])
+        .groupBy("order_date")
+        .agg(*estimates, F.sum("revenue").alias("revenue"), or_zero(F.sum("returned")).alias("returned_rows"))
+        .select("order_date", *order_kpi_columns(), "returned_rows")
     )
-    return totals.select("order_date", *order_kpi_columns(), "returned_rows")
 
 
 def daily_customer_sketches(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def daily_customer_sketches(items: DataFrame, products: DataFrame) -> DataFrame:
         "category",
     )
     return sales.groupBy("category", day_of("created_at").alias("order_date")).agg(
-        F.hll_sketch_agg("user_id", HLL_LOG_REGISTERS).alias("customers")
+        _sketch_of("user_id").alias("customers")
     )
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_of, week_of
-from tillroll.functions.id_sets import with_id_bits
+from tillroll.functions.id_sets import with_id_bits, word_totals
 from tillroll.functions.measures import as_double, exact_amount, is_returned, or_zero, ratio
 from tillroll.operators.rows import top_per_group
 from tillroll.operators.running import with_running_total
-from tillroll.reports.category import catalog_sales, sales_totals, totals_by, word_totals
+from tillroll.reports.category import catalog_sales, sales_totals, totals_by
 from tillroll.session import shuffle_partitions
 
 _HIERARCHY = ("department", "category", "brand")

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
-from tillroll.functions.id_sets import count_ids, with_id_bits
+from tillroll.functions.id_sets import count_ids, with_id_bits, word_totals
 from tillroll.functions.measures import as_double, is_returned, or_zero, ratio
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import latest_per_key, stacked
-from tillroll.reports.category import word_totals
 
 ORDER, CUSTOMER, ITEM = range(3)
 COUNTED_KINDS = {"total_orders": ORDER, "total_items_sold": ITEM, "unique_customers": CUSTOMER}
@@ -51,30 +50,26 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return stacked([skew_join(order_side, item_side, "order_id"), without_items])
 
 
-def _item_amounts() -> list[Column]:
+def item_amounts() -> list[Column]:
+    """The aggregates for the `revenue` and `returned` rows of a group of items."""
     return [F.sum("sale_price").alias("revenue"), F.count_if(is_returned()).alias("returned")]
 
 
 def item_totals(items: DataFrame) -> DataFrame:
     """`revenue` and `returned` item rows per order id."""
-    return items.groupBy("order_id").agg(*_item_amounts())
+    return items.groupBy("order_id").agg(*item_amounts())
 
 
 def item_words(items: DataFrame, *apart_by: Column) -> DataFrame:
     """Like `item_totals`, but per word of item ids, so that the items can still be told apart."""
     words = with_id_bits(items, "id").groupBy("order_id", "word", *apart_by)
-    return words.agg(F.bit_or("bits").alias("bits"), *_item_amounts())
-
-
-def order_members(orders: DataFrame, by: Sequence[str], customers: bool = True) -> DataFrame:
-    """Each order row's id, and its customer, as a `member` of its `kind`."""
-    members = ["order_id", "user_id"] if customers else ["order_id"]
-    return orders.select(*by, F.posexplode(F.array(*members)).alias("kind", "member"))
+    return words.agg(F.bit_or("bits").alias("bits"), *item_amounts())
 
 
 def order_entries(orders: DataFrame, by: Sequence[str], customers: bool = True) -> DataFrame:
-    """The entries that need no item. They bring no amounts."""
-    words = with_id_bits(order_members(orders, by, customers), "member").drop("member")
+    """An entry for each order row's id, and one for its customer. They bring no amounts."""
+    ids = F.array("order_id", "user_id") if customers else F.array("order_id")
+    words = with_id_bits(orders.select(*by, F.posexplode(ids).alias("kind", "id")), "id").drop("id")
     return words.withColumns({"revenue": F.lit(None), "returned": F.lit(0).cast("long")})
 
 
@@ -94,6 +89,7 @@ def entries(orders: DataFrame, items: DataFrame, by: Sequence[str], kpis: Sequen
     if "total_items_sold" in kpis:
         parts.append(item_entries(orders, item_words(items), by))
     elif {"total_revenue", "return_rate"} & set(kpis):
+        # Items need not be told apart, so each order row takes their sums as one entry without any id.
         parts.append(skew_join(orders.select("order_id", *by), item_totals(items), "order_id"))
     return stacked(parts)
 

@@ -1,4 +1,4 @@
-"""Helpers around the caller's Spark session. The library works with any session and starts none."""
+"""Helpers around the caller's Spark session. Only the command line starts one."""
 
 from __future__ import annotations
 

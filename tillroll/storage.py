@@ -13,7 +13,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 _URI = re.compile(r"(?P<scheme>[^:]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
 def _hadoop(spark: SparkSession, path: str):

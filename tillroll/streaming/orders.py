@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.id_sets import without
+from tillroll.functions.id_sets import without, word_totals
 from tillroll.functions.measures import or_zero
 from tillroll.operators.joins import having_keys
 from tillroll.operators.rows import stacked
-from tillroll.reports.category import word_totals
 from tillroll.reports.orders import (
     item_entries,
     item_words,
