@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +13,9 @@ from tests.support import assert_rows, write_files
 from tillroll.plans.loading import LoadedTables
 from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, Export
 from tillroll.sinks.kpi_store import KpiStore
+from tillroll.sources import records
 from tillroll.sources.landing import LandingArea
+from tillroll.sources.pieces import read_pieces
 
 
 class SmallShop:
@@ -39,6 +44,23 @@ class SmallShop:
         ids = {"id": item_id, "order_id": order_id, "product_id": product_id}
         self.land(ORDER_ITEMS, name, **ids, created_at=f"{january(day)}T12:00:00", sale_price=price)
 
+    def land_header_only_items(self, count: int) -> list[str]:
+        """Lands item files that add nothing, and returns their keys."""
+        names = [f"{ORDER_ITEMS.name}/filler-{number}.csv" for number in range(count)]
+        write_files(self.base, dict.fromkeys(names, ",".join(ORDER_ITEMS.columns)))
+        return [f"{self.base.name}/{name}" for name in names]
+
+    @contextmanager
+    def withdrawing_before_reads(self, name: str) -> Iterator[None]:
+        """Within the block, a file disappears after any listing and just before records are read."""
+
+        def withdraw_and_read(*arguments):
+            (self.base / name).unlink(missing_ok=True)
+            return read_pieces(*arguments)
+
+        with mock.patch.object(records, "read_pieces", withdraw_and_read):
+            yield
+
     def assert_revenue(self, by_category: dict[tuple[str, int], float], by_day: dict[int, float]) -> None:
         assert_rows(
             self.store.category.read().select("category", "order_date", "daily_revenue"),

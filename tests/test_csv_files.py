@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.support import assert_matches_sql, assert_rows, write_files
 from tillroll.definitions import definition
@@ -18,11 +19,11 @@ from tillroll.functions.parsing import parse_field, split_fields
 from tillroll.quality.headers import validate_files, validate_tables
 from tillroll.quality.quarantine import quarantine_bad_records
 from tillroll.schemas import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, TIME, WHOLE
-from tillroll.sources import pieces
 from tillroll.sources.archive import restore, restored_area
 from tillroll.sources.inference import infer_columns
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.records import scan
+from tillroll.storage import materialized
 
 ORDER_HEADER = ",".join(ORDERS.columns)
 SPELLINGS = {
@@ -96,15 +97,20 @@ def test_a_large_file_spreads_over_tasks(area_of):
     assert max(count for _, count in per_task) < 2500
 
 
-@pytest.mark.parametrize("named_files, key_bytes", [(1000, 0), (0, 2**20), (0, 0)])
-def test_every_way_of_opening_chosen_files_reads_just_those(messy_area, monkeypatch, named_files, key_bytes):
-    monkeypatch.setattr(pieces, "MAX_NAMED_FILES", named_files)
-    monkeypatch.setattr(pieces, "MAX_BROADCAST_KEY_BYTES", key_bytes)
+def test_choosing_files_reads_just_those(messy_area):
     is_chosen = "object_key NOT RLIKE '[0-2].csv'"
     chosen = scan(messy_area, ORDER_ITEMS, messy_area.listing().where(is_chosen))
     assert_rows(chosen, scan(messy_area, ORDER_ITEMS).where(is_chosen))
 
 
+def test_a_file_that_grew_since_its_listing_is_not_read_in_part(area_of):
+    area = area_of({"orders/a.csv": "order_id\n1\n"})
+    listing = materialized(area.listing())
+    area_of({"orders/a.csv": "order_id\n1\n2\n"})
+    with pytest.raises(PythonException, match="changed after it was listed"):
+        scan(area, ORDERS, listing).collect()
+
+
 def test_a_file_name_may_hold_a_time_of_day(area_of):
     area = area_of({"orders/2025-01-05T10:00:00.csv": "order_id\n1\n", "orders/plain.csv": "order_id\n2\n"})
     assert_rows(scan(area, ORDERS).select("order_id"), [(1,), (2,)])

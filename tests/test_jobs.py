@@ -85,6 +85,21 @@ def test_a_load_that_stops_neither_loses_nor_repeats_rows(shop):
     )
 
 
+@pytest.mark.parametrize("other_files", [1, 1100])
+def test_a_file_that_vanishes_fails_the_run_and_counts_once_when_it_is_back(shop, workflow, other_files):
+    shop.land_header_only_items(other_files)
+    for job in (workflow.run, lambda: shop.tables.load_new(shop.area)):
+        shop.land_item("second", 2, order_id=1, product_id=1, day=1, price=500)
+        with shop.withdrawing_before_reads("order_items/second.csv"), pytest.raises(Exception, match="second.csv"):
+            job()
+    assert workflow.outcomes() == [] and shop.tables.loads() == []
+
+    shop.land_item("second", 2, order_id=1, product_id=1, day=1, price=500)
+    for _ in range(2):
+        shop.tables.load_new(shop.area)
+    assert_rows(shop.tables.rows().items.select("sale_price"), [(10,), (500,)])
+
+
 def test_a_refresh_follows_overwritten_and_withdrawn_files(shop):
     shop.land_order("second", 2, day=2)
     shop.land_item("second", 2, order_id=2, product_id=1, day=2, price=5)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame, stopped_before_commit
 from tillroll.definitions import definition
-from tillroll.plans import loading
 from tillroll.schemas import ORDER_ITEMS
 from tillroll.sources.records import scan
 from tillroll.sources.tables import NOTICE_SCHEMA, read_items, read_shop
@@ -90,26 +89,27 @@ def test_arriving_files_count_once_and_late_ones_revise_old_days(shop):
     assert shop.commit_markers() == written
 
 
-def test_a_file_that_vanishes_during_its_load_does_not_stop_the_notices(spark, shop, monkeypatch):
-    def scan_after_a_withdrawal(*arguments):
-        (shop.base / "orders/second.csv").unlink(missing_ok=True)
-        return scan(*arguments)
-
+@pytest.mark.parametrize("other_files", [1, 1100])
+def test_a_file_that_vanishes_during_its_load_does_not_stop_the_notices(spark, shop, other_files):
     def notice(key: str) -> tuple[str, str]:
         # These notices are made up for the test.
         detail = {"bucket": {"name": "test-bucket"}, "object": {"key": key}}
         return "2025-01-01", json.dumps({"source": "aws.s3", "detail-type": "Object Created", "detail": detail})
 
-    shop.land_order("second", 2, day=2)
-    monkeypatch.setattr(loading, "scan", scan_after_a_withdrawal)
+    shop.land_item("second", 2, order_id=1, product_id=1, day=1, price=500)
+    fillers = shop.land_header_only_items(other_files)
     feed, output, checkpoint = (str(shop.folder / name) for name in ("feed", "outcomes", "checkpoint"))
-    keys = ["Data/orders/first.csv", "Data/orders/first.csv", "Data/orders/second.csv"]
+    keys = ["Data/orders/first.csv", "Data/orders/first.csv", "Data/order_items/second.csv", *fillers]
     frame(spark, NOTICE_SCHEMA, "received_at payload", *map(notice, keys), ("2025-01-01", "{")).write.parquet(feed)
-    notices = read_feed(spark, feed, NOTICE_SCHEMA)
-    query = start_notified_loads(notices, "test-bucket", shop.area, shop.tables, output, checkpoint, store=shop.store)
-    query.awaitTermination()
+    job = read_feed(spark, feed, NOTICE_SCHEMA), "test-bucket", shop.area, shop.tables, output, checkpoint
+    with shop.withdrawing_before_reads("order_items/second.csv"):
+        start_notified_loads(*job, store=shop.store).awaitTermination()
     assert_rows(
         notice_outcome_table(spark, output).read().drop("first_received"),
-        [("Data/orders/first.csv", 2, "loaded", 1), ("Data/orders/second.csv", 1, "gone", 0)],
+        [
+            ("Data/orders/first.csv", 2, "loaded", 1),
+            ("Data/order_items/second.csv", 1, "gone", 0),
+            *((key, 1, "loaded", 0) for key in fillers),
+        ],
     )
     shop.assert_revenue({}, {1: 0})

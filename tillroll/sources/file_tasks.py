@@ -82,15 +82,28 @@ def add_heads(root: str, ignored: Errors, files: Batches) -> Batches:
 
 
 def add_piece_contents(root: str, piece_bytes: int, pieces: Batches) -> Batches:
-    """Adds as `content` the file's head, followed by the records that begin in its `piece`-th range of bytes."""
+    """Adds as `content` the file's head, followed by the records that begin in its `piece`-th range of bytes.
+
+    It fails if a file is gone or no longer has its `size`. A batch that it yields holds about one full piece.
+    """
     file_system, top = arrow_location(root)
+
+    def read(object_key: str, size: int, piece: int) -> bytes:
+        source = file_system.open_input_file(f"{top}/{object_key}")
+        with io.BufferedReader(source) as stream:
+            if source.size() != size:
+                raise OSError(f"{object_key} was changed after it was listed")
+            head = _read_head(stream)
+            return head and head + _read_lines(stream, max(piece * piece_bytes, len(head)), (piece + 1) * piece_bytes)
+
     for batch in pieces:
-        for index, row in enumerate(batch.select(["object_key", "piece"]).to_pylist()):
-            start = row["piece"] * piece_bytes
-            with io.BufferedReader(file_system.open_input_file(f"{top}/{row['object_key']}")) as stream:
-                head = _read_head(stream)
-                content = head + _read_lines(stream, max(start, len(head)), start + piece_bytes)
-            yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+        contents, held = [], 0
+        for done, row in enumerate(batch.select(["object_key", "size", "piece"]).to_pylist(), 1):
+            contents.append(read(**row))
+            held += len(contents[-1])
+            if held >= piece_bytes or done == len(batch):
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
 
 def copy_files(root: str, target: str, files: Batches) -> Batches:

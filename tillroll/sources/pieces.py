@@ -1,8 +1,7 @@
 """The text of a table's files, in *pieces* of bounded size that each begin with their file's header.
 
-Most files are one piece, and come from Spark's binary file source. A larger file is cut at line endings, and
-its pieces spread over as many tasks as its size calls for. Either way each byte is read once, and whatever
-parses a piece needs nothing but that piece.
+Most files are one piece. A larger file is cut at line endings, and its pieces spread over as many tasks as its
+size calls for. Either way each byte is read once, and whatever parses a piece needs nothing but that piece.
 """
 
 from __future__ import annotations
@@ -20,17 +19,15 @@ from tillroll.session import Result, cores, not_chosen, settings, side_by_side
 from tillroll.sources import file_tasks
 from tillroll.sources.landing import LandingArea, table_of_key
 
-# Up to this many chosen files are opened by name. More are found faster by one listing of their folder.
-MAX_NAMED_FILES = 1_000
-MAX_BROADCAST_KEY_BYTES = 128 * 2**20
 _PIECES_PER_TASK = 16
+_FILES_PER_TASK = 1024
 
 # Looking into subfolders turns partition discovery off, which a stray `day=1` folder would otherwise set off.
 FILE_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, object]:
-    """By default Spark packs at most 32 files into a task, and looks up each named file in a task of its own."""
+    """By default Spark packs at most 32 files into a task, and looks up each of a batch's files in its own task."""
     preferred = {
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
@@ -48,45 +45,55 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _open(area: LandingArea, export: Export, paths: list[str], modified_since_ns: int | None = None) -> DataFrame:
-    """The table's data files at or in `paths`. Conditions on `_metadata` are settled before a file is opened."""
-    files = area.spark.read.load([escape_glob(path) for path in paths], "binaryFile", **FILE_SOURCE_OPTIONS)
-    if modified_since_ns is not None:
-        files = files.where(f"unix_seconds(_metadata.file_modification_time) >= {modified_since_ns // 10**9}")
+def _read_listed(area: LandingArea, files: DataFrame) -> DataFrame:
+    """Has the executors open each file of a listing by its name, empty ones too."""
+    pieces = f"explode(sequence(0, greatest(size - 1, 0) div {area.piece_bytes})) AS piece"
+    ranges = files.selectExpr("object_key", "size", "modified_ns", pieces)
+    count, size = files.agg(F.count("*"), F.sum("size")).first()
+    if not count:
+        return ranges.limit(0).withColumn("content", F.lit(b""))
+    full_pieces = size // area.piece_bytes
+    tasks = max(math.ceil(full_pieces / _PIECES_PER_TASK + count / _FILES_PER_TASK), cores(area.spark))
+    return ranges.repartition(min(tasks, count + full_pieces), "object_key", "piece").mapInArrow(
+        partial(file_tasks.add_piece_contents, area.root, area.piece_bytes), f"{ranges.schema.toDDL()}, content binary"
+    )
+
+
+def _read_folder(area: LandingArea, export: Export) -> DataFrame:
+    """Reads one-piece files with Spark's binary file source, which settles conditions on `_metadata` unopened."""
     # Hadoop's local file system cannot open a name with a colon, which is common in time stamps.
     is_one_piece = f"_metadata.file_size <= {area.piece_bytes} AND _metadata.file_path NOT RLIKE ':[^/]*$'"
-    return (
-        files.where(f"_metadata.file_path RLIKE '/{export.name}/[^/]+$'")
-        .select(area.key_of_path(), "modificationTime", "length", "content", F.expr(is_one_piece).alias("is_one_piece"))
+    files = (
+        area.spark.read.load(escape_glob(area.folder(export)), "binaryFile", **FILE_SOURCE_OPTIONS)
+        .where(f"_metadata.file_path RLIKE '/{export.name}/[^/]+$'")
+        .select(
+            area.key_of_path(),
+            F.col("length").alias("size"),
+            (F.unix_micros("modificationTime") * 1000).alias("modified_ns"),
+            F.lit(0).cast("long").alias("piece"),
+            "content",
+            F.expr(is_one_piece).alias("is_one_piece"),
+        )
         .where(table_of_key(area.base_name) == export.name)
     )
-
-
-def _open_chosen(area: LandingArea, export: Export, chosen: DataFrame) -> DataFrame:
-    chosen = chosen.where(F.col("table_name") == export.name)
-    keys = chosen.select("object_key")
-    named = keys.take(MAX_NAMED_FILES + 1)
-    # Hadoop takes what comes before a colon in a name for a scheme, so such files are found through their folder.
-    if len(named) <= MAX_NAMED_FILES and not any(":" in row.object_key for row in named):
-        return _open(area, export, [f"{area.root}/{row.object_key}" for row in named])
-    oldest, key_bytes = chosen.agg(F.min("modified_ns"), F.sum(F.octet_length("object_key"))).first()
-    candidates = _open(area, export, [area.folder(export)], oldest)
-    return candidates.join(F.broadcast(keys) if key_bytes <= MAX_BROADCAST_KEY_BYTES else keys, "object_key", "semi")
+    return files.where("is_one_piece").drop("is_one_piece").union(_read_listed(area, files.where("NOT is_one_piece")))
 
 
 def read_pieces(area: LandingArea, export: Export, only: DataFrame | None = None) -> DataFrame:
-    """The pieces of all of a table's files, or of those in the listing `only`. Empty files have none.
+    """The pieces of all of a table's files, or of exactly those in the listing `only`. Empty files have none.
 
     The columns are `object_key`, `modified_at` in UTC, the number of the `piece` from 0, and its `content`.
+    Reading fails if a listed file is gone or has another size, however many files there are.
     """
-    files = _open(area, export, [area.folder(export)]) if only is None else _open_chosen(area, export, only)
-    pieces = files.where("is_one_piece").selectExpr("object_key", "modificationTime", "0L AS piece", "content")
-    ranges = files.where("NOT is_one_piece").selectExpr(
-        "object_key", "modificationTime", f"explode(sequence(0, (length - 1) div {area.piece_bytes})) AS piece"
-    )
-    if not ranges.isEmpty():
-        tasks = max(math.ceil(ranges.count() / _PIECES_PER_TASK), cores(area.spark))
-        read = partial(file_tasks.add_piece_contents, area.root, area.piece_bytes)
-        pieces = pieces.union(ranges.repartition(tasks).mapInArrow(read, pieces.schema))
-    in_utc = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.001' SECOND * unix_millis(modificationTime)"
+    if only is None:
+        pieces = _read_folder(area, export)
+    else:
+        pieces = _read_listed(area, only.where(F.col("table_name") == export.name)).where("size > 0")
+    in_utc = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.001' SECOND * (modified_ns div 1000000)"
     return pieces.selectExpr("object_key", f"{in_utc} AS modified_at", "piece", "string(content) AS content")
+
+
+def file_digests(area: LandingArea, listing: DataFrame) -> DataFrame:
+    """The `object_key` and a 64-bit `digest` of the content of each listed file."""
+    digest = F.bit_xor(F.xxhash64("piece", "content")).alias("digest")
+    return _read_listed(area, listing).groupBy("object_key").agg(digest)

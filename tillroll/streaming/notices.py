@@ -26,14 +26,14 @@ def notice_outcome_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _load_those_present(area: LandingArea, objects: DataFrame, tables: LoadedTables) -> None:
-    """Loads the data files among the objects. If one vanishes during the load, the others are loaded afresh."""
+    """Loads the data files among the objects. If one vanishes or changes meanwhile, the load starts afresh."""
     files = objects.select(LISTING_SCHEMA.names).dropna()
     try:
         tables.load_new(area, files)
     except (PySparkException, Py4JJavaError):
         with short_lived_folder(area.spark) as folder:
             looked_up_again = written(area.look_up(files.select("object_key")), f"{folder}/objects")
-            if looked_up_again.where(F.col("size").isNull()).isEmpty():
+            if files.join(looked_up_again, ["object_key", "size"], "anti").isEmpty():
                 raise
             _load_those_present(area, looked_up_again, tables)
 
