@@ -87,9 +87,9 @@ def test_no_product_left_out_clearly_outsells_a_best_seller(spark, data_dir):
         assert left_out <= min(exact[product] for product in named) + 2 * error
 
 
-def test_sales_too_even_for_the_sketch_are_counted_exactly(spark):
+def test_even_sales_still_name_enough_best_sellers(spark):
     items = items_of(spark, "product_id created_at", *((product, "2024-05-05") for product in range(2000)))
-    assert_rows(estimates.approx_best_sellers(items, 3, tracked=8), [(2024, product, 1, 2000) for product in range(3)])
+    assert_rows(estimates.approx_best_sellers(items, 3), [(2024, product, 1, 2000) for product in range(3)])
 
 
 def test_a_sample_holds_whole_orders_and_is_the_same_in_any_row_order(spark, messy_dir):

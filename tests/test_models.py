@@ -112,6 +112,20 @@ def test_a_predicted_category_ignores_the_known_one(messy):
     assert_rows(predict_categories(relabelled, date(2024, 1, 1)).drop("known_category"), predicted)
 
 
+def test_no_term_is_too_rare_to_tell_a_category(spark):
+    # A made-up catalog in which each of 70,000 words occurs in one old and one new product.
+    catalog = spark.range(140_000).selectExpr(
+        "id",
+        "concat('c', id div 2 % 3) AS category",
+        "translate(string(id div 2), '0123456789', 'abcdefghij') AS name",
+        "if(id % 2 = 0, TIMESTAMP_NTZ '2022-01-01', TIMESTAMP_NTZ '2025-01-01') AS landed_at",
+        *(f"1.00 AS {name}" for name in ("cost", "retail_price")),
+        *(f"'' AS {name}" for name in ("sku", "brand", "department")),
+    )
+    hits = predict_categories(catalog, CUTOFF).selectExpr("count_if(known_category = predicted_category)")
+    assert_rows(hits, [(70_000,)])
+
+
 def test_segments_are_compact(spark, medium_dir):
     customers = queries.customer_segments(spark, medium_dir).toPandas()
     logs = np.log1p(customers[["recency_days", "total_orders", "total_revenue", "return_rate"]].clip(lower=0))

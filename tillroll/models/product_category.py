@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import before
+from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import greatest_per_key
 from tillroll.schemas import PRODUCTS, TEXT, TIME
 from tillroll.storage import materialized
 
+# What is added to the count of every term in every category.
+_SMOOTHING = 0.1
+
 
 def _first_listings(products: DataFrame) -> DataFrame:
     earliness = F.lit("1970-01-01").cast(TIME) - F.col("landed_at")
@@ -29,24 +30,45 @@ def _terms() -> Column:
     return F.concat(words, F.array(F.concat_ws(":", F.lit("brand"), F.lower(F.trim("brand"))), *bands))
 
 
-def predict_categories(products: DataFrame, cutoff: date, vocabulary: int = 2**16) -> DataFrame:
+def _likeliest(others: DataFrame, training: DataFrame) -> DataFrame:
+    """Each product's best category among those with which it shares a term."""
+    terms = F.explode("terms").alias("term")
+    counts = materialized(training.select("category", terms).groupBy("category", "term").count())
+    known_terms = counts.select("term").distinct()
+    unseen_share = _SMOOTHING / (F.sum(F.size("terms")) + _SMOOTHING * known_terms.count())
+    categories = training.groupBy("category").agg(F.log(F.count("*")).alias("prior"), F.log(unseen_share).alias("unseen"))
+
+    clues = skew_join(others.select("product_id", terms), known_terms, "term", "semi")
+    gains = (
+        skew_join(clues, counts, "term")
+        .groupBy("product_id", "category")
+        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("gain"))
+        .join(clues.groupBy("product_id").agg(F.count("*").alias("clues")), "product_id")
+    )
+    # Rounding keeps the order in which gains were added from deciding a tie.
+    score = F.round(F.col("prior") + F.col("clues") * F.col("unseen") + F.col("gain"), 9)
+    best = F.max(F.struct(score, "category"))["category"].alias("likeliest")
+    return skew_join(gains, categories, "category").groupBy("product_id").agg(best)
+
+
+def predict_categories(products: DataFrame, cutoff: date) -> DataFrame:
     """Trains naive Bayes on the categorised products first listed before `cutoff`, and predicts all others.
 
-    The model has one number per category and term, so `vocabulary` bounds it whatever the catalog's size.
+    The model is a table of counts by category and term, and is applied by a join, so no term is too rare for it.
+    A product without any known term gets the most common category.
     """
     listings = materialized(
         _first_listings(products).select(
             F.col("id").alias("product_id"),
-            F.col("category").alias("known_category"),
-            _terms().alias("terms"),
+            "category",
+            F.array_distinct(_terms()).alias("terms"),
             (before("landed_at", cutoff) & F.col("category").isNotNull()).alias("trains"),
         )
     )
     training, others = listings.where("trains"), listings.where(~F.col("trains"))
-    if training.isEmpty():
-        return others.select("product_id", "known_category", F.lit(None).cast(TEXT).alias("predicted_category"))
-    labels = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True)
-    model = Pipeline(stages=[counts, NaiveBayes(smoothing=0.1)]).fit(labels.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    return names.transform(model.transform(others)).select("product_id", "known_category", "predicted_category")
+    (most_common,) = training.agg(F.mode("category", deterministic=True)).first()
+    return others.join(_likeliest(others, training), "product_id", "left").select(
+        "product_id",
+        F.col("category").alias("known_category"),
+        F.coalesce("likeliest", F.lit(most_common)).alias("predicted_category"),
+    )

@@ -21,12 +21,9 @@ from tillroll.reports.orders import (
     with_order_date,
 )
 from tillroll.schemas import MONEY_TOTAL
-from tillroll.storage import materialized
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, and a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
-# A frequent-items sketch of this size errs by at most 3.5 / 32768, or 0.011%, of the rows.
-TRACKED_PRODUCTS = 32_768
 # Quantiles are off by at most 1 / 2000 of the rows, in rank.
 QUANTILE_ACCURACY = 2_000
 
@@ -97,30 +94,18 @@ def approx_order_value_quantiles(
     )
 
 
-def approx_best_sellers(items: DataFrame, count: int = 50, tracked: int = TRACKED_PRODUCTS) -> DataFrame:
-    """Each year's best-selling products by units, from one frequent-items sketch per year.
+def approx_best_sellers(items: DataFrame, count: int = 50) -> DataFrame:
+    """Each year's best-selling products by units, ties to the smaller id.
 
-    A sketch names only products that stand out from its error. Years whose sales are so even that it names
-    too few are counted exactly instead.
+    The counts are exact. They shrink to one row per product before the shuffle, and a frequent-items sketch would
+    name too few products in a year of even sales.
     """
     sales = items.where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull()).select(
         F.year(day_of("created_at")).alias("sale_year"), "product_id"
     )
-    best = F.call_function("approx_top_k", F.col("product_id"), F.lit(count), F.lit(tracked))
-    years = materialized(sales.groupBy("sale_year").agg(best.alias("best"), F.count("*").alias("year_units")))
-    columns = ["sale_year", "product_id", "estimated_units", "year_units"]
-    is_full = F.size("best") == count
-    estimated = years.where(is_full).select("sale_year", F.inline("best"), "year_units").toDF(*columns)
-    short_years = years.where(~is_full).drop("best")
-    if short_years.isEmpty():
-        return estimated
-    units = (
-        sales.join(short_years, "sale_year")
-        .groupBy("sale_year", "year_units", "product_id")
-        .agg(F.count("*").alias("estimated_units"))
-    )
-    counted = top_per_group(units, ["sale_year"], [F.desc("estimated_units"), "product_id"], count, "rank")
-    return estimated.unionByName(counted.select(*columns))
+    units = sales.groupBy("sale_year", "product_id").agg(F.count("*").alias("estimated_units"))
+    best = top_per_group(units, ["sale_year"], [F.desc("estimated_units"), "product_id"], count, "rank").drop("rank")
+    return best.join(units.groupBy("sale_year").agg(F.sum("estimated_units").alias("year_units")), "sale_year")
 
 
 def _is_drawn(one_in: int, seed: int) -> Column:
