@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 import threading
 from collections.abc import Iterator
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -12,8 +14,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, items_of
+from tillroll.models.recommendations import recommend_products
 from tillroll.operators import joins
+from tillroll.operators.rows import stacked
 from tillroll.reports import queries
 from tillroll.reports.baskets import product_basket_rank, product_pairs
 from tillroll.reports.category import category_kpis
@@ -122,6 +126,28 @@ def test_one_huge_basket_is_never_expanded_into_pairs(one_key, deadline):
     assert_rows(ranks.agg(F.min("neighbours"), F.sum("score")), [(ROWS - 1, 1.0)])
 
 
+def test_three_orders_may_share_a_whole_catalog(one_key, deadline):
+    buyer = F.explode(F.lit([1, 2, 3]).cast("array<long>"))
+    huge = one_key.items.withColumn("order_id", buyer).withColumns({"product_id": F.col("id"), "user_id": F.col("order_id")})
+    in_twos = one_key.items.selectExpr("-1 - id div 2 AS order_id", "id AS product_id", "created_at")
+    newcomer = one_key.items.where("id = 0").selectExpr("4L AS user_id", "0L AS product_id", "created_at")
+    items = stacked([huge, in_twos, newcomer])
+    ranks = product_basket_rank(items, iterations=1)
+    assert_rows(ranks.groupBy("neighbours", "total_weight").count(), [(ROWS - 1, 3 * (ROWS - 1) + 1, ROWS)])
+    suggested = recommend_products(items, date(2025, 1, 1)).select("user_id", "product_id")
+    assert_rows(suggested, [(4, product) for product in range(1, 11)])
+
+
+def test_neighbours_are_exact_across_big_and_small_baskets(spark):
+    rng = random.Random(3)
+    baskets = [rng.sample(range(400), size) for size in [300, 200, 150, 90, 60, 60, 40, 33, *[2, 5, 32] * 20]]
+    baskets += [range(380, 440)] * 2
+    rows = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    reach = {product: set().union(*(basket for basket in baskets if product in basket)) for _, product in rows}
+    ranks = product_basket_rank(items_of(spark, "order_id product_id", *rows), iterations=0)
+    assert_rows(ranks.select("product_id", "neighbours"), [(product, len(met) - 1) for product, met in reach.items()])
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialized(spark.range(5)).inputFiles())
     with short_lived_folder(spark) as folder:

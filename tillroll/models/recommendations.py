@@ -1,13 +1,16 @@
-"""Suggestions from association rules on top of popularity.
+"""Suggestions from what a customer's peers bought, on top of popularity.
 
-A product's score for a customer is the share of all customers who bought it, plus its strongest association
-with something that this customer bought. Customers are never compared with the whole catalog, yet the best
-scores are found exactly: a product without an association ranks by popularity alone, and a customer with n
-purchases finds the k most popular other products among the first n + k of that ranking.
+Customers whose latest purchase was the same product form a *circle*. A product's score for a customer is the share
+of all customers who bought it, plus its share in that customer's circle. A purchase counts in one circle only, so
+the model is linear in the purchases, whatever the size of an order.
+
+Customers are never compared with the whole catalog, yet the best scores are found exactly: one with n purchases
+finds their k best other products among the first n + k of their circle's ranking and of the overall one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,56 +20,45 @@ from tillroll.functions.dates import before
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked, top_per_group
 from tillroll.operators.running import with_running_total
-from tillroll.reports.baskets import product_pairs
+from tillroll.session import shuffle_partitions
 from tillroll.storage import materialized
 
-# Added to a product's orders, so that two shared orders out of three do not pass for a strong association.
-_PRIOR_ORDERS = 100
+# Added to a circle's size, so that two buyers out of three do not pass for a strong preference.
+_PRIOR_CUSTOMERS = 50
 _RANKS_PER_BLOCK = 1024
 
 
-def _rules(items: DataFrame, min_confidence: float) -> DataFrame:
-    """For each `bought` product, all that are in at least `min_confidence` of its orders, with that share.
-
-    Shares add up to less than its orders' mean size, so even a product that is in every order has few rules.
-    """
-    directions = (
-        F.struct(
-            F.col(f"product_{this}").alias("bought"),
-            F.col(f"product_{other}").alias("product_id"),
-            (F.col("pair_orders") / (F.col(f"orders_{this}") + _PRIOR_ORDERS)).alias("association"),
-        )
-        for this, other in ("ab", "ba")
-    )
-    return product_pairs(items).select(F.inline(F.array(*directions))).where(F.col("association") >= min_confidence)
-
-
-def _popularity(purchases: DataFrame) -> DataFrame:
-    customers = purchases.select("user_id").distinct().count()
-    shares = purchases.groupBy("product_id").agg((F.count("*") / max(customers, 1)).alias("popularity"))
-    ranked = with_running_total(shares.withColumn("one", F.lit(1)), "one", [F.desc("popularity"), "product_id"])
-    return ranked.select("product_id", "popularity", F.col("running_total").alias("rank"))
+def _ranked(scores: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    counted = with_running_total(scores.withColumn("one", F.lit(1)), "one", [F.desc("score"), "product_id"], group)
+    return counted.select(*group, "product_id", "score", F.col("running_total").alias("rank"))
 
 
-def _ranks_to_try(purchases: DataFrame, count: int) -> DataFrame:
-    """Ranks 1 to n + `count` for a customer with n purchases, made in blocks so that no row grows with n."""
-    depths = purchases.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    blocks = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
-    last = F.least(F.col("first") + _RANKS_PER_BLOCK - 1, "depth")
-    return blocks.select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
+def _ranks_to_try(customers: DataFrame, count: int) -> DataFrame:
+    """Ranks 1 to n + `count` for a customer with n purchases, made in blocks that spread over the tasks."""
+    depth = F.col("purchases") + count
+    blocks = customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
+    ranks = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, depth))).alias("rank")
+    spread = blocks.repartition(shuffle_partitions(customers.sparkSession), "user_id", "first")
+    return spread.select("user_id", "circle", ranks)
 
 
-def recommend_products(items: DataFrame, cutoff: date, count: int = 10, min_confidence: float = 0.02) -> DataFrame:
+def recommend_products(items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For each customer, the `count` best-scoring products that they had not bought before `cutoff`."""
     past = items.where(before("created_at", cutoff)).dropna(subset=["user_id", "product_id"])
-    purchases = materialized(past.select("user_id", "product_id").distinct())
-    popularity = _popularity(purchases)
-    related = skew_join(_rules(past, min_confidence), popularity, "product_id").select(
-        "bought", "product_id", (F.col("popularity") + F.col("association")).alias("score")
+    purchases = materialized(past.groupBy("user_id", "product_id").agg(F.max("created_at").alias("bought_at")))
+    latest = F.max(F.struct("bought_at", "product_id"))["product_id"]
+    customers = materialized(purchases.groupBy("user_id").agg(latest.alias("circle"), F.count("*").alias("purchases")))
+
+    popularity = purchases.groupBy("product_id").agg((F.count("*") / max(customers.count(), 1)).alias("score"))
+    buyers = skew_join(purchases, customers, "user_id").groupBy("circle", "product_id").agg(F.count("*").alias("buyers"))
+    sizes = customers.groupBy("circle").agg((F.count("*") + _PRIOR_CUSTOMERS).alias("size"))
+    in_circles = skew_join(skew_join(buyers, sizes, "circle"), popularity, "product_id").select(
+        "circle", "product_id", (F.col("score") + F.col("buyers") / F.col("size")).alias("score")
     )
+    ranks = _ranks_to_try(customers, count)
     offers = [
-        skew_join(purchases.withColumnRenamed("product_id", "bought"), related, "bought"),
-        skew_join(_ranks_to_try(purchases, count), popularity, "rank").withColumnRenamed("popularity", "score"),
+        skew_join(ranks, _ranked(in_circles, ["circle"]), ["circle", "rank"]),
+        skew_join(ranks, _ranked(popularity), "rank"),
         purchases.withColumn("owned", F.lit(True)),
     ]
     candidates = (

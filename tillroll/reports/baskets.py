@@ -99,15 +99,46 @@ def product_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
     return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def _kinds(big: DataFrame) -> DataFrame:
+    """Products that are in exactly the same big baskets are of one `kind`, named by a 128-bit hash of those."""
+    halves = (F.lpad(F.hex(F.bit_xor(F.xxhash64("order_id", F.lit(half)))), 16, "0") for half in (0, 1))
+    return materialized(big.groupBy("product_id").agg(F.concat(*halves).alias("kind")))
+
+
 def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """Distinct partners per product: all of its skipped basket, by size, and those it meets only elsewhere."""
-    skipped = _largest_big_baskets(members, 1)
-    met = _meetings(members, skipped).distinct()
-    with_skipped = skew_join(met, skipped.select("product_id", "order_id"), "product_id", "left")
-    only_elsewhere = skew_join(with_skipped, _big_basket_partners(members), ["order_id", "partner_id"], "anti")
+    """Distinct partners per product: those in its big baskets, and those that it meets only in small ones.
+
+    Big baskets are walked by kinds and not by products, so orders that share a whole catalog form no pairs. A kind
+    reaches all of the basket that it skips, by size, and the kinds that it meets only elsewhere.
+    """
+    is_big = F.col("basket_size") > SLICE_SIZE
+    kinds = _kinds(members.where(is_big))
+    in_baskets = skew_join(members.where(is_big), kinds, "product_id").select("order_id", "kind", "basket_size")
+    kind_members = _in_shared_baskets(in_baskets.distinct().toDF("order_id", "product_id", "reach"))
+    skipped = _largest_big_baskets(kind_members, 1).select("product_id", "order_id", "reach")
+
+    def outside_skipped(pairs: DataFrame) -> DataFrame:
+        with_skipped = skew_join(pairs, skipped.drop("reach"), "product_id", "left")
+        return skew_join(with_skipped, _big_basket_partners(kind_members), ["order_id", "partner_id"], "anti")
+
+    sizes = kinds.groupBy("kind").agg(F.count("*").alias("reach"))
+    met = materialized(outside_skipped(_meetings(kind_members, skipped).distinct()).drop("order_id"))
+    elsewhere = skew_join(met, sizes.toDF("partner_id", "elsewhere"), "partner_id")
+    reached = (
+        stacked([sizes.toDF("product_id", "reach"), skipped, elsewhere])
+        .groupBy(F.col("product_id").alias("kind"))
+        .agg((F.max("reach") - 1 + or_zero(F.sum("elsewhere"))).alias("neighbours"))
+    )
+
+    # Two products that meet in a small basket are counted already if their kinds are equal or share a big one.
+    small = _meetings(members.where(~is_big), members.limit(0)).distinct().toDF("product", "partner")
+    for side in ("product", "partner"):
+        small = skew_join(small, kinds.toDF(side, f"{side}_id"), side, "left")
+    unlike = outside_skipped(small.where(F.coalesce(F.col("product_id") != F.col("partner_id"), F.lit(True))))
+    only_small = skew_join(unlike, met, ["product_id", "partner_id"], "anti")
     shares = [
-        only_elsewhere.select("product_id", F.lit(1).alias("neighbours")),
-        skipped.select("product_id", (F.col("basket_size") - 1).alias("neighbours")),
+        skew_join(kinds, reached, "kind"),
+        only_small.select(F.col("product").alias("product_id"), F.lit(1).alias("neighbours")),
     ]
     return stacked(shares).groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
 
