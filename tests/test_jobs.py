@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import date
+import os
+import re
+from datetime import date, timedelta
 
 import pytest
-
-from tests.support import assert_rows, items_of, orders_of, products_of, stopped_before_commit, write_files
+from pyspark.sql import functions as F
+
+from tests.support import (
+    as_tuples,
+    assert_matches_sql,
+    assert_rows,
+    items_of,
+    orders_of,
+    products_of,
+    query_duckdb,
+    stopped_before_commit,
+    write_files,
+)
+from tillroll.definitions import definition
+from tillroll.plans import loading
 from tillroll.plans.kpi_job import run_kpi_job
+from tillroll.plans.loading import LoadedTables
 from tillroll.plans.merges import current_state_table, merge_items, store_history
-from tillroll.plans.refresh import affected_days, backfill, incremental_refresh, refresh_from_folders
+from tillroll.plans.refresh import (
+    affected_days,
+    backfill,
+    incremental_refresh,
+    publish_loads,
+    refresh_from_folders,
+    rows_of_days,
+)
 from tillroll.plans.workflow import STOPPED, SUCCEEDED, ValidationError, Workflow
-from tillroll.schemas import ORDER_ITEMS, Shop
+from tillroll.schemas import EXPORTS, ORDER_ITEMS, Shop
+from tillroll.sinks import commits
 from tillroll.sinks.key_value import FolderStore
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sinks.records import ORDER_RECORDS
 from tillroll.sources.landing import LandingArea
+from tillroll.sources.pieces import file_digests
 from tillroll.sources.tables import read_shop
 
 WITHOUT_STATUS = {"order_items/bad.csv": "id,order_id,product_id,created_at,sale_price\n2,1,1,2025-01-01T12:00:00,5\n"}
@@ -118,6 +143,79 @@ def test_a_refresh_follows_overwritten_and_withdrawn_files(shop):
     assert shop.commit_markers() == written
 
 
+def test_a_refresh_notices_an_overwrite_that_keeps_size_and_time(shop, monkeypatch):
+    refresh_from_folders(shop.area, shop.tables, shop.store)
+    uploaded = (shop.base / "order_items/first.csv").stat()
+    shop.land_item("first", 1, order_id=1, product_id=1, day=1, price=99)
+    os.utime(shop.base / "order_items/first.csv", ns=(uploaded.st_atime_ns, uploaded.st_mtime_ns))
+    monkeypatch.setattr(loading, "SETTLING_NS", 0)
+    refresh_from_folders(shop.area, shop.tables, shop.store)
+    shop.assert_revenue({("Toys", 1): 99}, {1: 99})
+
+    def digests_of_nothing(area: LandingArea, listing):
+        assert listing.isEmpty(), "settled files are not read again"
+        return file_digests(area, listing)
+
+    monkeypatch.setattr(loading, "file_digests", digests_of_nothing)
+    shop.tables.mirror(shop.area)
+
+
+def test_a_refresh_of_messy_files_ends_as_a_full_run_does(spark, messy_dir, tmp_path):
+    final = dict(as_tuples(query_duckdb(messy_dir, "SELECT object_key, content FROM landing_files")))
+    unfinished = {key: "\n".join(text.split("\n")[:6]) for key, text in final.items() if key.endswith(("1.csv", "3.csv"))}
+    withdrawn = {f"Data/{export.name}/withdrawn.csv": final[f"Data/{export.name}/again.csv"] for export in EXPORTS}
+    area = LandingArea.at(spark, f"{write_files(tmp_path, final | unfinished | withdrawn)}/Data")
+    tables, store = LoadedTables(spark, str(tmp_path / "loaded")), KpiStore.under(spark, str(tmp_path))
+    refresh_from_folders(area, tables, store)
+
+    write_files(tmp_path, {key: final[key] for key in unfinished})
+    for key in withdrawn:
+        (tmp_path / key).unlink()
+    refresh_from_folders(area, tables, store)
+    assert_matches_sql(store.read(), messy_dir, definition("plans/kpi_job"))
+
+
+def test_compactions_change_no_row_and_hide_no_withdrawal(shop, monkeypatch):
+    monkeypatch.setattr(commits, "FOLD_AFTER", 2)
+    shop.land_order("gone", 9, day=9)
+    refresh_from_folders(shop.area, shop.tables, shop.store)
+    for order in (2, 3):
+        shop.land_order(f"order-{order}", order, day=order)
+        shop.tables.load_new(shop.area)
+    with stopped_before_commit(lambda path: True):
+        shop.tables.compact()
+    shop.tables.compact()
+
+    (shop.base / "orders/gone.csv").unlink()
+    shop.tables.mirror(shop.area)
+    for order in (5, 6):
+        shop.land_order(f"order-{order}", order, day=order)
+        shop.tables.load_new(shop.area)
+    assert [load.number for load in shop.tables.loads()] == [3, 5, 6]
+    assert_rows(shop.tables.rows().orders.select("order_id", "load_no"), [(n, n) for n in (1, 2, 3, 5, 6)])
+    publish_loads(shop.tables, shop.store)
+    shop.assert_revenue({("Toys", 1): 10}, {1: 10, 2: 0, 3: 0, 5: 0, 6: 0})
+
+
+def test_a_refresh_bounds_the_scan_by_the_time_of_creation(spark, messy_dir, capsys):
+    items = read_shop(spark, messy_dir).items
+    rows_of_days(items, {date(2024, 3, 1), date(2024, 3, 2), date(2024, 5, 9)}).explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert re.findall(r"created_at,2024-(\d\d-\d\d)", pushed) == ["03-01", "03-03", "05-09", "05-10"]
+
+    scattered = {None, date.max, *(date(2024, 1, 1) + timedelta(3 * step) for step in range(100))}
+    expected = [row for row in as_tuples(items.toArrow()) if (row[5] and row[5].date()) in scattered]
+    assert_rows(rows_of_days(items, scattered).drop("created_date"), expected)
+
+
+def test_a_changed_product_finds_its_days_without_reading_items(shop):
+    shop.tables.load_new(shop.area)
+    rows = shop.tables.rows()
+    unreadable = rows._replace(items=rows.items.where("assert_true(id < 0) IS NULL"))
+    changed = rows.where(F.lit(False))._replace(products=rows.products)
+    assert affected_days(changed, unreadable, shop.tables.product_days()) == ({date(2025, 1, 1)}, set())
+
+
 def test_a_refresh_corrects_a_key_value_store_by_puts_alone(spark, shop):
     key_values = FolderStore.at(spark, str(shop.folder / "store"))
     store = KpiStore.in_key_value_store(spark, key_values, "by_category", "by_day", str(shop.folder / "rejects"))

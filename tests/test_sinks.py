@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from dataclasses import dataclass
 from decimal import Decimal
@@ -10,8 +11,9 @@ from unittest import mock
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import assert_rows, frame, stopped_before_commit
+from tests.support import assert_rows, frame, stopped_before_commit, write_files
 from tillroll.schemas import MONEY, TEXT, WHOLE, schema_of
+from tillroll.sinks import commits
 from tillroll.sinks.commits import CommitFolder, ConcurrentWriteError
 from tillroll.sinks.key_value import DynamoDbStore, FolderStore, KeyValueTable
 from tillroll.sinks.keyed_table import KeyedTable
@@ -64,6 +66,44 @@ def test_an_interrupted_upsert_shows_nothing_and_can_be_repeated(table, rows):
     assert_rows(table.read(), [("a", 1), ("b", 3)])
 
 
+def test_thousands_of_commits_leave_few_markers_and_folders_to_read(spark, tmp_path, monkeypatch):
+    # Local stand-ins for the three Hadoop calls make this quick, and count what is looked at.
+    looked_at = []
+
+    def exists(_, path: str) -> bool:
+        looked_at.append(path)
+        return os.path.exists(path)
+
+    def names_in(_, path: str) -> list[str]:
+        looked_at.extend(names := os.listdir(path) if os.path.exists(path) else [])
+        return names
+
+    monkeypatch.setattr(commits, "exists", exists)
+    monkeypatch.setattr(commits, "names_in", names_in)
+    monkeypatch.setattr(commits, "create_marker", lambda _, path: write_files(tmp_path, {path: ""}))
+    folder, holds, rewritten = CommitFolder(spark, str(tmp_path)), {}, 0
+    for _ in range(3000):
+        if due := folder.due_for_folding():
+            with folder.fold(due, "fold") as fold:
+                holds[fold] = [number for commit in due for number in holds[commit]]
+                rewritten += len(holds[fold])
+        with folder.commit("batch") as commit:
+            holds[commit] = [commit.number]
+
+    looked_at.clear()
+    current = folder.commits()
+    assert [number for commit in current for number in holds[commit]] == list(range(1, 3001))
+    assert len(current) <= 24 and len(looked_at) <= 40 and rewritten <= 8 * 3000
+
+
+def test_a_fold_that_stopped_before_its_marker_changes_nothing(table, rows, tmp_path):
+    table.upsert(rows(("a", 1)))
+    (tmp_path / "_folds/1/_commits").mkdir(parents=True)
+    table.upsert(rows(("b", 2)))
+    table.compact()
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     folder = CommitFolder(spark, str(tmp_path))
     with pytest.raises(ConcurrentWriteError), folder.commit("slow"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, frame, stopped_before_commit
 from tillroll.definitions import definition
 from tillroll.schemas import ORDER_ITEMS
-from tillroll.sources.records import scan
+from tillroll.sinks import commits
 from tillroll.sources.tables import NOTICE_SCHEMA, read_items, read_shop
 from tillroll.streaming import items, orders, queries
 from tillroll.streaming.arrivals import start_refresh_on_arrival
@@ -28,7 +28,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_rows_in_any_order_and_a_replayed_batch_give_the_batch_result(spark, messy_dir, tmp_path, name):
+def test_rows_in_any_order_and_a_replayed_batch_give_the_batch_result(spark, messy_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(commits, "FOLD_AFTER", 2)
     start_job, inputs, result_table = JOBS[name]
     shop, output, checkpoint = read_shop(spark, messy_dir), str(tmp_path / "result"), str(tmp_path / "checkpoint")
     feeds = {"orders": shop.orders, "items": shop.items}

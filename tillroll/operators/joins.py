@@ -35,15 +35,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: Column,
     return salted.join(copies, [on, "_salt"]).drop("_salt")
 
 
-def having_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `history` whose whole-number `key` occurs in `batch`.
+def having_keys(history: DataFrame, batch: DataFrame, key: str, kind: str | None = None) -> DataFrame:
+    """The rows of `history` whose `key` occurs in `batch`.
 
-    The batch's key range goes to the Parquet scan, which skips older row groups where ids rise over time.
-    The keys are counted, and broadcast if they are few, so that the history is not shuffled.
+    The batch's key range goes to the Parquet scan, which skips older row groups where keys rise over time. If a
+    column with few values tells each key's `kind`, it must match too, and each kind has a range of its own.
+    The keys are measured, and broadcast if they are few, so that the history is not shuffled.
     """
-    keys = batch.select(key).dropna()
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = history.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if count <= MAX_BROADCAST_KEYS:
-        return in_range.join(F.broadcast(keys), key, "semi")
-    return skew_join(in_range, keys.distinct(), key, "semi")
+    kinds = [kind] if kind else []
+    keys = batch.select(*kinds, key).dropna()
+    words = F.ceil(F.octet_length(key) / 8) if dict(keys.dtypes)[key] == "string" else F.lit(1)
+    ranges = keys.groupBy(*kinds).agg(F.sum(words).alias("words"), F.min(key).alias("low"), F.max(key).alias("high"))
+    in_range, size = F.lit(False), 0
+    for row in ranges.dropna().collect():
+        of_kind = F.col(kind) == row[kind] if kind else F.lit(True)
+        in_range, size = in_range | of_kind & F.col(key).between(row.low, row.high), size + row.words
+    if size <= MAX_BROADCAST_KEYS:
+        return history.where(in_range).join(F.broadcast(keys), keys.columns, "semi")
+    return skew_join(history.where(in_range), keys.distinct(), keys.columns, "semi")

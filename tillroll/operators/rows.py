@@ -44,6 +44,11 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in key order over few partitions, so that Parquet can skip by key. A hot key is split by a hash."""
+    return rows.repartitionByRange(*keys, F.hash(*rows.columns)).sortWithinPartitions(*keys)
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows in key order, nulls first, numbered from 1 in `row_no`."""
     return rows.orderBy(*keys).limit(count).select(F.row_number().over(Window.orderBy(*keys)).alias("row_no"), "*")

@@ -1,11 +1,13 @@
 """Loads CSV files into three typed tables, each file exactly once, and keeps a ledger of the loads.
 
-A load's rows and its ledger entries are one commit, so a load that stops half-way has loaded nothing.
+A load's rows and its ledger entries are one commit, so a load that stops half-way has loaded nothing. The same
+holds for a compaction, which rewrites many small loads as few sorted files.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import day_of
-from tillroll.operators.joins import skew_join
-from tillroll.operators.rows import stacked
-from tillroll.schemas import EXPORTS, TEXT, WHOLE, Export, Shop, schema_of
+from tillroll.operators.joins import having_keys, skew_join
+from tillroll.operators.rows import clustered, stacked
+from tillroll.schemas import EXPORTS, ORDER_ITEMS, TEXT, WHOLE, Export, Shop, schema_of
+from tillroll.session import side_by_side
 from tillroll.sinks.commits import Commit, CommitFolder
 from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
-from tillroll.sources.pieces import for_each_export
+from tillroll.sources.pieces import file_digests, for_each_export
 from tillroll.sources.records import scan
 from tillroll.storage import short_lived_folder, written
 
@@ -28,8 +31,13 @@ log = logging.getLogger(__name__)
 
 # A file version is a file as one load took it. A revision is a load that also retires earlier versions.
 _VERSION = schema_of(object_key=TEXT, load_no=T.IntegerType())
-_LEDGER = T.StructType([*LISTING_SCHEMA, *schema_of(load_no=T.IntegerType(), rows_loaded=WHOLE, keyless_rows=WHOLE)])
-_ADDITION, _REVISION = "addition", "revision"
+_ENTRY = schema_of(load_no=T.IntegerType(), rows_loaded=WHOLE, keyless_rows=WHOLE, digest=WHOLE)
+_LEDGER = T.StructType([*LISTING_SCHEMA, *_ENTRY])
+_PRODUCT_DAYS = schema_of(product_id=WHOLE, created_date=T.DateType())
+_ADDITION, _REVISION, _COMPACTED = "addition", "revision", "compacted-"
+
+# Until a file is this old, an overwrite might leave its time as it is, given coarse times and unequal clocks.
+SETTLING_NS = 15 * 60 * 10**9
 
 
 def _stored_schema(export: Export) -> T.StructType:
@@ -43,7 +51,10 @@ def _write_rows(commit: Commit, area: LandingArea, files: DataFrame, export: Exp
     if "created_at" in export.columns:
         # In date order, Parquet's statistics let a refresh skip the days that it does not need.
         rows = rows.withColumn("created_date", day_of("created_at")).sortWithinPartitions("created_date")
-    return commit.write(export.name, rows).select("object_key", F.col(export.key).isNull().alias("is_keyless"))
+    stored = commit.write(export.name, rows)
+    if export is ORDER_ITEMS:
+        commit.write("product_days", stored.select(_PRODUCT_DAYS.names).distinct())
+    return stored.select("object_key", F.col(export.key).isNull().alias("is_keyless"))
 
 
 def _ledger_entries(commit: Commit, files: DataFrame, stored_rows: list[DataFrame]) -> DataFrame:
@@ -51,7 +62,7 @@ def _ledger_entries(commit: Commit, files: DataFrame, stored_rows: list[DataFram
         stacked([files, *stored_rows])
         .groupBy("object_key")
         .agg(
-            *(F.max(name).alias(name) for name in ("size", "modified_ns")),
+            *(F.max(name).alias(name) for name in ("size", "modified_ns", "digest")),
             F.count("is_keyless").alias("rows_loaded"),
             F.count_if("is_keyless").alias("keyless_rows"),
         )
@@ -61,7 +72,11 @@ def _ledger_entries(commit: Commit, files: DataFrame, stored_rows: list[DataFram
 
 def revisions_among(loads: Sequence[Commit]) -> list[Commit]:
     """The loads that took rows away."""
-    return [load for load in loads if load.tag == _REVISION]
+    return [load for load in loads if load.tag.endswith(_REVISION)]
+
+
+def is_compaction(load: Commit) -> bool:
+    return load.tag.startswith(_COMPACTED)
 
 
 @dataclass(frozen=True)
@@ -76,8 +91,12 @@ class LoadedTables:
         if offered is None:
             area.require_folders()
             offered = area.listing()
+        self._compact(self._folder.due_for_folding())
         with short_lived_folder(self.spark) as folder:
-            new = written(offered.join(self.ledger(), "object_key", "anti"), f"{folder}/new")
+            new = written(offered.withColumn("digest", F.lit(None).cast(WHOLE)), f"{folder}/offered")
+            if self.loads():
+                known = having_keys(self.ledger(), new, "object_key", "table_name")
+                new = written(new.join(known, "object_key", "anti"), f"{folder}/new")
             if not new.isEmpty():
                 self._load(area, new)
 
@@ -86,19 +105,41 @@ class LoadedTables:
 
         A file whose size or modification time changed is loaded again in place of its old rows, and the rows
         of a file that is gone stop counting. An absent folder is an error, not the withdrawal of all its files.
+        A file that was loaded while it was fresh is also compared by content, until one run has seen it settled.
         """
         area.require_folders()
-        compared = area.listing().withColumn("is_there", F.lit(True)).join(self.ledger(), LISTING_SCHEMA.names, "full")
-        is_new, is_outdated = F.col("load_no").isNull(), F.col("is_there").isNull()
+        self._compact(self._folder.due_for_folding())
+        checks, fresh_since = CommitFolder(self.spark, f"{self.path}/_settled"), time.time_ns() - SETTLING_NS
+        unsettled_since = max((int(mark.tag) for mark in checks.commits()), default=0)
+        is_new, is_gone, modified = F.col("load_no").isNull(), F.col("is_there").isNull(), F.col("modified_ns")
+        in_doubt = ~is_gone & F.col("loaded_digest").isNotNull() & (modified >= unsettled_since)
+        is_overwritten = F.col("digest") != F.col("loaded_digest")
+
+        ledger = self.ledger().withColumnRenamed("digest", "loaded_digest")
+        compared = area.listing().withColumn("is_there", F.lit(True)).join(ledger, LISTING_SCHEMA.names, "full")
         with short_lived_folder(self.spark) as folder:
-            changes = written(compared.where(is_new | is_outdated), f"{folder}/changes")
-            new, outdated = changes.where(is_new).select(LISTING_SCHEMA.names), changes.where(is_outdated)
+            suspects = written(compared.where(is_new | is_gone | in_doubt), f"{folder}/suspects")
+            digests = file_digests(area, suspects.where(in_doubt | is_new & (modified >= fresh_since)))
+            changes = written(suspects.join(digests, "object_key", "left"), f"{folder}/changes")
+            new = changes.where(is_new | is_overwritten).select(*LISTING_SCHEMA.names, "digest")
+            outdated = changes.where(is_gone | is_overwritten).select(_VERSION.names)
             if not outdated.isEmpty():
-                self._load(area, new, outdated.select(_VERSION.names))
+                self._load(area, new, outdated)
             elif not new.isEmpty():
                 self._load(area, new)
+            if not changes.where(in_doubt & (modified < fresh_since)).isEmpty():
+                checks.mark(str(fresh_since))
+                checks.keep_last_mark()
+
+    def compact(self) -> None:
+        """Rewrites all loads as few files, orders and items by date, without reading any CSV file.
+
+        No row changes, and no file is loaded again. Loads do this on their own for the latest loads.
+        """
+        self._compact(self.loads())
 
     def loads(self) -> list[Commit]:
+        """The loads, oldest first. A compaction stands in for those that it rewrote, under the last one's number."""
         return self._folder.commits()
 
     def ledger(self) -> DataFrame:
@@ -111,6 +152,10 @@ class LoadedTables:
         loads = self.loads()
         return Shop(*(self._current(self._read(export, loads), loads) for export in EXPORTS))
 
+    def product_days(self) -> DataFrame:
+        """Each `product_id` with the dates on which it was sold, withdrawn sales included."""
+        return self._folder.read("product_days", _PRODUCT_DAYS)
+
     def changed_by(self, loads: Sequence[Commit]) -> Shop:
         """The rows that these loads added or took away."""
         added = Shop(*(self._read(export, loads) for export in EXPORTS))
@@ -143,3 +188,20 @@ class LoadedTables:
             if retired is not None:
                 commit.write("retired", retired)
         log.info("finished load %d into %s", commit.number, self.path)
+
+    def _compact(self, latest: Sequence[Commit]) -> None:
+        if not latest:
+            return
+        parts = {
+            "ledger": (self._current(self._folder.read("ledger", _LEDGER, latest), latest), ["object_key"]),
+            "product_days": (self._folder.read("product_days", _PRODUCT_DAYS, latest).distinct(), ["product_id"]),
+        }
+        for export in EXPORTS:
+            by_date = ["created_date"] if "created_at" in export.columns else []
+            parts[export.name] = self._current(self._read(export, latest), latest), [*by_date, export.key]
+        # Rows that these loads took away from earlier ones are still in the earlier files.
+        if revisions_among(latest) and latest[0] != self.loads()[0]:
+            parts["retired"] = self._retired(latest), ["object_key"]
+        with self._folder.fold(latest, _COMPACTED + (_REVISION if "retired" in parts else _ADDITION)) as fold:
+            side_by_side(self.spark, lambda name: fold.write(name, clustered(*parts[name])), parts)
+        log.info("compacted %s through load %d", self.path, fold.number)

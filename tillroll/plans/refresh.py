@@ -7,19 +7,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Set
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_of
+from tillroll.functions.dates import before, day_of
 from tillroll.operators.joins import having_keys
 from tillroll.operators.rows import stacked
 from tillroll.plans.kpi_job import store_kpis
-from tillroll.plans.loading import LoadedTables, revisions_among
+from tillroll.plans.loading import LoadedTables, is_compaction, revisions_among
 from tillroll.reports.category import category_kpis
 from tillroll.reports.orders import order_kpis
-from tillroll.schemas import Shop
+from tillroll.schemas import TIME, Shop
 from tillroll.sinks.commits import CommitFolder
 from tillroll.sinks.kpi_store import KpiStore, KpiTable
 from tillroll.sinks.records import as_one_table, with_double_measures
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 Days = Set[date | None]
 
+_MOST_RANGES = 32
+
 
 def _dated(rows: DataFrame) -> DataFrame:
     """Loaded tables store `created_date`, so filters on it reach the scan; other rows derive it."""
@@ -41,22 +44,39 @@ def _is_one_of(column: str, days: Days) -> Column:
     return is_listed | F.col(column).isNull() if None in days else is_listed
 
 
-def _kpis_of_days(shop: Shop, category_days: Column, order_days: Column) -> tuple[DataFrame, DataFrame]:
-    """Both KPI results for conditions on `created_date`. An order counts all its items, of any date."""
-    orders = _dated(shop.orders).where(order_days)
-    return (
-        category_kpis(_dated(shop.items).where(category_days), shop.products),
-        order_kpis(orders, having_keys(shop.items, orders, "order_id")),
-    )
+def _ranges(days: list[date]) -> list[tuple[date, date]]:
+    """The first and last date of each run of sorted days. Beyond `_MOST_RANGES`, the shortest gaps are bridged."""
+    gaps = sorted(((later - earlier, earlier, later) for earlier, later in pairwise(days)), reverse=True)
+    breaks = sorted((earlier, later) for width, earlier, later in gaps[: _MOST_RANGES - 1] if width.days > 1)
+    ends = [*days[:1], *(day for gap in breaks for day in gap), *days[-1:]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def rows_of_days(rows: DataFrame, days: Days) -> DataFrame:
+    """The rows created on some days. Where the date is derived, ranges of `created_at` reach the scan instead."""
+    if "created_date" not in rows.columns and rows.schema["created_at"].dataType == TIME:
+        in_ranges = F.col("created_at").isNull() if None in days else F.lit(False)
+        for first, last in _ranges(sorted(days - {None})):
+            until = before("created_at", last + timedelta(1)) if last < date.max else F.lit(True)
+            in_ranges |= ~before("created_at", first) & until
+        rows = rows.where(in_ranges)
+    return _dated(rows).where(_is_one_of("created_date", days))
+
+
+def _kpis_of(shop: Shop, items: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The category KPIs of some items, and the order KPIs of some orders with all their items, of any date."""
+    return category_kpis(items, shop.products), order_kpis(orders, having_keys(shop.items, orders, "order_id"))
 
 
-def affected_days(changed: Shop, shop: Shop) -> tuple[Days, Days]:
+def affected_days(changed: Shop, shop: Shop, product_days: DataFrame | None = None) -> tuple[Days, Days]:
     """The dates whose category KPIs, and those whose order KPIs, depend on the `changed` rows.
 
     An item bears on its own date and its order's, an order on its own, and a product on the dates of all
-    its items. Only distinct dates are collected, so the calendar bounds the result.
+    its items. Those are taken from `product_days` if it is given, and else from the items themselves. Only
+    distinct dates are collected, so the calendar bounds the result.
     """
-    sold_products = having_keys(shop.items, changed.products.withColumnRenamed("id", "product_id"), "product_id")
+    sales = shop.items if product_days is None else product_days
+    sold_products = having_keys(sales, changed.products.withColumnRenamed("id", "product_id"), "product_id")
     their_orders = having_keys(shop.orders, changed.items, "order_id")
     sources = {"category": (changed.items, sold_products), "order": (changed.orders, their_orders)}
     tagged = stacked(
@@ -66,23 +86,22 @@ def affected_days(changed: Shop, shop: Shop) -> tuple[Days, Days]:
     return {day for table, day in found if table == "category"}, {day for table, day in found if table == "order"}
 
 
-def refresh_affected_days(shop: Shop, changed: Shop, store: KpiStore, rows_removed: bool = False) -> None:
-    """Recomputes, from all of `shop`, the days that the `changed` rows bear on, and upserts them.
+def refresh_days(shop: Shop, days: tuple[Days, Days], store: KpiStore, rows_removed: bool = False) -> None:
+    """Recomputes some days of the category KPIs and of the order KPIs from all of `shop`, and upserts them.
 
     With `rows_removed`, records of those days that no row supports any more are removed too.
     """
-    days = affected_days(changed, shop)
-    kpis = _kpis_of_days(shop, *(_is_one_of("created_date", table_days) for table_days in days))
+    kpis = _kpis_of(shop, *map(rows_of_days, (shop.items, shop.orders), days))
     store.put(*kpis, [_is_one_of("order_date", table_days) if rows_removed else None for table_days in days])
     log.info("refreshed %d category days and %d order days", *map(len, days))
 
 
-def _changes(table: KpiTable, before: DataFrame) -> DataFrame:
+def _changes(table: KpiTable, earlier: DataFrame) -> DataFrame:
     keys = list(table.layout.keys)
     measures = F.struct(*table.layout.measures)
     return with_double_measures(
         table.records.read()
-        .join(before.select(*keys, measures.alias("before")), keys, "left")
+        .join(earlier.select(*keys, measures.alias("before")), keys, "left")
         .where(~measures.eqNullSafe(F.col("before")))
         .withColumn("is_new", F.col("before").isNull())
         .drop("before")
@@ -91,9 +110,9 @@ def _changes(table: KpiTable, before: DataFrame) -> DataFrame:
 
 def incremental_refresh(shop: Shop, new_rows: Shop, store: KpiStore) -> DataFrame:
     """Refreshes Parquet KPI tables for `new_rows`, which `shop` includes, and lists the records that changed."""
-    before = [table.records.read() for table in store]
-    refresh_affected_days(shop, new_rows, store)
-    changes = as_one_table(*map(_changes, store, before))
+    earlier = [table.records.read() for table in store]
+    refresh_days(shop, affected_days(new_rows, shop), store)
+    changes = as_one_table(*map(_changes, store, earlier))
     return changes.withColumn("change_type", F.when(F.col("is_new"), "inserted").otherwise("updated")).drop("is_new")
 
 
@@ -102,7 +121,7 @@ def backfill(shop: Shop, store: KpiStore, first: date, last: date) -> None:
     if last < first:
         raise ValueError(f"the range ends ({last}) before it starts ({first})")
     in_range = F.col("created_date").between(first, last)
-    store.put(*_kpis_of_days(shop, in_range, in_range))
+    store.put(*_kpis_of(shop, _dated(shop.items).where(in_range), _dated(shop.orders).where(in_range)))
 
 
 def publish_loads(tables: LoadedTables, store: KpiStore) -> None:
@@ -115,11 +134,17 @@ def publish_loads(tables: LoadedTables, store: KpiStore) -> None:
     pending = [load for load in tables.loads() if load.number > seen]
     if not pending:
         return
-    if len(pending) == 1 and not seen:
-        store_kpis(tables.rows(), store)
+    shop = tables.rows()
+    if is_compaction(pending[0]):
+        # A compaction no longer tells which rows its loads took away, so every stored record is in doubt.
+        store.put(category_kpis(shop.items, shop.products), order_kpis(shop.orders, shop.items), [F.lit(True)] * 2)
+    elif len(pending) == 1 and not seen:
+        store_kpis(shop, store)
     else:
-        refresh_affected_days(tables.rows(), tables.changed_by(pending), store, bool(revisions_among(pending)))
+        days = affected_days(tables.changed_by(pending), shop, tables.product_days())
+        refresh_days(shop, days, store, bool(revisions_among(pending)))
     published.mark(str(pending[-1].number))
+    published.keep_last_mark()
 
 
 def refresh_from_folders(area: LandingArea, tables: LoadedTables, store: KpiStore) -> None:

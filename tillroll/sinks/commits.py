@@ -5,6 +5,9 @@
 
 Readers follow the markers. A write that stopped half-way has none, so it is invisible and can simply be
 repeated. Nothing is ever overwritten or removed. A folder takes one writer at a time.
+
+A *fold* is a commit that stands in for the latest ones. Its marker opens `<path>/_folds/<n>/_commits` for the
+next n, and readers list only the newest such folder, so their work does not grow with the number of past writes.
 """
 
 from __future__ import annotations
@@ -13,12 +16,16 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.storage import create_marker, names_in, written
+from tillroll.storage import create_marker, exists, names_in, written
+
+# After this many commits, a fold is due.
+FOLD_AFTER = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -31,6 +38,10 @@ class Commit:
     tag: str
     folder: str
 
+    @property
+    def marker(self) -> str:
+        return f"{self.folder.rpartition('/')[2]}.{self.tag}"
+
     def path(self, part: str) -> str:
         return f"{self.folder}/{part}"
 
@@ -45,29 +56,88 @@ class CommitFolder:
     path: str
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first. They are numbered from 1."""
-        markers = (name.partition(".") for name in sorted(names_in(self.spark, f"{self.path}/_commits")))
-        return [Commit(int(name.split("-")[0]), tag, f"{self.path}/{name}") for name, _, tag in markers if name]
+        """The finished commits that no fold stands in for, oldest first. They are numbered from 1."""
+        return self._newest_generation()[1]
+
+    def superseded(self) -> list[Commit]:
+        """The commits that folds stand in for. Unlike all else here, this reads every marker."""
+        generation, current = self._newest_generation()
+        earlier = (commit for number in range(generation) for commit in self._marked_in(self._markers(number)))
+        return [commit for commit in earlier if commit not in current]
 
     @contextmanager
     def commit(self, tag: str) -> Iterator[Commit]:
         """Opens the next commit. What the block writes to it appears at once, if the block succeeds."""
-        earlier = self.commits()
-        number = earlier[-1].number + 1 if earlier else 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        yield Commit(number, tag, f"{self.path}/{name}")
-        if self.commits() != earlier:
-            raise ConcurrentWriteError(f"{self.path} was changed by another writer")
-        create_marker(self.spark, f"{self.path}/_commits/{name}.{tag}")
+        generation, earlier = self._newest_generation()
+        commit = self._attempt(earlier[-1].number + 1 if earlier else 1, tag)
+        yield commit
+        self._finish(commit, earlier, generation)
+
+    @contextmanager
+    def fold(self, latest: Sequence[Commit], tag: str) -> Iterator[Commit]:
+        """Opens a commit that takes the place of the `latest` ones, and the number of the last."""
+        generation, earlier = self._newest_generation()
+        kept, commit = earlier[: -len(latest)], self._attempt(latest[-1].number, tag)
+        yield commit
+        for older in kept:
+            create_marker(self.spark, commit.path(f"_kept/{older.marker}"))
+        self._finish(commit, [*kept, *latest], generation + 1)
+
+    def due_for_folding(self) -> list[Commit]:
+        """The latest commits once enough have gathered, and each fold before them that covers no more than they do.
+
+        Folds thus double in size. Of n commits, about log2(n) folds remain, and a row is rewritten as often.
+        """
+        commits = self.commits()
+        covered = [later - earlier for earlier, later in pairwise([0, *(commit.number for commit in commits)])]
+        if covered[-FOLD_AFTER:] != [1] * FOLD_AFTER:
+            return []
+        first = len(commits) - FOLD_AFTER
+        while first and covered[first - 1] <= sum(covered[first:]):
+            first -= 1
+        return commits[first:]
 
     def mark(self, tag: str) -> None:
         """Records that something happened, as a commit without tables."""
         with self.commit(tag):
             pass
 
+    def keep_last_mark(self) -> None:
+        """Folds marks of which only the latest matters, once enough have gathered."""
+        if len(marks := self.commits()) >= FOLD_AFTER:
+            with self.fold(marks, marks[-1].tag):
+                pass
+
     def read(self, part: str, schema: StructType, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of one named table, from all commits or the given ones."""
         commits = self.commits() if commits is None else commits
         if not commits:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(*(commit.path(part) for commit in commits))
+
+    def _markers(self, generation: int) -> str:
+        return f"{self.path}/_folds/{generation}/_commits" if generation else f"{self.path}/_commits"
+
+    def _marked_in(self, folder: str) -> list[Commit]:
+        markers = (name.partition(".") for name in sorted(names_in(self.spark, folder)))
+        return [Commit(int(name.split("-")[0]), tag, f"{self.path}/{name}") for name, _, tag in markers if name]
+
+    def _newest_generation(self) -> tuple[int, list[Commit]]:
+        """Finds the last folder of markers by doubling and halving. A fold that stopped may have left it empty."""
+        present, absent = 0, 1
+        while exists(self.spark, self._markers(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if exists(self.spark, self._markers(middle)) else (present, middle)
+        while not (commits := self._marked_in(self._markers(present))) and present:
+            present -= 1
+        return present, (self._marked_in(commits[0].path("_kept")) if present else []) + commits
+
+    def _attempt(self, number: int, tag: str) -> Commit:
+        return Commit(number, tag, f"{self.path}/{number:08d}-{uuid.uuid4().hex[:12]}")
+
+    def _finish(self, commit: Commit, earlier: list[Commit], generation: int) -> None:
+        if self.commits() != earlier:
+            raise ConcurrentWriteError(f"{self.path} was changed by another writer")
+        create_marker(self.spark, f"{self._markers(generation)}/{commit.marker}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not show in the returned rows."""
-        live = self._live_commits()
+        live = self._folder.commits()
         snapshot = self._folder.read("rows", self.schema, live[:1])
         if len(live) <= 1:
             return snapshot
@@ -46,39 +47,34 @@ class KeyedTable:
 
         Other stored rows stay, unless `remove` lists their key.
         """
-        live = self._live_commits()
+        live = self._folder.commits()
         if not live:
-            self._write(_SNAPSHOT, rows)
+            self._write(self._folder.commit(_SNAPSHOT), rows)
             return
-        self._write(_CHANGES, rows, remove)
+        self._write(self._folder.commit(_CHANGES), rows, remove)
         if len(live) >= self.max_changes:
             self.compact()
 
     def compact(self) -> None:
         """Folds all changes into a new snapshot."""
-        self._write(_SNAPSHOT, self.read())
+        if live := self._folder.commits():
+            self._write(self._folder.fold(live, _SNAPSHOT), self.read())
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for whoever expires old data."""
-        live = self._live_commits()
-        return [commit.folder for commit in self._folder.commits() if commit.number < live[0].number]
+        return [commit.folder for commit in self._folder.superseded()]
 
     @property
     def _folder(self) -> CommitFolder:
         return CommitFolder(self.spark, self.path)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._folder.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.tag == _SNAPSHOT), default=0)
-        return commits[start:]
-
-    def _write(self, tag: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
+    def _write(self, opening: AbstractContextManager[Commit], rows: DataFrame, remove: DataFrame | None = None) -> None:
         entries = rows.select(*self.schema.names).withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys).withColumn("_removed", F.lit(True))
             entries = entries.unionByName(removals, allowMissingColumns=True)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        with self._folder.commit(tag) as commit:
+        with opening as commit:
             commit.write("rows", entries.select(*typed, "_removed", F.lit(commit.number).alias("_commit")))
 
     def _latest_changes(self, commits: list[Commit]) -> DataFrame:

@@ -3,7 +3,7 @@
 A stream-stream join would keep every row of one order in a single state partition, could not be split for
 a hot order, and would form all pairs of repeated rows. These jobs keep their state in tables instead. Each
 batch is reduced first, is committed under its batch id, so that a replay adds nothing, and looks up the
-earlier rows of its own orders only.
+earlier rows of its own orders only. Old batches are folded into few tables that are sorted for those lookups.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.id_sets import without, word_totals
 from tillroll.functions.measures import or_zero
 from tillroll.operators.joins import having_keys
-from tillroll.operators.rows import stacked
+from tillroll.operators.rows import clustered, stacked
 from tillroll.reports.orders import (
     item_entries,
     item_words,
@@ -31,9 +31,22 @@ from tillroll.reports.orders import (
 from tillroll.schemas import TIME, WHOLE, schema_of
 from tillroll.sinks.commits import Commit, CommitFolder
 from tillroll.sinks.keyed_table import KeyedTable
+from tillroll.storage import names_in
 from tillroll.streaming.runner import start
 
 _DAY = ["order_date"]
+# The state tables that gather rows from batch to batch, with the columns by which each is looked up.
+_LOOKUP_KEYS = {"rows": ["order_id"], "words": ["kind", "word"], "arrivals": ["order_id"]}
+
+
+def _fold_old_batches(state: CommitFolder) -> None:
+    """Of a table that gathers no rows, the last batch holds all that counts."""
+    if batches := state.due_for_folding():
+        with state.fold(batches, batches[-1].tag) as fold:
+            for part in names_in(state.spark, batches[-1].folder):
+                sources = batches if part in _LOOKUP_KEYS else batches[-1:]
+                rows = state.spark.read.parquet(*(batch.path(part) for batch in sources))
+                fold.write(part, clustered(rows, _LOOKUP_KEYS.get(part, _DAY)))
 
 
 def _start_on_both(
@@ -48,8 +61,9 @@ def _start_on_both(
     state = CommitFolder(table.spark, f"{checkpoint}/tables")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in {commit.tag for commit in state.commits()}:
+        if any(int(commit.tag) >= batch_id for commit in state.commits()):
             return
+        _fold_old_batches(state)
         # The state is committed last. A batch that stops before that is computed again, to the same rows.
         with state.commit(str(batch_id)) as commit:
             table.upsert(absorb(batch, state, commit))
@@ -76,7 +90,7 @@ def _add_to_order_kpis(batch: DataFrame, state: CommitFolder, commit: Commit) ->
     words = commit.write("words", merge_words(stacked([order_entries(new_orders, _DAY), *sold]), _DAY))
 
     # An id that its day has counted before brings its amounts, but is not counted again.
-    earlier = having_keys(state.read("words", words.schema), words, "word")
+    earlier = having_keys(state.read("words", words.schema), words, "word", "kind")
     additions = (
         stacked([words, earlier.select(*_DAY, "kind", "word", F.col("bits").alias("counted"))])
         .groupBy(*_DAY, "kind", "word")
