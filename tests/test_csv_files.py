@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import sys
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +23,7 @@ from tillroll.functions.parsing import parse_field, split_fields
 from tillroll.quality.headers import validate_files, validate_tables
 from tillroll.quality.quarantine import quarantine_bad_records
 from tillroll.schemas import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, TIME, WHOLE
+from tillroll.sources import file_tasks
 from tillroll.sources.archive import restore, restored_area
 from tillroll.sources.inference import infer_columns
 from tillroll.sources.landing import LandingArea
@@ -137,6 +142,26 @@ def test_each_file_is_judged_by_its_own_header(area_of):
     )
 
 
+def test_a_large_folder_is_listed_page_by_page_and_judged_whole(area_of):
+    area = area_of({f"orders/{number}.csv": ORDER_HEADER * (number % 5000 == 0) for number in range(25_000)})
+    folders = [pa.record_batch({"object_key": [f"{area.base_name}/orders"]})]
+    assert list(map(len, file_tasks.list_folders(area.root, (), folders))) == [10_000, 10_000, 5000]
+    assert_rows(validate_files(area).groupBy("status").count(), [("ok", 5), ("unreadable", 24_995)])
+    assert_rows(validate_tables(area).where("table_name = 'orders'").select("status", "files"), [("ok", 25_000)])
+
+
+def test_a_bucket_is_asked_for_no_more_pages_than_are_used(monkeypatch):
+    page = {"Contents": [{"Key": "shop/Data/orders/a.csv", "Size": 3, "LastModified": datetime.fromtimestamp(7)}] * 1000}
+    boto3 = mock.MagicMock(__spec__=mock.Mock())
+    paginate = boto3.client().get_paginator().paginate
+    paginate.return_value = itertools.repeat(page)
+    monkeypatch.setitem(sys.modules, "boto3", boto3)
+    monkeypatch.setattr(file_tasks, "arrow_location", lambda root: (mock.Mock(type_name="s3"), "test-bucket/shop"))
+    first = next(file_tasks.list_folders("s3a://test-bucket/shop", (), [pa.record_batch({"object_key": ["Data/orders"]})]))
+    assert first.to_pylist()[0] == {"object_key": "Data/orders/a.csv", "size": 3, "modified_ns": 7 * 10**9}
+    paginate.assert_called_once_with(Bucket="test-bucket", Prefix="shop/Data/orders/", Delimiter="/")
+
+
 def test_a_table_that_cannot_be_listed_does_not_stop_the_others(area_of):
     area = area_of({"orders/a.csv": ORDER_HEADER, "products": "a file where a folder should be"})
     assert_rows(

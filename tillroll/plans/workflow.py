@@ -20,6 +20,7 @@ from tillroll.schemas import EXPORTS, TEXT, WHOLE, schema_of
 from tillroll.sinks.commits import CommitFolder
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
+from tillroll.storage import materialized
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ class Workflow:
                 raise
             self._set_aside(error.report.where(F.col("status") == MISSING))
             log.warning("set %d failing file(s) aside under %s", error.failing_files, self.audit_folder)
-            self._attempt()
+            self._attempt(error.report)
 
     def reports(self) -> DataFrame:
         """The verdict on every file in every attempt."""
@@ -76,18 +77,24 @@ class Workflow:
     def _folder(self, name: str) -> CommitFolder:
         return CommitFolder(self.area.spark, f"{self.audit_folder}/{name}")
 
-    def _attempt(self) -> None:
-        report = self._write_report()
+    def _attempt(self, earlier: DataFrame | None = None) -> None:
+        report = self._write_report(earlier)
         self._stop_on_failures(report)
         # A file that landed after the report was made waits for the next run, which will validate it.
         run_kpi_job(self.area, self.store, only=report.where(F.col("status").isin(*PASSING)))
         self._folder("outcomes").mark(SUCCEEDED)
 
-    def _write_report(self) -> DataFrame:
+    def _write_report(self, earlier: DataFrame | None) -> DataFrame:
+        """Judges the files that are not set aside. Those unchanged since an `earlier` report keep their verdict."""
         files = self.area.listing().join(self.quarantined(), LISTING_SCHEMA.names, "anti")
+        if earlier is None:
+            verdicts = judge_headers(self.area.with_headers(files))
+        else:
+            known = materialized(files.join(earlier.drop("attempt"), LISTING_SCHEMA.names, "left"))
+            unjudged = known.where(F.col("status").isNull()).select(LISTING_SCHEMA.names)
+            verdicts = known.dropna(subset="status").unionByName(judge_headers(self.area.with_headers(unjudged)))
         with self._folder("reports").commit("attempt") as commit:
-            attempt = F.lit(commit.number).cast(WHOLE)
-            return commit.write("files", judge_headers(self.area.with_headers(files)).withColumn("attempt", attempt))
+            return commit.write("files", verdicts.withColumn("attempt", F.lit(commit.number).cast(WHOLE)))
 
     def _stop_on_failures(self, report: DataFrame) -> None:
         per_verdict = report.groupBy("table_name", "status").count().collect()

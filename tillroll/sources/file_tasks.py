@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import codecs
 import io
+import os
 from collections.abc import Iterator
 from contextlib import suppress
+from importlib.util import find_spec
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -18,17 +21,41 @@ from tillroll.storage import arrow_location
 
 Batches = Iterator[pa.RecordBatch]
 Errors = tuple[type[OSError], ...]
+# A file's size and its modification time in nanoseconds.
+Version = tuple[int | None, int | None]
 
 _FILES_PER_BATCH = 10_000
 
 
-def _versions(found: list[arrow_fs.FileInfo]) -> dict[str, pa.Array]:
+def _versions(found: list[Version]) -> dict[str, pa.Array]:
     return {
-        "size": pa.array([info.size if info.is_file else None for info in found], pa.int64()),
-        "modified_ns": pa.array([info.mtime_ns if info.is_file else None for info in found], pa.int64()),
+        "size": pa.array([size for size, _ in found], pa.int64()),
+        "modified_ns": pa.array([modified_ns for _, modified_ns in found], pa.int64()),
     }
 
 
+def _files_in(file_system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, Version]]:
+    """The name and version of each file in a folder; none if it is absent.
+
+    PyArrow can only list a folder whole, so mounted storage, and S3 where boto3 is installed, are paged without it.
+    """
+    if file_system.type_name == "local":
+        for entry in os.scandir(folder) if os.path.exists(folder) else ():
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    yield entry.name, (entry.stat().st_size, entry.stat().st_mtime_ns)
+    elif file_system.type_name == "s3" and find_spec("boto3"):
+        import boto3
+
+        bucket, _, prefix = f"{folder}/".partition("/")
+        for page in boto3.client("s3").get_paginator("list_objects_v2").paginate(Bucket=bucket, Prefix=prefix, Delimiter="/"):
+            for found in page.get("Contents", ()):
+                yield found["Key"].removeprefix(prefix), (found["Size"], int(found["LastModified"].timestamp()) * 10**9)
+    else:
+        children = file_system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+        yield from ((info.base_name, (info.size, info.mtime_ns)) for info in children if info.is_file)
+
+
 def _read_head(stream: io.BufferedReader) -> bytes:
     """Reads a file from its start through its first line that is not blank."""
     lines = []
@@ -48,23 +75,36 @@ def _read_lines(stream: io.BufferedReader, start: int, end: int) -> bytes:
 
 
 def list_folders(root: str, ignored: Errors, folders: Batches) -> Batches:
-    """The direct children of each folder. Those that are files have a `size` and a `modified_ns`."""
+    """The files in each folder with their `size` and `modified_ns`, a page at a time."""
     file_system, top = arrow_location(root)
     for batch in folders:
         for key in batch["object_key"].to_pylist():
-            children = []
+            files = _files_in(file_system, f"{top}/{key}")
+            # An error is ignored only at the start. Later it would pass off part of a folder as all of it.
+            page = []
             with suppress(*ignored):
-                children = file_system.get_file_info(arrow_fs.FileSelector(f"{top}/{key}", allow_not_found=True))
-            for start in range(0, len(children), _FILES_PER_BATCH):
-                found = children[start : start + _FILES_PER_BATCH]
-                yield pa.record_batch({"object_key": [f"{key}/{info.base_name}" for info in found], **_versions(found)})
+                page = list(islice(files, _FILES_PER_BATCH))
+            while page:
+                names, versions = zip(*page)
+                yield pa.record_batch({"object_key": [f"{key}/{name}" for name in names], **_versions(versions)})
+                page = list(islice(files, _FILES_PER_BATCH))
 
 
 def add_versions(root: str, objects: Batches) -> Batches:
-    """Adds the `size` and `modified_ns` of the file at each `path` below the root; null if there is none."""
+    """Adds the `size` and `modified_ns` of the object at each `path` below the root; null if there is none.
+
+    A path that ends in a slash is a folder's marker, and is there if the folder is.
+    """
     file_system, top = arrow_location(root)
+
+    def version(path: str, info: arrow_fs.FileInfo) -> Version:
+        if path.endswith("/"):
+            return (0, 0) if info.type == arrow_fs.FileType.Directory else (None, None)
+        return (info.size, info.mtime_ns) if info.is_file else (None, None)
+
     for batch in objects:
-        found = file_system.get_file_info([f"{top}/{path}" for path in batch["path"].to_pylist()])
+        paths = batch["path"].to_pylist()
+        found = list(map(version, paths, file_system.get_file_info([f"{top}/{path}".rstrip("/") for path in paths])))
         yield pa.record_batch({**dict(zip(batch.column_names, batch.columns)), **_versions(found)})
 
 
