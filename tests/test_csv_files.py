@@ -7,7 +7,7 @@ import io
 import itertools
 import sys
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from unittest import mock
 
@@ -17,14 +17,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tests.support import assert_matches_sql, assert_rows, write_files
+from tests.support import as_tuples, assert_matches_sql, assert_rows, query_duckdb, write_files
 from tillroll.definitions import definition
+from tillroll.functions.dates import day_of
 from tillroll.functions.parsing import parse_field, split_fields
 from tillroll.quality.headers import validate_files, validate_tables
 from tillroll.quality.quarantine import quarantine_bad_records
 from tillroll.schemas import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, TIME, WHOLE
 from tillroll.sources import file_tasks
-from tillroll.sources.archive import restore, restored_area
+from tillroll.sources.archive import restore
 from tillroll.sources.inference import infer_columns
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.records import scan
@@ -49,8 +50,10 @@ def area_of(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def messy_area(spark, messy_dir) -> LandingArea:
-    return restored_area(spark, messy_dir)
+def messy_area(spark, messy_dir, tmp_path_factory) -> LandingArea:
+    """Data files amid hidden, nested and wrongly named ones."""
+    objects = dict(as_tuples(query_duckdb(messy_dir, "SELECT object_key, content FROM landing_files")))
+    return LandingArea.at(spark, f"{write_files(tmp_path_factory.mktemp('landed'), objects)}/Data")
 
 
 @pytest.mark.parametrize("kind", SPELLINGS, ids=str)
@@ -71,6 +74,17 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark, records, quotin
     assert [fields for (fields,) in lines.select(split_fields("line")).collect()] == records
 
 
+def test_quotes_are_undoubled_only_inside_quoted_fields(spark):
+    lines = spark.createDataFrame([('12"" pipe,"a ""b""",x"",""""""',)], "line string")
+    assert lines.select(split_fields("line")).first()[0] == ['12"" pipe', 'a "b"', 'x""', '""']
+
+
+def test_a_date_comes_only_from_text_that_spells_a_whole_time(spark):
+    days = {"2024": None, "2024-05": None, "2024-05-06 7:8": None, "2024-05-06T07:08:09Z": date(2024, 5, 6)}
+    texts = spark.createDataFrame([(text,) for text in days], "text string")
+    assert_rows(texts.select("text", day_of("text")), days.items())
+
+
 def test_columns_bind_by_name_in_each_file(area_of):
     area = area_of(
         {
@@ -177,3 +191,18 @@ def test_restoring_an_archive_writes_nothing_outside_its_root(spark, tmp_path):
     assert {path: path.read_bytes() for path in tmp_path.rglob("*.csv")} == {
         tmp_path / "root/Data/orders/a.csv": "é\r\n".encode()
     }
+
+
+def test_no_archived_object_blocks_another(spark):
+    held = ["Data/orders/", "Data/orders/old", "Data/orders/old/b.csv", "Data/orders/a.csv/c", "Data/orders/a.csv"]
+    area = restore(spark.createDataFrame([(key, "order_id\n1") for key in held], "object_key string, content string"))
+    assert_rows(scan(area, ORDERS).select("object_key"), [("Data/orders/a.csv",)])
+    asked = spark.createDataFrame([(key,) for key in [*held, "Data/products/", "Data/orders"]], "object_key string")
+    assert_rows(area.look_up(asked).dropna(subset="size").select("object_key"), [(key,) for key in held])
+
+
+def test_the_marker_of_an_existing_folder_is_present(spark, area_of):
+    area = area_of({"orders/a.csv": ""})
+    present = {"orders/": True, "orders": False, "orders/a.csv/": False, "products/": False}
+    asked = spark.createDataFrame([(name, f"{area.base_name}/{name}") for name in present], "name string, object_key string")
+    assert_rows(area.look_up(asked).selectExpr("name", "size IS NOT NULL"), present.items())

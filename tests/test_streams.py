@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, frame, stopped_before_commit
 from tillroll.definitions import definition
 from tillroll.schemas import ORDER_ITEMS
+from tillroll.session import child_session, shuffle_partitions
 from tillroll.sinks import commits
 from tillroll.sources.tables import NOTICE_SCHEMA, read_items, read_shop
 from tillroll.streaming import items, orders, queries
 from tillroll.streaming.arrivals import start_refresh_on_arrival
 from tillroll.streaming.notices import notice_outcome_table, start_notified_loads
+from tillroll.streaming.replay import replay
 from tillroll.streaming.runner import read_feed
 
 # Each job's start function, the tables that it takes, and the table that it keeps.
@@ -54,6 +57,17 @@ def test_rows_in_any_order_and_a_replayed_batch_give_the_batch_result(spark, mes
     assert_matches_sql(result_table(spark, output).read(), messy_dir, definition(f"streaming/{name}"))
 
 
+def test_a_replay_keeps_the_callers_number_of_partitions(spark, messy_dir):
+    session, seen = child_session(spark, {"spark.sql.shuffle.partitions": 7}), []
+
+    def start_job(feed) -> mock.Mock:
+        seen.append(shuffle_partitions(session))
+        return mock.Mock()
+
+    replay([read_items(session, messy_dir)], start_job, stops=())
+    assert seen == [7]
+
+
 def test_a_catalog_too_large_to_broadcast_gives_the_same_kpis(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(items, "MAX_BROADCAST_CATALOG_BYTES", 0)
     kpis = queries.stream_category_kpis(spark, messy_dir, stops=())

@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import parse_field
 from tillroll.schemas import TIME
 
 
 def day_of(time: str) -> Column:
     """The date, as written, of a time column. Text with a `T` or a space is parsed; other text gives null."""
-    return F.col(time).try_cast(TIME).cast("date")
+    from_text = F.when(F.typeof(time) == "string", parse_field(f"string({time})", TIME))
+    return from_text.otherwise(F.col(time).try_cast(TIME)).cast("date")
 
 
 def month_of(time: str) -> Column:

@@ -23,8 +23,10 @@ _SPELLINGS = {WHOLE: WHOLE_NUMBER, MONEY: DECIMAL_NUMBER, TIME: WALL_CLOCK_TIME}
 
 # A byte-order mark, any blank lines, and the header (group 1) up to its line ending.
 _THROUGH_HEADER = r"\A\x{FEFF}?+(?: *+\r?\n)*+(?! *+\r?\z)([^\n]*?)\r?(?=\n|\z)"
-# A comma and the field after it: the inside of a quoted field (group 1) or a bare one (group 2).
-_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
+# A comma and the field after it: a quoted one up to its closing quote (group 1) or a bare one (group 2).
+_FIELD = r',(?:("(?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
+# From a field's opening quote, or from the last doubled quote in that field, through the next doubled quote.
+_QUOTED_STRETCH = r'(?:(\n)"|\G(?<=""))([^"\n]*+)(?:(")")?'
 
 
 def header_line(content: str) -> Column:
@@ -50,8 +52,8 @@ def is_blank(line: str) -> Column:
 def split_fields(line: str) -> Column:
     """A line's fields. Inside double quotes a comma is text and a doubled quote is one quote."""
     # A line holds no LF, so LF can stand in for the commas that separate.
-    one_per_line = rf"substr(regexp_replace(',' || {line}, r'{_FIELD}', '\n$1$2'), 2)"
-    with_quotes = rf"""split(replace({one_per_line}, '""', '"'), '\n')"""
+    one_per_line = rf"regexp_replace(',' || {line}, r'{_FIELD}', '\n$1$2')"
+    with_quotes = rf"split(substr(regexp_replace({one_per_line}, r'{_QUOTED_STRETCH}', '$1$2$3'), 2), '\n')"
     return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 

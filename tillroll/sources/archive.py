@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.schemas import EXPORTS, Export
 from tillroll.session import run
 from tillroll.sources import file_tasks
-from tillroll.sources.landing import DEFAULT_BASE, LandingArea, key_is_path, table_of_key, with_header
+from tillroll.sources.landing import DEFAULT_BASE, LandingArea, table_of_key, with_header
 from tillroll.sources.tables import read_archive
 from tillroll.storage import create_folder, qualified, scratch_folder
 
@@ -26,14 +26,15 @@ def data_files(archive: DataFrame, base_name: str = DEFAULT_BASE) -> DataFrame:
 
 
 def restore(archive: DataFrame, root: str | None = None) -> LandingArea:
-    """Writes each archived object, byte for byte, to `<root>/<object_key>`, and returns the landing area there.
+    """Writes each archived data file, byte for byte, to `<root>/<object_key>`, and returns the landing area there.
 
-    Executors write, and a repeated task writes the same bytes again. `root` defaults to a scratch folder.
-    Keys that would lead out of it are left out. All three table folders exist afterwards.
+    Other objects are put aside in the root, since their keys may clash with folders or lead out of it. Executors
+    write, and a repeated task writes the same bytes again. `root` defaults to a scratch folder. All three table
+    folders exist afterwards.
     """
     spark = archive.sparkSession
-    area = LandingArea(spark, qualified(spark, root) if root else scratch_folder(spark))
-    objects = archive.where(key_is_path()).select("object_key", "content")
+    area = LandingArea(spark, qualified(spark, root) if root else scratch_folder(spark), others_aside=True)
+    objects = archive.select(area.path_of_key().alias("object_key"), "content")
     run(objects.mapInArrow(partial(file_tasks.write_files, area.root), "object_key string"))
     for export in EXPORTS:
         create_folder(spark, area.folder(export))

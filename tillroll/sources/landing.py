@@ -25,16 +25,21 @@ LISTING_SCHEMA = schema_of(object_key=TEXT, table_name=TEXT, size=WHOLE, modifie
 PIECE_BYTES = 8 * 2**20
 
 
-def table_of_key(base_name: str = DEFAULT_BASE) -> Column:
-    """The table that a row's `object_key` belongs to; null unless it is the key of a data file."""
+def table_of_key(base_name: str | None = DEFAULT_BASE) -> Column:
+    """The table that a row's `object_key` belongs to; null unless it is a data file of that base, or of any."""
     tables = "|".join(export.name for export in EXPORTS)
-    pattern = rf"^{re.escape(base_name)}/({tables})/[^/_.][^/]*\.csv\z"
+    pattern = rf"^{re.escape(base_name) if base_name else '[^/]+'}/({tables})/[^/_.][^/]*\.csv\z"
     return F.nullif(F.regexp_extract("object_key", pattern, 1), F.lit(""))
 
 
 def key_is_path() -> Column:
-    """False for an `object_key` that names no file below its root: one with an empty, `.` or `..` segment."""
-    return ~F.concat(F.lit("/"), "object_key", F.lit("/")).rlike(r"/\.{0,2}/|\x00")
+    """False for an `object_key` that names nothing below its root: one with an empty, `.` or `..` segment."""
+    return ~F.concat(F.lit("/"), "object_key").rlike(r"//|/\.\.?(/|\z)|\x00")
+
+
+def _path_aside() -> Column:
+    """A path for an `object_key` that no other key can clash with, as `a` does with `a/b` outside an object store."""
+    return F.concat(F.lit("_other_objects/"), F.sha2("object_key", 256))
 
 
 def with_header(files: DataFrame, content: str) -> DataFrame:
@@ -47,13 +52,15 @@ def with_header(files: DataFrame, content: str) -> DataFrame:
 class LandingArea:
     """A base folder with one folder per exported table. Object keys are relative to `root`, its parent.
 
-    Files larger than `piece_bytes` are read in pieces of that size, by many tasks.
+    Files larger than `piece_bytes` are read in pieces of that size, by many tasks. With `others_aside`, objects
+    that are no data files lie under a digest of their key, as in a restored archive.
     """
 
     spark: SparkSession
     root: str
     base_name: str = DEFAULT_BASE
     piece_bytes: int = PIECE_BYTES
+    others_aside: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, base: str, piece_bytes: int = PIECE_BYTES) -> LandingArea:
@@ -73,6 +80,12 @@ class LandingArea:
         """The `object_key` of the `path` that Spark's binary file source gives."""
         return F.substr("path", F.lit(len(self.root) + 2)).alias("object_key")
 
+    def path_of_key(self) -> Column:
+        """Where the object with a row's `object_key` lies below the root; empty if it cannot lie anywhere."""
+        if self.others_aside:
+            return F.when(key_is_path() & table_of_key(None).isNotNull(), F.col("object_key")).otherwise(_path_aside())
+        return F.when(key_is_path(), F.col("object_key")).otherwise("")
+
     def require_folders(self) -> None:
         absent = [self.folder(export) for export in EXPORTS if not exists(self.spark, self.folder(export))]
         if absent:
@@ -91,8 +104,8 @@ class LandingArea:
         return children.withColumn("table_name", table_of_key(self.base_name)).select(LISTING_SCHEMA.names).dropna()
 
     def look_up(self, objects: DataFrame) -> DataFrame:
-        """Adds to each `object_key` its `table_name` and, if it is a file, its `size` and `modified_ns`."""
-        located = objects.withColumn("path", F.when(key_is_path(), F.col("object_key")).otherwise(""))
+        """Adds to each `object_key` its `table_name` and, if it exists, its `size` and `modified_ns`."""
+        located = objects.withColumn("path", self.path_of_key())
         found = located.mapInArrow(
             partial(file_tasks.add_versions, self.root), f"{located.schema.toDDL()}, size long, modified_ns long"
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import before
-from tillroll.session import cores, settings, side_by_side
+from tillroll.session import cores, not_chosen, settings, side_by_side
 from tillroll.storage import scratch_folder
 from tillroll.streaming.runner import read_feed
 
@@ -36,7 +36,7 @@ def replay(
     for span in spans(time, stops):
         deliveries = [(folder, rows.where(span)) for folder, rows in feeds.items()]
         side_by_side(spark, lambda delivery: delivery[1].write.parquet(delivery[0], mode="append"), deliveries)
-        # State partitions are never merged at run time, so there is one per core.
-        with settings(spark, {"spark.sql.shuffle.partitions": cores(spark)}):
+        # State partitions are never merged at run time, so there is one per core unless the caller chose.
+        with settings(spark, not_chosen(spark, {"spark.sql.shuffle.partitions": cores(spark)})):
             query = start_job(*(read_feed(spark, folder, rows.schema) for folder, rows in feeds.items()))
         query.awaitTermination()
