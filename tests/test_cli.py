@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, frame, write_files
+from tests.support import as_tuples, assert_matches_sql, frame, stopped_before_commit, write_files
 from tillroll.cli import main
 from tillroll.definitions import definition
+from tillroll.plans.history import catalog_history_table
 from tillroll.sources.tables import NOTICE_SCHEMA
 
 
@@ -59,6 +62,38 @@ def test_a_preview_stores_nothing(shop, tillroll, capsys):
     assert not shop.commit_markers()
 
 
+def test_a_run_shows_its_figures_and_its_tables_can_be_exported(shop, tillroll, capsys):
+    assert tillroll("kpis ./Data ./by_category ./by_day") == 0
+    assert re.search(r"daily_revenue: decimal.*\|Toys.*total_orders: long", capsys.readouterr().out, re.DOTALL)
+    assert tillroll("export category ./by_category ./plain") == 0
+    assert pq.read_table(shop.folder / "plain")["daily_revenue"].to_pylist() == [10]
+    with pytest.raises(FileNotFoundError):
+        tillroll("export category ./mistyped ./plain")
+
+
+def test_an_undeclared_column_is_read_with_the_type_of_its_values(shop, tillroll):
+    write_files(shop.base, {"orders/wider.csv": "order_id,Status,tax.rate\n2,7,0.5\n"})
+    assert tillroll("infer ./Data orders ./typed") == 0
+    typed = pq.read_table(shop.folder / "typed").sort_by("order_id").select(["line_no", "Status", "status", "tax.rate"])
+    assert as_tuples(typed) == [(2, None, None, None), (2, 7, None, 0.5)]
+
+
+def test_compacting_leaves_one_file_per_table(shop, tillroll):
+    for order in (2, 3):
+        shop.land_order(f"order-{order}", order, day=order)
+        assert tillroll("load ./Data --tables ./loaded") == 0
+    assert tillroll("compact --tables ./loaded") == 0
+    assert [(len(rows.inputFiles()), rows.count()) for rows in shop.tables.rows()] == [(1, 3), (1, 1), (1, 1)]
+
+
+def test_a_stopped_or_repeated_history_run_adds_each_version_once(spark, messy_dir, tmp_path):
+    line = ["history", f"{messy_dir}/products.parquet", str(tmp_path)]
+    with stopped_before_commit(lambda path: True):
+        main(line)
+    assert main(line) == main(line) == 0
+    assert_matches_sql(catalog_history_table(spark, line[-1]).read(), messy_dir, definition("plans/catalog_history"))
+
+
 def test_each_record_is_either_sound_or_quarantined(spark, shop, tillroll):
     # The last two records are broken on purpose.
     write_files(shop.base, {"orders/mixed.csv": "order_id,user_id\n2,1\n3,abc\n4\n"})

@@ -26,7 +26,7 @@ from tillroll.quality.quarantine import quarantine_bad_records
 from tillroll.schemas import MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, TIME, WHOLE
 from tillroll.sources import file_tasks
 from tillroll.sources.archive import restore
-from tillroll.sources.inference import infer_columns
+from tillroll.sources.inference import infer_columns, read_inferred, value_by_value
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.records import scan
 from tillroll.storage import materialized
@@ -105,6 +105,8 @@ def test_files_cut_into_pieces_read_as_they_do_whole(messy_area, messy_dir, tmp_
     area = replace(messy_area, piece_bytes=piece_bytes)
     assert_matches_sql(scan(area, PRODUCTS), messy_dir, definition("sources/scan_products"))
     assert_matches_sql(infer_columns(area), messy_dir, definition("sources/scan_inferred"))
+    values = f"SELECT * EXCLUDE (table_name) FROM ({definition('sources/read_inferred_rows')}) WHERE table_name = 'orders'"
+    assert_matches_sql(value_by_value(read_inferred(area, ORDERS)), messy_dir, values)
     quarantined = quarantine_bad_records(area, str(tmp_path))
     assert_matches_sql(quarantined, messy_dir, definition("quality/quarantine_bad_records"))
 

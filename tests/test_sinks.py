@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import sys
 from dataclasses import dataclass
@@ -15,6 +17,7 @@ from tests.support import assert_rows, frame, stopped_before_commit, write_files
 from tillroll.schemas import MONEY, TEXT, WHOLE, schema_of
 from tillroll.sinks import commits
 from tillroll.sinks.commits import CommitFolder, ConcurrentWriteError
+from tillroll.sinks.export import export_table
 from tillroll.sinks.key_value import DynamoDbStore, FolderStore, KeyValueTable
 from tillroll.sinks.keyed_table import KeyedTable
 
@@ -111,6 +114,17 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert [commit.tag for commit in folder.commits()] == ["fast"]
 
 
+def test_an_export_replaces_a_larger_one_and_opens_with_a_plain_reader(table, rows, tmp_path):
+    target, keys = tmp_path / "export", [" padded ", 'a, "b"', "back\\slash", "e\u0301"]
+    write_files(target, {f"part-0000000{number}.csv": "key,value\nstale,0\n" for number in (0, 1)})
+    table.upsert(rows(*((key, 1) for key in keys)))
+    export_table(table, "csv", str(target))
+    records = [record for part in target.iterdir() for record in csv.DictReader(io.StringIO(part.read_text("utf-8")))]
+    assert sorted(record["key"] for record in records) == sorted(keys)
+    with pytest.raises(FileExistsError):
+        export_table(table, "parquet", str(target))
+
+
 def test_a_failed_put_fails_the_job_and_a_rerun_completes_the_store(spark, tmp_path):
     schema = schema_of(key=TEXT, count=WHOLE, amount=MONEY)
     expected = [(f"key {number}", number, Decimal(number) / 10) for number in range(10)]

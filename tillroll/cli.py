@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models import queries as model_queries
 from tillroll.plans import queries as job_queries
+from tillroll.plans.history import catalog_history_table, extend_history
 from tillroll.plans.kpi_job import run_kpi_job
 from tillroll.plans.loading import LoadedTables
 from tillroll.plans.merges import current_state_table, merge_catalog, merge_items
@@ -28,12 +29,17 @@ from tillroll.quality.quarantine import quarantine_bad_records
 from tillroll.reports import queries as report_queries
 from tillroll.reports.preview import kpi_preview
 from tillroll.schemas import EXPORTS, ORDER_ITEMS, PRODUCTS, Shop
+from tillroll.session import settings
+from tillroll.sinks.export import FORMATS, export_table
 from tillroll.sinks.key_value import DynamoDbStore
-from tillroll.sinks.kpi_store import KpiStore
+from tillroll.sinks.kpi_store import KpiStore, KpiTable
+from tillroll.sinks.records import CATEGORY_RECORDS, ORDER_RECORDS
 from tillroll.sources import queries as source_queries
+from tillroll.sources.inference import read_inferred
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.records import scan
 from tillroll.sources.tables import NOTICE_SCHEMA
+from tillroll.storage import exists
 from tillroll.streaming import queries as stream_queries
 from tillroll.streaming.arrivals import start_refresh_on_arrival
 from tillroll.streaming.notices import start_notified_loads
@@ -46,6 +52,8 @@ Command = Callable[[SparkSession, Arguments], int | None]
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_MODULES = (report_queries, source_queries, quality_queries, job_queries, stream_queries, model_queries)
+_KPI_LAYOUTS = {"category": CATEGORY_RECORDS, "order": ORDER_RECORDS}
+_EXPORTS = {export.name: export for export in EXPORTS}
 _MERGES = {ORDER_ITEMS.name: (ORDER_ITEMS, merge_items), PRODUCTS.name: (PRODUCTS, merge_catalog)}
 
 
@@ -65,6 +73,13 @@ def _store(spark: SparkSession, args: Arguments) -> KpiStore:
     return KpiStore.at(spark, args.category_table, args.order_table)
 
 
+def _loaded_tables(spark: SparkSession, args: Arguments) -> LoadedTables:
+    tables = LoadedTables(spark, args.tables)
+    if not tables.loads():
+        raise FileNotFoundError(f"nothing has been loaded into {args.tables}")
+    return tables
+
+
 def _validate(spark: SparkSession, args: Arguments) -> int:
     """Check the column names of every file, and fail if a table lacks a column or cannot be read."""
     area = LandingArea.at(spark, args.base)
@@ -86,13 +101,13 @@ def _preview(spark: SparkSession, args: Arguments) -> None:
 
 def _kpis(spark: SparkSession, args: Arguments) -> None:
     """Compute and store both KPI tables from all files, without validating them."""
-    run_kpi_job(LandingArea.at(spark, args.base), _store(spark, args))
+    run_kpi_job(LandingArea.at(spark, args.base), _store(spark, args), preview=args.rows)
 
 
 def _run(spark: SparkSession, args: Arguments) -> int:
     """Validate all files, and store both KPI tables only if they pass."""
     try:
-        Workflow(LandingArea.at(spark, args.base), _store(spark, args), args.audit).run(args.set_aside)
+        Workflow(LandingArea.at(spark, args.base), _store(spark, args), args.audit, args.rows).run(args.set_aside)
     except ValidationError as error:
         log.error("nothing was stored: %s", error)
         return 1
@@ -110,6 +125,30 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     LoadedTables(spark, args.tables).load_new(LandingArea.at(spark, args.base))
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the many small loads of the typed tables as few sorted files."""
+    _loaded_tables(spark, args).compact()
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a stored KPI table as plain files, in place of an earlier export."""
+    if not exists(spark, args.table):
+        raise FileNotFoundError(f"no such table: {args.table}")
+    export_table(KpiTable.at(spark, args.table, _KPI_LAYOUTS[args.kpis]).records, args.format, args.target)
+
+
+def _infer(spark: SparkSession, args: Arguments) -> None:
+    """Write one table's files as Parquet with every column that they have, typed by its values."""
+    with settings(spark, {"spark.sql.caseSensitive": True}):
+        read_inferred(LandingArea.at(spark, args.base), _EXPORTS[args.export]).write.parquet(args.output)
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Extend the stored history of product versions with new deliveries."""
+    deliveries = spark.read.schema(PRODUCTS.landed_schema).parquet(args.deliveries)
+    extend_history(catalog_history_table(spark, args.table), deliveries)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the item or product files into a table that holds the current row of each id."""
     export, merge = _MERGES[args.export]
@@ -124,10 +163,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Recompute a range of days from the typed tables."""
-    tables = LoadedTables(spark, args.tables)
-    if not tables.loads():
-        raise FileNotFoundError(f"nothing has been loaded into {args.tables}")
-    backfill(tables.rows(), _store(spark, args), args.first, args.last)
+    backfill(_loaded_tables(spark, args).rows(), _store(spark, args), args.first, args.last)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
@@ -156,7 +192,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    base, store, tables, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    base, store, tables, stream, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     base.add_argument("base", help="folder that holds orders/, order_items/ and products/")
     store.add_argument("category_table", help="path of the category KPI table, or its name with --dynamodb")
     store.add_argument("order_table", help="path of the order KPI table, or its name with --dynamodb")
@@ -165,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--tables", required=True, help="folder of the typed tables and their ledger")
     stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up once and stop")
+    shown.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
 
     parser = argparse.ArgumentParser("tillroll", description="Daily shop KPIs from CSV exports.")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
@@ -176,13 +213,25 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("validate", _validate, base).add_argument("--report", help="new table for the verdict on each file")
-    add("preview", _preview, base).add_argument("--rows", type=int, default=20)
-    add("kpis", _kpis, base, store)
-    run = add("run", _run, base, store)
+    add("preview", _preview, base, shown)
+    add("kpis", _kpis, base, store, shown)
+    run = add("run", _run, base, store, shown)
     run.add_argument("--audit", required=True, help="folder for reports, outcomes and quarantined files")
     run.add_argument("--set-aside", action="store_true", help="quarantine failing files and go on without them")
     add("quarantine", _quarantine, base).add_argument("output", help="new folder for the four tables")
     add("load", _load, base, tables)
+    add("compact", _compact, tables)
+    export = add("export", _export)
+    export.add_argument("kpis", choices=_KPI_LAYOUTS, help="which KPIs the table holds")
+    export.add_argument("table", help="path of the stored table")
+    export.add_argument("target", help="folder for the files")
+    export.add_argument("--format", choices=FORMATS, default="parquet")
+    infer = add("infer", _infer, base)
+    infer.add_argument("export", choices=_EXPORTS)
+    infer.add_argument("output", help="new Parquet table")
+    history = add("history", _history)
+    history.add_argument("deliveries", help="Parquet table of product rows with their landed_at")
+    history.add_argument("table", help="path of the history table")
     merge = add("merge", _merge, base)
     merge.add_argument("export", choices=_MERGES)
     merge.add_argument("table", help="path of the table to merge into")
@@ -195,11 +244,10 @@ def _parser() -> argparse.ArgumentParser:
     listen.add_argument("--notices", required=True, help="folder in which notices appear as Parquet files")
     listen.add_argument("--bucket", required=True, help="name of the bucket that has the base folder at its top")
     listen.add_argument("--outcomes", required=True, help="table that tells what became of each announced key")
-    query = add("query", _query)
+    query = add("query", _query, shown)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with the shop's history as Parquet tables")
     query.add_argument("--output", help="new Parquet table for the whole result; without it, print the first rows")
-    query.add_argument("--rows", type=int, default=20)
     return parser
 
 
@@ -212,6 +260,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--conf takes NAME=VALUE")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false", **dict(setting.split("=", 1) for setting in args.conf)}
-    spark = SparkSession.builder.appName("tillroll").config(map=settings).getOrCreate()
+    chosen = {"spark.ui.enabled": "false", **dict(setting.split("=", 1) for setting in args.conf)}
+    spark = SparkSession.builder.appName("tillroll").config(map=chosen).getOrCreate()
     return args.command(spark, args) or 0

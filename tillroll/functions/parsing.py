@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DoubleType
 
 from tillroll.schemas import MONEY, TEXT, TIME, WHOLE
 
@@ -19,7 +19,7 @@ WHOLE_NUMBER = r"^ *[+-]?\d+ *\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++) *\z"
 WALL_CLOCK_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)? *\z"
 TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss")
-_SPELLINGS = {WHOLE: WHOLE_NUMBER, MONEY: DECIMAL_NUMBER, TIME: WALL_CLOCK_TIME}
+_SPELLINGS = {WHOLE: WHOLE_NUMBER, MONEY: DECIMAL_NUMBER, DoubleType(): DECIMAL_NUMBER, TIME: WALL_CLOCK_TIME}
 
 # A byte-order mark, any blank lines, and the header (group 1) up to its line ending.
 _THROUGH_HEADER = r"\A\x{FEFF}?+(?: *+\r?\n)*+(?! *+\r?\z)([^\n]*?)\r?(?=\n|\z)"
@@ -39,6 +39,10 @@ def header_line_no(content: str) -> Column:
     return F.size(F.split(F.regexp_extract(F.expr(content), _THROUGH_HEADER, 0), "\n"))
 
 
+def line_endings(content: str) -> Column:
+    return F.expr(rf"octet_length({content}) - octet_length(replace({content}, '\n'))")
+
+
 def without_carriage_return(line: str) -> Column:
     """A line that was cut at LF, without the CR of a CRLF ending."""
     return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")

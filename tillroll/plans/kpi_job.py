@@ -24,12 +24,12 @@ _KPI_COLUMNS = {
 }
 
 
-def store_kpis(shop: Shop, store: KpiStore) -> None:
-    """Computes both KPI results from all rows and upserts them."""
-    store.put(category_kpis(shop.items, shop.products), order_kpis(shop.orders, shop.items))
+def store_kpis(shop: Shop, store: KpiStore, preview: int = 0) -> None:
+    """Computes both KPI results from all rows, prints the first `preview` rows of each, and upserts them."""
+    store.put(category_kpis(shop.items, shop.products), order_kpis(shop.orders, shop.items), preview=preview)
 
 
-def run_kpi_job(area: LandingArea, store: KpiStore, only: DataFrame | None = None) -> None:
+def run_kpi_job(area: LandingArea, store: KpiStore, only: DataFrame | None = None, preview: int = 0) -> None:
     """Upserts the KPIs of all data files, or of those in the listing `only`, into both tables of `store`.
 
     Each file is parsed once, and only in the columns that a KPI uses. An absent folder, like any other read
@@ -41,5 +41,5 @@ def run_kpi_job(area: LandingArea, store: KpiStore, only: DataFrame | None = Non
         def parse(export: Export) -> DataFrame:
             return written(scan(area, export, only).selectExpr(*_KPI_COLUMNS[export.name]), f"{folder}/{export.name}")
 
-        store_kpis(Shop(*for_each_export(area.spark, parse)), store)
+        store_kpis(Shop(*for_each_export(area.spark, parse)), store, preview)
     log.info("stored the KPIs of %s", area.base)

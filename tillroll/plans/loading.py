@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tillroll.functions.dates import day_of
 from tillroll.operators.joins import having_keys, skew_join
 from tillroll.operators.rows import clustered, stacked
-from tillroll.schemas import EXPORTS, ORDER_ITEMS, TEXT, WHOLE, Export, Shop, schema_of
+from tillroll.schemas import EXPORTS, MONEY_TOTAL, ORDER_ITEMS, TEXT, WHOLE, Export, Shop, schema_of
 from tillroll.session import side_by_side
 from tillroll.sinks.commits import Commit, CommitFolder
 from tillroll.sources.landing import LISTING_SCHEMA, LandingArea
@@ -152,6 +152,23 @@ class LoadedTables:
         loads = self.loads()
         return Shop(*(self._current(self._read(export, loads), loads) for export in EXPORTS))
 
+    def summary(self) -> DataFrame:
+        """Rows, files, keys and prices by table and date: figures that no compaction may change."""
+        rows = stacked(
+            rows.select(
+                F.lit(export.name).alias("table_name"),
+                F.col(export.key).alias("key"),
+                *({"object_key", "created_date", "sale_price", "retail_price"} & {*rows.columns}),
+            )
+            for export, rows in self.rows().by_export()
+        )
+        return rows.groupBy("table_name", "created_date").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("object_key").alias("source_files"),
+            F.count_distinct("key").alias("distinct_keys"),
+            F.sum(F.coalesce("sale_price", "retail_price")).cast(MONEY_TOTAL).alias("price_total"),
+        )
+
     def product_days(self) -> DataFrame:
         """Each `product_id` with the dates on which it was sold, withdrawn sales included."""
         return self._folder.read("product_days", _PRODUCT_DAYS)

@@ -5,13 +5,16 @@ Tables are written under `output`, which should be empty and defaults to a scrat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import before
+from tillroll.functions.dates import before, spans
 from tillroll.functions.measures import STORED_DECIMAL, as_double
+from tillroll.operators.rows import stacked
+from tillroll.plans.history import catalog_history_table, extend_history
 from tillroll.plans.kpi_job import run_kpi_job, store_kpis
 from tillroll.plans.loading import LoadedTables
 from tillroll.plans.merges import current_state_table, merge_catalog, merge_items, store_history
@@ -22,15 +25,17 @@ from tillroll.reports.category import category_kpis
 from tillroll.reports.orders import order_kpis
 from tillroll.schemas import ORDER_ITEMS, PRODUCTS, Export
 from tillroll.sinks import records
+from tillroll.sinks.export import FORMATS, export_table, exported_rows
 from tillroll.sinks.key_value import FolderStore
 from tillroll.sinks.keyed_table import KeyedTable
-from tillroll.sinks.kpi_store import KpiStore
+from tillroll.sinks.kpi_store import KpiStore, KpiTable
 from tillroll.sinks.records import CATEGORY_RECORDS, ORDER_RECORDS, RecordLayout
 from tillroll.sources.archive import restore, restored_area
 from tillroll.sources.tables import read_archive, read_export, read_shop
 from tillroll.storage import scratch_folder
 
 FIRST_RUN_UNTIL, SECOND_RUN_FROM = date(2024, 7, 16), date(2024, 3, 16)
+MONTHLY_LOADS = (date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1))
 
 
 def kpi_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,6 +72,50 @@ def load_landing_files(
     return tables.ledger().select("object_key", "table_name", "load_no", "rows_loaded", "keyless_rows")
 
 
+def compact_loaded_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, stops: Sequence[date] = MONTHLY_LOADS
+) -> DataFrame:
+    """Loads the CSV files up to each stop and compacts, loads the rest and compacts again, and sums up the tables."""
+    archive, root = read_archive(spark, data_dir), scratch_folder(spark)
+    tables = LoadedTables(spark, output or scratch_folder(spark))
+    for loads, arriving in enumerate(spans("landed_at", stops), 1):
+        tables.load_new(restore(archive.where(arriving), root))
+        if loads >= len(stops):
+            tables.compact()
+    return tables.summary()
+
+
+def export_kpi_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_run_until: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Runs the KPI job twice with a preview, exports both tables after each run, and reads the exports back."""
+    archive, root, folder = read_archive(spark, data_dir), scratch_folder(spark), output or scratch_folder(spark)
+    store = KpiStore.under(spark, folder)
+
+    def exported(job: tuple[KpiTable, str]) -> DataFrame:
+        table, file_format = job
+        target = f"{folder}/exports/{file_format}/{table.layout.name}"
+        export_table(table.records, file_format, target)
+        labels = F.lit(file_format).alias("file_format"), F.lit(table.layout.name).alias("table_name")
+        return exported_rows(spark, file_format, target, table.layout.schema).select(*labels, "*")
+
+    for arriving in spans("landed_at", [first_run_until]):
+        run_kpi_job(restore(archive.where(arriving), root), store, preview=20)
+        exports = side_by_side(spark, exported, [(table, file_format) for table in store for file_format in FORMATS])
+    return records.with_double_measures(stacked(exports))
+
+
+def catalog_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_run_until: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Stores the versions of the earlier product rows, and extends that history with the rest."""
+    products = read_export(spark, data_dir, PRODUCTS)
+    table = catalog_history_table(spark, output or scratch_folder(spark))
+    for arriving in spans("landed_at", [first_run_until]):
+        extend_history(table, products.where(arriving))
+    return table.read()
+
+
 def upsert_category_kpis(
     spark: SparkSession,
     data_dir: str,

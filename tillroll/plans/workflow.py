@@ -46,6 +46,7 @@ class Workflow:
     area: LandingArea
     store: KpiStore
     audit_folder: str
+    preview: int = 0
 
     def run(self, set_aside_failing: bool = False) -> None:
         """Validates, then stores both KPI tables. Raises `ValidationError` before any KPI is written.
@@ -81,7 +82,7 @@ class Workflow:
         report = self._write_report(earlier)
         self._stop_on_failures(report)
         # A file that landed after the report was made waits for the next run, which will validate it.
-        run_kpi_job(self.area, self.store, only=report.where(F.col("status").isin(*PASSING)))
+        run_kpi_job(self.area, self.store, report.where(F.col("status").isin(*PASSING)), self.preview)
         self._folder("outcomes").mark(SUCCEEDED)
 
     def _write_report(self, earlier: DataFrame | None) -> DataFrame:

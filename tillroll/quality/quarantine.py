@@ -5,16 +5,16 @@ A record is faulty if its number of fields differs from its header's, or if it h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import or_zero
-from tillroll.functions.parsing import is_bad_value
+from tillroll.functions.parsing import is_bad_value, line_endings
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
 from tillroll.schemas import TEXT, Export
 from tillroll.sources.landing import LandingArea
-from tillroll.sources.pieces import for_each_export, read_pieces
+from tillroll.sources.pieces import for_each_export, lines_before, read_pieces
 from tillroll.sources.records import bind_columns, field_text, typed_lines
 from tillroll.storage import short_lived_folder, written
 
@@ -24,8 +24,7 @@ _FINDING = ("table_name", "field_surplus", "bad_columns", "raw_line")
 
 def _judged_lines(area: LandingArea, export: Export) -> DataFrame:
     """Headers and records with their values. Only a faulty record keeps its `raw_line`."""
-    line_endings = F.expr(r"octet_length(content) - octet_length(replace(content, '\n'))")
-    pieces = bind_columns(read_pieces(area, export), export).withColumn("line_endings", line_endings)
+    pieces = bind_columns(read_pieces(area, export), export).withColumn("line_endings", line_endings("content"))
     checked = sorted(field.name for field in export.schema if field.dataType != TEXT)
     bad_names = (F.when(is_bad_value(field_text(name), name), name) for name in checked)
     is_faulty = ~F.col("is_header") & ((F.col("field_surplus") != 0) | (F.col("bad_columns") != ""))
@@ -45,14 +44,8 @@ def _judged_lines(area: LandingArea, export: Export) -> DataFrame:
 
 def _faulty_records(lines: DataFrame) -> DataFrame:
     """The faulty records, numbered from the start of their file and not of their piece."""
-    so_far = Window.partitionBy("object_key").orderBy("piece")
-    # Each piece has one header, which tells the next piece how many lines have gone before it.
-    lines_before = lines.where("is_header").select(
-        "object_key",
-        (F.col("piece") + 1).alias("piece"),
-        F.sum(F.col("line_endings") - F.col("line_no")).over(so_far).alias("lines_before"),
-    )
-    faulty = skew_join(lines.where(F.col("raw_line").isNotNull()), lines_before, ["object_key", "piece"], "left")
+    earlier = lines_before(lines.where("is_header").withColumnRenamed("line_no", "header_line_no"))
+    faulty = skew_join(lines.where(F.col("raw_line").isNotNull()), earlier, ["object_key", "piece"], "left")
     return faulty.select("object_key", (F.col("line_no") + or_zero("lines_before")).alias("line_no"), *_FINDING)
 
 

@@ -69,6 +69,12 @@ class KpiTable:
 
         side_by_side(records.sparkSession, upsert, [(self.records, whole_key), (self.rejects, ~whole_key)])
 
+    def show(self, records: DataFrame, count: int) -> None:
+        """Prints the schema of some records for this table, and the first of them in key order, unshortened."""
+        print(self.layout.name)
+        records.printSchema()
+        with_double_measures(records).orderBy(*self.layout.keys).show(count, truncate=False)
+
     def read(self) -> DataFrame:
         """The records of a Parquet table, with measures as doubles."""
         return with_double_measures(self.records.read())
@@ -103,17 +109,24 @@ class KpiStore(NamedTuple):
         )
 
     def put(
-        self, category_kpis: DataFrame, order_kpis: DataFrame, covering: Sequence[Column | None] = (None, None)
+        self,
+        category_kpis: DataFrame,
+        order_kpis: DataFrame,
+        covering: Sequence[Column | None] = (None, None),
+        preview: int = 0,
     ) -> None:
         """Computes both results, then stores the category KPIs and after them the order KPIs.
 
         A failed computation stores nothing. A run that stops between the two writes is completed by
-        running it again. `covering` is as in `KpiTable.put_records`, for each table.
+        running it again. `covering` is as in `KpiTable.put_records`, for each table. With `preview`, each
+        result's schema and that many rows are printed first, from the records that are about to be stored.
         """
         spark = category_kpis.sparkSession
         with short_lived_folder(spark) as folder:
             results = {f"{folder}/category": category_kpis, f"{folder}/order": order_kpis}
             computed = side_by_side(spark, lambda path: written(to_records(results[path]), path), results)
+            for table, records in zip(self, computed if preview else ()):
+                table.show(records, preview)
             for table, records, covered in zip(self, computed, covering):
                 table.put_records(records, covered)
 

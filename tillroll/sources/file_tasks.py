@@ -147,12 +147,12 @@ def add_piece_contents(root: str, piece_bytes: int, pieces: Batches) -> Batches:
 
 
 def copy_files(root: str, target: str, files: Batches) -> Batches:
-    """Copies each file to the same key below `target`."""
+    """Copies each file to its `target_key` below `target`."""
     (source_system, source_top), (target_system, target_top) = arrow_location(root), arrow_location(target)
     for batch in files:
-        for key in batch["object_key"].to_pylist():
-            target_system.create_dir(f"{target_top}/{key}".rpartition("/")[0])
-            arrow_fs.copy_files(f"{source_top}/{key}", f"{target_top}/{key}", source_system, target_system)
+        for key, target_key in zip(batch["object_key"].to_pylist(), batch["target_key"].to_pylist()):
+            target_system.create_dir(f"{target_top}/{target_key}".rpartition("/")[0])
+            arrow_fs.copy_files(f"{source_top}/{key}", f"{target_top}/{target_key}", source_system, target_system)
         yield batch.select(["object_key"])
 
 

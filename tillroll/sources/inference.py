@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tillroll.functions.parsing import DECIMAL_NUMBER, parse_field
+from tillroll.functions.measures import or_zero
+from tillroll.functions.parsing import DECIMAL_NUMBER, header_line_no, line_endings, parse_field
+from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
-from tillroll.schemas import EXPORTS, TIME, WHOLE
+from tillroll.schemas import EXPORTS, TEXT, TIME, WHOLE, Export
 from tillroll.sources.landing import LandingArea, with_header
-from tillroll.sources.pieces import read_pieces
+from tillroll.sources.pieces import lines_before, read_pieces
 from tillroll.sources.records import split_lines
+from tillroll.storage import materialized
+
+INFERRED_TYPES = {"bigint": WHOLE, "double": DoubleType(), "timestamp": TIME, "string": TEXT}
+_VALUE_COLUMNS = {"bigint": "bigint_value", "double": "double_value", "timestamp": "time_value", "string": "string_value"}
 
 # One bit per type that a text can be read as, narrowest first. A column has the types that all its values have.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
@@ -30,14 +39,14 @@ def _narrowest(types: Column) -> Column:
     return F.coalesce(*fitting, F.lit("string"))
 
 
-def infer_columns(area: LandingArea) -> DataFrame:
+def infer_columns(area: LandingArea, exports: Sequence[Export] = EXPORTS) -> DataFrame:
     """One row per table and name in any of its headers, with the narrowest type that fits every value.
 
     `files` counts the headers with the name and `filled_values` the non-empty fields under it. A column
     without any value is a string. Of a name that a header repeats, the first counts. Every value is looked at,
     in one pass, and each task hands on only one row per name.
     """
-    pieces = stacked(read_pieces(area, export).withColumn("table_name", F.lit(export.name)) for export in EXPORTS)
+    pieces = stacked(read_pieces(area, export).withColumn("table_name", F.lit(export.name)) for export in exports)
     first_mentions = F.transform("header", lambda name, at: F.when(F.array_position("header", name) == at + 1, name))
     cells = (
         split_lines(with_header(pieces, "content").withColumn("names", first_mentions))
@@ -51,3 +60,42 @@ def infer_columns(area: LandingArea) -> DataFrame:
         F.count_if(F.col("is_header") & (F.col("piece") == 0)).alias("files"),
         F.count_if(is_value).alias("filled_values"),
     )
+
+
+def read_inferred(area: LandingArea, export: Export) -> DataFrame:
+    """A table's records as typed rows: `object_key`, `line_no`, and then every header name in sorted order.
+
+    Only the table's name is used, not its expected columns. Each column has its type from `infer_columns`, so no
+    value is lost as bad. Names are kept exactly; to tell `Status` from `status`, set `spark.sql.caseSensitive`.
+    """
+    columns = sorted(infer_columns(area, [export]).select("column_name", "inferred_type").collect())
+    names, pieces = [name for name, _ in columns], read_pieces(area, export)
+    counted = pieces.withColumns({"line_endings": line_endings("content"), "header_line_no": header_line_no("content")})
+    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
+    lines = split_lines(with_header(pieces, "content").withColumn("positions", positions)).where("NOT is_header")
+
+    # A first piece needs no offset, so ordinary files never enter the join.
+    later = skew_join(lines.where("piece > 0"), materialized(lines_before(counted)), ["object_key", "piece"])
+    values = (
+        parse_field(f"get(fields, positions[{at}] - 1)", INFERRED_TYPES[kind]) for at, (_, kind) in enumerate(columns)
+    )
+    records = stacked([lines.where("piece = 0"), later])
+    return records.select("object_key", F.col("line_no") + or_zero("lines_before"), *values).toDF(
+        "object_key", "line_no", *names
+    )
+
+
+def value_by_value(rows: DataFrame) -> DataFrame:
+    """One row per value of `read_inferred` that is not null, so that tables of any layout fit in one result."""
+    fields = rows.schema.fields[2:]
+    numbered = rows.toDF("object_key", "line_no", *(f"value_{at}" for at in range(len(fields))))
+
+    def cell(name: str, kind: str, value: Column) -> Column:
+        values = ((value if kind == each else F.lit(None)).cast(INFERRED_TYPES[each]) for each in _VALUE_COLUMNS)
+        return F.when(value.isNotNull(), F.struct(F.lit(name), F.lit(kind), *values))
+
+    kinds = {data_type: kind for kind, data_type in INFERRED_TYPES.items()}
+    cells = [cell(field.name, kinds[field.dataType], F.col(f"value_{at}")) for at, field in enumerate(fields)]
+    exploded = numbered.select("object_key", "line_no", F.inline(F.array(cells or [cell("", "string", F.lit(None))])))
+    named = exploded.toDF("object_key", "line_no", "column_name", "inferred_type", *_VALUE_COLUMNS.values())
+    return named.dropna(subset="column_name")

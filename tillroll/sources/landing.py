@@ -124,7 +124,8 @@ class LandingArea:
     def copy(self, files: DataFrame, folder: str) -> None:
         """Has the executors copy each file to `<folder>/<object_key>`."""
         task = partial(file_tasks.copy_files, self.root, qualified(self.spark, folder))
-        run(self._spread(files.select("object_key")).mapInArrow(task, "object_key string"))
+        copies = files.select("object_key", F.col("object_key").alias("target_key"))
+        run(self._spread(copies).mapInArrow(task, "object_key string"))
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """By key and not in turn: a listing that is made again after an executor's loss may have grown."""

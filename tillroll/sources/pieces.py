@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import EXPORTS, Export
@@ -93,6 +93,15 @@ def read_pieces(area: LandingArea, export: Export, only: DataFrame | None = None
     return pieces.selectExpr("object_key", f"{in_utc} AS modified_at", "piece", "string(content) AS content")
 
 
+def lines_before(pieces: DataFrame) -> DataFrame:
+    """What turns a line's number in a later `piece` into that in its file, given each piece's `line_endings` and
+    `header_line_no`."""
+    so_far = Window.partitionBy("object_key").orderBy("piece")
+    own_lines = F.col("line_endings") - F.col("header_line_no")
+    next_piece = (F.col("piece") + 1).alias("piece")
+    return pieces.select("object_key", next_piece, F.sum(own_lines).over(so_far).alias("lines_before"))
+
+
 def file_digests(area: LandingArea, listing: DataFrame) -> DataFrame:
     """The `object_key` and a 64-bit `digest` of the content of each listed file."""
     digest = F.bit_xor(F.xxhash64("piece", "content")).alias("digest")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillroll.operators.rows import stacked
+from tillroll.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, Export
 from tillroll.sources.archive import restored_area
-from tillroll.sources.inference import infer_columns
+from tillroll.sources.inference import infer_columns, read_inferred, value_by_value
+from tillroll.sources.pieces import for_each_export
 from tillroll.sources.records import scan
 
 
@@ -28,3 +31,14 @@ def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the files themselves show."""
     return infer_columns(restored_area(spark, data_dir))
+
+
+def read_inferred_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every file, undeclared columns included, with the type that its column's values show."""
+    area = restored_area(spark, data_dir)
+
+    def values_of(export: Export) -> DataFrame:
+        values = value_by_value(read_inferred(area, export))
+        return values.select(*values.columns[:2], F.lit(export.name).alias("table_name"), *values.columns[2:])
+
+    return stacked(for_each_export(spark, values_of))

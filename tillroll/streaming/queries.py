@@ -11,13 +11,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.dates import spans
 from tillroll.plans.loading import LoadedTables
 from tillroll.sinks.kpi_store import KpiStore
 from tillroll.sources.archive import restore, restored_area
 from tillroll.sources.tables import LANDING_BUCKET, read_archive, read_items, read_notices, read_orders, read_products
 from tillroll.storage import scratch_folder
 from tillroll.streaming import arrivals, items, notices, orders
-from tillroll.streaming.replay import replay, spans
+from tillroll.streaming.replay import replay
 
 TABLE_STOPS = (date(2023, 10, 1), date(2024, 6, 1))
 FILE_STOPS = (date(2025, 3, 1),)

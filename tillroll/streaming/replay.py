@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import before
+from tillroll.functions.dates import spans
 from tillroll.session import cores, not_chosen, settings, side_by_side
 from tillroll.storage import scratch_folder
 from tillroll.streaming.runner import read_feed
 
 
-def spans(time: str, stops: Sequence[date]) -> Iterator[Column]:
-    """Conditions that share out all rows: before the first stop, between stops, and from the last stop on."""
-    delivered = F.lit(False)
-    for stop in sorted(stops):
-        yield ~delivered & before(time, stop)
-        delivered = before(time, stop)
-    yield ~delivered
-
-
 def replay(
     tables: Sequence[DataFrame],
     start_job: Callable[..., StreamingQuery],
