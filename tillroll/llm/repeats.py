@@ -130,17 +130,17 @@ class _SharedSegments:
             text = pc.if_else(has_text, text, b"")
             return {"doc_id": doc_id, "start": starts, "length": length, "has_text": has_text, "text": text}
 
-        def send(keys: np.ndarray, segments: dict) -> pa.Table:
-            shards = np.where(segments["has_text"], shard_of(keys, self.shards), bucket % self.shards)
-            return _SEGMENTS.pack(bucket, shards, tag=keys, **segments)
-
-        kinds = answers.kind[codes]
-        hot = np.flatnonzero(kinds == _HOT)
-        spread = hot[cut(starts[hot], counts[hot])["has_text"]]
-        together = np.setdiff1d(np.flatnonzero(kinds != _SINGLE), spread, assume_unique=True)
+        def send(segments: dict) -> pa.Table:
+            shards = np.where(segments["has_text"], shard_of(segments["tag"], self.shards), bucket % self.shards)
+            return _SEGMENTS.pack(bucket, shards, **segments)
+
+        shared = np.flatnonzero(answers.kind[codes] != _SINGLE)
+        segments = cut(starts[shared], counts[shared]) | {"tag": anchors[codes[shared]]}
+        is_spread = segments["has_text"] & (answers.kind[codes[shared]] == _HOT)
+        whole, spread = np.flatnonzero(~is_spread), shared[is_spread]
         windows = cut(ranges(starts[spread], counts[spread]), np.ones(counts[spread].sum(), np.int64))
-        by_anchor = send(anchors[codes[together]], cut(starts[together], counts[together]))
-        return pa.concat_tables([by_anchor, send(hashes_of(windows["text"]), windows)])
+        by_anchor = send({name: values.take(whole) for name, values in segments.items()})
+        return pa.concat_tables([by_anchor, send(windows | {"tag": hashes_of(windows["text"])})])
 
 
 def _repeated_windows(texts: pa.Array, doc_ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
