@@ -125,3 +125,24 @@ def test_page_texts(spark, medium_dir):
     pages = table(medium_dir, "pages", "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert_same(queries.page_texts(spark, medium_dir), expected)
+
+
+QUERIES = [
+    queries.license_scan,
+    queries.token_counts,
+    queries.bpe_round_trip,
+    queries.language_model_scores,
+    queries.benchmark_contamination,
+    queries.repeated_passages,
+    queries.document_languages,
+    queries.near_duplicate_groups,
+    queries.nearest_embeddings,
+    queries.page_texts,
+]
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, query):
+    for name in ("documents", "benchmark", "embeddings", "pages"):
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
