@@ -56,7 +56,8 @@ def tangled(seed: int, count: int = 120) -> list[tuple[int, str | None]]:
         earlier = rng.choice(texts)
         fresh = prose(rng, rng.choice([1, 4, 5, 6, 30, 150]))
         near = edited(rng, earlier, rng.randint(1, 3))
-        texts.append(rng.choice([fresh, earlier, earlier.upper(), near, near, f"{fresh}\n{passage}", earlier[3:] + fresh]))
+        overlapping = [f"{fresh}\n{passage}", earlier[3:] + fresh]
+        texts.append(rng.choice([fresh, earlier, earlier.upper(), near, near, *overlapping]))
     texts += ODD_TEXTS * 2
     return list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
 

@@ -57,7 +57,8 @@ def test_components_lose_no_link_when_blocks_are_split(finely_split, crowded):
 
 def test_links_and_membership_together_give_every_pair(finely_split, crowded):
     sets = {doc_id: brute_force.shingles(text) for doc_id, text in crowded}
-    first = {doc_id: min(other for other in sets if sets[other] == own) if own else doc_id for doc_id, own in sets.items()}
+    smallest = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True) if sets[doc_id]}
+    first = {doc_id: smallest.get(own, doc_id) for doc_id, own in sets.items()}
     assert_same(finely_split.membership(), [(doc_id, len(sets[doc_id]), first[doc_id]) for doc_id in sets])
     assert_same(finely_split.links(), brute_force.jaccard_links([row for row in crowded if first[row[0]] == row[0]]))
 
@@ -79,7 +80,8 @@ def test_leaks_equal_those_of_trying_every_window(spark):
     passages = [edited(rng, text, edits) for text in texts for edits in (0, 1, 1, 2, 4)]
     embedded = [f"{prose(rng, rng.choice([0, 40]))} {passage.upper()}, {prose(rng, 9)}" for passage in passages]
     halves = [" ".join(texts[5].split()[:30]), " ".join(texts[5].split()[30:])]
-    docs = [*enumerate([*passages, *embedded, *halves, *ODD_TEXTS, prose(rng, 20_000)]), (None, texts[2]), (0, texts[2])]
+    docs = [*enumerate([*passages, *embedded, *halves, *ODD_TEXTS, prose(rng, 20_000)])]
+    docs += [(None, texts[2]), (0, texts[2])]
     leaks = benchmark_leaks(documents(spark, docs), documents(spark, items, "item_id text"), index_bytes=2000)
     assert_same(leaks.drop("start", "end"), brute_force.leaks(docs, items))
 

@@ -62,7 +62,8 @@ LAYOUTS = {
     "semantic": "<header><p>{other}</p></header>{menu}<main><article>{article}<aside>{other}</aside></article>"
     "<div class='userComments'><p>{other}</p></div></main><form><p>{other}</p></form><footer>{other}</footer>",
     "classes": "<div class='page has-sidebar'><div id='top-nav'>{menu}</div><div class='entry-content'>{article}"
-    "<span class='ad-slot'>{other}</span></div><div id='sidebar'><p>{other}</p></div><p class='copyright'>{other}</div>",
+    "<span class='ad-slot'>{other}</span></div><div id='sidebar'><p>{other}</p></div>"
+    "<p class='copyright'>{other}</div>",
     "roles": "<form><div role='banner'>{other}</div><div role='main'>{article}<p hidden>{other}</p></div>"
     "<div role='contentinfo'>{other}</div></form>",
     "bare": "{menu}<div>{article}</div>{menu}<script>var p = '<p>{other}</p>';</script>",

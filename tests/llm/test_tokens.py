@@ -72,7 +72,7 @@ def test_texts_that_a_tokenizer_cannot_tell_apart_share_an_entry(spark, tmp_path
 
 def test_chunks_depend_on_content_and_not_on_position():
     text = prose(random.Random(2), 3000)
-    alone, shifted = (chunk_bounds(*flat_bytes(pa.array([prefix + text])), 256) for prefix in ("", "Some words first. "))
+    alone, shifted = (chunk_bounds(*flat_bytes(pa.array([prefix + text])), 256) for prefix in ("", "Words first. "))
     assert len(alone) > 40 and np.diff(alone)[2:].tolist() == np.diff(shifted)[3 - len(alone) :].tolist()
 
 

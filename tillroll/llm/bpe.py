@@ -153,8 +153,8 @@ def encode(docs: DataFrame, tokenizer: JsonTokenizer, chunk_bytes: int = CHUNK_B
 
     holders = held.groupBy("digest").agg(F.min("row").alias("row"), F.max("row").alias("last"))
     wanted = holders.where("row < last").groupBy("row").agg(F.collect_list("digest").alias("wanted"))
-    providers = texts.join(wanted, "row")
-    shared = providers.mapInArrow(lambda rows: _encode_shared(tokenizer, chunk_bytes, rows), "digest binary, ids binary")
+    encode_shared = partial(_encode_shared, tokenizer, chunk_bytes)
+    shared = texts.join(wanted, "row").mapInArrow(encode_shared, "digest binary, ids binary")
     chunks = F.collect_list(F.struct("digest", "ids")).alias("supplied")
     supplies = skew_join(held.distinct(), shared, "digest").repartition("row").groupBy("row").agg(chunks)
 

@@ -58,8 +58,9 @@ class ShingleIndex:
     def __init__(self, shingles: np.ndarray, holders: np.ndarray, sets: int, threshold: Fraction) -> None:
         self.sizes = np.bincount(holders, minlength=sets)
         self._share = threshold / (1 + threshold)
-        parities = np.bincount(holders * _BITMAP_BITS + (shingles % _BITMAP_BITS).view(np.int64), None, sets * _BITMAP_BITS)
-        self._bitmaps = np.packbits(parities.astype(np.uint8) & 1).view(np.uint64).reshape(sets, -1)
+        flipped = holders * _BITMAP_BITS + (shingles % _BITMAP_BITS).view(np.int64)
+        parities = np.bincount(flipped, minlength=sets * _BITMAP_BITS).astype(np.uint8) & 1
+        self._bitmaps = np.packbits(parities).view(np.uint64).reshape(sets, -1)
 
         _, lengths = runs(shingles)
         shared = byte_strings(holders.astype(np.int32), offsets_of(lengths)).filter(lengths > 1).dictionary_encode()

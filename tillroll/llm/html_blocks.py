@@ -29,7 +29,9 @@ FEATURES = (
 
 # HTML elements, by what they mean for the text of a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = set("blockquote p pre".split())
 _BLOCKS = _HEADINGS | _PROSE | set(

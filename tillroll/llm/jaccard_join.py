@@ -227,8 +227,8 @@ class JaccardJoin:
         ).unionByName(offered.withColumns({"offered_part": _part(0), "asks": F.lit(False), "offered": F.lit(True)}))
 
     def _roots(self, tiles: DataFrame) -> DataFrame:
-        search = self._search
-        merges = self._with_texts(tiles).applyInArrow(lambda tile: search.merges(tile), "component_id long, merged_id long")
+        search, schema = self._search, "component_id long, merged_id long"
+        merges = self._with_texts(tiles).applyInArrow(lambda tile: search.merges(tile), schema)
         with releasing_shuffles(tiles.sparkSession):
             return connected_components(merges)
 

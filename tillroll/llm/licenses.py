@@ -115,7 +115,8 @@ class _Scanner:
         for text, template, shifts in self._candidates(words, hashes):
             size = len(self._words[template])
             low, high = max(shifts.start, int(words.offsets[text])), min(shifts.stop + size, words.offsets[text + 1])
-            if found := self._verified(template, hashes[low:high].tolist(), range(shifts.start - low, shifts.stop - low)):
+            band = range(shifts.start - low, shifts.stop - low)
+            if found := self._verified(template, hashes[low:high].tolist(), band):
                 coverage = found.matched.bit_count() / size
                 rivals.append((-found.score, -coverage, template, low + found.first, low + found.last))
 
@@ -139,8 +140,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """
     schema = "array<struct<license: string, coverage: double, start: long, end: long>>"
     scan = per_text(_Scanner(templates, min_coverage).scan, schema)
-    longest_first = F.array_sort("matches", lambda a, b: F.signum(b["end"] - b["start"] - a["end"] + a["start"]).cast("int"))
-    longest = F.get(longest_first, 0)
+    sized = F.transform("matches", lambda match: F.struct(match["end"] - match["start"], match.alias("match")))
+    longest = F.array_max(sized)["match"]
     return docs.select("doc_id", scan(valid_text()).alias("matches")).select(
         "doc_id",
         longest["license"].alias("license"),

@@ -86,7 +86,8 @@ class JsonTokenizer:
             + [definition["model"].get(option) for option in ("end_of_word_suffix", "continuing_subword_prefix")]
             + [definition["model"].get(option) for option in ("dropout", "fuse_unk", "ignore_merges")]
         )
-        self._collapses_spaces = self.word_by_word and _COLLAPSE_SPACES in _steps(definition["normalizer"], "normalizers")
+        normalizers = _steps(definition["normalizer"], "normalizers")
+        self._collapses_spaces = self.word_by_word and _COLLAPSE_SPACES in normalizers
         self._remembered: dict[bytes, bytes] = {}
 
     @cached_property

@@ -16,13 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm.exchange import parts_for, releasing_shuffles
 from tillroll.operators.rows import top_per_group
+from tillroll.schemas import WHOLE, schema_of
 from tillroll.storage import materialized
 
 _LONG = np.iinfo(np.int64)
 _SCORES_PER_STEP = 1 << 19
+_BINS = schema_of(query_id=WHOLE, floor=WHOLE, scores=WHOLE)
+_FINALISTS = schema_of(query_id=WHOLE, vec_id=WHOLE, score=WHOLE)
 
 
 def fixed_point(vector: Column, scale: int = 256) -> Column:
@@ -51,7 +55,7 @@ def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarra
     left, right = _matrix(queries["vector"], width), _matrix(candidates["vector"], width)
     exact = _exact_type(left, right)
     left, right = left.astype(exact), right.astype(exact).T
-    query_ids, floors, vec_ids = queries["query_id"].to_numpy(), queries["floor"].to_numpy(), candidates["vec_id"].to_numpy()
+    query_ids, floors, vec_ids = map(np.asarray, (queries["query_id"], queries["floor"], candidates["vec_id"]))
     step = max(1, _SCORES_PER_STEP // len(candidates))
     for rows in (slice(first, first + step) for first in range(0, len(queries), step)):
         products = left[rows] @ right
@@ -75,7 +79,7 @@ def _histograms(k: int, shift: int, bins: int, queries: pa.Table, candidates: pa
         above = counts.sum(1, keepdims=True) - counts.cumsum(1)
         rows, places = ((counts > 0) & (above < k)).nonzero()
         parts.append((query_ids[rows], (lowest[rows] + places) << shift, counts[rows, places]))
-    return _table(["query_id", "floor", "scores"], parts)
+    return _table(_BINS.names, parts)
 
 
 def _finalists(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -85,7 +89,7 @@ def _finalists(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         tied = running & (scores == floors[:, None])
         rows, columns = (running & ~(tied & (tied.cumsum(1) > k))).nonzero()
         parts.append((query_ids[rows], candidates["vec_id"].to_numpy()[columns], scores[rows, columns]))
-    return _table(["query_id", "vec_id", "score"], parts)
+    return _table(_FINALISTS.names, parts)
 
 
 def _count_and_longest(vectors: DataFrame) -> tuple[int, float]:
@@ -123,7 +127,7 @@ def top_k(
         placed = side.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own])))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
-    def over_tiles(floored: DataFrame, function: Callable, arguments: tuple, schema: str) -> DataFrame:
+    def over_tiles(floored: DataFrame, function: Callable, arguments: tuple, schema: StructType) -> DataFrame:
         tiles = spread(floored, "query_id", "row", "column").cogroup(spread(candidates, "vec_id", "column", "row"))
         return tiles.applyInArrow(lambda left, right: function(*arguments, left, right), schema)
 
@@ -134,11 +138,11 @@ def top_k(
     with releasing_shuffles(queries.sparkSession):
         while shift:
             shift = max(shift - bin_bits, 0)
-            counts = over_tiles(floored, _histograms, (k, shift, 1 << bin_bits), "query_id long, floor long, scores long")
+            counts = over_tiles(floored, _histograms, (k, shift, 1 << bin_bits), _BINS)
             histograms = counts.groupBy("query_id", "floor").agg(F.sum("scores").alias("scores"))
             reached = histograms.withColumn("above", above).where(F.col("above") < k)
             floors = reached.groupBy("query_id").agg(F.min("floor").alias("floor"))
             floored = materialized(queries.join(floors, "query_id"))
-    finalists = over_tiles(floored, _finalists, (k,), "query_id long, vec_id long, score long")
+    finalists = over_tiles(floored, _finalists, (k,), _FINALISTS)
     ranked = top_per_group(finalists, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
