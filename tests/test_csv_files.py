@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from tests.support import as_tuples, assert_matches_sql, assert_rows, query_duckdb, write_files
-from tillroll.definitions import definition
+from tillroll.definitions import definition, expand
 from tillroll.functions.dates import day_of
 from tillroll.functions.parsing import parse_field, split_fields
 from tillroll.quality.headers import validate_files, validate_tables
@@ -105,7 +105,7 @@ def test_files_cut_into_pieces_read_as_they_do_whole(messy_area, messy_dir, tmp_
     area = replace(messy_area, piece_bytes=piece_bytes)
     assert_matches_sql(scan(area, PRODUCTS), messy_dir, definition("sources/scan_products"))
     assert_matches_sql(infer_columns(area), messy_dir, definition("sources/scan_inferred"))
-    values = f"SELECT * EXCLUDE (table_name) FROM ({definition('sources/read_inferred_rows')}) WHERE table_name = 'orders'"
+    values = expand("SELECT * EXCLUDE (table_name) FROM ({{sources/read_inferred_rows}}) WHERE table_name = 'orders'")
     assert_matches_sql(value_by_value(read_inferred(area, ORDERS)), messy_dir, values)
     quarantined = quarantine_bad_records(area, str(tmp_path))
     assert_matches_sql(quarantined, messy_dir, definition("quality/quarantine_bad_records"))
@@ -167,13 +167,14 @@ def test_a_large_folder_is_listed_page_by_page_and_judged_whole(area_of):
 
 
 def test_a_bucket_is_asked_for_no_more_pages_than_are_used(monkeypatch):
-    page = {"Contents": [{"Key": "shop/Data/orders/a.csv", "Size": 3, "LastModified": datetime.fromtimestamp(7)}] * 1000}
+    listed = {"Key": "shop/Data/orders/a.csv", "Size": 3, "LastModified": datetime.fromtimestamp(7)}
     boto3 = mock.MagicMock(__spec__=mock.Mock())
     paginate = boto3.client().get_paginator().paginate
-    paginate.return_value = itertools.repeat(page)
+    paginate.return_value = itertools.repeat({"Contents": [listed] * 1000})
     monkeypatch.setitem(sys.modules, "boto3", boto3)
     monkeypatch.setattr(file_tasks, "arrow_location", lambda root: (mock.Mock(type_name="s3"), "test-bucket/shop"))
-    first = next(file_tasks.list_folders("s3a://test-bucket/shop", (), [pa.record_batch({"object_key": ["Data/orders"]})]))
+    folders = [pa.record_batch({"object_key": ["Data/orders"]})]
+    first = next(file_tasks.list_folders("s3a://test-bucket/shop", (), folders))
     assert first.to_pylist()[0] == {"object_key": "Data/orders/a.csv", "size": 3, "modified_ns": 7 * 10**9}
     paginate.assert_called_once_with(Bucket="test-bucket", Prefix="shop/Data/orders/", Delimiter="/")
 
@@ -206,5 +207,5 @@ def test_no_archived_object_blocks_another(spark):
 def test_the_marker_of_an_existing_folder_is_present(spark, area_of):
     area = area_of({"orders/a.csv": ""})
     present = {"orders/": True, "orders": False, "orders/a.csv/": False, "products/": False}
-    asked = spark.createDataFrame([(name, f"{area.base_name}/{name}") for name in present], "name string, object_key string")
+    asked = spark.createDataFrame([(name, f"{area.base_name}/{name}") for name in present], ["name", "object_key"])
     assert_rows(area.look_up(asked).selectExpr("name", "size IS NOT NULL"), present.items())

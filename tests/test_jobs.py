@@ -162,7 +162,7 @@ def test_a_refresh_notices_an_overwrite_that_keeps_size_and_time(shop, monkeypat
 
 def test_a_refresh_of_messy_files_ends_as_a_full_run_does(spark, messy_dir, tmp_path):
     final = dict(as_tuples(query_duckdb(messy_dir, "SELECT object_key, content FROM landing_files")))
-    unfinished = {key: "\n".join(text.split("\n")[:6]) for key, text in final.items() if key.endswith(("1.csv", "3.csv"))}
+    unfinished = {key: "\n".join(final[key].split("\n")[:6]) for key in final if key.endswith(("1.csv", "3.csv"))}
     withdrawn = {f"Data/{export.name}/withdrawn.csv": final[f"Data/{export.name}/again.csv"] for export in EXPORTS}
     area = LandingArea.at(spark, f"{write_files(tmp_path, final | unfinished | withdrawn)}/Data")
     tables, store = LoadedTables(spark, str(tmp_path / "loaded")), KpiStore.under(spark, str(tmp_path))

@@ -127,8 +127,8 @@ def test_one_huge_basket_is_never_expanded_into_pairs(one_key, deadline):
 
 
 def test_three_orders_may_share_a_whole_catalog(one_key, deadline):
-    buyer = F.explode(F.lit([1, 2, 3]).cast("array<long>"))
-    huge = one_key.items.withColumn("order_id", buyer).withColumns({"product_id": F.col("id"), "user_id": F.col("order_id")})
+    thrice = one_key.items.selectExpr("explode(array(1L, 2L, 3L)) AS order_id", "id AS product_id", "created_at")
+    huge = thrice.withColumn("user_id", F.col("order_id"))
     in_twos = one_key.items.selectExpr("-1 - id div 2 AS order_id", "id AS product_id", "created_at")
     newcomer = one_key.items.where("id = 0").selectExpr("4L AS user_id", "0L AS product_id", "created_at")
     items = stacked([huge, in_twos, newcomer])

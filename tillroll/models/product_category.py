@@ -35,8 +35,8 @@ def _likeliest(others: DataFrame, training: DataFrame) -> DataFrame:
     terms = F.explode("terms").alias("term")
     counts = materialized(training.select("category", terms).groupBy("category", "term").count())
     known_terms = counts.select("term").distinct()
-    unseen_share = _SMOOTHING / (F.sum(F.size("terms")) + _SMOOTHING * known_terms.count())
-    categories = training.groupBy("category").agg(F.log(F.count("*")).alias("prior"), F.log(unseen_share).alias("unseen"))
+    unseen = F.log(_SMOOTHING / (F.sum(F.size("terms")) + _SMOOTHING * known_terms.count()))
+    categories = training.groupBy("category").agg(F.log(F.count("*")).alias("prior"), unseen.alias("unseen"))
 
     clues = skew_join(others.select("product_id", terms), known_terms, "term", "semi")
     gains = (

@@ -50,10 +50,10 @@ def recommend_products(items: DataFrame, cutoff: date, count: int = 10) -> DataF
     customers = materialized(purchases.groupBy("user_id").agg(latest.alias("circle"), F.count("*").alias("purchases")))
 
     popularity = purchases.groupBy("product_id").agg((F.count("*") / max(customers.count(), 1)).alias("score"))
-    buyers = skew_join(purchases, customers, "user_id").groupBy("circle", "product_id").agg(F.count("*").alias("buyers"))
+    buyers = skew_join(purchases, customers, "user_id").groupBy("circle", "product_id").count()
     sizes = customers.groupBy("circle").agg((F.count("*") + _PRIOR_CUSTOMERS).alias("size"))
     in_circles = skew_join(skew_join(buyers, sizes, "circle"), popularity, "product_id").select(
-        "circle", "product_id", (F.col("score") + F.col("buyers") / F.col("size")).alias("score")
+        "circle", "product_id", (F.col("score") + F.col("count") / F.col("size")).alias("score")
     )
     ranks = _ranks_to_try(customers, count)
     offers = [

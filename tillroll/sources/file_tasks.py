@@ -48,7 +48,8 @@ def _files_in(file_system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[s
         import boto3
 
         bucket, _, prefix = f"{folder}/".partition("/")
-        for page in boto3.client("s3").get_paginator("list_objects_v2").paginate(Bucket=bucket, Prefix=prefix, Delimiter="/"):
+        paginator = boto3.client("s3").get_paginator("list_objects_v2")
+        for page in paginator.paginate(Bucket=bucket, Prefix=prefix, Delimiter="/"):
             for found in page.get("Contents", ()):
                 yield found["Key"].removeprefix(prefix), (found["Size"], int(found["LastModified"].timestamp()) * 10**9)
     else:

@@ -19,7 +19,7 @@ from tillroll.sources.records import split_lines
 from tillroll.storage import materialized
 
 INFERRED_TYPES = {"bigint": WHOLE, "double": DoubleType(), "timestamp": TIME, "string": TEXT}
-_VALUE_COLUMNS = {"bigint": "bigint_value", "double": "double_value", "timestamp": "time_value", "string": "string_value"}
+_VALUE_COLUMNS = ("bigint_value", "double_value", "time_value", "string_value")
 
 # One bit per type that a text can be read as, narrowest first. A column has the types that all its values have.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
@@ -91,11 +91,11 @@ def value_by_value(rows: DataFrame) -> DataFrame:
     numbered = rows.toDF("object_key", "line_no", *(f"value_{at}" for at in range(len(fields))))
 
     def cell(name: str, kind: str, value: Column) -> Column:
-        values = ((value if kind == each else F.lit(None)).cast(INFERRED_TYPES[each]) for each in _VALUE_COLUMNS)
+        values = ((value if kind == each else F.lit(None)).cast(INFERRED_TYPES[each]) for each in INFERRED_TYPES)
         return F.when(value.isNotNull(), F.struct(F.lit(name), F.lit(kind), *values))
 
     kinds = {data_type: kind for kind, data_type in INFERRED_TYPES.items()}
     cells = [cell(field.name, kinds[field.dataType], F.col(f"value_{at}")) for at, field in enumerate(fields)]
     exploded = numbered.select("object_key", "line_no", F.inline(F.array(cells or [cell("", "string", F.lit(None))])))
-    named = exploded.toDF("object_key", "line_no", "column_name", "inferred_type", *_VALUE_COLUMNS.values())
+    named = exploded.toDF("object_key", "line_no", "column_name", "inferred_type", *_VALUE_COLUMNS)
     return named.dropna(subset="column_name")
