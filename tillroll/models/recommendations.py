@@ -1,8 +1,8 @@
 """Suggestions from what a customer's peers bought, on top of popularity.
 
-Customers whose latest purchase was the same product form a *circle*. A product's score for a customer is the share
-of all customers who bought it, plus its share in that customer's circle. A purchase counts in one circle only, so
-the model is linear in the purchases, whatever the size of an order.
+Customers whose latest purchase was the same product form a *circle*. A product's score for a customer is its number
+of buyers in that circle, to which some average customers are added. A purchase counts in one circle only, so the
+model is linear in the purchases, whatever the size of an order.
 
 Customers are never compared with the whole catalog, yet the best scores are found exactly: one with n purchases
 finds their k best other products among the first n + k of their circle's ranking and of the overall one.
@@ -23,8 +23,8 @@ from tillroll.operators.running import with_running_total
 from tillroll.session import shuffle_partitions
 from tillroll.storage import materialized
 
-# Added to a circle's size, so that two buyers out of three do not pass for a strong preference.
-_PRIOR_CUSTOMERS = 50
+# The average customers in each circle. They keep one purchase in a small circle from outweighing a best seller.
+_PRIOR_CUSTOMERS = 10
 _RANKS_PER_BLOCK = 1024
 
 
@@ -49,12 +49,10 @@ def recommend_products(items: DataFrame, cutoff: date, count: int = 10) -> DataF
     latest = F.max(F.struct("bought_at", "product_id"))["product_id"]
     customers = materialized(purchases.groupBy("user_id").agg(latest.alias("circle"), F.count("*").alias("purchases")))
 
-    popularity = purchases.groupBy("product_id").agg((F.count("*") / max(customers.count(), 1)).alias("score"))
+    expected_buyers = F.count("*") * _PRIOR_CUSTOMERS / max(customers.count(), 1)
+    popularity = purchases.groupBy("product_id").agg(expected_buyers.alias("score"))
     buyers = skew_join(purchases, customers, "user_id").groupBy("circle", "product_id").count()
-    sizes = customers.groupBy("circle").agg((F.count("*") + _PRIOR_CUSTOMERS).alias("size"))
-    in_circles = skew_join(skew_join(buyers, sizes, "circle"), popularity, "product_id").select(
-        "circle", "product_id", (F.col("score") + F.col("count") / F.col("size")).alias("score")
-    )
+    in_circles = skew_join(buyers, popularity, "product_id").withColumn("score", F.col("score") + F.col("count"))
     ranks = _ranks_to_try(customers, count)
     offers = [
         skew_join(ranks, _ranked(in_circles, ["circle"]), ["circle", "rank"]),
