@@ -42,9 +42,9 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
-def query_duckdb(data_dir: str, sql: str) -> pa.Table:
+def query_duckdb(data_dir: str, sql: str, tables: Iterable[str] = TABLE_NAMES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
@@ -72,9 +72,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple] | DataFrame) -> Non
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, tables: Iterable[str] = TABLE_NAMES) -> None:
     """The same column names, column types and rows as DuckDB gives."""
-    expected = query_duckdb(data_dir, sql)
+    expected = query_duckdb(data_dir, sql, tables)
     columns = [(field.name, field.type) for field in to_arrow_schema(actual.schema)]
     assert columns == [(field.name, field.type) for field in expected.schema], f"{columns} != {expected.schema}"
     assert_rows(actual, as_tuples(expected))
