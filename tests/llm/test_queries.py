@@ -1,4 +1,4 @@
-"""Each query gives, on the sample tables, what a brute-force version or the tokenizer library gives."""
+"""Each query gives, on the sample tables, what its SQL, a brute-force version or the tokenizer library gives."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.llm.corpus import assert_same, rows_of
+from tests.support import assert_matches_sql
+from tillroll.definitions import definition
 from tillroll.llm import queries
 from tillroll.llm.tokenizer import tokenizer_path
 
@@ -106,15 +108,10 @@ def test_document_languages(spark, medium_dir):
     assert sum(hits) / len(hits) >= 0.97
 
 
-def test_near_duplicate_groups(spark, medium_dir, docs):
-    assert_same(queries.near_duplicate_groups(spark, medium_dir), brute_force.jaccard_components(docs))
-
-
-def test_nearest_embeddings(spark, medium_dir):
-    embeddings = table(medium_dir, "embeddings", "vec_id", "embedding")
-    vectors = [(vec_id, [int(256 * x // 1) for x in vector]) for vec_id, vector in embeddings if vector is not None]
-    expected = brute_force.top_k([row for row in vectors if row[0] % 50 == 0], vectors, 5)
-    assert_same(queries.nearest_embeddings(spark, medium_dir), expected)
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.nearest_embeddings])
+def test_query_matches_its_definition(spark, medium_dir, query):
+    sql = definition(f"llm/{query.__name__}")
+    assert_matches_sql(query(spark, medium_dir), medium_dir, sql, ["documents", "embeddings"])
 
 
 def test_page_texts(spark, medium_dir):
