@@ -66,6 +66,8 @@ LAYOUTS = {
     "<p class='copyright'>{other}</div>",
     "roles": "<form><div role='banner'>{other}</div><div role='main'>{article}<p hidden>{other}</p></div>"
     "<div role='contentinfo'>{other}</div></form>",
+    "nameless": "<div class='x1'>{menu}</div><div class='x2'>{other}</div><div class='x3'>{article}</div>"
+    "<div class='x4'><h4>More</h4><div><p>{other}</p></div></div>",
     "bare": "{menu}<div>{article}</div>{menu}<script>var p = '<p>{other}</p>';</script>",
 }
 
@@ -79,7 +81,7 @@ def test_the_article_of_an_unseen_layout_is_extracted(classifier, layout):
         menu = "<ul>" + "".join(f"<li><a href='/'>{prose(rng, 2)}</a>" for _ in range(5)) + "</ul>"
         page = LAYOUTS[layout].format(article=article, menu=menu, other=prose(rng, rng.randint(3, 90)))
         exact += classifier.main_text(page) == " ".join([title, *paragraphs])
-    assert exact >= (90 if layout == "bare" else 100)
+    assert exact >= (90 if layout in ("bare", "nameless") else 100)
 
 
 def test_references_white_space_and_broken_markup(spark, classifier):

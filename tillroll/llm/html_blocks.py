@@ -1,13 +1,16 @@
 """Cutting a web page into flat blocks of text, each described by a few numbers.
 
 See Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features" (WSDM 2010). Besides
-their word counts and link densities, blocks carry what the markup says about the region that they lie in.
+their word counts and link densities, blocks carry what the markup says about the region that they lie in and,
+for pages whose markup says nothing, their distance from the element that holds the most running text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,6 +28,7 @@ FEATURES = (
     "in_form",
     "content_level",
     "levels_below_best",
+    "distance_from_densest",
 )
 
 # HTML elements, by what they mean for the text of a page.
@@ -55,6 +59,9 @@ _ARTICLE = {"article", "entry", "post", "story"}
 # A name that starts with one of these words describes its element, as "has-sidebar" does, and marks no region.
 _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 
+# Each word of a page's title counts as this many for the element around it.
+_TITLE_WEIGHT = 10
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -69,17 +76,27 @@ class Region(NamedTuple):
     content_level: int = 0
 
 
+@dataclass(eq=False)
+class Box:
+    """A block-level element, and the numbers of the first and last block that it holds."""
+
+    tag: str
+    parent: Box | None
+    first: int
+    last: float = math.inf
+
+
 class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    tag: str
+    box: Box
     region: Region
 
 
 class _Element(NamedTuple):
     tag: str
-    block_tag: str
+    box: Box
     region: Region
     bounds_block: bool
 
@@ -110,22 +127,22 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._path, self._open = [_Element("", "", Region(), True)], Counter()
+        self._path, self._open = [_Element("", Box("", None, 0), Region(), True)], Counter()
         self._texts: list[str] = []
         self._linked_words = 0
 
     def end_block(self) -> None:
         if words := "".join(self._texts).split():
             here, density = self._path[-1], min(self._linked_words / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, here.block_tag, here.region))
+            self.blocks.append(Block(" ".join(words), len(words), density, here.box, here.region))
         self._texts, self._linked_words = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._path[-1].region.unread:
             self.end_block()
             self._close("p")
-            while self._path[-1].block_tag in _SIBLINGS.get(tag, ()):
-                self._close(self._path[-1].block_tag)
+            while self._path[-1].box.tag in _SIBLINGS.get(tag, ()):
+                self._close(self._path[-1].box.tag)
         if tag in _VOID:
             self.handle_data(" " if tag == "br" else "")
             return
@@ -136,7 +153,8 @@ class _BlockReader(HTMLParser):
         bounds_block = not region.unread and (tag in _BLOCKS or region != outer.region)
         if bounds_block:
             self.end_block()
-        self._path.append(_Element(tag, tag if tag in _BLOCKS else outer.block_tag, region, bounds_block))
+        box = Box(tag, outer.box, len(self.blocks)) if tag in _BLOCKS else outer.box
+        self._path.append(_Element(tag, box, region, bounds_block))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -149,7 +167,10 @@ class _BlockReader(HTMLParser):
         while self._open[tag] > remaining:
             if self._path[-1].bounds_block:
                 self.end_block()
-            self._open[self._path.pop().tag] -= 1
+            closed = self._path.pop()
+            self._open[closed.tag] -= 1
+            if closed.tag in _BLOCKS:
+                closed.box.last = len(self.blocks) - 1
 
     def handle_data(self, data: str) -> None:
         if not self._path[-1].region.unread:
@@ -169,14 +190,36 @@ def blocks_of(html: str) -> list[Block]:
 
 
 def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The `FEATURES` of each block of a page. The best level is the highest that holds a fifth of its plain words."""
-    plain_words = Counter()
-    for block in blocks:
-        if not (block.region.furniture or block.region.form):
-            plain_words[block.region.content_level] += block.words * (1 - block.link_density)
-    best = max((level for level, words in plain_words.items() if 5 * words >= plain_words.total()), default=0)
+    """The `FEATURES` of each block of a page.
+
+    Running text is what lies outside links, furniture, headers and forms. The best content level is the highest with
+    a fifth of it. A paragraph or heading counts for the element around it; any other block counts for itself, and
+    half for the element around it. Distances are in blocks, and negative before the densest element.
+    """
+    by_level, by_box = Counter(), Counter()
+    for _, words, link_density, box, region in blocks:
+        running = 0 if region.furniture or region.header or region.form else words * (1 - link_density)
+        by_level[region.content_level] += running
+        own, passed_on = (0, 1) if box.tag in _PROSE or box.tag in _HEADINGS else (1, 0.5)
+        by_box[box] += own * running
+        by_box[box.parent or box] += passed_on * running * (_TITLE_WEIGHT if box.tag == "h1" else 1)
+    best = max((level for level, words in by_level.items() if 5 * words >= by_level.total()), default=0)
+    densest = max(by_box, key=by_box.get, default=None)
+
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
-        (*own, *previous, *following, tag in _HEADINGS, tag in _PROSE, *region[1:], max(best - region.content_level, 0))
-        for previous, own, following, (*_, tag, region) in zip(shallow, shallow[1:], shallow[2:], blocks)
+        (
+            *shallow[at + 1],
+            *shallow[at],
+            *shallow[at + 2],
+            box.tag in _HEADINGS,
+            box.tag in _PROSE,
+            region.furniture,
+            region.header,
+            region.form,
+            region.content_level,
+            max(best - region.content_level, 0),
+            min(at - densest.first, 0) + max(at - densest.last, 0),
+        )
+        for at, (*_, box, region) in enumerate(blocks)
     ]
