@@ -25,7 +25,7 @@ SPACES = [character for character in map(chr, range(sys.maxunicode)) if characte
 
 def jumbled(seed: int, count: int, length: int) -> list[str]:
     rng = random.Random(seed)
-    parts = [*SPACES, *" " * 25, *"ab1Σ.ẹ́́'", "'s", "'ll", "the", "<|endoftext|>", "<|", "하", "🙂"]
+    parts = [*SPACES, *" " * 25, *"ab1Σ.ẹ́́'", "'s", "'ll", "the", "<|endoftext|>", "<|", "=\u0338", "하", "🙂"]
     return ["".join(rng.choices(parts, k=length)) for _ in range(count)]
 
 
@@ -33,9 +33,10 @@ def jumbled(seed: int, count: int, length: int) -> list[str]:
 def test_encoding_word_by_word_changes_no_id(name):
     tokenizer, library = JsonTokenizer(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
     texts = [*ODD_TEXTS, *jumbled(1, 2000, 12)]
-    found = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(texts)).to_pylist()]
     assert tokenizer.word_by_word
-    assert found == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for batch in (texts[::2], texts, []):
+        found = [np.frombuffer(ids, tokenizer.id_type).tolist() for ids in tokenizer.encode(pa.array(batch)).tolist()]
+        assert found == [library.encode(text or "", add_special_tokens=False).ids for text in batch]
 
 
 def test_a_tokenizer_of_an_unknown_kind_is_given_whole_texts(spark, tmp_path):
@@ -85,7 +86,7 @@ def test_repaired_chunks_give_the_ids_and_the_decoding_of_whole_texts(spark, nam
     encoded = encode(documents(spark, docs), tokenizer, chunk_bytes=24)
     expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in docs]
     assert_same(
-        encoded.withColumn("text", decode("ids", tokenizer)),
+        decode(encoded, tokenizer),
         [(doc_id, ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in expected],
     )
 

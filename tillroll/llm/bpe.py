@@ -19,15 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import byte_strings, flat_bytes, lists, merged_spans, mix, offsets_of, substrings
 from tillroll.llm.texts import BATCH_BYTES, continues_character, ids_and_texts, per_text, stretches
-from tillroll.llm.tokenizer import ID_BYTES, JsonTokenizer, word_bounds
+from tillroll.llm.tokenizer import JsonTokenizer
 from tillroll.operators.joins import skew_join
 
 CHUNK_BYTES = 512
+_IDS_PER_BATCH = 1 << 16
 
 # The Gear hash doubles and adds a table entry for each byte, so its 16 bits depend on the last 16 bytes.
 _GEAR = mix(np.arange(256)).astype(np.uint16)
@@ -69,17 +70,18 @@ def _restored(compressed: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndar
         yield stretch, np.frombuffer(b"".join(map(decompress, frames[stretch])), np.uint8), offsets_of(sizes[stretch])
 
 
-def _flat_ids(encodings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(encodings)
-    return data.view(np.int32), offsets // ID_BYTES
-
-
 def _repaired(
     tokenizer: JsonTokenizer, data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, encodings: pa.Array
 ) -> pa.Array:
     """The ids of whole texts, from the encodings of their chunks."""
-    draft, chunk_starts = _flat_ids(encodings)
-    words, joins = word_bounds(data, offsets), np.setdiff1d(bounds, offsets)
+    id_bytes = tokenizer.id_type.itemsize
+
+    def flat(encodings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        id_data, id_offsets = flat_bytes(encodings)
+        return id_data.view(tokenizer.id_type), id_offsets // id_bytes
+
+    draft, chunk_starts = flat(encodings)
+    words, joins = tokenizer.piece_bounds(data, offsets), np.setdiff1d(bounds, offsets)
     text, reach = np.searchsorted(offsets, joins, "right") - 1, np.full(len(joins), 2)
 
     def encoded(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -97,10 +99,10 @@ def _repaired(
         starts, ends = merged_spans(np.maximum(left, offsets[text]), np.minimum(right, offsets[text + 1]), offsets)
         first, last = np.searchsorted(bounds, starts, "right"), np.searchsorted(bounds, ends) - 1
         head, tail, fresh = encoded(starts, bounds[first]), encoded(bounds[last], ends), encoded(starts, ends)
-        stale_from = np.maximum(chunk_starts[first] - np.diff(_flat_ids(head)[1]), chunk_starts[first - 1])
-        stale_to = np.minimum(chunk_starts[last] + np.diff(_flat_ids(tail)[1]), chunk_starts[last + 1])
-        settled = np.isin(starts, offsets) | agrees(head, stale_from, chunk_starts[first], fresh, slice(ID_BYTES))
-        settled &= np.isin(ends, offsets) | agrees(tail, chunk_starts[last], stale_to, fresh, slice(-ID_BYTES, None))
+        stale_from = np.maximum(chunk_starts[first] - np.diff(flat(head)[1]), chunk_starts[first - 1])
+        stale_to = np.minimum(chunk_starts[last] + np.diff(flat(tail)[1]), chunk_starts[last + 1])
+        settled = np.isin(starts, offsets) | agrees(head, stale_from, chunk_starts[first], fresh, slice(id_bytes))
+        settled &= np.isin(ends, offsets) | agrees(tail, chunk_starts[last], stale_to, fresh, slice(-id_bytes, None))
         if settled.all():
             break
         reach[~settled[np.searchsorted(starts, joins) - 1]] *= 2
@@ -109,9 +111,9 @@ def _repaired(
     pieces = byte_strings(draft, np.concatenate([[0], np.stack([stale_from, stale_to], 1).ravel(), [len(draft)]]))
     choice = np.arange(len(pieces))
     choice[1::2] = len(pieces) + np.arange(len(fresh))
-    growth = offsets_of(np.diff(_flat_ids(fresh)[1]) - (stale_to - stale_from))
+    growth = offsets_of(np.diff(flat(fresh)[1]) - (stale_to - stale_from))
     text_starts = chunk_starts[np.searchsorted(bounds, offsets)] + growth[np.searchsorted(starts, offsets)]
-    return lists(_flat_ids(pa.concat_arrays([pieces, fresh]).take(choice))[0], text_starts)
+    return lists(flat(pa.concat_arrays([pieces, fresh]).take(choice))[0].astype(np.int32), text_starts)
 
 
 def _encode_shared(tokenizer: JsonTokenizer, chunk_bytes: int, rows: Iterator[pa.RecordBatch]):
@@ -146,6 +148,7 @@ def encode(docs: DataFrame, tokenizer: JsonTokenizer, chunk_bytes: int = CHUNK_B
     """
     if not (tokenizer.word_by_word or tokenizer.is_plain_bpe):
         raise ValueError("chunk joins can be repaired exactly only for plain BPE, or one that splits at spaces")
+    tokenizer = tokenizer.for_workers(docs.sparkSession)
     rows = ids_and_texts(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     digests = per_text(partial(_chunk_digests, chunk_bytes), "array<binary>")("text")
     held = rows.select("row", F.explode_outer(F.array_distinct(digests)).alias("digest")).dropna()
@@ -155,8 +158,8 @@ def encode(docs: DataFrame, tokenizer: JsonTokenizer, chunk_bytes: int = CHUNK_B
     wanted = holders.where("row < last").groupBy("row").agg(F.collect_list("digest").alias("wanted"))
     encode_shared = partial(_encode_shared, tokenizer, chunk_bytes)
     shared = texts.join(wanted, "row").mapInArrow(encode_shared, "digest binary, ids binary")
-    chunks = F.collect_list(F.struct("digest", "ids")).alias("supplied")
-    supplies = skew_join(held.distinct(), shared, "digest").repartition("row").groupBy("row").agg(chunks)
+    chunks = F.collect_set(F.struct("digest", "ids")).alias("supplied")
+    supplies = skew_join(held, shared, "digest").repartition("row").groupBy("row").agg(chunks)
 
     @F.arrow_udf("array<int>")
     def ids(compressed: pa.Array, supplied: pa.Array) -> pa.Array:
@@ -167,14 +170,15 @@ def encode(docs: DataFrame, tokenizer: JsonTokenizer, chunk_bytes: int = CHUNK_B
 
 def decoded_batches(tokenizer: JsonTokenizer, ids: pa.Array) -> Iterator[pa.Array]:
     """The texts of some lists of ids, a bounded number of tokens at a time."""
-    return (tokenizer.decode(ids[stretch]) for stretch in stretches(ids.offsets.to_numpy(), BATCH_BYTES // ID_BYTES))
+    return (tokenizer.decode(ids[stretch]) for stretch in stretches(ids.offsets.to_numpy(), _IDS_PER_BATCH))
 
 
-def decode(ids: Column | str, tokenizer: JsonTokenizer) -> Column:
-    """The text of a column of id lists, special tokens included. A null list gives the empty text."""
+def decode(encoded: DataFrame, tokenizer: JsonTokenizer) -> DataFrame:
+    """Adds the `text` of each row's `ids`, special tokens included. A null list gives the empty text."""
+    tokenizer = tokenizer.for_workers(encoded.sparkSession)
 
     @F.arrow_udf("string")
-    def text(lists_of_ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.string()), *decoded_batches(tokenizer, lists_of_ids)])
+    def text(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *decoded_batches(tokenizer, ids)])
 
-    return text(ids)
+    return encoded.withColumn("text", text("ids"))

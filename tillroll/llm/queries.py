@@ -47,7 +47,7 @@ def _sha256(values: pa.Array) -> list[str]:
 
 def round_trip(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """Encodes and decodes each document: `doc_id`, `n_tokens`, and digests of the ids and of the decoded text."""
-    tokenizer = JsonTokenizer(tokenizer_path(ENCODING_TOKENIZER))
+    tokenizer = JsonTokenizer(tokenizer_path(ENCODING_TOKENIZER)).for_workers(docs.sparkSession)
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
     def summary(ids: pa.Array) -> pa.Array:

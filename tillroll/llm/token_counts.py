@@ -23,7 +23,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
     The tokenizer is a `.json` or a `.model` file. Texts that the cache lacks are encoded and appended to it. An
     entry that is appended twice, by runs that overlap or are repeated, does no harm.
     """
-    spark, tokenizer = docs.sparkSession, open_tokenizer(tokenizer_path)
+    spark = docs.sparkSession
+    tokenizer = open_tokenizer(tokenizer_path).for_workers(spark)
     entries = f"{cache_folder}/tokenizer_digest={tokenizer.version}"
     create_folder(spark, entries)
 

@@ -1,28 +1,30 @@
-"""Tokenizer files, read where the job is submitted and opened once in each task."""
+"""Tokenizer files, read where the job is submitted and opened once in each Python worker."""
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
 import os
-from array import array
-from functools import cached_property
+import string
+from collections.abc import Callable
 from pathlib import Path
+from types import SimpleNamespace
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import byte_strings, flat_bytes, sums
+from tillroll.llm.arrays import byte_strings, combined, flat_bytes, offsets_of, sums
 
-ID_BYTES = 4
-# How many words' ids a task remembers. It starts afresh beyond that.
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 4096
+Opened = TypeVar("Opened")
+
+_PIECES_PER_CALL = 512
 # The bytes that come second to last in the UTF-8 forms of white space beyond ASCII.
 _BEFORE_END_OF_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # Split patterns, and a normalizer, that are known never to join a space to the word before it.
@@ -35,22 +37,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space whose preceding character is certainly no white space, in order."""
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
-    doubtful = np.flatnonzero(is_bound[1:] & (data >= 0x80)) + 1
-    is_bound[doubtful] = ~np.isin(data[doubtful - 2], _BEFORE_END_OF_SPACE)
-    is_bound[offsets] = True
-    return np.flatnonzero(is_bound)
-
-
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether the ids of a text are those of its stretches between `word_bounds`, each encoded alone."""
+    """Whether the ids of a text are those of its words, each encoded alone with the spaces before it."""
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     byte_levels = [step for step in splitters if step["type"] == "ByteLevel" and not step["add_prefix_space"]]
     patterns = [step for step in splitters if step.get("pattern") in _WORD_PATTERNS and step["behavior"] == "Removed"]
@@ -61,108 +53,179 @@ def _encodes_word_by_word(definition: dict) -> bool:
             step["type"] in ("NFC", "NFD", "Lowercase") or step == _COLLAPSE_SPACES
             for step in _steps(definition["normalizer"], "normalizers")
         )
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(" " in token["content"] for token in definition["added_tokens"])
+        and not any(token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
     )
 
 
-def _version(content: bytes, library: str) -> str:
-    return hashlib.sha256(library.encode() + b"\n" + content).hexdigest()
+def _padded(values: pa.Array, width: int) -> np.ndarray:
+    """A row of `width` bytes for each shorter binary value, with its length in the last."""
+    data, offsets = flat_bytes(values)
+    rows, lengths = np.zeros((len(values), width), np.uint8), np.diff(offsets).astype(np.uint8)
+    rows[np.arange(width, dtype=np.uint8) < lengths[:, None]] = data
+    rows[:, -1] = lengths
+    return rows
+
+
+class _Memo:
+    """The ids of short pieces in a table of 100 MB. A piece has one slot, and displaces whatever was there."""
+
+    _SLOT_BITS, _WIDTH = 21, 24
+
+    def __init__(self) -> None:
+        self._pieces, self._ids = (np.zeros(1 << self._SLOT_BITS, f"V{self._WIDTH}") for _ in range(2))
+
+    def _fits(self, values: pa.Array) -> np.ndarray:
+        return pc.binary_length(values).to_numpy() < self._WIDTH
+
+    def _slots(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        keys = _padded(pieces, self._WIDTH)
+        slots = combined(*keys.view(np.uint64).T) >> (64 - self._SLOT_BITS)
+        return slots.view(np.int64), keys.ravel().view(self._pieces.dtype)
+
+    def recall(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of some pieces are known, and their ids."""
+        short = np.flatnonzero(self._fits(pieces))
+        slots, keys = self._slots(pieces.take(short))
+        known = self._pieces[slots] == keys
+        rows = self._ids[slots[known]].view(np.uint8).reshape(-1, self._WIDTH)
+        ids = rows[np.arange(self._WIDTH, dtype=np.uint8) < rows[:, -1:]]
+        return short[known], byte_strings(ids, offsets_of(rows[:, -1]))
+
+    def remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(self._fits(pieces) & self._fits(ids))
+        slots, keys = self._slots(pieces.take(short))
+        slots, firsts = np.unique(slots, return_index=True)
+        self._pieces[slots] = keys[firsts]
+        self._ids[slots] = _padded(ids.take(short[firsts]), self._WIDTH).ravel().view(self._ids.dtype)
+
+
+class _TokenizerFile:
+    """The `version` is a digest of the file and of the version of its library."""
+
+    def __init__(self, path: str, library: str) -> None:
+        self._content = Path(path).read_bytes()
+        self.version = hashlib.sha256(library.encode() + b"\n" + self._content).hexdigest()
+        self._opened = SimpleNamespace(value={})
+
+    def for_workers(self, spark: SparkSession) -> Self:
+        """A copy to use in tasks. A worker keeps a broadcast from task to task, and so all that is opened into it."""
+        shared = copy.copy(self)
+        shared._opened = spark.sparkContext.broadcast({})
+        return shared
+
+    def _once(self, name: str, make: Callable[[], Opened]) -> Opened:
+        if name not in self._opened.value:
+            self._opened.value[name] = make()
+        return self._opened.value[name]
+
+    def normalised(self, text: Column) -> Column:
+        """One form for texts whose differences this tokenizer is known to ignore."""
+        return text
 
 
-class JsonTokenizer:
+class JsonTokenizer(_TokenizerFile):
     """A file of the tokenizers library, used without added special tokens, truncation or padding.
 
-    Where the tokenizer cannot join a space to the word before it, the library is given each distinct word only
-    once. The ids are the same, and come many times faster.
+    Where the tokenizer is known to split before spaces and punctuation, texts are cut into *pieces* there, and the
+    library is asked only about pieces that the worker does not remember. The ids are the same, and come much faster.
     """
 
     def __init__(self, path: str) -> None:
-        self._content = Path(path).read_bytes()
+        super().__init__(path, f"tokenizers {tokenizers.__version__}")
         definition = json.loads(self._content)
-        self.version = _version(self._content, f"tokenizers {tokenizers.__version__}")
+        model, added = definition["model"], definition["added_tokens"]
+        self.id_type = np.min_scalar_type(max(self._open_library().get_vocab().values()))
         self.word_by_word = _encodes_word_by_word(definition)
-        self.is_plain_bpe = definition["model"]["type"] == "BPE" and not any(
-            [definition[stage] for stage in ("normalizer", "pre_tokenizer", "added_tokens")]
-            + [definition["model"].get(option) for option in ("end_of_word_suffix", "continuing_subword_prefix")]
-            + [definition["model"].get(option) for option in ("dropout", "fuse_unk", "ignore_merges")]
+        self.is_plain_bpe = model["type"] == "BPE" and not any(
+            [definition["normalizer"], definition["pre_tokenizer"], added]
+            + [model.get(option) for option in ("end_of_word_suffix", "continuing_subword_prefix")]
+            + [model.get(option) for option in ("dropout", "fuse_unk", "ignore_merges")]
         )
         normalizers = _steps(definition["normalizer"], "normalizers")
         self._collapses_spaces = self.word_by_word and _COLLAPSE_SPACES in normalizers
-        self._remembered: dict[bytes, bytes] = {}
+        splitting = set(string.punctuation).difference(*(token["content"] for token in added))
+        self._is_splitting = bytes(chr(byte) in splitting for byte in range(256))
 
-    @cached_property
-    def _library(self) -> tokenizers.Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _open_library(self) -> tokenizers.Tokenizer:
         library = tokenizers.Tokenizer.from_buffer(self._content)
         library.no_truncation()
         library.no_padding()
         return library
 
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        size = max(self._library.get_vocab().values()) + 1
-        return pa.array(map(self._library.id_to_token, range(size)), pa.string())
+    @property
+    def _library(self) -> tokenizers.Tokenizer:
+        return self._once("library", self._open_library)
 
     def normalised(self, text: Column) -> Column:
-        """One form for texts whose differences this tokenizer is known to ignore."""
         return F.regexp_replace(text, r"\s+", " ") if self._collapses_spaces else text
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        calls = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
-        return [
-            array("I", encoding.ids).tobytes()
-            for call in calls
-            for encoding in self._library.encode_batch_fast(list(map(bytes.decode, call)), add_special_tokens=False)
-        ]
+    def piece_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ends of texts, each space after what is certainly no white space, and punctuation after a-z."""
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+        doubtful = np.flatnonzero(is_bound[1:] & (data >= 0x80)) + 1
+        is_bound[doubtful] = ~np.isin(data[doubtful - 2], _BEFORE_END_OF_SPACE)
+        is_splitting = np.frombuffer(data.tobytes().translate(self._is_splitting), bool)
+        is_bound[1:-1] |= is_splitting[1:] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        is_bound[offsets] = True
+        return np.flatnonzero(is_bound)
+
+    def _ask_library(self, pieces: pa.Array) -> pa.Array:
+        """The library encodes the pieces of a pre-split text one by one, and tells which gave each id."""
+        results = [pa.array([], pa.large_binary())]
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            texts = pieces[first : first + _PIECES_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            encoding = self._library.encode(texts.tolist(), is_pretokenized=True, add_special_tokens=False)
+            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+            results.append(byte_strings(np.array(encoding.ids, self.id_type), offsets_of(counts)))
+        return pa.concat_arrays(results)
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of each distinct piece of some texts, which of them each piece is, and each text's first piece."""
         data, offsets = flat_bytes(texts)
-        bounds = word_bounds(data, offsets) if self.word_by_word else np.unique(offsets)
-        pieces = byte_strings(data, bounds).dictionary_encode()
-        if not self.word_by_word or len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [piece for piece in distinct if piece not in self._remembered]
-        self._remembered.update(zip(unknown, self._encode_each(unknown)))
-        ids = pa.array(list(map(self._remembered.get, distinct)), pa.large_binary())
-        return ids, pieces.indices.to_numpy(), np.searchsorted(bounds, offsets)
+        bounds = self.piece_bounds(data, offsets) if self.word_by_word else np.unique(offsets)
+        pieces, memo = byte_strings(data, bounds).dictionary_encode(), self._once("memo", _Memo)
+        known, recalled = memo.recall(pieces.dictionary)
+        unknown = np.delete(np.arange(len(pieces.dictionary)), known)
+        fresh = self._ask_library(new_pieces := pieces.dictionary.take(unknown))
+        memo.remember(new_pieces, fresh)
+        numbers = np.empty(len(pieces.dictionary), np.int32)
+        numbers[np.append(known, unknown)] = np.arange(len(numbers))
+        return pa.concat_arrays([recalled, fresh]), numbers[pieces.indices], np.searchsorted(bounds, offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         ids, numbers, offsets = self._pieces(texts)
-        return sums(pc.binary_length(ids).to_numpy()[numbers], offsets) // ID_BYTES
+        return sums(pc.binary_length(ids).to_numpy()[numbers], offsets) // self.id_type.itemsize
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as one binary value of little-endian 32-bit numbers."""
+        """The ids of each text as one binary value of numbers of `id_type`."""
         ids, numbers, offsets = self._pieces(texts)
         data, piece_offsets = flat_bytes(ids.take(numbers))
         return byte_strings(data, piece_offsets[offsets])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids, special tokens included. Without a decoder, spaces separate the tokens."""
-        ids = ids.fill_null([])
-        if self._library.decoder is not None:
-            return pa.array(self._library.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
-        offsets = ids.offsets.to_numpy()
-        return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], self._spellings.take(ids.flatten())), " ")
+        library, ids = self._library, ids.fill_null([]) if ids.null_count else ids
+        if library.decoder is not None:
+            return pa.array([library.decode(each, skip_special_tokens=False) for each in ids.to_pylist()], pa.string())
 
+        def spellings() -> pa.Array:
+            return pa.array(map(library.id_to_token, range(max(library.get_vocab().values()) + 1)), pa.string())
 
-class PieceTokenizer:
-    """A file of the sentencepiece library, used without begin and end tokens."""
+        offsets, tokens = ids.offsets.to_numpy(), self._once("spellings", spellings).take(ids.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], tokens), " ")
 
-    def __init__(self, path: str) -> None:
-        self._content = Path(path).read_bytes()
-        self.version = _version(self._content, f"sentencepiece {sentencepiece.__version__}")
 
-    @cached_property
-    def _library(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._content)
+class PieceTokenizer(_TokenizerFile):
+    """A file of the sentencepiece library, used without begin and end tokens."""
 
-    def normalised(self, text: Column) -> Column:
-        return text
+    def __init__(self, path: str) -> None:
+        super().__init__(path, f"sentencepiece {sentencepiece.__version__}")
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        return np.fromiter(map(len, map(self._library.encode, texts.to_pylist())), np.int64, len(texts))
+        library = self._once("library", lambda: sentencepiece.SentencePieceProcessor(model_proto=self._content))
+        return np.fromiter(map(len, map(library.encode, texts.to_pylist())), np.int64, len(texts))
 
 
 def open_tokenizer(path: str) -> JsonTokenizer | PieceTokenizer:
