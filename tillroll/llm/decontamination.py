@@ -19,7 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import HashIndex, lists, matches, merged_spans, offsets_of, owners, ranges, runs, structs
+from tillroll.llm.arrays import (
+    HashIndex,
+    combined,
+    factorized,
+    lists,
+    matches,
+    merged_spans,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    structs,
+)
 from tillroll.llm.exchange import parts_for, text_bytes
 from tillroll.llm.texts import AT_PUNCTUATION, Words, per_text, shingle_hashes, valid_text
 from tillroll.operators.joins import skew_join
@@ -105,12 +117,14 @@ class _ItemIndex:
     def _windows(self, words: Words, shingles: _Shingles) -> np.ndarray:
         """The start, end and item size of each window that could reach the threshold, as three rows.
 
-        That takes as large a share of its weight in shingles that some item of that size has, so none is lost.
+        That takes as large a share of its weight in shingles that some item of that size has, so none is lost. Of
+        a text's windows with the same shingles, the first stands for all.
         """
         hits, entries = self._known.find(shingles.hashes)
         inside = hits < shingles.ends[words.text_of(hits)]
         hits, sizes = hits[inside], self._known_sizes[entries[inside]]
         weight_before, windows = offsets_of(shingles.weights), [np.zeros((3, 0), np.int64)]
+        hashes_before = np.append(np.uint64(0), shingles.hashes.cumsum())
         for size in np.unique(sizes).tolist():
             places = np.sort(hits[sizes == size])
             first, end = shingles.firsts[words.text_of(places)], shingles.ends[words.text_of(places)]
@@ -121,7 +135,10 @@ class _ItemIndex:
             known_before = offsets_of(shingles.weights[places])
             known = known_before[np.searchsorted(places, ends)] - known_before[np.searchsorted(places, starts)]
             enough = known / (weight_before[ends] - weight_before[starts]) >= self._threshold
-            windows.append(np.stack([starts, ends, np.full(len(starts), size)])[:, enough])
+            starts, ends = starts[enough], ends[enough]
+            contents = combined(hashes_before[ends] - hashes_before[starts], words.text_of(starts).view(np.uint64))
+            firsts = np.sort(factorized(contents)[0])
+            windows.append(np.stack([starts[firsts], ends[firsts], np.full(len(firsts), size)]))
         return np.concatenate(windows, axis=1)
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -176,14 +193,15 @@ def benchmark_leaks(
 def contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, the sorted `item_ids` it holds, and their best `similarity`.
 
-    Rows that share an id share their verdict, and rows without one count as clean.
+    Rows that share an id share their verdict, and so do all rows without one.
     """
+    key = F.struct("doc_id").alias("key")
     per_document = (
         benchmark_leaks(docs, benchmark, **options)
-        .groupBy("doc_id")
+        .groupBy(key)
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
     )
-    return skew_join(docs.select("doc_id"), per_document, "doc_id", "left").select(
+    return skew_join(docs.select("doc_id", key), per_document, "key", "left").select(
         "doc_id",
         F.col("similarity").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"),
