@@ -22,6 +22,12 @@ def test_repeats_across_buckets_and_shards_equal_those_of_the_whole_corpus(spark
     assert_same(found, brute_force.repeated_spans(docs, width))
 
 
+def test_a_phrase_may_fill_megabytes_of_one_document(spark):
+    phrase = prose(random.Random(6), 30) + ". "
+    docs = [(1, phrase[20:110]), (2, phrase * 6000), (3, "x" * 500_000), (4, "x" * 400_001 + phrase * 2)]
+    assert_same(repeated_spans(documents(spark, docs), hot_segments=400), brute_force.repeated_spans(docs))
+
+
 def test_a_repeat_needs_fifty_bytes_within_one_earlier_document(spark):
     text = "".join(map(chr, range(40, 120)))
     docs = [(1, text[:40]), (2, text[40:]), (3, text + text), (4, text[:49]), (5, f"~{text[:50]}~")]

@@ -164,8 +164,10 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Any stretches of `data` as binary values."""
-    return byte_strings(data[ranges(starts, lengths)], offsets_of(lengths))
+    """Any stretches of `data` as binary values. Their positions take more room than they do, so few go at once."""
+    steps = (slice(first, first + 4096) for first in range(0, len(starts), 4096))
+    gathered = [data[ranges(starts[step], lengths[step])] for step in steps]
+    return byte_strings(np.concatenate([data[:0], *gathered]), offsets_of(lengths))
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

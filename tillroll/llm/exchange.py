@@ -8,6 +8,7 @@ bucket, however many documents hold it, and both sides of every shuffle are spre
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -36,6 +37,15 @@ def parts_for(size: int, part_size: int) -> int:
     return max(1, -(-size // part_size))
 
 
+def buckets_for(size: int, bucket_bytes: int) -> int:
+    """The number of buckets, and of shards, for a corpus.
+
+    A shard may get a row from every bucket. Past several terabytes those rows would outweigh a bucket, so from
+    there on buckets grow with the square root of the corpus: to 14 MB at 100 TB.
+    """
+    return parts_for(size, max(bucket_bytes, math.isqrt(2 * size)))
+
+
 def bucketed(docs: DataFrame, buckets: int) -> DataFrame:
     """Adds the `bucket` of each document. Copies of a text spread over all buckets, and so do rows without id."""
     return docs.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int"))

@@ -31,8 +31,8 @@ from tillroll.llm.exchange import (
     BUCKET_BYTES,
     Packing,
     bucketed,
+    buckets_for,
     look_up,
-    parts_for,
     releasing_shuffles,
     shard_of,
     text_bytes,
@@ -193,7 +193,7 @@ class JaccardJoin:
         exact = Fraction(threshold).limit_denominator(10_000)
         self._search, self._part_shingles = _TileSearch(width, exact), part_shingles
         named = ids_and_texts(docs).dropna(subset="doc_id")
-        parts = parts_for(text_bytes(named), bucket_bytes)
+        parts = buckets_for(text_bytes(named), bucket_bytes)
         with releasing_shuffles(docs.sparkSession):
             self._docs = materialized(look_up(bucketed(named, parts), _Blocking(width, exact, parts), _Blocking.schema))
             self._blocked = self._docs.where(F.size("blocks") > 0)

@@ -27,8 +27,8 @@ from tillroll.llm.exchange import (
     BUCKET_BYTES,
     Packing,
     bucketed,
+    buckets_for,
     look_up,
-    parts_for,
     releasing_shuffles,
     shard_of,
     text_bytes,
@@ -92,7 +92,7 @@ class LanguageModel:
         """Counts every n-gram of every text, null as empty, and stores the model in a new shared folder."""
         spark, texts = docs.sparkSession, docs.select(valid_text().alias("text"))
         folder, size = qualified(spark, folder), max(text_bytes(texts), 2)
-        shards = parts_for(size, shard_bytes)
+        shards = buckets_for(size, shard_bytes)
 
         def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for received in rows:
@@ -129,7 +129,7 @@ class LanguageModel:
         are sent in `passes` equal shares, one after the other, which divides the scratch space needed.
         """
         texts = ids_and_texts(docs)
-        count = parts_for(text_bytes(texts), bucket_bytes)
+        count = buckets_for(text_bytes(texts), bucket_bytes)
         shares = (bucketed(texts, count).where(F.col("bucket") % passes == turn) for turn in range(min(passes, count)))
         with releasing_shuffles(docs.sparkSession):
             return stacked([materialized(look_up(share, _Scoring(self), _Scoring.schema)) for share in shares])

@@ -43,9 +43,9 @@ from tillroll.llm.exchange import (
     BUCKET_BYTES,
     Packing,
     bucketed,
+    buckets_for,
     in_fixed_order,
     look_up,
-    parts_for,
     shard_of,
     text_bytes,
 )
@@ -58,10 +58,12 @@ HOT_SEGMENTS = 30_000
 
 _LAST = np.iinfo(np.int64).max
 _WINDOWS_IN_CACHE = 1 << 15
+_WINDOWS_PER_SEGMENT = 1024
 _SINGLE, _SHARED, _HOT = range(3)
-# Positions count from the start of the bucket. A segment without text is already known to be a repeat.
-_SEGMENTS = Packing(tag=np.uint32, doc_id=np.int64, start=np.uint32, length=np.uint32, has_text=np.bool_, text=np.uint8)
-_REPEATS = Packing(start=np.uint32, length=np.uint32)
+# A run of `windows` from `start`, which counts from the start of the bucket. A segment without text has a twin in
+# its bucket. Either that is in an earlier document, or it lies `echo` bytes before and has the verdict for both.
+_VERDICTS = Packing(start=np.uint32, windows=np.uint16, echo=np.uint32)
+_SEGMENTS = Packing(**_VERDICTS.types, tag=np.uint32, doc_id=np.int64, has_text=np.bool_, text=np.uint8)
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -82,12 +84,12 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     return anchors
 
 
-def _has_earlier_twin(texts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
-    """True for the segments that equal one of a document with a smaller id."""
+def _least_of_twins(texts: pa.Array, values: np.ndarray) -> np.ndarray:
+    """For each segment, the smallest value among the segments with the same text."""
     codes = texts.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(codes), _LAST)
-    np.minimum.at(earliest, codes, doc_ids)
-    return doc_ids > earliest[codes]
+    least = np.full(len(codes), _LAST)
+    np.minimum.at(least, codes, values)
+    return least[codes]
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,10 @@ class _SharedSegments:
         is_window = np.repeat(np.tile([True, False], len(sizes)), np.stack([windows, sizes - windows], 1).ravel())
         starts, counts = runs(anchors, is_window[: len(anchors)])
         starts, counts = starts[is_window[starts]], counts[is_window[starts]]
+        parts = -(-counts // _WINDOWS_PER_SEGMENT)
+        skipped = ranges(np.zeros_like(parts), parts) * _WINDOWS_PER_SEGMENT
+        starts = starts.repeat(parts) + skipped
+        counts = np.minimum(counts.repeat(parts) - skipped, _WINDOWS_PER_SEGMENT)
         firsts, codes = factorized(anchors[starts])
         distinct = anchors[starts[firsts]]
         fields = {"tag": distinct, "count": np.bincount(codes)}
@@ -124,11 +130,12 @@ class _SharedSegments:
         ids = docs["doc_id"].fill_null(_LAST).to_numpy()
 
         def cut(starts: np.ndarray, counts: np.ndarray) -> dict:
-            doc_id, length = ids[np.searchsorted(offsets, starts, "right") - 1], counts + self.width - 1
-            text = substrings(data, starts, length)
-            has_text = ~_has_earlier_twin(text, doc_id)
-            text = pc.if_else(has_text, text, b"")
-            return {"doc_id": doc_id, "start": starts, "length": length, "has_text": has_text, "text": text}
+            doc_id = ids[np.searchsorted(offsets, starts, "right") - 1]
+            text = substrings(data, starts, counts + self.width - 1)
+            first = _least_of_twins(text, np.arange(len(starts)))
+            has_text, echo = starts == starts[first], np.where(doc_id == doc_id[first], starts - starts[first], 0)
+            place = {"doc_id": doc_id, "start": starts, "windows": counts, "echo": echo}
+            return place | {"has_text": has_text, "text": pc.if_else(has_text, text, b"")}
 
         def send(segments: dict) -> pa.Table:
             shards = np.where(segments["has_text"], shard_of(segments["tag"], self.shards), bucket % self.shards)
@@ -143,8 +150,13 @@ class _SharedSegments:
         return pa.concat_tables([by_anchor, send(windows | {"tag": hashes_of(windows["text"])})])
 
 
+def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, lengths = runs(flags)
+    return starts[flags[starts]], lengths[flags[starts]]
+
+
 def _repeated_windows(texts: pa.Array, doc_ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The segment, offset and byte length of each run of windows that a document with a smaller id also holds."""
+    """The segment, offset and length of each run of windows that a document with a smaller id also holds."""
     data, offsets = flat_bytes(texts)
     order = suffix_array(data)
     group = np.cumsum((permuted_common_prefixes(data, order) < width)[order], dtype=np.int32)
@@ -159,33 +171,39 @@ def _repeated_windows(texts: pa.Array, doc_ids: np.ndarray, width: int) -> tuple
     repeated = np.zeros(len(data), bool)
     repeated[order[is_window]] = holders > np.repeat(np.minimum.reduceat(holders, starts), lengths)
 
-    starts, lengths = runs(repeated)
-    starts, lengths = starts[repeated[starts]], lengths[repeated[starts]]
-    return segment_at[starts], starts - offsets[segment_at[starts]], lengths + width - 1
+    starts, lengths = _true_runs(repeated)
+    return segment_at[starts], starts - offsets[segment_at[starts]], lengths
 
 
 def _search_shard(width: int, rows: pa.Table) -> pa.Table:
     segments = _SEGMENTS.unpack(rows)
     sent = np.flatnonzero(segments.has_text)
-    texts = byte_strings(segments.text, offsets_of(segments.length[sent]))
-    is_twin = _has_earlier_twin(texts, segments.doc_id[sent])
+    texts = byte_strings(segments.text, offsets_of(segments.windows[sent] + np.int64(width - 1)))
+    is_twin = segments.doc_id[sent] > _least_of_twins(texts, segments.doc_id[sent])
     _, anchors = factorized(segments.tag[sent])
     has_company = ~is_twin & (np.bincount(anchors, ~is_twin)[anchors] > 1)
     twins, searched = np.append(np.flatnonzero(~segments.has_text), sent[is_twin]), sent[has_company]
-    found, offsets, lengths = _repeated_windows(texts.filter(has_company), segments.doc_id[searched], width)
-    return _REPEATS.pack(
+    found, offsets, windows = _repeated_windows(texts.filter(has_company), segments.doc_id[searched], width)
+    return _VERDICTS.pack(
         0,
         segments.sender[np.append(twins, searched[found])],
         start=np.append(segments.start[twins], segments.start[searched[found]] + offsets),
-        length=np.append(segments.length[twins], lengths),
+        windows=np.append(segments.windows[twins], windows),
+        echo=np.append(segments.echo[twins], np.zeros_like(windows)),
     )
 
 
-def _cut_out(whole_characters: bool, docs: pa.Table, rows: pa.Table) -> pa.Table:
-    docs, repeats = in_fixed_order(docs), _REPEATS.unpack(rows)
+def _cut_out(width: int, whole_characters: bool, docs: pa.Table, rows: pa.Table) -> pa.Table:
+    docs, verdicts = in_fixed_order(docs), _VERDICTS.unpack(rows)
     data, offsets = flat_bytes(docs["text"])
-    starts = repeats.start.astype(np.int64)
-    starts, ends = merged_spans(starts, starts + repeats.length, offsets)
+    windows, echo = ranges(verdicts.start.astype(np.int64), verdicts.windows), verdicts.echo.repeat(verdicts.windows)
+    repeated, echoing = np.zeros(len(data), bool), np.flatnonzero(echo)
+    repeated[windows] = echo == 0
+    # A segment may echo one that was cut into windows, which may echo others in turn.
+    for _ in range(2):
+        repeated[windows[echoing]] = repeated[windows[echoing] - echo[echoing]]
+    starts, counts = _true_runs(repeated)
+    starts, ends = merged_spans(starts, starts + counts + width - 1, offsets)
     if whole_characters:
         within = np.append(continues_character(data), False)
         while within[starts].any() or within[ends].any():
@@ -207,13 +225,13 @@ def _remove(docs: DataFrame, width: int, whole_characters: bool, bucket_bytes: i
     """Runs the four steps. Columns named `carried_...` are handed through."""
     if width < 8:
         raise ValueError("a repeat must have at least 8 bytes")
-    parts = parts_for(text_bytes(docs), bucket_bytes)
+    parts = buckets_for(text_bytes(docs), bucket_bytes)
     buckets = bucketed(docs, parts)
     segments = look_up(buckets, _SharedSegments(width, parts, hot_segments), _SEGMENTS.schema)
-    repeats = segments.groupBy("receiver").applyInArrow(lambda rows: _search_shard(width, rows), _REPEATS.schema)
+    repeats = segments.groupBy("receiver").applyInArrow(lambda rows: _search_shard(width, rows), _VERDICTS.schema)
     schema = StructType([*StructType.fromDDL(_RESULT), *docs.drop("doc_id", "text").schema])
     together = buckets.groupBy("bucket").cogroup(repeats.groupBy("receiver"))
-    return together.applyInArrow(lambda bucket, rows: _cut_out(whole_characters, bucket, rows), schema)
+    return together.applyInArrow(lambda bucket, rows: _cut_out(width, whole_characters, bucket, rows), schema)
 
 
 def repeated_spans(
