@@ -60,6 +60,17 @@ def test_many_upserts_are_folded_into_a_snapshot_while_readers_keep_theirs(table
     assert_rows(early_reader, [("last", 0)])
 
 
+def test_folded_changes_keep_their_removals_and_leave_the_snapshot_alone(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=1)
+    for number in range(4):
+        table.upsert(rows((str(number), number)))
+    snapshot = set(table.read().inputFiles())
+    table.upsert(rows(("0", 7)), remove=rows(("1", None), ("2", None)))
+    table.upsert(rows(("0", 8), ("2", 9)))
+    assert_rows(table.read(), [("0", 8), ("2", 9), ("3", 3)])
+    assert snapshot < set(table.read().inputFiles()) and len(CommitFolder(spark, table.path).commits()) == 2
+
+
 def test_an_interrupted_upsert_shows_nothing_and_can_be_repeated(table, rows):
     table.upsert(rows(("a", 1), ("b", 2)))
     with stopped_before_commit(lambda path: True):

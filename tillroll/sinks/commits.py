@@ -83,16 +83,16 @@ class CommitFolder:
             create_marker(self.spark, commit.path(f"_kept/{older.marker}"))
         self._finish(commit, [*kept, *latest], generation + 1)
 
-    def due_for_folding(self) -> list[Commit]:
-        """The latest commits once enough have gathered, and each fold before them that covers no more than they do.
+    def due_for_folding(self, enough: int | None = None) -> list[Commit]:
+        """The latest commits once `enough` have gathered, and each earlier fold that covers no more than they do.
 
         Folds thus double in size. Of n commits, about log2(n) folds remain, and a row is rewritten as often.
         """
-        commits = self.commits()
+        commits, enough = self.commits(), enough or FOLD_AFTER
         covered = [later - earlier for earlier, later in pairwise([0, *(commit.number for commit in commits)])]
-        if covered[-FOLD_AFTER:] != [1] * FOLD_AFTER:
+        if covered[-enough:] != [1] * enough:
             return []
-        first = len(commits) - FOLD_AFTER
+        first = len(commits) - enough
         while first and covered[first - 1] <= sum(covered[first:]):
             first -= 1
         return commits[first:]

@@ -21,8 +21,8 @@ class KeyedTable:
     """The table is its newest snapshot with the later changes laid over it.
 
     An upsert writes only the rows that it is given, so its cost does not grow with the table. It is atomic,
-    and repeating it changes nothing. After `max_changes` upserts a new snapshot is written. A null in a key
-    column is a value like any other.
+    and repeating it changes nothing. More than `max_changes` upserts in a row are folded into one, and into a new
+    snapshot once there are as many as the old one holds. A null in a key column is a value like any other.
     """
 
     spark: SparkSession
@@ -53,12 +53,11 @@ class KeyedTable:
             return
         self._write(self._folder.commit(_CHANGES), rows, remove)
         if len(live) >= self.max_changes:
-            self.compact()
+            self._fold(self._folder.due_for_folding(self.max_changes + 1))
 
     def compact(self) -> None:
         """Folds all changes into a new snapshot."""
-        if live := self._folder.commits():
-            self._write(self._folder.fold(live, _SNAPSHOT), self.read())
+        self._fold(self._folder.commits())
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for whoever expires old data."""
@@ -68,6 +67,13 @@ class KeyedTable:
     def _folder(self) -> CommitFolder:
         return CommitFolder(self.spark, self.path)
 
+    def _fold(self, latest: list[Commit]) -> None:
+        if latest and latest[0].tag == _SNAPSHOT:
+            self._write(self._folder.fold(latest, _SNAPSHOT), self.read())
+        elif latest:
+            changes = self._latest_changes(latest)
+            self._write(self._folder.fold(latest, _CHANGES), changes.where("NOT _removed"), changes.where("_removed"))
+
     def _write(self, opening: AbstractContextManager[Commit], rows: DataFrame, remove: DataFrame | None = None) -> None:
         entries = rows.select(*self.schema.names).withColumn("_removed", F.lit(False))
         if remove is not None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import or_zero
+from tillroll.operators.joins import having_keys
 from tillroll.plans.loading import LoadedTables
 from tillroll.plans.refresh import publish_loads
 from tillroll.schemas import TEXT, TIME, WHOLE, schema_of
@@ -65,7 +66,8 @@ def start_notified_loads(
         with short_lived_folder(spark) as folder:
             objects = written(area.look_up(announced), f"{folder}/objects")
             _load_those_present(area, objects, tables)
-            judged = objects.join(tables.ledger().select("object_key", "rows_loaded"), "object_key", "left")
+            entries = having_keys(tables.ledger(), objects, "object_key", "table_name")
+            judged = objects.join(entries.select("object_key", "rows_loaded"), "object_key", "left")
             outcomes.upsert(judged.withColumns({"outcome": outcome, "rows_loaded": or_zero("rows_loaded")}))
         if store is not None:
             publish_loads(tables, store)
