@@ -130,6 +130,7 @@ class _SharedSegments:
         ids = docs["doc_id"].fill_null(_LAST).to_numpy()
 
         def cut(starts: np.ndarray, counts: np.ndarray) -> dict:
+            """Documents are in the order of their ids, so the first of some twins is the earliest."""
             doc_id = ids[np.searchsorted(offsets, starts, "right") - 1]
             text = substrings(data, starts, counts + self.width - 1)
             first = _least_of_twins(text, np.arange(len(starts)))
@@ -175,22 +176,26 @@ def _repeated_windows(texts: pa.Array, doc_ids: np.ndarray, width: int) -> tuple
     return segment_at[starts], starts - offsets[segment_at[starts]], lengths
 
 
-def _search_shard(width: int, rows: pa.Table) -> pa.Table:
+def _search_shard(width: int, array_bytes: int, rows: pa.Table) -> pa.Table:
+    """The repeated windows of a shard. Of twins only the earliest is searched, and only if its anchor has others."""
     segments = _SEGMENTS.unpack(rows)
     sent = np.flatnonzero(segments.has_text)
     texts = byte_strings(segments.text, offsets_of(segments.windows[sent] + np.int64(width - 1)))
     is_twin = segments.doc_id[sent] > _least_of_twins(texts, segments.doc_id[sent])
     _, anchors = factorized(segments.tag[sent])
     has_company = ~is_twin & (np.bincount(anchors, ~is_twin)[anchors] > 1)
-    twins, searched = np.append(np.flatnonzero(~segments.has_text), sent[is_twin]), sent[has_company]
-    found, offsets, windows = _repeated_windows(texts.filter(has_company), segments.doc_id[searched], width)
-    return _VERDICTS.pack(
-        0,
-        segments.sender[np.append(twins, searched[found])],
-        start=np.append(segments.start[twins], segments.start[searched[found]] + offsets),
-        windows=np.append(segments.windows[twins], windows),
-        echo=np.append(segments.echo[twins], np.zeros_like(windows)),
-    )
+
+    twins = np.append(np.flatnonzero(~segments.has_text), sent[is_twin])
+    whole = {name: getattr(segments, name)[twins] for name in _VERDICTS.types}
+    verdicts = [_VERDICTS.pack(0, segments.sender[twins], **whole)]
+    # A corpus full of near copies has large shards. Anchors are independent, so those get several suffix arrays.
+    arrays = parts_for(texts.filter(has_company).nbytes, array_bytes)
+    for share in (has_company & (anchors % arrays == number) for number in range(arrays)):
+        found, offsets, windows = _repeated_windows(texts.filter(share), segments.doc_id[sent[share]], width)
+        found, echo = sent[share][found], np.zeros_like(windows)
+        starts = segments.start[found] + offsets
+        verdicts.append(_VERDICTS.pack(0, segments.sender[found], start=starts, windows=windows, echo=echo))
+    return pa.concat_tables(verdicts)
 
 
 def _cut_out(width: int, whole_characters: bool, docs: pa.Table, rows: pa.Table) -> pa.Table:
@@ -228,7 +233,8 @@ def _remove(docs: DataFrame, width: int, whole_characters: bool, bucket_bytes: i
     parts = buckets_for(text_bytes(docs), bucket_bytes)
     buckets = bucketed(docs, parts)
     segments = look_up(buckets, _SharedSegments(width, parts, hot_segments), _SEGMENTS.schema)
-    repeats = segments.groupBy("receiver").applyInArrow(lambda rows: _search_shard(width, rows), _VERDICTS.schema)
+    shards = segments.groupBy("receiver")
+    repeats = shards.applyInArrow(lambda rows: _search_shard(width, bucket_bytes // 2, rows), _VERDICTS.schema)
     schema = StructType([*StructType.fromDDL(_RESULT), *docs.drop("doc_id", "text").schema])
     together = buckets.groupBy("bucket").cogroup(repeats.groupBy("receiver"))
     return together.applyInArrow(lambda bucket, rows: _cut_out(width, whole_characters, bucket, rows), schema)
