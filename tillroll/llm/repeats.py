@@ -46,6 +46,7 @@ from tillroll.llm.exchange import (
     buckets_for,
     in_fixed_order,
     look_up,
+    parts_for,
     shard_of,
     text_bytes,
 )
