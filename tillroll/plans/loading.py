@@ -113,7 +113,7 @@ class LoadedTables:
         unsettled_since = max((int(mark.tag) for mark in checks.commits()), default=0)
         is_new, is_gone, modified = F.col("load_no").isNull(), F.col("is_there").isNull(), F.col("modified_ns")
         in_doubt = ~is_gone & F.col("loaded_digest").isNotNull() & (modified >= unsettled_since)
-        is_overwritten = F.col("digest") != F.col("loaded_digest")
+        is_overwritten = in_doubt & (F.col("digest") != F.col("loaded_digest"))
 
         ledger = self.ledger().withColumnRenamed("digest", "loaded_digest")
         compared = area.listing().withColumn("is_there", F.lit(True)).join(ledger, LISTING_SCHEMA.names, "full")
