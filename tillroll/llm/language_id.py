@@ -31,7 +31,6 @@ from tillroll.llm.arrays import (
     totals_by_key,
 )
 from tillroll.llm.texts import AT_NON_LETTERS, Words, batches, per_text, valid_text
-from tillroll.operators.rows import top_per_group
 from tillroll.session import cores
 
 UNDETERMINED = "und"
@@ -102,8 +101,13 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFram
         raise ValueError(f"found {languages} languages, and at most {MAX_LANGUAGES} can be learned")
     share = max_bytes // max(languages, 1)
     drawn = labelled.withColumn("size", F.octet_length("text")).where(F.col("size").between(1, share))
-    first = top_per_group(drawn.drop("text"), ["lang"], ["draw"], max_documents, "place")
-    fitting = first.withColumn("so_far", F.sum("size").over(Window.partitionBy("lang").orderBy("place")))
+
+    # Only draws low enough to have a chance meet in a language's task: about twice as many as are wanted.
+    counted = drawn.join(F.broadcast(drawn.groupBy("lang").count()), "lang")
+    lowest = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * max_documents + 20)
+    first = F.slice(F.sort_array(F.collect_set(F.struct("draw", "size"))), 1, max_documents).alias("first")
+    in_order = lowest.groupBy("lang").agg(first).select("lang", F.inline("first"))
+    fitting = in_order.withColumn("so_far", F.sum("size").over(Window.partitionBy("lang").orderBy("draw")))
     last_draws = fitting.where(F.col("so_far") <= share).groupBy("lang").agg(F.max("draw").alias("last_draw"))
     return drawn.join(F.broadcast(last_draws), "lang").where("draw <= last_draw").select("lang", "text").distinct()
 
