@@ -91,6 +91,9 @@ def test_references_white_space_and_broken_markup(spark, classifier):
         "": "",
         "<article><p> a&amp;b &#233;&eacute;\n\tc<b>d</b><br>e &lt;p&gt;</p><p>f</p></article>": "a&b éé cd e <p> f",
         "<title>t</title><style>p{}</style><article><p>a<!-- b -->c<script>'</p>'</script>d</div></b><p>e": "acd e",
+        "<head><title>never closed</title><body><main><h1>a</h1><p>b c</p></main>": "a b c",
+        f"<article><p>&#{'0' * 5000}65; &#{'9' * 5000}; R&D": "A \ufffd R&D",
+        "<article><p>cut off" + "<a href='" * 20_001: "cut off",
         "<article><![odd[ x ]]><p>🙂 1 < 2</p><button>no</button>": "🙂 1 < 2",
         "<article>" + "<div><b>" * 3000 + "<p>" + "deep " * 50_000: " ".join(["deep"] * 50_000),
     }

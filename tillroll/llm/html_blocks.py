@@ -63,6 +63,7 @@ _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 _TITLE_WEIGHT = 10
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -140,6 +141,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._path[-1].region.unread:
             self.end_block()
+            self._close("head")
             self._close("p")
             while self._path[-1].box.tag in _SIBLINGS.get(tag, ()):
                 self._close(self._path[-1].box.tag)
@@ -182,9 +184,10 @@ class _BlockReader(HTMLParser):
 def blocks_of(html: str) -> list[Block]:
     """The visible text of a page in order, with character references decoded and white space reduced to spaces."""
     reader = _BlockReader()
-    # Browsers read "<![" as the start of a comment, where some versions of the parser would raise an error.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # Like a browser, read "<![" as a comment and an endless number as no character; the parser would raise errors.
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
+    # A last tag flushes the text. Closing would retry a tag that never ends from each of its characters.
+    reader.feed(" <br>")
     reader.end_block()
     return reader.blocks
 
