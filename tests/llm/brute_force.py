@@ -87,7 +87,8 @@ def leaks(docs: Docs, items: Docs, threshold: float = 0.8) -> list[tuple]:
     """Rows of doc_id, item_id and the best similarity of any window."""
 
     def grams(text: str | None) -> list[tuple]:
-        tokens = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+        plain = re.sub("[\x80-\xbf\u2000-\u203f]", " ", text or "")
+        tokens = re.findall(rb"[a-z0-9\x80-\xff]+", plain.encode().lower())
         return [tuple(tokens[at : at + 5]) for at in range(len(tokens) - 4)]
 
     def weight(bag: Counter) -> int:

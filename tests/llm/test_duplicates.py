@@ -95,7 +95,7 @@ def test_leaks_equal_those_of_trying_every_window(spark):
 def test_a_leak_has_its_span_and_takes_its_document_out(spark):
     item = "What is the capital of the land of Oz?"
     benchmark = documents(spark, [(7, item)], "item_id text")
-    docs = documents(spark, [(1, f"Été: {item.lower()} More."), (2, "What is the capital of France?"), (3, None)])
+    docs = documents(spark, [(1, f"Été\u00a0“{item.lower()}” More."), (2, "What is the capital of France?"), (3, None)])
     assert rows_of(benchmark_leaks(docs, benchmark)) == [(1, 7, 1.0, 5, 5 + len(item) - 1)]
     assert_same(decontaminated(docs, benchmark), rows_of(docs.where("doc_id > 1")))
     assert_same(contamination(docs, benchmark.limit(0)), [(doc_id, False, [], 0.0) for doc_id in (1, 2, 3)])

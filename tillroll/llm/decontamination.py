@@ -33,7 +33,7 @@ from tillroll.llm.arrays import (
     structs,
 )
 from tillroll.llm.exchange import parts_for, text_bytes
-from tillroll.llm.texts import AT_PUNCTUATION, Words, per_text, shingle_hashes, valid_text
+from tillroll.llm.texts import Words, per_text, shingle_hashes, valid_text
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
 from tillroll.storage import materialized
@@ -105,7 +105,7 @@ class _Shingles:
 class _ItemIndex:
     def __init__(self, items: pa.Table, threshold: float, width: int, radius: int) -> None:
         self._ids, self._threshold, self._width = items["item_id"].combine_chunks(), threshold, width
-        self._items = shingles = _Shingles(Words.of(items["text"], AT_PUNCTUATION), width)
+        self._items = shingles = _Shingles(Words.without_punctuation(items["text"]), width)
         sizes = shingles.ends - shingles.firsts
         fingerprints = simhashes(shingles.hashes, shingles.weights, shingles.firsts, shingles.ends)
         self._fingerprints = HammingIndex(fingerprints, sizes, radius)
@@ -142,7 +142,7 @@ class _ItemIndex:
         return np.concatenate(windows, axis=1)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, AT_PUNCTUATION)
+        words = Words.without_punctuation(texts)
         shingles, items = _Shingles(words, self._width), self._items
         starts, ends, sizes = self._windows(words, shingles)
         text_of_window = words.text_of(starts).tolist()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import HashIndex, lists, owners, runs, structs
 from tillroll.llm.license_templates import TEMPLATES, Template
-from tillroll.llm.texts import AT_PUNCTUATION, Words, per_text, shingle_hashes, valid_text
+from tillroll.llm.texts import Words, per_text, shingle_hashes, valid_text
 
 # Fingerprints are of three words, one from every three in a row, so any five shared words include one.
 _GRAM_WORDS = 3
@@ -69,7 +69,7 @@ def align(template: Sequence[int], text: Sequence[int], shifts: range) -> Alignm
 
 
 def _word_hashes(text: str) -> np.ndarray:
-    return Words.of(pa.array([text]), AT_PUNCTUATION).hashes()
+    return Words.without_punctuation(pa.array([text])).hashes()
 
 
 class _Scanner:
@@ -110,7 +110,7 @@ class _Scanner:
         return found if len(matched) / len(wanted) >= self._min_coverage and keywords <= set(matched) else None
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, AT_PUNCTUATION)
+        words = Words.without_punctuation(texts)
         hashes, rivals = words.hashes(), []
         for text, template, shifts in self._candidates(words, hashes):
             size = len(self._words[template])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import combined, eight_bytes_at, flat_bytes, mix, runs, substrings
+from tillroll.llm.arrays import byte_strings, combined, eight_bytes_at, flat_bytes, mix, runs, substrings
 
 # A task works on about this much text at a time, or on one longer text.
 BATCH_BYTES = 2 << 20
@@ -26,7 +26,7 @@ def _folding(separators: str) -> bytes:
 
 _NOT_ALPHANUMERIC = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 AT_WHITE_SPACE = _folding(string.whitespace)
-AT_PUNCTUATION = _folding(_NOT_ALPHANUMERIC)
+_AT_PUNCTUATION = _folding(_NOT_ALPHANUMERIC)
 AT_NON_LETTERS = _folding(_NOT_ALPHANUMERIC + string.digits)
 
 
@@ -67,6 +67,7 @@ def hashes_of(values: pa.Array) -> np.ndarray:
 class Words:
     """All words of a batch of texts, with A-Z lowered. Text `i` has those from `offsets[i]` to `offsets[i + 1]`."""
 
+    original: np.ndarray
     folded: np.ndarray
     text_offsets: np.ndarray
     starts: np.ndarray
@@ -83,7 +84,17 @@ class Words:
         continues[text_offsets] = False
         starts = np.flatnonzero(inside > continues[:-1])
         lengths = np.flatnonzero(inside > continues[1:]) + 1 - starts
-        return cls(folded, text_offsets, starts, lengths, np.searchsorted(starts, text_offsets))
+        return cls(data, folded, text_offsets, starts, lengths, np.searchsorted(starts, text_offsets))
+
+    @classmethod
+    def without_punctuation(cls, texts: pa.Array) -> Words:
+        """Splits at all of ASCII but letters and digits, and at typographic quotes, dashes and spaces."""
+        data, text_offsets = flat_bytes(texts)
+        # The signs from U+0080 to U+00BF, and from U+2000 to U+203F, by their first bytes in UTF-8.
+        short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+        plain = data.copy()
+        plain[short[:, None] + [0, 1]] = plain[long[data[long + 1] == 0x80, None] + [0, 1, 2]] = ord(" ")
+        return replace(cls.of(byte_strings(plain, text_offsets), _AT_PUNCTUATION), original=data)
 
     @property
     def counts(self) -> np.ndarray:
@@ -108,7 +119,7 @@ class Words:
 
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words from `first` to `last` start and end in their text, in code points from 0."""
-        continuations = np.flatnonzero(continues_character(self.folded))
+        continuations = np.flatnonzero(continues_character(self.original))
         in_bytes = self.text_offsets[self.text_of(first)], self.starts[first], self.starts[last] + self.lengths[last]
         origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
         return start - origin, end - origin
