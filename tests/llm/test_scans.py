@@ -39,6 +39,11 @@ def test_look_alikes_and_odd_texts_match_nothing(spark):
     assert not any(matches_in(spark, [*look_alikes, "reserved", *ODD_TEXTS, prose(random.Random(3), 20_000)]))
 
 
+def test_a_stray_word_does_not_turn_a_notice_into_a_longer_one(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    assert matches_in(spark, [f"So it is.\n{notice}."]) == [[("Apache-2.0", 1.0, notice)]]
+
+
 def test_every_notice_of_a_text_is_listed_and_the_longest_names_it(spark):
     text = "All rights reserved. All rights reserved. Licensed under CC BY-NC-SA 4.0."
     scanned = scan_licenses(documents(spark, [(None, text), (None, text), (1, None)]))

@@ -117,8 +117,9 @@ class _Scanner:
             low, high = max(shifts.start, int(words.offsets[text])), min(shifts.stop + size, words.offsets[text + 1])
             band = range(shifts.start - low, shifts.stop - low)
             if found := self._verified(template, hashes[low:high].tolist(), band):
-                coverage = found.matched.bit_count() / size
-                rivals.append((-found.score, -coverage, template, low + found.first, low + found.last))
+                matched = found.matched.bit_count()
+                fit = found.score + _MISS * (size - matched)
+                rivals.append((-fit, -matched / size, template, low + found.first, low + found.last))
 
         claimed, winners = np.zeros(len(hashes), bool), []
         for _, negated_coverage, template, first, last in sorted(rivals):
@@ -135,8 +136,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """One row per input row, whatever its id: `doc_id`, its longest match's `license` and `coverage`, and `matches`.
 
     A match is a `license`, its `coverage` as the share of the template's words found in order, and its `start` and
-    `end` in code points from 0. Where matches overlap, the best aligned stays, then the best covered, then the
-    first template. A text without a match, as a null one is, has a null licence and coverage 0.
+    `end` in code points from 0. Where matches overlap, the one that fits its whole template best stays, then the
+    best covered, then the first template. A text without a match, as a null one is, has no licence and coverage 0.
     """
     schema = "array<struct<license: string, coverage: double, start: long, end: long>>"
     scan = per_text(_Scanner(templates, min_coverage).scan, schema)
