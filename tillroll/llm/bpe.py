@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import byte_strings, flat_bytes, lists, merged_spans, mix, offsets_of, substrings
-from tillroll.llm.texts import BATCH_BYTES, continues_character, ids_and_texts, per_text, stretches
+from tillroll.llm.texts import continues_character, ids_and_texts, per_text, stretches
 from tillroll.llm.tokenizer import JsonTokenizer
 from tillroll.operators.joins import skew_join
 
 CHUNK_BYTES = 512
+_BYTES_PER_BATCH = 1 << 20
 _IDS_PER_BATCH = 1 << 16
 
 # The Gear hash doubles and adds a table entry for each byte, so its 16 bits depend on the last 16 bytes.
@@ -66,7 +67,7 @@ def _restored(compressed: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndar
     decompress = zstandard.ZstdDecompressor().decompress
     frames = compressed.to_numpy(zero_copy_only=False)
     sizes = np.fromiter(map(zstandard.frame_content_size, frames), np.int64, len(frames))
-    for stretch in stretches(offsets_of(sizes), BATCH_BYTES):
+    for stretch in stretches(offsets_of(sizes), _BYTES_PER_BATCH):
         yield stretch, np.frombuffer(b"".join(map(decompress, frames[stretch])), np.uint8), offsets_of(sizes[stretch])
 
 

@@ -68,9 +68,9 @@ def _padded(values: pa.Array, width: int) -> np.ndarray:
 
 
 class _Memo:
-    """The ids of short pieces in a table of 100 MB. A piece has one slot, and displaces whatever was there."""
+    """The ids of short pieces in a table of 50 MB. A piece has one slot, and displaces whatever was there."""
 
-    _SLOT_BITS, _WIDTH = 21, 24
+    _SLOT_BITS, _WIDTH = 20, 24
 
     def __init__(self) -> None:
         self._pieces, self._ids = (np.zeros(1 << self._SLOT_BITS, f"V{self._WIDTH}") for _ in range(2))
