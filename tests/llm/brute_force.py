@@ -88,7 +88,7 @@ def leaks(docs: Docs, items: Docs, threshold: float = 0.8) -> list[tuple]:
 
     def grams(text: str | None) -> list[tuple]:
         plain = re.sub("[\x80-\xbf\u2000-\u203f]", " ", text or "")
-        tokens = re.findall(rb"[a-z0-9\x80-\xff]+", plain.encode().lower())
+        tokens = re.findall(rb"[a-z0-9\x80-\xff]+", plain.casefold().encode())
         return [tuple(tokens[at : at + 5]) for at in range(len(tokens) - 4)]
 
     def weight(bag: Counter) -> int:

@@ -99,3 +99,18 @@ def test_a_leak_has_its_span_and_takes_its_document_out(spark):
     assert rows_of(benchmark_leaks(docs, benchmark)) == [(1, 7, 1.0, 5, 5 + len(item) - 1)]
     assert_same(decontaminated(docs, benchmark), rows_of(docs.where("doc_id > 1")))
     assert_same(contamination(docs, benchmark.limit(0)), [(doc_id, False, [], 0.0) for doc_id in (1, 2, 3)])
+
+
+def test_a_leak_in_capitals_is_found_in_any_alphabet(spark):
+    items = [
+        "Qué año llegó él allí",
+        "Wie groß ist die Straße außen",
+        "Ποιος είναι ο δρόμος προς εμάς",
+        "Где стоит этот старый дом",
+    ]
+    # Each of these capitals has another number of bytes than its small letter.
+    before = "İ Ⱥ ẞ ẞ "
+    docs = documents(spark, [(number, f"{before}{item.upper()}!!") for number, item in enumerate(items)])
+    leaks = benchmark_leaks(docs, documents(spark, enumerate(items), "item_id text"))
+    ends = [len(before + item.upper()) for item in items]
+    assert_same(leaks, [(number, number, 1.0, len(before), end) for number, end in enumerate(ends)])

@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, word for word or nearly so.
 
 An item is compared with each *window* of as many words in a document, or with the whole of a shorter document.
-Words are runs of letters and digits with A-Z lowered, so punctuation and spacing do not matter. Their similarity
+Words are runs of letters and digits, and neither case, punctuation nor spacing matters. Their similarity
 is the weighted Jaccard similarity of their shingles, where a shingle weighs its bytes, once per occurrence: long
 words are rarer, and say more about a leak.
 

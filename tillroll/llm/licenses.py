@@ -1,6 +1,6 @@
 """Finding licence texts and notices in documents.
 
-Words are runs of letters and digits with A-Z lowered, so comment marks and line breaks do not matter. Templates
+Words are runs of letters and digits in any case, so comment marks and line breaks do not matter. Templates
 are winnowed into an inverted index; see Schleimer, Wilkerson and Aiken, "Winnowing" (SIGMOD 2003). Fingerprints
 that hit a document at about the same shift make a candidate, and a local alignment in a band around that shift
 tells how much of the template is there, and where.

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,11 +89,16 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Words:
-        """Splits at all of ASCII but letters and digits, and at typographic quotes, dashes and spaces."""
-        data, text_offsets = flat_bytes(texts)
+        """Splits at all of ASCII but letters and digits, and at typographic quotes, dashes and spaces.
+
+        Case is folded in every alphabet. Lowering keeps the number of characters, so spans still fit the input.
+        """
+        data, text_offsets = flat_bytes(pc.utf8_lower(texts))
+        # These two letters come back from capitals in another spelling, which has as many bytes.
+        respelled = bytearray(data).replace("ß".encode(), b"ss").replace("ς".encode(), "σ".encode())
+        plain = np.frombuffer(respelled, np.uint8)
         # The signs from U+0080 to U+00BF, and from U+2000 to U+203F, by their first bytes in UTF-8.
         short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-        plain = data.copy()
         plain[short[:, None] + [0, 1]] = plain[long[data[long + 1] == 0x80, None] + [0, 1, 2]] = ord(" ")
         return replace(cls.of(byte_strings(plain, text_offsets), _AT_PUNCTUATION), original=data)
 
