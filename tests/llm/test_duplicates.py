@@ -114,3 +114,14 @@ def test_a_leak_in_capitals_is_found_in_any_alphabet(spark):
     leaks = benchmark_leaks(docs, documents(spark, enumerate(items), "item_id text"))
     ends = [len(before + item.upper()) for item in items]
     assert_same(leaks, [(number, number, 1.0, len(before), end) for number, end in enumerate(ends)])
+
+
+def test_a_part_is_half_of_an_item_within_bounds_and_in_one_window(spark):
+    rng = random.Random(6)
+    items = short, medium, long = [prose(rng, size).split() for size in (12, 21, 60)]
+    parts = [short[:8], medium[:5] + medium[-6:], long[20:33], long[:7] + long[-6:]]
+    scraps = [short[:7], medium[:5] + medium[-5:], long[20:32], long[:6] * 9, [*long[:7], prose(rng, 60), *long[-6:]]]
+    docs = [*enumerate([*(f"{prose(rng, 40)} {' '.join(held)}" for held in parts + scraps), *ODD_TEXTS])]
+    benchmark = [*enumerate(map(" ".join, items))]
+    leaks = benchmark_leaks(documents(spark, docs), documents(spark, benchmark, "item_id text"), parts=True)
+    assert_same(leaks.drop("start", "end"), brute_force.leaks(docs[: len(parts)], benchmark, threshold=0))

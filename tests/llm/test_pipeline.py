@@ -60,5 +60,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir_of):
     assert_same(encoded.select("doc_id", "ids"), [(doc_id, library.encode(text).ids) for doc_id, text in kept.items()])
 
 
+@pytest.mark.parametrize("start, end", [(0, 13), (9, 21), (17, 30)])
+def test_a_leak_goes_although_a_repeated_passage_was_cut_out_of_it(spark, data_dir_of, start, end):
+    phrase = " ".join(ITEM.split()[start:end])
+    data_dir = data_dir_of([(1, phrase, "xx", None), (2, f"{HOST} {ITEM}", "xx", None), (3, GUEST, "xx", None)])
+    cut = materialized(corpus_pipeline.cut_repeated_passages(spark, read_table(spark, data_dir, "documents"), data_dir))
+    assert phrase not in cut.where("doc_id = 2").first().text
+    assert_same(corpus_pipeline.drop_benchmark_leaks(spark, cut.where("doc_id > 1"), data_dir).select("doc_id"), [(3,)])
+
+
+def test_a_sample_leak_around_a_stock_phrase_goes(spark, sample_dirs):
+    data_dir = str(sample_dirs / "sf0.1")
+    docs = read_table(spark, data_dir, "documents").where("doc_id <= 7834")
+    item = read_table(spark, data_dir, "benchmark").where("item_id = 116").first().text
+    cut = materialized(corpus_pipeline.cut_repeated_passages(spark, docs, data_dir)).where("doc_id = 7834")
+    assert item in docs.where("doc_id = 7834").first().text and item not in cut.first().text
+    assert corpus_pipeline.drop_benchmark_leaks(spark, cut, data_dir).collect() == []
+
+
 def test_an_empty_corpus_stays_empty(spark, data_dir_of):
     assert corpus_pipeline.run(spark, data_dir_of([])).collect() == []

@@ -7,6 +7,10 @@ words are rarer, and say more about a leak.
 
 Windows get a SimHash, and a multi-index of the items' fingerprints gives all within a Hamming radius; see Norouzi,
 Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR 2012). Those are then verified.
+
+An item with a hole in it has another fingerprint. So a *part* of an item is looked for around each shingle that a
+document shares with it. That is a window with half of the item's words, in runs at least a shingle long; 13 words
+always suffice, and fewer than 8 never do.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from tillroll.llm.arrays import (
     lists,
     matches,
     merged_spans,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -42,6 +47,8 @@ from tillroll.storage import materialized
 RADIUS = 23
 # How much benchmark text goes into one index, which every task gets. Each further index is a pass over the corpus.
 INDEX_BYTES = 8 << 20
+# Fewer words than the first are often shared by chance, and as many as the second hardly ever.
+PART_WORDS = 8, 13
 
 _BLOCKS = 8
 _WINDOWS_PER_STEP = 256
@@ -103,8 +110,9 @@ class _Shingles:
 
 
 class _ItemIndex:
-    def __init__(self, items: pa.Table, threshold: float, width: int, radius: int) -> None:
+    def __init__(self, items: pa.Table, threshold: float, width: int, radius: int, parts: bool) -> None:
         self._ids, self._threshold, self._width = items["item_id"].combine_chunks(), threshold, width
+        self._parts = parts
         self._items = shingles = _Shingles(Words.without_punctuation(items["text"]), width)
         sizes = shingles.ends - shingles.firsts
         fingerprints = simhashes(shingles.hashes, shingles.weights, shingles.firsts, shingles.ends)
@@ -113,6 +121,8 @@ class _ItemIndex:
         order = np.lexsort((item_sizes, hashes))
         distinct = order[runs(hashes[order], item_sizes[order])[0]]
         self._known, self._known_sizes = HashIndex(hashes[distinct]), item_sizes[distinct]
+        per_item = factorized(combined(hashes, mix(owners(sizes))))[0]
+        self._postings, self._posted_items, self._sizes = HashIndex(hashes[per_item]), owners(sizes)[per_item], sizes
 
     def _windows(self, words: Words, shingles: _Shingles) -> np.ndarray:
         """The start, end and item size of each window that could reach the threshold, as three rows.
@@ -141,24 +151,75 @@ class _ItemIndex:
             windows.append(np.stack([starts[firsts], ends[firsts], np.full(len(firsts), size)]))
         return np.concatenate(windows, axis=1)
 
+    def _shared_places(self, words: Words, shingles: _Shingles) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and item that share shingles, with the sorted places of those in the text."""
+        hits = np.unique(self._known.find(shingles.hashes)[0])
+        hits = hits[hits < shingles.ends[words.text_of(hits)]]
+        holders = words.text_of(hits)
+        for first, count in zip(*runs(holders)):
+            places = hits[first : first + count]
+            hashes, kinds = np.unique(shingles.hashes[places], return_inverse=True)
+            asked, entries = self._postings.find(hashes)
+            order = np.argsort(self._posted_items[entries])
+            asked, items = asked[order], self._posted_items[entries[order]]
+            for start, length in zip(*runs(items)):
+                shared = np.bincount(asked[start : start + length], minlength=len(hashes)) > 0
+                yield int(holders[first]), int(items[start]), places[shared[kinds]]
+
+    def _holds_part(self, shingles: _Shingles, item: int, places: np.ndarray) -> bool:
+        """Words are counted in the text and in the item, so a phrase that only one of them repeats counts once."""
+        theirs, width = self._items.hashes[self._items.firsts[item] : self._items.ends[item]], self._width
+        needed = min(max((len(theirs) + width) // 2, PART_WORDS[0]), PART_WORDS[1])
+
+        def enough(ours: np.ndarray) -> bool:
+            sides = ours, np.flatnonzero(np.isin(theirs, shingles.hashes[ours]))
+            return all(np.minimum(np.diff(side), width).sum() + width >= needed for side in sides)
+
+        ends = np.searchsorted(places, places + len(theirs))
+        return enough(places) and any(enough(places[first:end]) for first, end in enumerate(ends))
+
+    def _best_window(self, shingles: _Shingles, text: int, item: int, places: np.ndarray) -> tuple[float, int, int]:
+        """The similarity, start and end of the first best window, of those that hold any of the places."""
+        theirs = self._items.bag(self._items.firsts[item], self._items.ends[item])
+        first, end, total = shingles.firsts[text], shingles.ends[text], theirs.total()
+        size, best = int(min(self._sizes[item], end - first)), (0.0, 0, 0)
+        around = merged_spans(np.maximum(places - size + 1, first), np.minimum(places + size, end), places[:0])
+        for low, high in zip(*around):
+            weighted = list(zip(shingles.hashes[low:high].tolist(), shingles.weights[low:high].tolist()))
+            ours, weight, common = Counter(), 0, 0
+            for at, (entering, gain) in enumerate(weighted):
+                ours[entering] += gain
+                weight, common = weight + gain, common + gain * (ours[entering] <= theirs[entering])
+                if (start := at - size + 1) >= 0:
+                    if (similarity := common / (weight + total - common)) > best[0]:
+                        best = similarity, low + start, low + at + 1
+                    leaving, loss = weighted[start]
+                    weight, common = weight - loss, common - loss * (ours[leaving] <= theirs[leaving])
+                    ours[leaving] -= loss
+        return best
+
     def search(self, texts: pa.Array) -> pa.Array:
         words = Words.without_punctuation(texts)
         shingles, items = _Shingles(words, self._width), self._items
         starts, ends, sizes = self._windows(words, shingles)
         text_of_window = words.text_of(starts).tolist()
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
         fingerprints = simhashes(shingles.hashes, shingles.weights, starts, ends)
         for window, item in self._fingerprints.within_radius(fingerprints, sizes):
             ours, theirs = shingles.bag(starts[window], ends[window]), items.bag(items.firsts[item], items.ends[item])
             common = (ours & theirs).total()
             similarity, pair = common / (ours.total() + theirs.total() - common), (text_of_window[window], item)
             if similarity >= self._threshold and similarity > best.get(pair, (0,))[0]:
-                best[pair] = similarity, window
+                best[pair] = similarity, starts[window], ends[window]
+        if self._parts:
+            for text, item, places in self._shared_places(words, shingles):
+                if (text, item) not in best and self._holds_part(shingles, item, places):
+                    best[text, item] = self._best_window(shingles, text, item, places)
 
         pairs = sorted(best)
         holders, found = np.array(pairs, np.int64).reshape(-1, 2).T
-        windows = np.array([best[pair][1] for pair in pairs], np.int64)
-        start, end = words.character_spans(starts[windows], ends[windows] + self._width - 2)
+        starts, ends = np.array([best[pair][1:] for pair in pairs], np.int64).reshape(-1, 2).T
+        start, end = words.character_spans(starts, ends + self._width - 2)
         similarities = np.array([best[pair][0] for pair in pairs], np.float64)
         leaks = structs(item_id=self._ids.take(found.copy()), similarity=similarities, start=start, end=end)
         return lists(leaks, np.searchsorted(holders, np.arange(len(texts) + 1)))
@@ -171,12 +232,14 @@ def benchmark_leaks(
     width: int = 5,
     radius: int = RADIUS,
     index_bytes: int = INDEX_BYTES,
+    parts: bool = False,
 ) -> DataFrame:
     """One row per document row and benchmark item (`item_id`, `text`) that it holds.
 
     The columns are `doc_id`, `item_id`, and the `similarity`, `start` and `end` of the first best window, in code
     points from 0. A null text is empty, texts of fewer than `width` words match nothing, repeated items count
-    once, and ids may be null. With `radius` 64, fingerprints rule nothing out.
+    once, and ids may be null. With `radius` 64, fingerprints rule nothing out. With `parts`, a large part of an
+    item counts too, whatever its similarity.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     indexes = parts_for(text_bytes(items), index_bytes)
@@ -184,7 +247,7 @@ def benchmark_leaks(
 
     def search(number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number).toArrow()
-        leaks = per_text(_ItemIndex(share, threshold, width, radius).search, schema)(valid_text())
+        leaks = per_text(_ItemIndex(share, threshold, width, radius, parts).search, schema)(valid_text())
         return materialized(docs.select("doc_id", F.inline_outer(leaks)).dropna(subset="similarity"))
 
     return stacked(map(search, range(indexes)))
