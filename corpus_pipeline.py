@@ -35,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that hold an item of the data folder's benchmark, or a large part that cutting left."""
-    return decontaminated(docs, read_table(spark, sf_dir, "benchmark"), parts=True)
+    return decontaminated(docs, read_table(spark, sf_dir, "benchmark"), parts=True, edited=True)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,6 +103,15 @@ def leaks(docs: Docs, items: Docs, threshold: float = 0.8) -> list[tuple]:
     return rows
 
 
+def fewest_edits(pattern: list, text: list) -> int:
+    row = [0] * (len(text) + 1)
+    for word in pattern:
+        above, row = row, [row[0] + 1]
+        for at, other in enumerate(text):
+            row.append(min(above[at] + (word != other), above[at + 1] + 1, row[at] + 1))
+    return min(row)
+
+
 def top_k(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     """Rows of query_id, rank, vec_id and score."""
     scored = sorted(

@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_same, documents, edited, prose, rows_of, tangled
-from tillroll.llm.decontamination import benchmark_leaks, contamination, decontaminated
+from tillroll.llm.decontamination import benchmark_leaks, contamination, decontaminated, fewest_edits
 from tillroll.llm.jaccard_join import JaccardJoin, without_near_duplicates
 from tillroll.llm.repeats import repeated_spans, without_repeats
 
@@ -125,3 +125,25 @@ def test_a_part_is_half_of_an_item_within_bounds_and_in_one_window(spark):
     benchmark = [*enumerate(map(" ".join, items))]
     leaks = benchmark_leaks(documents(spark, docs), documents(spark, benchmark, "item_id text"), parts=True)
     assert_same(leaks.drop("start", "end"), brute_force.leaks(docs[: len(parts)], benchmark, threshold=0))
+
+
+def test_fewest_edits_equal_those_of_the_whole_table():
+    rng = random.Random(7)
+    for _ in range(300):
+        pattern, text = (rng.choices(range(3), k=rng.randint(least, 80)) for least in (1, 0))
+        assert fewest_edits(pattern, text) == brute_force.fewest_edits(pattern, text)
+
+
+def test_edited_leaks_equal_those_of_aligning_every_pair(spark):
+    rng = random.Random(8)
+    items = [prose(rng, size) for size in (9, 10, 15, 24, 70)]
+    passages = [edited(rng, item, edits) for item in items for edits in (0, 1, 2, 3, 5, 8, 16, 24) * 2]
+    texts = [*passages, *(f"{prose(rng, 30)} {passage} {prose(rng, 9)}" for passage in passages), *ODD_TEXTS]
+    expected = [
+        (doc_id, item_id, similarity)
+        for doc_id, item_id, similarity in brute_force.leaks([*enumerate(texts)], [*enumerate(items)], threshold=0)
+        if similarity >= 0.8
+        or brute_force.fewest_edits(item := items[item_id].split(), texts[doc_id].split()) < len(item) // 5
+    ]
+    docs, benchmark = documents(spark, enumerate(texts)), documents(spark, enumerate(items), "item_id text")
+    assert_same(benchmark_leaks(docs, benchmark, edited=True).drop("start", "end"), expected)

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
-from tests.llm.corpus import assert_same, rows_of
+from tests.llm.corpus import assert_same, documents, rows_of
 from tests.support import assert_matches_sql
 from tillroll.definitions import definition
 from tillroll.llm import queries
@@ -91,6 +91,20 @@ def test_benchmark_contamination(spark, medium_dir, docs):
     assert_same(queries.benchmark_contamination(spark, medium_dir), expected)
 
 
+def test_every_item_is_found_with_two_words_changed(spark, medium_dir, tmp_path):
+    # The items are corrupted on purpose, with a word that is made up for the test.
+    def changed(text: str) -> str:
+        words = text.split()
+        words[len(words) // 3] = words[2 * len(words) // 3] = "qqq"
+        return " ".join(words)
+
+    items = table(medium_dir, "benchmark", "item_id", "text")
+    documents(spark, items, "item_id text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [(number, changed(text)) for number, text in items]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.benchmark_contamination(spark, str(tmp_path)).drop("similarity")
+    assert_same(found, [(number, True, [number]) for number, _ in items])
+
+
 def test_repeated_passages(spark, medium_dir, docs):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))

@@ -11,6 +11,10 @@ Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR
 An item with a hole in it has another fingerprint. So a *part* of an item is looked for around each shingle that a
 document shares with it. That is a window with half of the item's words, in runs at least a shingle long; 13 words
 always suffice, and fewer than 8 never do.
+
+One changed word spoils every shingle that it stands in, which is most of a short item. So an *edited* item is
+looked for around shared shingles too, by the number of words replaced, added or dropped. An item of n words may
+have n // width - 1 such edits, which is 2 in 15 words and 11 in 60. So few always leave one shingle whole.
 """
 
 from __future__ import annotations
@@ -67,6 +71,26 @@ def simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends:
     return fingerprints
 
 
+def fewest_edits(pattern: list[int], text: list[int]) -> int:
+    """The least edit distance between `pattern` and any stretch of `text`.
+
+    See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming" (1999).
+    """
+    masks: dict[int, int] = {}
+    for at, word in enumerate(pattern):
+        masks[word] = masks.get(word, 0) | 1 << at
+    last, every = len(pattern) - 1, (1 << len(pattern)) - 1
+    rises, falls, edits, fewest = every, 0, len(pattern), len(pattern)
+    for word in text:
+        equal = masks.get(word, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains, losses = falls | ~(level | rises), rises & level
+        edits += (gains >> last & 1) - (losses >> last & 1)
+        rises, falls = (losses << 1 | ~(level | gains << 1)) & every, gains << 1 & level & every
+        fewest = min(fewest, edits)
+    return fewest
+
+
 class HammingIndex:
     """Fingerprints in groups. Two within `radius` differ by at most `radius // 8` bits in one of their 8 bytes."""
 
@@ -96,7 +120,8 @@ class _Shingles:
     """The weighted shingle at each word of some texts. Those of text `i` run from `firsts[i]` to `ends[i]`."""
 
     def __init__(self, words: Words, width: int) -> None:
-        self.hashes = shingle_hashes(words.hashes(), width)
+        self.words = words.hashes()
+        self.hashes = shingle_hashes(self.words, width)
         letters = offsets_of(np.append(words.lengths, np.zeros(width - 1, np.int64)))
         self.weights = letters[width:] - letters[:-width]
         self.firsts = words.offsets[:-1]
@@ -110,9 +135,9 @@ class _Shingles:
 
 
 class _ItemIndex:
-    def __init__(self, items: pa.Table, threshold: float, width: int, radius: int, parts: bool) -> None:
+    def __init__(self, items: pa.Table, threshold: float, width: int, radius: int, parts: bool, edited: bool) -> None:
         self._ids, self._threshold, self._width = items["item_id"].combine_chunks(), threshold, width
-        self._parts = parts
+        self._parts, self._edited = parts, edited
         self._items = shingles = _Shingles(Words.without_punctuation(items["text"]), width)
         sizes = shingles.ends - shingles.firsts
         fingerprints = simhashes(shingles.hashes, shingles.weights, shingles.firsts, shingles.ends)
@@ -178,6 +203,14 @@ class _ItemIndex:
         ends = np.searchsorted(places, places + len(theirs))
         return enough(places) and any(enough(places[first:end]) for first, end in enumerate(ends))
 
+    def _holds_edited(self, shingles: _Shingles, text: int, item: int, places: np.ndarray) -> bool:
+        items, width = self._items, self._width
+        theirs = items.words[items.firsts[item] : items.ends[item] + width - 1].tolist()
+        allowed = len(theirs) // width - 1
+        reach, first, end = len(theirs) + allowed, shingles.firsts[text], shingles.ends[text] + width - 1
+        around = merged_spans(np.maximum(places + width - reach, first), np.minimum(places + reach, end), places[:0])
+        return any(fewest_edits(theirs, shingles.words[low:high].tolist()) <= allowed for low, high in zip(*around))
+
     def _best_window(self, shingles: _Shingles, text: int, item: int, places: np.ndarray) -> tuple[float, int, int]:
         """The similarity, start and end of the first best window, of those that hold any of the places."""
         theirs = self._items.bag(self._items.firsts[item], self._items.ends[item])
@@ -211,9 +244,12 @@ class _ItemIndex:
             similarity, pair = common / (ours.total() + theirs.total() - common), (text_of_window[window], item)
             if similarity >= self._threshold and similarity > best.get(pair, (0,))[0]:
                 best[pair] = similarity, starts[window], ends[window]
-        if self._parts:
+        if self._parts or self._edited:
             for text, item, places in self._shared_places(words, shingles):
-                if (text, item) not in best and self._holds_part(shingles, item, places):
+                if (text, item) not in best and (
+                    (self._parts and self._holds_part(shingles, item, places))
+                    or (self._edited and self._holds_edited(shingles, text, item, places))
+                ):
                     best[text, item] = self._best_window(shingles, text, item, places)
 
         pairs = sorted(best)
@@ -233,13 +269,14 @@ def benchmark_leaks(
     radius: int = RADIUS,
     index_bytes: int = INDEX_BYTES,
     parts: bool = False,
+    edited: bool = False,
 ) -> DataFrame:
     """One row per document row and benchmark item (`item_id`, `text`) that it holds.
 
     The columns are `doc_id`, `item_id`, and the `similarity`, `start` and `end` of the first best window, in code
     points from 0. A null text is empty, texts of fewer than `width` words match nothing, repeated items count
     once, and ids may be null. With `radius` 64, fingerprints rule nothing out. With `parts`, a large part of an
-    item counts too, whatever its similarity.
+    item counts too, and with `edited` an edited item does, whatever their similarity.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     indexes = parts_for(text_bytes(items), index_bytes)
@@ -247,7 +284,7 @@ def benchmark_leaks(
 
     def search(number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number).toArrow()
-        leaks = per_text(_ItemIndex(share, threshold, width, radius, parts).search, schema)(valid_text())
+        leaks = per_text(_ItemIndex(share, threshold, width, radius, parts, edited).search, schema)(valid_text())
         return materialized(docs.select("doc_id", F.inline_outer(leaks)).dropna(subset="similarity"))
 
     return stacked(map(search, range(indexes)))

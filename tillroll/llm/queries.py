@@ -95,8 +95,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and how closely."""
-    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """Whether each document holds benchmark items, verbatim or edited, which ones, and how closely."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination(docs, read_table(spark, data_dir, "benchmark"), edited=True)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
