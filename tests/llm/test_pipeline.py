@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,5 +79,20 @@ def test_a_sample_leak_around_a_stock_phrase_goes(spark, sample_dirs):
     assert corpus_pipeline.drop_benchmark_leaks(spark, cut, data_dir).collect() == []
 
 
+def test_unlearned_languages_in_latin_letters_go_and_unseen_documents_stay(spark, medium_dir):
+    # The Finnish text, the random letters and the digests are made up for the test.
+    finnish = (
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski metsän taakse. Huomenna "
+        "lähdemme aikaisin kaupunkiin ostamaan leipää, maitoa ja perunoita, koska isoäiti tulee meille kylään."
+    )
+    rng = random.Random(2)
+    noise = [prose(rng, size, string.ascii_lowercase) for size in (20, 100, 1000) * 10]
+    digests = [" ".join(rng.randbytes(32).hex() for _ in range(count)) for count in (2, 50)]
+    foreign = documents(spark, [(-1, text, None) for text in [finnish, *noise, *digests]], "doc_id text lang")
+    docs = read_table(spark, medium_dir, "documents").withColumn("lang", F.expr("if(doc_id % 2 = 0, lang, null)"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(foreign, allowMissingColumns=True), medium_dir)
+    assert_same(kept.select("doc_id"), rows_of(docs.select("doc_id")))
+
+
 def test_an_empty_corpus_stays_empty(spark, data_dir_of):
     assert corpus_pipeline.run(spark, data_dir_of([])).collect() == []

@@ -3,13 +3,18 @@
 See Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language Identification" (2016). A
 word is a run of letters, in lower case. If any language knows it, each language scores it by its log frequency
 there. Otherwise it gets the mean score of its longest n-grams that any language knows, with a space at both ends.
+
+That only compares the learned languages with each other. Whether a text is in any of them is told by its
+*familiarity*: the share of its letters in known words, where a new word counts by its share of known 5-grams.
+ASCII letters that touch a digit, as in a digest, make a word unfamiliar.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,7 @@ from tillroll.llm.arrays import (
 )
 from tillroll.llm.texts import AT_NON_LETTERS, Words, batches, per_text, valid_text
 from tillroll.session import cores
+from tillroll.storage import materialized
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
@@ -41,6 +47,18 @@ _WHOLE_WORDS = 0
 _LEVELS = (_WHOLE_WORDS, 5, 4, 3, 2, 1)
 # The log10 frequency of a feature in a language that never showed it.
 _UNSEEN = -7.0
+# Fewer held-out texts than this do not tell how familiar those of a language usually are.
+_CALIBRATION_TEXTS = 5
+# Three standard deviations of one word's familiarity, at most. That of a text falls with the root of its words.
+_CHANCE = 1.5
+
+
+def _touches_digit(tokens: Words) -> np.ndarray:
+    digits, letters = tokens.original - ord("0") < 10, tokens.folded - ord("a") < 26
+    joints = np.zeros(len(digits) + 1, bool)
+    joints[1:-1] = digits[1:] & letters[:-1] | letters[1:] & digits[:-1]
+    joints[tokens.text_offsets] = False
+    return joints[tokens.starts] | joints[tokens.starts + tokens.lengths]
 
 
 @dataclass(frozen=True)
@@ -53,6 +71,7 @@ class _Spellings:
     token_of_word: np.ndarray
     tokens: np.ndarray
     text_offsets: np.ndarray
+    touches_digit: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Spellings:
@@ -66,7 +85,11 @@ class _Spellings:
         starts, lengths = (values[1::2] for values in runs(is_letter))
         token_of_word = np.searchsorted(np.flatnonzero(points == ord(" ")), starts) - 1
         letters = np.where(is_letter, points, ord(" ")).astype(np.uint64)
-        return cls(letters, starts, lengths, token_of_word, tokens, rough.offsets)
+        return cls(letters, starts, lengths, token_of_word, tokens, rough.offsets, _touches_digit(rough))
+
+    def per_use(self, words: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        """For each token of the texts, the sum of the values of those of its words that are given."""
+        return np.bincount(self.token_of_word[words], values, self.tokens.max(initial=0) + 1)[self.tokens]
 
     def features(self, level: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each feature of some words at one level, and which of those words it belongs to."""
@@ -83,14 +106,16 @@ class _Spellings:
 
 def _feature_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for received in rows:
-        for language in received["lang"].unique():
-            for texts in batches(received["text"].filter(pc.equal(received["lang"], language))):
+        for language, held_out in product(received["lang"].unique(), (False, True)):
+            chosen = pc.and_(pc.equal(received["lang"], language), pc.equal(received["held_out"], held_out))
+            for texts in batches(received["text"].filter(chosen)):
                 spellings = _Spellings.of(texts)
                 uses = np.bincount(spellings.tokens)[spellings.token_of_word]
                 for level in _LEVELS:
                     hashes, words = spellings.features(level, np.arange(len(uses)))
                     hashes, counts = totals_by_key(hashes, uses[words])
                     labels = {"lang": pa.repeat(language, len(counts)), "level": np.full(len(counts), level)}
+                    labels["held_out"] = np.full(len(counts), held_out)
                     yield pa.record_batch(labels | {"feature": hashes.view(np.int64), "uses": counts})
 
 
@@ -114,12 +139,16 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFram
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Sorted feature hashes, each with a language that has it and how much likelier it is there than unseen."""
+    """Sorted feature hashes, each with a language that has it and how much likelier it is there than unseen.
+
+    `usual` is, for each language, the familiarity that three in four of its held-out texts reach, or 0 if unknown.
+    """
 
     languages: list[str]
     features: np.ndarray
     feature_languages: np.ndarray
     gains: np.ndarray
+    usual: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, max_documents: int = 1000, max_bytes: int = 16 << 20) -> LanguageIdentifier:
@@ -127,15 +156,17 @@ class LanguageIdentifier:
 
         The sample has at most `max_documents` whole texts per language, and `max_bytes` in all, shared equally
         by the languages. That bounds the model, which every task gets. No feature of the sample is left out.
+        The usual familiarity is that of one half of the sample, with only the features of the other half known.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select(
             F.col("lang").cast("string"), valid_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw")
         )
-        sample = _sample(labelled, max_documents, max_bytes).repartition(min(cores(docs.sparkSession), 16))
+        halved = _sample(labelled, max_documents, max_bytes).withColumn("held_out", F.xxhash64("text") % 2 == 0)
+        sample = materialized(halved).repartition(min(cores(docs.sparkSession), 16))
         counts = (
-            sample.mapInArrow(_feature_counts, "lang string, level long, feature long, uses long")
+            sample.mapInArrow(_feature_counts, "lang string, level long, held_out boolean, feature long, uses long")
             .groupBy("feature", "lang", "level")
-            .agg(F.sum("uses").alias("uses"))
+            .agg(F.sum("uses").alias("uses"), F.every("held_out").alias("held_out"))
             .toArrow()
         )
         languages = counts["lang"].unique().sort()
@@ -144,7 +175,36 @@ class LanguageIdentifier:
         tables = numbers * len(_LEVELS) + counts["level"].to_numpy()
         gains = np.maximum(np.log10(uses / np.bincount(tables, uses)[tables]) - _UNSEEN, 0.01)
         order = np.lexsort((numbers, features))
-        return cls(languages.to_pylist(), features[order], numbers[order].astype(np.int16), np.float32(gains[order]))
+
+        def model(entries: np.ndarray) -> LanguageIdentifier:
+            arrays = features[entries], numbers[entries].astype(np.int16), np.float32(gains[entries])
+            return cls(languages.to_pylist(), *arrays, np.zeros(len(languages)))
+
+        half = model(order[~counts["held_out"].to_numpy()[order]])
+        return replace(model(order), usual=half._usual_familiarity(sample.where("held_out")))
+
+    def _usual_familiarity(self, held_out: DataFrame) -> np.ndarray:
+        def measure(texts: pa.Array) -> pa.Array:
+            familiarity, words = self._familiarity(_Spellings.of(texts))
+            return pa.array(familiarity, mask=words == 0)
+
+        measured = held_out.select("lang", per_text(measure, "double")("text").alias("familiarity"))
+        quartiles = measured.groupBy("lang").agg(F.percentile("familiarity", 0.25), F.count("familiarity")).collect()
+        usual = {language: quartile for language, quartile, texts in quartiles if texts >= _CALIBRATION_TEXTS}
+        return np.array([usual.get(language, 0.0) for language in self.languages])
+
+    def _familiarity(self, spellings: _Spellings) -> tuple[np.ndarray, np.ndarray]:
+        """The familiarity of each text, and its number of words."""
+        every, shares = np.arange(len(spellings.starts)), np.zeros(len(spellings.starts))
+        for level in _LEVELS[:2]:
+            new = np.flatnonzero(shares == 0)
+            hashes, words = spellings.features(level, new)
+            asked = matches(self.features, hashes)[0]
+            known = np.bincount(words[asked[runs(asked)[0]]], minlength=len(new))
+            shares[new] = known / np.maximum(np.bincount(words, minlength=len(new)), 1)
+        familiar = spellings.per_use(every, shares * spellings.lengths) * ~spellings.touches_digit
+        letters, offsets = spellings.per_use(every, spellings.lengths), spellings.text_offsets
+        return sums(familiar, offsets) / np.maximum(sums(letters, offsets), 1), sums(spellings.per_use(every), offsets)
 
     def _word_gains(self, spellings: _Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Triples of a word, a language and a gain, which add up to that word's gain in that language."""
@@ -158,21 +218,30 @@ class LanguageIdentifier:
             unscored = unscored[known == 0]
         return tuple(map(np.concatenate, zip(*triples)))
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        spellings = _Spellings.of(texts)
+    def _likeliest(self, spellings: _Spellings) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each text's language, which is one past the last if it has none, and its score."""
         words, languages, gains = self._word_gains(spellings)
 
         def per_text_total(of_words: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-            by_token = np.bincount(spellings.token_of_word[of_words], values, spellings.tokens.max(initial=0) + 1)
-            return sums(by_token[spellings.tokens], spellings.text_offsets)
+            return sums(spellings.per_use(of_words, values), spellings.text_offsets)
 
         names = self.languages or [UNDETERMINED]
         evidence = np.stack([per_text_total(words[languages == n], gains[languages == n]) for n in range(len(names))])
         all_words = per_text_total(np.arange(len(spellings.starts)))
         scored_share = per_text_total(np.flatnonzero(np.bincount(words))) / np.maximum(all_words, 1)
         odds = 10 ** ((evidence - evidence.max(0)) / np.sqrt(np.maximum(all_words, 1)))
-        best = np.where(all_words > 0, evidence.argmax(0), len(names))
-        return structs(lang=pa.array([*names, UNDETERMINED]).take(best), score=scored_share / odds.sum(0))
+        return np.where(all_words > 0, evidence.argmax(0), len(self.languages)), scored_share / odds.sum(0)
+
+    def _predict(self, texts: pa.Array) -> pa.Array:
+        best, score = self._likeliest(_Spellings.of(texts))
+        return structs(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+
+    def _fits(self, texts: pa.Array, min_score: float) -> pa.Array:
+        spellings = _Spellings.of(texts)
+        (best, score), (familiarity, words) = self._likeliest(spellings), self._familiarity(spellings)
+        usual = np.append(self.usual, 0)[best]
+        least = usual - np.maximum(usual / 2, _CHANCE / np.sqrt(np.maximum(words, 1)))
+        return pa.array((score >= min_score) & (familiarity >= least))
 
     def prediction(self, text: str = "text") -> Column:
         """A struct of the likeliest `lang` of a text column and a `score` from 0 to 1.
@@ -189,5 +258,9 @@ class LanguageIdentifier:
         return predicted.select("doc_id", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
 
     def identifiable(self, docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-        """The documents, with all their columns, that are in a learned language with at least `min_score`."""
-        return docs.where(self.prediction()["score"] >= min_score)
+        """The documents, with all their columns, that are in a learned language with at least `min_score`.
+
+        A text is in none if it is less than half as familiar as is usual in its likeliest language, and has too
+        many words for that to be chance. In a language with under five held-out texts, the score alone decides.
+        """
+        return docs.where(per_text(lambda texts: self._fits(texts, min_score), "boolean")(valid_text()))
