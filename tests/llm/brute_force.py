@@ -72,7 +72,7 @@ class TrigramModel:
         if len(context) == 1:
             novelty = (1 + total / 100) ** -0.2
             return (1 - novelty) * seen / max(total, 1) + novelty * lower
-        return (max(seen - 1, 0) + (1 + len(self.followers.get(context, ()))) * lower) / (total + 1)
+        return (max(seen - 0.75, 0) + (1 + 0.75 * len(self.followers.get(context, ()))) * lower) / (total + 1)
 
     def score(self, text: str | None) -> tuple[int, int, float, float]:
         """The tokens, known tokens, base score and score of a text."""

@@ -34,6 +34,12 @@ def test_a_stored_sharded_model_scores_as_the_formulas_do(spark, tmp_path):
         assert found == [tokens, known, pytest.approx(base_score, rel=1e-12), pytest.approx(score, abs=0.02 * tokens)]
 
 
+def test_a_trigram_seen_once_is_likelier_than_an_unseen_one(spark, tmp_path):
+    model = LanguageModel.fit(documents(spark, [(1, "a b c e"), (2, "x b d e")]), str(tmp_path))
+    scores = dict(rows_of(model.score(documents(spark, [(1, "a b c"), (2, "a b d")])).select("doc_id", "score")))
+    assert scores[1] > scores[2] + 0.1
+
+
 def test_a_model_of_nothing_knows_no_token(spark, tmp_path):
     model = LanguageModel.fit(documents(spark, []), str(tmp_path))
     assert_same(model.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

@@ -5,7 +5,7 @@ stands before the first word. The model interpolates three orders:
 
     P(w)       = (c(w) + 0.1) / (N + 0.1 (V + 1))
     P(w | v)   = (1 - g) c(v w) / c(v) + g P(w),    where g = (1 + c(v) / 100) ** -0.2
-    P(w | u v) = (max(c(u v w) - 1, 0) + (1 + distinct words after u v) P(w | v)) / (c(u v) + 1)
+    P(w | u v) = (max(c(u v w) - 0.75, 0) + (1 + 0.75 distinct words after u v) P(w | v)) / (c(u v) + 1)
 
 The model grows with the corpus, so no task holds it whole. Words are sharded by themselves and trigrams by their
 first two words. Each shard is a trie in a file, and buckets of documents send their n-grams to the shards.

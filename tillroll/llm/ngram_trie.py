@@ -25,7 +25,9 @@ from tillroll.storage import arrow_location
 
 _FIRST_BITS, _SECOND_BITS, _THIRD_BITS = 12, 26, 25
 _WORD_FLAG = np.uint64(1 << 63)
-# A context reserves this many occurrences for unseen words, besides one for each distinct word seen after it.
+# What each distinct trigram gives up for unseen words. It is below one, so that every trigram keeps something.
+_DISCOUNT = 0.75
+# A context reserves this many occurrences for unseen words, besides the discounts.
 _STRENGTH = 1
 
 
@@ -42,7 +44,7 @@ class Quantiser:
         return np.append(0.0, np.geomspace(1, self.least, 255))[codes]
 
 
-CONDITIONAL = Quantiser(1e-7)
+CONDITIONAL = Quantiser((1 - _DISCOUNT) * 1e-7)
 BACKOFF = Quantiser(1e-3)
 
 
@@ -66,25 +68,22 @@ def _encoded_level(name: str, ids: np.ndarray, children: np.ndarray) -> dict[str
 def build(keys: np.ndarray, counts: np.ndarray, joint: Quantiser) -> dict[str, np.ndarray]:
     """The arrays of a shard, from its distinct sorted keys and their counts.
 
-    Trigrams are smoothed by absolute discounting of one occurrence. One seen once thus has no probability of its
-    own and needs no node, and a document earns nothing for trigrams that only it contains.
+    Trigrams are smoothed by absolute discounting. Each has a node and a probability of its own, even if seen once.
     """
     split = np.searchsorted(keys, _WORD_FLAG)
     trigrams, seen = keys[:split].view(np.int64), counts[:split]
     starts, followers = runs(trigrams >> _THIRD_BITS)
     pairs, totals = trigrams[starts] >> _THIRD_BITS, np.diff(offsets_of(seen)[offsets_of(followers)])
     first_starts, seconds = runs(pairs >> _SECOND_BITS)
-    repeated = np.flatnonzero(seen > 1)
-    parents = owners(followers)[repeated]
     return {
         "words": encode(keys[split:] - _WORD_FLAG),
         "word_totals": encode(offsets_of(counts[split:])),
         **_encoded_level("first", pairs[first_starts] >> _SECOND_BITS, np.array([len(first_starts)])),
         **_encoded_level("second", pairs % (1 << _SECOND_BITS), seconds),
-        **_encoded_level("third", trigrams[repeated] % (1 << _THIRD_BITS), np.bincount(parents, None, len(pairs))),
+        **_encoded_level("third", trigrams % (1 << _THIRD_BITS), followers),
         "bigram": joint.codes(totals * joint.least),
-        "backoff": BACKOFF.codes((followers + _STRENGTH) / (totals + _STRENGTH)),
-        "trigram": CONDITIONAL.codes((seen[repeated] - 1) / (totals[parents] + _STRENGTH)),
+        "backoff": BACKOFF.codes((_DISCOUNT * followers + _STRENGTH) / (totals + _STRENGTH)),
+        "trigram": CONDITIONAL.codes((seen - _DISCOUNT) / (totals[owners(followers)] + _STRENGTH)),
     }
 
 
