@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, items_of
 from tillroll.models.recommendations import recommend_products
-from tillroll.operators import joins
+from tillroll.operators import joins, sizing
 from tillroll.operators.rows import stacked
 from tillroll.reports import queries
 from tillroll.reports.baskets import product_basket_rank, product_pairs
@@ -57,6 +57,12 @@ def deadline(spark) -> Iterator[None]:
     timer.cancel()
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch) -> None:
+    monkeypatch.setattr(sizing, "TASK_ROWS", ROWS // 10)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 16 << 10)
+
+
 @pytest.fixture(scope="module")
 def one_key(spark) -> Shop:
     """All rows of all tables share one order and one product. Customers, items and landing days all differ."""
@@ -148,6 +154,25 @@ def test_neighbours_are_exact_across_big_and_small_baskets(spark):
     assert_rows(ranks.select("product_id", "neighbours"), [(product, len(met) - 1) for product, met in reach.items()])
 
 
+def test_suggestions_do_not_broadcast_the_ranks_of_all_customers(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "materialized", lambda rows: rows)
+    items = items_of(spark, "user_id product_id created_at", (1, 7, "2024-01-01"), (2, 8, "2024-01-01"))
+    suggested = recommend_products(items, date(2025, 1, 1))
+    assert_rows(suggested, [(1, 1, 8, 5.0), (2, 1, 7, 5.0)])
+    assert set(re.findall(r"(\w+Join).*\nLeft keys.*rank", plan_of(suggested))) == {"SortMergeJoin"}
+
+
+def test_tasks_are_small_before_and_after_a_shuffle(spark, tiny_tasks):
+    def task_rows(rows: DataFrame) -> DataFrame:
+        return stacked(step.groupBy(F.spark_partition_id()).count() for step in (rows, rows.distinct()))
+
+    chosen = spark.conf.getAll
+    one_partition = spark.range(ROWS, numPartitions=1).select(F.xxhash64("id").alias("id"))
+    sizes = [row["count"] for row in sizing.in_small_tasks(task_rows, one_partition, groups_per_row=2).collect()]
+    assert sum(sizes) == 2 * ROWS and max(sizes) <= sizing.TASK_ROWS
+    assert spark.conf.getAll == chosen
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialized(spark.range(5)).inputFiles())
     with short_lived_folder(spark) as folder:

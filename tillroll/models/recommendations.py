@@ -20,6 +20,7 @@ from tillroll.functions.dates import before
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked, top_per_group
 from tillroll.operators.running import with_running_total
+from tillroll.operators.sizing import in_small_tasks
 from tillroll.session import shuffle_partitions
 from tillroll.storage import materialized
 
@@ -42,21 +43,27 @@ def _ranks_to_try(customers: DataFrame, count: int) -> DataFrame:
     return spread.select("user_id", "circle", ranks)
 
 
-def recommend_products(items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For each customer, the `count` best-scoring products that they had not bought before `cutoff`."""
-    past = items.where(before("created_at", cutoff)).dropna(subset=["user_id", "product_id"])
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, on: str | list[str]) -> DataFrame:
+    """A join that broadcasts neither side, since both grow with the shop.
+
+    Spark's size check is no guard here: it takes all the ranks to try for as small as the file of their customers.
+    """
+    return skew_join(rows, lookup.hint("merge"), on)
+
+
+def _suggestions(past: DataFrame, count: int) -> DataFrame:
     purchases = materialized(past.groupBy("user_id", "product_id").agg(F.max("created_at").alias("bought_at")))
     latest = F.max(F.struct("bought_at", "product_id"))["product_id"]
     customers = materialized(purchases.groupBy("user_id").agg(latest.alias("circle"), F.count("*").alias("purchases")))
 
     expected_buyers = F.count("*") * _PRIOR_CUSTOMERS / max(customers.count(), 1)
     popularity = purchases.groupBy("product_id").agg(expected_buyers.alias("score"))
-    buyers = skew_join(purchases, customers, "user_id").groupBy("circle", "product_id").count()
-    in_circles = skew_join(buyers, popularity, "product_id").withColumn("score", F.col("score") + F.col("count"))
+    buyers = _shuffled_join(purchases, customers, "user_id").groupBy("circle", "product_id").count()
+    in_circles = _shuffled_join(buyers, popularity, "product_id").withColumn("score", F.col("score") + F.col("count"))
     ranks = _ranks_to_try(customers, count)
     offers = [
-        skew_join(ranks, _ranked(in_circles, ["circle"]), ["circle", "rank"]),
-        skew_join(ranks, _ranked(popularity), "rank"),
+        _shuffled_join(ranks, _ranked(in_circles, ["circle"]), ["circle", "rank"]),
+        _shuffled_join(ranks, _ranked(popularity), "rank"),
         purchases.withColumn("owned", F.lit(True)),
     ]
     candidates = (
@@ -67,3 +74,9 @@ def recommend_products(items: DataFrame, cutoff: date, count: int = 10) -> DataF
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "product_id", "score")
+
+
+def recommend_products(items: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+    """For each customer, the `count` best-scoring products that they had not bought before `cutoff`."""
+    past = items.where(before("created_at", cutoff)).dropna(subset=["user_id", "product_id"])
+    return in_small_tasks(lambda rows: _suggestions(rows, count), past, groups_per_row=count + 3)
