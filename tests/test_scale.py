@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, items_of
+from tests.support import assert_rows, items_of, products_of
 from tillroll.models.recommendations import recommend_products
 from tillroll.operators import joins, sizing
 from tillroll.operators.rows import stacked
@@ -23,6 +23,7 @@ from tillroll.reports.baskets import product_basket_rank, product_pairs
 from tillroll.reports.category import category_kpis
 from tillroll.reports.customers import customer_kpis
 from tillroll.reports.estimates import approx_order_kpis
+from tillroll.reports.merchandise import merchandise_kpi_rollup
 from tillroll.reports.orders import order_kpis
 from tillroll.reports.periods import order_kpi_revisions
 from tillroll.reports.returns import revenue_by_status
@@ -63,6 +64,20 @@ def tiny_tasks(monkeypatch) -> None:
     monkeypatch.setattr(sizing, "TASK_BYTES", 16 << 10)
 
 
+@pytest.fixture
+def wide_stages(spark, tiny_tasks) -> Callable[[], int]:
+    """Counts the stages of the test that ran in ten tasks or more, on a session that would choose three."""
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    def count() -> int:
+        jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(stage.numCompletedTasks >= 10 for stage in stages if stage)
+
+    return count
+
+
 @pytest.fixture(scope="module")
 def one_key(spark) -> Shop:
     """All rows of all tables share one order and one product. Customers, items and landing days all differ."""
@@ -173,6 +188,24 @@ def test_tasks_are_small_before_and_after_a_shuffle(spark, tiny_tasks):
     assert spark.conf.getAll == chosen
 
 
+@pytest.mark.parametrize("orders", [1, ROWS // 4])
+def test_the_rollup_spreads_many_small_orders_or_one_huge_one(spark, one_key, wide_stages, orders):
+    order_id = F.xxhash64(F.expr(f"id div {ROWS // orders}"))
+    items = one_key.items.withColumns({"order_id": order_id, "product_id": F.col("id") % 2})
+    products = products_of(spark, "id department brand", (0, "Home", "Oak"), (1, "Home", None))
+    assert sizing.fits_tasks(items, "order_id") == (orders > 1)
+    sold = {
+        ("total", None, None, None): ROWS,
+        ("department", "Home", None, None): ROWS,
+        ("category", "Home", None, None): ROWS,
+        ("brand", "Home", None, None): ROWS / 2,
+        ("brand", "Home", None, "Oak"): ROWS / 2,
+    }
+    expected = [(date(2024, 1, 1), *key, rows, orders, rows / orders, rows / orders) for key, rows in sold.items()]
+    assert_rows(merchandise_kpi_rollup(items, products), expected)
+    assert wide_stages() >= (2 if orders > 1 else 1)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialized(spark.range(5)).inputFiles())
     with short_lived_folder(spark) as folder:

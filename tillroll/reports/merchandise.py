@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_of, week_of
@@ -10,25 +10,30 @@ from tillroll.functions.id_sets import with_id_bits, word_totals
 from tillroll.functions.measures import as_double, exact_amount, is_returned, or_zero, ratio
 from tillroll.operators.rows import top_per_group
 from tillroll.operators.running import with_running_total
+from tillroll.operators.sizing import fits_tasks, in_small_tasks
 from tillroll.reports.category import catalog_sales, sales_totals, totals_by
 from tillroll.session import shuffle_partitions
 
 _HIERARCHY = ("department", "category", "brand")
+_LEVELS = ("total", *_HIERARCHY)
 
 
-def merchandise_kpi_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Monthly category KPIs for each brand, category and department and for the shop.
+def _at_depth(name: str) -> Column:
+    """A column of the hierarchy, or null in the levels above its own."""
+    return F.when(F.col("depth") >= _LEVELS.index(name), F.col(name)).alias(name)
 
-    Orders are counted afresh at every level, since one order may span several brands.
-    """
-    sales = catalog_sales(items.where(F.col("created_at").isNotNull()), products, *_HIERARCHY)
-    levels = [["order_month", "word", *_HIERARCHY[:depth]] for depth in range(len(_HIERARCHY) + 1)]
-    finest_first = (F.when(F.grouping(name) == 0, name) for name in reversed(_HIERARCHY))
+
+def _rollup(items: DataFrame, products: DataFrame) -> DataFrame:
+    sales = catalog_sales(items.withColumn("order_month", month_of("created_at")), products, *_HIERARCHY)
+    words = with_id_bits(sales, "order_id")
+    # With a word's rows in one task, all levels are merged there and a sale is shuffled once, not once per level.
+    if fits_tasks(with_id_bits(items, "order_id"), "word"):
+        words = words.repartition("order_month", "word")
     return (
-        with_id_bits(sales, "order_id")
-        .withColumn("order_month", month_of("created_at"))
-        .groupingSets(levels, *levels[-1])
-        .agg(F.coalesce(*finest_first, F.lit("total")).alias("rollup_level"), *word_totals())
+        words.withColumn("depth", F.explode(F.lit(list(range(len(_LEVELS))))))
+        .groupBy("order_month", "word", "depth", *map(_at_depth, _HIERARCHY))
+        .agg(*word_totals())
+        .withColumn("rollup_level", F.get(F.lit(list(_LEVELS)), F.col("depth")))
         .groupBy("order_month", "rollup_level", *_HIERARCHY)
         .agg(*sales_totals())
         .select(
@@ -43,6 +48,15 @@ def merchandise_kpi_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def merchandise_kpi_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly category KPIs for each brand, category and department and for the shop.
+
+    Orders are counted afresh at every level, since one order may span several brands.
+    """
+    dated = items.where(F.col("created_at").isNotNull())
+    return in_small_tasks(_rollup, dated, products, groups_per_row=len(_LEVELS))
+
+
 def top_products_per_category(items: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The products with most revenue in each category and month, with their share and return rate."""
     dated = items.withColumn("order_month", month_of("created_at")).where(F.col("created_at").isNotNull())
