@@ -18,6 +18,7 @@ from tests.support import assert_rows, items_of, products_of
 from tillroll.models.recommendations import recommend_products
 from tillroll.operators import joins, sizing
 from tillroll.operators.rows import stacked
+from tillroll.quality.profile import profile_columns
 from tillroll.reports import queries
 from tillroll.reports.baskets import product_basket_rank, product_pairs
 from tillroll.reports.category import category_kpis
@@ -27,7 +28,7 @@ from tillroll.reports.merchandise import merchandise_kpi_rollup
 from tillroll.reports.orders import order_kpis
 from tillroll.reports.periods import order_kpi_revisions
 from tillroll.reports.returns import revenue_by_status
-from tillroll.schemas import Shop
+from tillroll.schemas import TEXT, WHOLE, Export, Shop, schema_of
 from tillroll.session import settings
 from tillroll.storage import materialized, scratch_folder, short_lived_folder
 
@@ -206,6 +207,13 @@ def test_the_rollup_spreads_many_small_orders_or_one_huge_one(spark, one_key, wi
     assert wide_stages() >= (2 if orders > 1 else 1)
 
 
+def test_the_profile_spreads_distinct_values_over_many_tasks(one_key, wide_stages):
+    export = Export("items", "id", schema_of(id=WHOLE, status=TEXT))
+    expected = [("id", ROWS, 0, ROWS, 1, "0", str(ROWS - 1)), ("status", ROWS, 0, 1, ROWS, "returned", "returned")]
+    assert_rows(profile_columns(export, one_key.items).drop("table_name"), expected)
+    assert wide_stages() >= 2
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialized(spark.range(5)).inputFiles())
     with short_lived_folder(spark) as folder:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructField
 from tillroll.functions.measures import or_zero
 from tillroll.functions.parsing import TIME_WIDTH
 from tillroll.operators.rows import stacked
+from tillroll.operators.sizing import in_small_tasks
 from tillroll.schemas import MONEY, TEXT, TIME, WHOLE, Export, Shop
 
 # Values of different columns share rows by standing in the slot of their type, where they keep their order.
@@ -28,8 +29,7 @@ def _as_text(value: Column, kind: DataType) -> Column:
     return F.substring(text, 1, TIME_WIDTH) if kind == TIME else text
 
 
-def profile_columns(export: Export, rows: DataFrame) -> DataFrame:
-    """Nulls, distinct values, range and the count of the most frequent value for each column, in one scan."""
+def _profile(export: Export, rows: DataFrame) -> DataFrame:
     cells = rows.select(F.inline(F.array(*(_cell(at, field) for at, field in enumerate(export.schema)))))
     frequencies = cells.groupBy("position", *_SLOTS).agg(F.count("*").alias("rows"))
     every_column = rows.sparkSession.range(len(export.columns), numPartitions=1).select(
@@ -56,5 +56,10 @@ def profile_columns(export: Export, rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(export: Export, rows: DataFrame) -> DataFrame:
+    """Nulls, distinct values, range and the count of the most frequent value for each column, each read once."""
+    return in_small_tasks(lambda table: _profile(export, table), rows, groups_per_row=len(export.columns))
+
+
 def column_profile(shop: Shop) -> DataFrame:
     return stacked(profile_columns(export, rows) for export, rows in shop.by_export())
