@@ -18,6 +18,7 @@ from tests.support import assert_rows, items_of, products_of
 from tillroll.models.recommendations import recommend_products
 from tillroll.operators import joins, sizing
 from tillroll.operators.rows import stacked
+from tillroll.quality.keys import order_item_consistency
 from tillroll.quality.profile import profile_columns
 from tillroll.reports import queries
 from tillroll.reports.baskets import product_basket_rank, product_pairs
@@ -214,6 +215,13 @@ def test_the_profile_spreads_distinct_values_over_many_tasks(one_key, wide_stage
     assert wide_stages() >= 2
 
 
+def test_the_consistency_audit_spreads_all_three_groupings_over_many_tasks(one_key, wide_stages):
+    items = one_key.items.withColumn("order_id", F.when(F.col("id") < ROWS // 4, 1).otherwise(F.xxhash64("id")))
+    orders = items.withColumn("num_of_item", F.lit(1))
+    assert_rows(order_item_consistency(orders, items), [(1, 1, ROWS // 4, ROWS // 4, True, True)])
+    assert wide_stages() >= 3
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialized(spark.range(5)).inputFiles())
     with short_lived_folder(spark) as folder:

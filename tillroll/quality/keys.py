@@ -11,6 +11,7 @@ from tillroll.functions.measures import exact_amount
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import skew_join
 from tillroll.operators.rows import stacked
+from tillroll.operators.sizing import in_small_tasks
 from tillroll.schemas import MONEY_TOTAL, Export, Shop
 from tillroll.storage import materialized
 
@@ -72,8 +73,7 @@ def unmatched_key_audit(shop: Shop) -> DataFrame:
     return stacked(findings).select("problem", "key_value", "row_count", "revenue", "first_landed")
 
 
-def order_item_consistency(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders that declare another number of items than they have, or whose rows name several customers."""
+def _inconsistent_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     rows = stacked(
         [
             orders.select("order_id", "user_id", "num_of_item", F.lit(True).alias("is_order")),
@@ -96,6 +96,12 @@ def order_item_consistency(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_item_consistency(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders that declare another number of items than they have, or whose rows name several customers."""
+    # A row is grouped by its order alone, with its item, and with its customer.
+    return in_small_tasks(_inconsistent_orders, orders, items, groups_per_row=3)
+
+
 def _comparable(text: str) -> Column:
     """Text without surrounding spaces and with A to Z in lower case; null if nothing is left."""
     return F.nullif(F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
